@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LAST_IPV4 = 2**32 - 1
+IPV6_DIGITS = 32
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = r"\.".join([_OCTET] * 4)
@@ -57,5 +58,5 @@ def ipv6_digits(ip: Column) -> Column:
     padded = F.regexp_replace(F.regexp_replace(groups, "([^:]+)", "000$1"), "[^:]*([^:]{4})", "$1")
     head, tail = (F.translate(F.split_part(padded, F.lit("::"), F.lit(n)), ":", "") for n in (1, 2))
     ipv4_tail = F.when(dotted, F.lpad(F.hex(ipv4_number(F.substring_index(bare, ":", -1))), 8, "0"))
-    rest = F.lpad(F.concat_ws("", tail, ipv4_tail), 32 - F.length(head), F.lit("0"))
+    rest = F.lpad(F.concat_ws("", tail, ipv4_tail), IPV6_DIGITS - F.length(head), F.lit("0"))
     return F.when(is_ipv6(ip), F.lower(F.concat(head, rest)))

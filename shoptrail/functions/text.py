@@ -25,4 +25,5 @@ def csv_fields(line: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD)), unquoted)
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.transform(as_written, unquoted)

@@ -24,11 +24,17 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     Line 1 of each ``file_id`` is its header and says where each column stands. Headers are joined
     onto the lines, so a file is parsed by as many tasks as its size calls for.
     """
-    line, is_header = F.col("line"), F.col("line_no") == 1
+    fields, is_header = csv_fields(F.col("line")), F.col("line_no") == 1
+    headers = lines.where(is_header).withColumn("fields", fields)
     places = (F.array_position("fields", name).cast("int").alias(name) for name in PRODUCT_COLUMNS)
-    headers = lines.where(is_header).withColumn("fields", csv_fields(line))
-    layouts = as_lookup(headers.select("file_id", F.struct(*places).alias("layout")), "csv-layouts")
-    records = lines.where(~is_header & (line != "")).join(layouts, "file_id")
+    layouts = headers.select("file_id", F.struct(*places).alias("layout"))
+
     columns = {name: F.get("fields", F.col("layout")[name] - 1) for name in PRODUCT_COLUMNS}
     columns["price"] = plain_number(columns["price"])
-    return records.withColumn("fields", csv_fields(line)).withColumns(columns).drop("fields", "layout")
+    return (
+        lines.where(~is_header & (F.col("line") != ""))
+        .join(as_lookup(layouts, "csv-layouts"), "file_id")
+        .withColumn("fields", fields)
+        .withColumns(columns)
+        .drop("fields", "layout")
+    )

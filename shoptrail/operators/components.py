@@ -1,41 +1,55 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.lookups import as_lookup
-from shoptrail.sources.scratch import IterationTable
+from shoptrail.operators.lookups import Lookup
+from shoptrail.sources.scratch import WorkingTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``a``-``b`` a ``component``: one node that stands for it.
 
-    In each pass every node merges into whichever of itself and its neighbours hashes lowest.
-    That shrinks any graph, a long chain included, by a constant factor on average, so the passes
-    are logarithmic in number and their work sums to a multiple of the first one's.
+    In each pass every node picks whichever of itself and its neighbours hashes lowest, and merges
+    into that node's own pick. That shrinks any graph, a long chain included, by a constant factor
+    on average, so the passes are logarithmic in number and their work sums to a multiple of the
+    first one's. A node that is linked only to itself is left out.
     """
-    remaining = IterationTable(edges.sparkSession, "edges")
-    edges = remaining.advance(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+    graph = WorkingTable(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
     passes: list[DataFrame] = []
-    while not (passes and edges.isEmpty()):
-        merges = as_lookup(_merges(edges, salt=len(passes)), "merges")
-        passes.append(merges)
-        shrunk = _renamed(_renamed(edges, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        edges = remaining.advance(shrunk.select(*ends).distinct())
-
-    components = passes.pop()
-    for merges in reversed(passes):
-        components = as_lookup(_renamed(merges, "component", components), "components")
-    return components
-
-
-def _merges(edges: DataFrame, salt: int) -> DataFrame:
-    lots = (F.struct(F.xxhash64(F.lit(salt), end).alias("lot"), F.col(end).alias("id")) for end in "ab")
-    choices = edges.select(F.least(*lots).alias("choice"), F.explode(F.array("a", "b")).alias("node"))
-    return choices.groupBy("node").agg(F.min("choice")["id"].alias("component"))
-
-
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+    while True:
+        picks = Lookup(_picks(graph.rows, salt=len(passes)), "picks")
+        if not passes:
+            nodes = picks.rows.select("node", F.col("node").alias("component"))
+        passes.append(picks.for_join())
+        contracted = WorkingTable(_contracted(graph.rows, passes[-1]), "edges", edges=F.count("*"))
+        graph.release()
+        graph = contracted
+        if graph.figures["edges"] == 0:
+            break
+    for picks in passes:
+        nodes = _merged(nodes, "component", picks)
+    return nodes
+
+
+def _picks(edges: DataFrame, salt: int) -> DataFrame:
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id"))
+
+    ends = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot")
+    )
+    return ends.groupBy("node").agg(F.min("lot")["id"].alias("pick"))
+
+
+def _merged(rows: DataFrame, column: str, picks: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by the pick of its pick."""
+    for _ in range(2):
+        rows = rows.join(picks.toDF("_node", "_pick"), F.col(column) == F.col("_node"), "left")
+        rows = rows.withColumn(column, F.coalesce("_pick", column)).drop("_node", "_pick")
+    return rows
+
+
+def _contracted(edges: DataFrame, picks: DataFrame) -> DataFrame:
+    between = _merged(_merged(edges, "a", picks), "b", picks).where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.money import EURO_RATE, Rate
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.events import enrich
-from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.geolocation import Locator
 from shoptrail.operators.messages import decode
 from shoptrail.schemas import COUNT_KEYS, PURCHASE, VIEW, EventKind
 
 
 def count_messages(
-    messages: DataFrame, kind: EventKind, locator: Ipv4Locator, rate: Rate = EURO_RATE
+    messages: DataFrame, kind: EventKind, locator: Locator, rate: Rate = EURO_RATE
 ) -> DataFrame:
     """Decode and enrich raw messages, and count the successful ones by country and category.
 

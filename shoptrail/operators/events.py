@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.money import EURO_RATE, Rate, in_euros
+from shoptrail.functions.money import EURO_RATE, Rate, in_euros, order_total
 from shoptrail.functions.nulls import all_present
-from shoptrail.operators.geolocation import Ipv4Locator
-from shoptrail.schemas import PURCHASE, VIEW, EventKind
+from shoptrail.operators.geolocation import Locator
+from shoptrail.schemas import KINDS, PURCHASE, EventKind
 
 # The only response code that counts as success; other 2xx codes do not.
 SUCCESS_CODE = 200
@@ -25,20 +25,20 @@ def successful(events: DataFrame, *required: str) -> DataFrame:
 
 
 def enrich(
-    events: DataFrame, kind: EventKind, locator: Ipv4Locator, rate: Rate = EURO_RATE
+    events: DataFrame, kind: EventKind, locator: Locator, rate: Rate = EURO_RATE
 ) -> DataFrame:
     """Successful events with euro amounts and the visitor's place, minus the request fields.
 
     Purchases also get ``total_price``: converted goods plus converted shipping.
     """
-    amounts = list(kind.money_fields)
-    located = locator.locate(successful(events))
-    converted = located.withColumns({name: in_euros(name, rate) for name in amounts})
+    amounts = {name: in_euros(name, rate) for name in kind.money_fields}
     if kind == PURCHASE:
-        converted = converted.withColumn("total_price", F.col("total_amount") + F.col("shipping_cost"))
-        amounts.append("total_price")
-    as_doubles = {name: F.col(name).cast("double") for name in amounts}
-    return converted.withColumns(as_doubles).drop(*kind.request_fields)
+        amounts["total_price"] = order_total(rate)
+    return (
+        locator.locate(successful(events))
+        .withColumns({name: amount.cast("double") for name, amount in amounts.items()})
+        .drop(*kind.request_fields)
+    )
 
 
 def both_kinds(views: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -53,5 +53,5 @@ def both_kinds(views: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def for_each_kind(build: Callable[[EventKind], DataFrame]) -> DataFrame:
     """The tables that ``build`` makes for views and for purchases, under a ``kind`` column."""
-    views, purchases = (build(k).select(F.lit(k.name).alias("kind"), "*") for k in (VIEW, PURCHASE))
+    views, purchases = (build(kind).select(F.lit(kind.name).alias("kind"), "*") for kind in KINDS)
     return views.unionByName(purchases)

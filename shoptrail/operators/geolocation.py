@@ -1,19 +1,27 @@
 """From IP address to place, by joins against range tables."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.addresses import ip_version, ipv4_number, ipv6_digits, is_ipv6
+from shoptrail.functions.addresses import IPV6_DIGITS, ip_version, ipv4_number, ipv6_digits
 from shoptrail.operators.ip_ranges import block_of, disjoint_pieces
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup, as_lookup
 from shoptrail.schemas import PLACE_FIELDS
 
 # The place of an address that is missing, invalid or not found.
 UNKNOWN_PLACE = {"city": "Unknown", "region": "Unknown", "country": "Unknown", "loc": "0,0"}
 
 
+class Locator(Protocol):
+    """A source of places, prepared once to locate any number of tables or micro-batches."""
+
+    def locate(self, events: DataFrame) -> DataFrame:
+        """Add the place of each row's ``ip``, or the unknown place. No row is added or dropped."""
+
+
 def screen_addresses(events: DataFrame) -> DataFrame:
     """Add ``ip_valid``, ``ip_version`` and, for IPv4, ``ip_number``. No row is dropped."""
     ip = F.col("ip")
@@ -26,33 +34,72 @@ def place_or_unknown(found: Column, fields: Sequence[str] = PLACE_FIELDS) -> dic
     return {name: F.when(found, F.col(name)).otherwise(UNKNOWN_PLACE[name]) for name in fields}
 
 
+def attach_places(events: DataFrame, places: DataFrame) -> DataFrame:
+    """Locate events from a table with one row for each ``ip`` that was found."""
+    fields = [name for name in places.columns if name != "ip"]
+    found = as_lookup(places.withColumnRenamed("ip", "_found"), "places")
+    located = events.join(found, F.col("ip") == F.col("_found"), "left")
+    return located.withColumns(place_or_unknown(F.col("_found").isNotNull(), fields)).drop("_found")
+
+
 class Ipv4Locator:
-    """An IPv4 range table, prepared once to locate any number of tables or micro-batches."""
+    """Places from a table of IPv4 ranges, by one join that also works on an unbounded stream."""
 
     def __init__(self, ranges: DataFrame, fields: Sequence[str] = PLACE_FIELDS):
-        """``fields`` are the place columns to add; fewer of them make a smaller lookup."""
-        self.fields = tuple(fields)
-        pieces = disjoint_pieces(ranges, fields).toDF("_block", "_first", "_last", *fields)
-        self._pieces = as_lookup(pieces, "ipv4-lookup")
-
-    def locate(self, events: DataFrame, fill_unknown: bool = True) -> DataFrame:
-        """Add the place of each row's ``ip``, never adding or dropping a row.
-
-        An address in no range gets the unknown place, or nulls if ``fill_unknown`` is off.
-        """
-        number = F.col("_number")
-        same_block = block_of(number) == F.col("_block")
-        located = events.withColumn("_number", ipv4_number(F.col("ip"))).join(
-            self._pieces, same_block & number.between(F.col("_first"), F.col("_last")), "left"
+        """``fields`` are the columns of ``ranges`` to add; fewer of them make a smaller lookup."""
+        self._fields = tuple(fields)
+        pieces = disjoint_pieces(ranges, fields).drop("zone")
+        self._pieces = as_lookup(pieces.toDF("_block", "_first", "_last", *fields), "ipv4-lookup")
+
+    def locate(self, events: DataFrame) -> DataFrame:
+        places = place_or_unknown(F.col("found"), self._fields)
+        return self.match(events).withColumns(places).drop("found")
+
+    def match(self, events: DataFrame) -> DataFrame:
+        """Add ``found`` and the fields of the range that holds each row's ``ip``, else nulls."""
+        # A key that cannot be null spares the null check for which Spark would parse it again.
+        numbered = events.withColumn("_number", F.coalesce(ipv4_number(F.col("ip")), F.lit(-1)))
+        same_block = block_of("_number") == F.col("_block")
+        inside = F.col("_number").between(F.col("_first"), F.col("_last"))
+        return (
+            numbered.join(self._pieces, same_block & inside, "left")
+            .withColumn("found", F.col("_block").isNotNull())
+            .drop("_number", "_block", "_first", "_last")
         )
-        if fill_unknown:
-            found = F.col("_block").isNotNull()
-            located = located.withColumns(place_or_unknown(found, self.fields))
-        return located.drop("_number", "_block", "_first", "_last")
 
 
-def _ipv6_prefixes(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Tile IPv6 ranges with hex prefixes, keeping for each prefix its lowest-numbered range.
+class Ipv6Locator:
+    """Places from a table of ``first_ip`` to ``last_ip`` ranges; the lowest ``range_id`` wins.
+
+    IPv6 ranges differ too much in size for one block length. They are tiled with hex prefixes
+    instead. Each distinct address tries the prefix lengths in use, and finds one row at most for
+    each of them.
+    """
+
+    def __init__(self, ranges: DataFrame, fields: Sequence[str] = PLACE_FIELDS):
+        self._fields = tuple(fields)
+        lengths = F.bit_or(F.expr("shiftleft(1L, length(prefix))"))
+        self._tiles = Lookup(_ipv6_tiles(ranges, fields), "ipv6-lookup", lengths=lengths)
+
+    def locate(self, events: DataFrame) -> DataFrame:
+        in_use = self._tiles.figures["lengths"] or 0
+        lengths = [length for length in range(IPV6_DIGITS + 1) if in_use >> length & 1]
+        prefixes = F.array(*(F.substring("digits", 1, length) for length in lengths))
+        places = (
+            events.select("ip")
+            .distinct()
+            .withColumn("digits", ipv6_digits(F.col("ip")))
+            .select("ip", F.explode(prefixes).alias("prefix"))
+            .join(self._tiles.for_join(), "prefix")
+            .groupBy("ip")
+            .agg(F.min("place").alias("place"))
+            .select("ip", *(f"place.{name}" for name in self._fields))
+        )
+        return attach_places(events, places)
+
+
+def _ipv6_tiles(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each ``prefix`` that tiles a range, with the ``place`` of the lowest-numbered such range.
 
     A tile is a prefix that lies inside the range while its parent, one digit shorter, does not.
     Such a parent holds one of the two bounds. Inverted and invalid ranges have no tiles.
@@ -60,18 +107,26 @@ def _ipv6_prefixes(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
     first, last, depth = F.col("first"), F.col("last"), F.col("depth")
 
     def inside(prefix: str) -> Column:
-        return (F.rpad(prefix, 32, "0") >= first) & (F.rpad(prefix, 32, "f") <= last)
+        lowest, highest = (F.rpad(prefix, IPV6_DIGITS, digit) for digit in "0f")
+        return (first <= lowest) & (highest <= last)
 
-    bounds = F.struct(*(ipv6_digits(F.col(f"{end}_ip")).alias(end) for end in ("first", "last")))
-    range_spans_a_child = (F.left(first, depth + 2) != F.left(last, depth + 2)) | (depth == 31)
+    # A tile is no shorter than the bounds' common prefix, and no longer than their exact digits.
+    exact_digits = F.length(F.rtrim(first, F.lit("0"))), F.length(F.rtrim(last, F.lit("f")))
+    deepest = F.greatest(*exact_digits, F.lit(1)) - 1
+    bounds_part = F.left(first, depth + 2) != F.left(last, depth + 2)
     parents = F.array_distinct(F.array(F.left(first, depth), F.left(last, depth)))
+    parsed = ranges.select(
+        ipv6_digits(F.col("first_ip")).alias("first"),
+        ipv6_digits(F.col("last_ip")).alias("last"),
+        F.struct("range_id", *fields).alias("place"),
+    )
     return (
-        ranges.select(F.struct("range_id", *fields).alias("place"), F.inline(F.array(bounds)))
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(31))))
-        .where(range_spans_a_child)
+        parsed.repartition(ranges.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
+        .where(bounds_part | (depth == deepest))
         .withColumn("parent", F.explode(parents))
         .where((depth == 0) | ~inside("parent"))
-        .withColumn("digit", F.explode(F.split(F.lit("0123456789abcdef"), "")))
+        .withColumn("digit", F.explode(F.lit(list("0123456789abcdef"))))
         .withColumn("prefix", F.concat("parent", "digit"))
         .where(inside("prefix"))
         .groupBy("prefix")
@@ -79,33 +134,13 @@ def _ipv6_prefixes(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def locate_ipv6(
-    events: DataFrame, ranges: DataFrame, fields: Sequence[str] = PLACE_FIELDS
-) -> DataFrame:
-    """Add the place of each row's ``ip`` from a table of ``first_ip`` to ``last_ip`` ranges.
-
-    IPv6 ranges differ too much in size for one block length. Each distinct address instead tries
-    the prefix lengths in use, at most 32, and finds at most one row for each.
-    """
-    prefixes = as_lookup(_ipv6_prefixes(ranges, fields), "ipv6-prefixes")
-    lengths = prefixes.agg(F.collect_set(F.length("prefix"))).first()[0] or [1]
-    tries = F.array(*(F.substring("digits", 1, length) for length in sorted(lengths)))
-    places = (
-        events.select("ip")
-        .distinct()
-        .withColumn("digits", ipv6_digits(F.col("ip")))
-        .select("ip", F.explode(tries).alias("prefix"))
-        .join(prefixes, "prefix")
-        .groupBy("ip")
-        .agg(F.min("place").alias("place"))
-        .select(F.col("ip").alias("_found"), *(f"place.{name}" for name in fields))
-    )
-    located = events.join(as_lookup(places, "ipv6-places"), F.col("ip") == F.col("_found"), "left")
-    return located.withColumns(place_or_unknown(F.col("_found").isNotNull(), fields)).drop("_found")
+class DualStackLocator:
+    """Sends each row to the locator for its address's version."""
 
+    def __init__(self, ipv4: Locator, ipv6: Locator):
+        self._ipv4, self._ipv6 = ipv4, ipv6
 
-def locate_dual_stack(events: DataFrame, ipv4: Ipv4Locator, ipv6_ranges: DataFrame) -> DataFrame:
-    """Add the place of each row's ``ip``, whichever version it has."""
-    has_colon = F.col("ip").contains(":").eqNullSafe(True)
-    by_ipv6 = locate_ipv6(events.where(has_colon), ipv6_ranges, ipv4.fields)
-    return ipv4.locate(events.where(~has_colon)).unionByName(by_ipv6)
+    def locate(self, events: DataFrame) -> DataFrame:
+        has_colon = F.col("ip").contains(":").eqNullSafe(True)
+        by_ipv4 = self._ipv4.locate(events.where(~has_colon))
+        return by_ipv4.unionByName(self._ipv6.locate(events.where(has_colon)))

@@ -1,7 +1,7 @@
-"""IPv4 range tables: settling overlaps, merging neighbours and finding faulty rows.
+"""IPv4 range tables: settling overlaps and merging neighbours.
 
 Ranges have inclusive bounds ``ip_start`` and ``ip_end``. Where they overlap, the lowest
-``range_id`` wins. Nothing here lists overlapping pairs, so the work stays near linear even if a
+``range_id`` wins. Overlapping pairs are never listed, so the work stays near linear even if a
 third of the table covers one address.
 """
 
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.addresses import LAST_IPV4
-from shoptrail.operators.ordering import in_order, last_of, sum_of
-from shoptrail.sources.scratch import materialize
 
+# The address space is dealt to tasks in 1,024 zones.
+ZONE_BITS = 22
 # A block is 4,096 aligned addresses: few ranges share one, and there are only about a million.
 BLOCK_BITS = 12
 
@@ -22,154 +22,114 @@ def block_of(address: Column | str) -> Column:
     return F.shiftright(address, BLOCK_BITS)
 
 
-def _bounds(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("ip_start"), end.alias("ip_end"))
-
-
-def _unstacked(ranges: DataFrame) -> DataFrame:
-    """Cut ranges back until no address lies in more than 32 of them.
-
-    Ranges whose bounds have the same common bit prefix all cross the middle of that prefix's
-    network. Those with lower ids therefore cover one unbroken stretch, and a range keeps only
-    what sticks out on either side. An address has 32 prefixes, each left with disjoint pieces.
-    """
-    start, end = F.col("ip_start"), F.col("ip_end")
-    host_bits = F.length(F.bin(start.bitwiseXOR(end)))
-    stronger = (
-        Window.partitionBy(host_bits, F.call_function("shiftright", start, host_bits))
-        .orderBy("range_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    covered = ranges.withColumns(
-        {"covered_from": F.min(start).over(stronger), "covered_to": F.max(end).over(stronger)}
-    )
-    before = _bounds(start, F.least(end, F.col("covered_from") - 1))
-    after = _bounds(F.greatest(start, F.coalesce("covered_to", end) + 1), end)
-    return covered.select("range_id", "place", F.inline(F.array(before, after))).where(start <= end)
-
-
 def disjoint_pieces(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Pieces that hold each located address exactly once, with the winning range's ``fields``.
 
-    No piece leaves its ``block``, so an address is found by an equality join on the block.
+    No piece leaves its ``zone`` or ``block``, so an address is found by an equality join on the
+    block. The ranges are shuffled once, by zone.
     """
-    start, end, block = F.col("ip_start"), F.col("ip_end"), F.col("block")
     possible = ranges.select(
         "range_id",
-        F.greatest(start, F.lit(0)).alias("ip_start"),
-        F.least(end, F.lit(LAST_IPV4)).alias("ip_end"),
+        F.greatest("ip_start", F.lit(0)).alias("ip_start"),
+        F.least("ip_end", F.lit(LAST_IPV4)).alias("ip_end"),
         F.struct(*fields).alias("place"),
-    ).where(start <= end)
-    claim = F.struct(
-        "range_id",
-        F.greatest(start, F.shiftleft(block, BLOCK_BITS)).alias("first"),
-        F.least(end + 1, F.shiftleft(block + 1, BLOCK_BITS)).alias("beyond"),
-        "place",
-    )
+    ).where(F.col("ip_start") <= F.col("ip_end"))
+    tasks = min(ranges.sparkSession.sparkContext.defaultParallelism, 2 ** (32 - ZONE_BITS))
+    zoned = _cut(possible, "zone", ZONE_BITS).repartition(tasks, "zone")
+
     # After unstacking, a block's claims are bounded by its size and not by the table's.
-    claims, cuts = F.col("claims"), F.col("cuts")
+    claim = F.struct("range_id", "ip_start", (F.col("ip_end") + 1).alias("beyond"), "place")
     blocks = (
-        _unstacked(possible)
-        .withColumn("block", F.explode(F.sequence(block_of(start), block_of(end))))
-        .groupBy("block")
+        _cut(_unstacked(zoned), "block", BLOCK_BITS)
+        .groupBy("zone", "block")
         .agg(F.sort_array(F.collect_list(claim)).alias("claims"))
-        .withColumn("cuts", F.sort_array(F.array_union(claims["first"], claims["beyond"])))
     )
+    return _settled(blocks).select("zone", "block", "ip_start", "ip_end", "place.*")
 
-    def piece(cut: Column, index: Column) -> Column:
-        holders = F.filter(claims, lambda claim: (claim["first"] <= cut) & (cut < claim["beyond"]))
-        bounds = _bounds(cut, F.get(cuts, index + 1) - 1)
-        return bounds.withField("place", F.get(holders, 0)["place"])
-
-    pieces = blocks.select("block", F.inline(F.transform(cuts, piece)))
-    return pieces.where(F.col("place").isNotNull()).select("block", start, end, "place.*")
 
+def _bounds(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("ip_start"), end.alias("ip_end"))
 
-def country_runs(ranges: DataFrame) -> DataFrame:
-    """The smallest disjoint table of ``ip_start``, ``ip_end`` and ``country``.
 
-    Each piece opens its country at its first address and closes it after its last. Where pieces
-    of one country touch, the two cancel; what remains alternates between opening and closing.
-    """
-    edges = F.stack(F.lit(2), F.col("ip_start"), F.lit(1), F.col("ip_end") + 1, F.lit(-1))
-    borders = (
-        disjoint_pieces(ranges, ["country"])
-        .select("country", edges.alias("address", "step"))
-        .groupBy("address", "country")
-        .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
+def _cut(ranges: DataFrame, name: str, bits: int) -> DataFrame:
+    """Cut ranges into aligned networks of ``2**bits`` addresses, numbered in column ``name``."""
+    touched = F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))
+    return ranges.withColumn(name, F.explode(touched)).withColumns(
+        {
+            "ip_start": F.greatest("ip_start", F.shiftleft(name, bits)),
+            "ip_end": F.least("ip_end", F.shiftleft(F.col(name) + 1, bits) - 1),
+        }
     )
-    paired = in_order(borders, [], ["address", "step"]).look_back(ip_start=last_of("address"))
-    closings = paired.rows().where(F.col("step") < 0)
-    return closings.select("ip_start", (F.col("address") - 1).alias("ip_end"), "country")
 
 
-def faulty_ranges(ranges: DataFrame) -> DataFrame:
-    """The rows that are out of bounds, inverted or overlapping, each with its ``problem``.
+def _unstacked(ranges: DataFrame) -> DataFrame:
+    """Cut ranges back until no address lies in more than ``ZONE_BITS`` of them.
 
-    An overlap also says how many sound rows it meets, the lowest of their ids, and whether any
-    of them names another country.
+    Ranges whose bounds have the same common bit prefix all cross the middle of that prefix's
+    network. Those with lower ids therefore cover one unbroken stretch, and a range keeps only
+    what sticks out on either side. That leaves each of an address's prefixes one range at most.
     """
     start, end = F.col("ip_start"), F.col("ip_end")
-    in_bounds = start.between(0, LAST_IPV4) & end.between(0, LAST_IPV4)
-    impossible = F.when(~in_bounds, "out_of_bounds").when(start > end, "inverted")
-    overlaps = _overlaps(ranges.where(impossible.isNull()))
+    host_bits = F.length(F.bin(start.bitwiseXOR(end)))
+    stronger = (
+        Window.partitionBy("zone", "host_bits", "prefix")
+        .orderBy("range_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = _bounds(start, F.least(end, F.col("covered_from") - 1))
+    after = _bounds(F.greatest(start, F.coalesce("covered_to", end) + 1), end)
     return (
-        ranges.join(overlaps, "range_id", "left")
-        .withColumn("problem", impossible.when(F.col("first_other_id").isNotNull(), "overlap"))
-        .where(F.col("problem").isNotNull())
-        .fillna({"overlapping_ranges": 0, "country_conflict": False})
+        ranges.withColumn("host_bits", host_bits)
+        .withColumn("prefix", F.expr("shiftright(ip_start, host_bits)"))
+        .withColumn("covered_from", F.min(start).over(stronger))
+        .withColumn("covered_to", F.max(end).over(stronger))
+        .select("zone", "range_id", "place", F.inline(F.array(before, after)))
+        .where(start <= end)
     )
 
 
-def _ranked_by_start(ranges: DataFrame) -> DataFrame:
-    """Rank ranges from 0 by start. Each overlaps the later ranks below its ``reach``."""
-    ends = F.stack(F.lit(2), F.col("ip_start"), F.lit(False), F.col("ip_end"), F.lit(True))
-    points = ranges.select("range_id", "country", ends.alias("address", "is_end"))
-    starts_before = sum_of((~F.col("is_end")).cast("int"))
-    swept = in_order(points, [], ["address", "is_end", "range_id"]).look_back(starts=starts_before)
+def _settled(blocks: DataFrame) -> DataFrame:
+    """Cut each block where its first claim changes the place, and keep the claimed stretches."""
+    claims, cuts, changes = F.col("claims"), F.col("cuts"), F.col("changes")
+
+    def with_winner(address: Column) -> Column:
+        holders = F.filter(claims, lambda c: (c["ip_start"] <= address) & (address < c["beyond"]))
+        return F.struct(address.alias("ip_start"), F.get(holders, 0)["place"].alias("place"))
+
+    def changes_place(cut: Column, index: Column) -> Column:
+        return ~cut["place"].eqNullSafe(F.get(cuts, index - 1)["place"])
+
+    def until_next(change: Column, index: Column) -> Column:
+        return change.withField("ip_end", F.get(changes, index + 1)["ip_start"] - 1)
+
+    borders = F.sort_array(F.array_union(claims["ip_start"], claims["beyond"]))
     return (
-        swept.rows()
-        .groupBy("range_id", "country")
-        .agg(F.min("starts").alias("rank"), F.max("starts").alias("reach"))
+        blocks.withColumn("cuts", F.transform(borders, with_winner))
+        .withColumn("changes", F.filter(cuts, changes_place))
+        .select("zone", "block", F.inline(F.transform(changes, until_next)))
+        .where(F.col("place").isNotNull())
     )
 
 
-def _overlaps(ranges: DataFrame) -> DataFrame:
-    """Summarize, for each range, all the others that share an address with it.
+def country_runs(ranges: DataFrame) -> DataFrame:
+    """The smallest disjoint table of ``ip_start``, ``ip_end`` and ``country``.
 
-    The ranks that a range reaches are tiled by aligned runs whose lengths are powers of two, and
-    its own rank is a member of one run of each length. Two ranges overlap exactly if one is a
-    member of a tile of the other, so each side of a run needs only a summary of the other side.
+    Neighbours are joined within each zone first. Only the runs that touch a zone's border, two for
+    each zone at most, are then brought together.
     """
-    ranked = materialize(_ranked_by_start(ranges), "ranked-ranges")
-    longest = ranked.agg(F.max(F.col("reach") - F.col("rank") - 1)).first()[0] or 0
-    own = F.call_function("shiftright", F.col("rank"), F.col("level"))
-    first, beyond = own + 1, F.call_function("shiftright", F.col("reach"), F.col("level"))
-    left_tile = F.when((first < beyond) & (first.bitwiseAND(1) == 1), first)
-    right_tile = F.when((first < beyond) & (beyond.bitwiseAND(1) == 1), beyond - 1)
-    roles = F.stack(F.lit(3), own, F.lit(False), left_tile, F.lit(True), right_tile, F.lit(True))
-    seats = (
-        ranked.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(longest.bit_length()))))
-        .select("range_id", "country", "level", roles.alias("run", "is_tile"))
-        .where(F.col("run").isNotNull())
-    )
-    tiles = seats.where("is_tile").select("level", "run").distinct()
-    seats = seats.join(tiles, ["level", "run"], "left_semi")
-    opposite = seats.groupBy("level", "run", (~F.col("is_tile")).alias("is_tile")).agg(
-        F.count("*").alias("others"),
-        F.min("range_id").alias("lowest_id"),
-        F.min("country").alias("lowest_country"),
-        F.max("country").alias("highest_country"),
-    )
-    country = F.col("country")
-    conflict = (country != F.col("lowest_country")) | (country != F.col("highest_country"))
+    runs = _joined_within_zones(disjoint_pieces(ranges, ["country"]))
+    zone_before = F.shiftright(F.col("ip_start") - 1, ZONE_BITS)
+    zone_after = F.shiftright(F.col("ip_end") + 1, ZONE_BITS)
+    borders_pooled = runs.withColumn("zone", F.when(zone_before == zone_after, F.col("zone")))
+    return _joined_within_zones(borders_pooled).select("ip_start", "ip_end", "country")
+
+
+def _joined_within_zones(pieces: DataFrame) -> DataFrame:
+    """Pieces of a country touch exactly if equally many foreign addresses lie before them."""
+    start, end = F.col("ip_start"), F.col("ip_end")
+    own_so_far = F.sum(end - start + 1).over(Window.partitionBy("zone", "country").orderBy(start))
     return (
-        seats.join(opposite, ["level", "run", "is_tile"])
-        .groupBy("range_id")
-        .agg(
-            F.sum("others").alias("overlapping_ranges"),
-            F.min("lowest_id").alias("first_other_id"),
-            F.bool_or(conflict).alias("country_conflict"),
-        )
+        pieces.withColumn("foreign", end - own_so_far)
+        .groupBy("zone", "country", "foreign")
+        .agg(F.min(start).alias("ip_start"), F.max(end).alias("ip_end"))
     )

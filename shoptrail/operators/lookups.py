@@ -5,43 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shoptrail.settings import BROADCAST_MAX_BYTES
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import WorkingTable
 
 # Allowance for a value's fixed-width slot, padding and null flag in one of Spark's rows.
 _BYTES_PER_VALUE = 16
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType | MapType):
+        raise TypeError(f"A lookup table cannot hold {data_type.simpleString()}.")
     if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
         content = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
-    elif isinstance(data_type, ArrayType):
-        zero = F.lit(0).cast("bigint")
-        content = F.aggregate(value, zero, lambda n, x: n + _bytes_of(x, data_type.elementType))
-    elif isinstance(data_type, MapType):
-        raise TypeError("The size of a map column cannot be measured.")
     else:
         return F.lit(_BYTES_PER_VALUE)
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, uncompressed, stay within the session's broadcast allowance."""
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= BROADCAST_MAX_BYTES.of(rows.sparkSession)
+class Lookup(WorkingTable):
+    """A working table that knows its uncompressed size, to be joined onto a much larger one."""
 
+    def __init__(self, rows: DataFrame, label: str, **figures: Column):
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+        super().__init__(rows, label, bytes=F.sum(row_bytes), **figures)
+        self.is_small = (self.figures["bytes"] or 0) <= BROADCAST_MAX_BYTES.of(rows.sparkSession)
 
-def sized_for_join(stored: DataFrame) -> DataFrame:
-    """A stored table, measured and marked for joining onto a much larger one.
+    def for_join(self) -> DataFrame:
+        """The rows, marked with the way to join them.
 
-    If it fits the broadcast allowance the large side is not shuffled at all. Beyond that the join
-    shuffles two plain inputs, the shape in which adaptive execution splits a hot key over tasks.
-    """
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+        A small table is broadcast, and the large side is not shuffled at all. Beyond that the join
+        shuffles two plain inputs, the shape in which adaptive execution splits a hot key.
+        """
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
 
 def as_lookup(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a working table, ready to be joined any number of times."""
-    return sized_for_join(materialize(rows, label))
+    """Compute ``rows`` once, ready to be the small side of any number of joins."""
+    return Lookup(rows, label).for_join()

@@ -6,60 +6,84 @@ All figures follow from the fundamental matrix, the expected visits to one state
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import all_present, sum_or_zero
-from shoptrail.sources.scratch import IterationTable
+from shoptrail.sources.scratch import WorkingTable
 
-# Up to this many states the matrix is a few megabytes and is simply inverted.
-MAX_DENSE_STATES = 512
+# Up to this many states the matrix takes 32 MB at most, and is simply inverted.
+MAX_DENSE_STATES = 2_048
 
 _NEGLIGIBLE = 1e-13
 
 
-def absorption(chain: DataFrame, states: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
-    """Per ``state``: the chance ``to_goal`` from it, and the chance that a walk has ``reached`` it."""
-    solve = _by_inversion if states.count() <= max_dense_states else _by_squaring
-    return solve(chain, states)
+def absorption(chain: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+    """Per ``state``: the chance ``to_goal`` from it, and the chance that a walk ``reached`` it."""
+    states = chain.select(F.col("target").alias("state")).dropna().distinct()
+    names = states.limit(max_dense_states + 1).toArrow()["state"].combine_chunks()
+    if len(names) <= max_dense_states:
+        return _by_inversion(chain, names)
+    return _by_squaring(chain, states)
 
 
-def _by_inversion(chain: DataFrame, states: DataFrame) -> DataFrame:
-    names = [state for (state,) in states.select("state").collect()]
+def _by_inversion(chain: DataFrame, names: pa.Array) -> DataFrame:
+    steps, size = chain.toArrow(), len(names)
     # The extra last row is the start and the extra last column the goal.
-    index = {name: number for number, name in enumerate([*names, None])}
-    chances = np.zeros((len(index), len(index)))
-    for source, target, chance in chain.select("source", "target", "chance").collect():
-        chances[index[source], index[target]] = chance
-    visits = np.linalg.inv(np.eye(len(names)) - chances[:-1, :-1])
+    rows, columns = (pc.index_in(steps[end], names).fill_null(size) for end in ("source", "target"))
+    chances = np.zeros((size + 1, size + 1))
+    chances[rows.to_numpy(), columns.to_numpy()] = steps["chance"].to_numpy()
+    visits = np.linalg.inv(np.eye(size) - chances[:-1, :-1])
     solved = {
         "state": names,
         "to_goal": visits @ chances[:-1, -1],
         "reached": chances[-1, :-1] @ visits / visits.diagonal(),
     }
-    return chain.sparkSession.createDataFrame(pd.DataFrame(solved), "state string, to_goal double, reached double")
+    return chain.sparkSession.createDataFrame(pa.table(solved))
 
 
 def _by_squaring(chain: DataFrame, states: DataFrame) -> DataFrame:
-    """Sum the powers of the transition matrix with joins, doubling the walk length in each pass."""
-    table = IterationTable(chain.sparkSession, "walks")
-    # After k passes, ``visits`` covers walks of under 2^k steps and ``chance`` those of exactly 2^k.
-    stays = states.select(F.col("state").alias("source"), F.col("state").alias("target"), F.lit(1.0).alias("visits"))
-    walks = stays.unionByName(chain.where(all_present("source", "target")), allowMissingColumns=True)
-    while (walks.agg(F.sum("chance")).first()[0] or 0) > _NEGLIGIBLE:
-        leaps = walks.where(F.col("chance") > 0).selectExpr("source AS origin", "target AS source", "chance AS leap")
-        longer = leaps.join(walks, "source").selectExpr(
-            "origin AS source", "target", "leap * visits AS visits", "leap * chance AS chance"
-        )
-        both = longer.unionByName(walks.drop("chance"), allowMissingColumns=True).groupBy("source", "target")
-        walks = table.advance(both.agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance")))
-
-    visits = walks.drop("chance")
+    source, target = F.col("source"), F.col("target")
+    visits = _expected_visits(chain, states)
     flow = sum_or_zero(F.col("visits") * F.col("chance"))
-    exits = chain.where(F.col("target").isNull()).selectExpr("source AS target", "chance")
-    entries = chain.where(F.col("source").isNull()).selectExpr("target AS source", "chance")
-    returns = F.sum(F.when(F.col("source") == F.col("target"), F.col("visits")))
-    outward = visits.join(exits, "target", "left").groupBy(F.col("source").alias("state"))
-    inward = visits.join(entries, "source", "left").groupBy(F.col("target").alias("state"))
-    return outward.agg(flow.alias("to_goal")).join(inward.agg((flow / returns).alias("reached")), "state")
+    returns = F.sum(F.when(source == target, F.col("visits")))
+
+    exits = chain.where(target.isNull()).select(source.alias("target"), "chance")
+    outward = visits.join(exits, "target", "left").groupBy(source.alias("state"))
+    entries = chain.where(source.isNull()).select(target.alias("source"), "chance")
+    inward = visits.join(entries, "source", "left").groupBy(target.alias("state"))
+    return outward.agg(flow.alias("to_goal")).join(
+        inward.agg((flow / returns).alias("reached")), "state"
+    )
+
+
+def _expected_visits(chain: DataFrame, states: DataFrame) -> DataFrame:
+    """Sum the powers of the transition matrix with joins, doubling the walk length in each pass.
+
+    After k passes, ``visits`` covers walks of under 2^k steps and ``chance`` those of exactly 2^k.
+    """
+    stays = states.selectExpr("state AS source", "state AS target", "1D AS visits")
+    inner_steps = chain.where(all_present("source", "target"))
+    walks = stays.unionByName(inner_steps, allowMissingColumns=True)
+    stored = WorkingTable(walks, "walks", under_way=sum_or_zero("chance"))
+    while stored.figures["under_way"] > _NEGLIGIBLE:
+        doubled = WorkingTable(_doubled(stored.rows), "walks", under_way=sum_or_zero("chance"))
+        stored.release()
+        stored = doubled
+    return stored.rows.drop("chance")
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    leaps = walks.where(F.col("chance") > 0).selectExpr(
+        "source AS origin", "target AS source", "chance AS leap"
+    )
+    longer = leaps.join(walks, "source").selectExpr(
+        "origin AS source", "target", "leap * visits AS visits", "leap * chance AS chance"
+    )
+    return (
+        longer.unionByName(walks.drop("chance"), allowMissingColumns=True)
+        .groupBy("source", "target")
+        .agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance"))
+    )

@@ -1,4 +1,13 @@
-"""Ordered calculations within a key that stay parallel when one key holds most of the rows."""
+"""Ordered calculations within a key that stay parallel when one key holds most of the rows.
+
+A plain window sends all rows of a key to one task, which a crawler or a best seller overloads.
+
+    in_order(views, keys=["user_id"], order=["timestamp", "event_id"])
+        .look_back(previous_time=last_of("timestamp"))
+        .rows()
+
+gives the same result as that window, but spreads such keys over the whole cluster.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoptrail.functions.sampling import lot
 from shoptrail.settings import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS
 from shoptrail.sources.scratch import materialize
 
@@ -18,24 +28,6 @@ _SLICE = "_slice"
 _EVIDENCE_ROWS = 200
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would overload one task, estimated from a sample.
-
-    A key is hot if it has more rows than half an average shuffle partition, so there are at most
-    twice as many as partitions. The estimate chooses only how a key is computed, never its result.
-    """
-    spark = rows.sparkSession
-    min_rows, most = HOT_KEY_MIN_ROWS.of(spark), 2 * SHUFFLE_PARTITIONS.of(spark)
-    fraction = min(1.0, _EVIDENCE_ROWS / min_rows)
-    # Unlike sample(), a hash filter is pushed below joins and projections, which then see few rows.
-    sampled = F.xxhash64(*keys, *order) / 2.0**64 + 0.5 <= fraction
-    sizes = rows.where(sampled).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    counts = dict(largest.limit(most + 1).collect())
-    total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * most >= total]
-
-
 @dataclass(frozen=True)
 class Fold:
     """An aggregate that can be taken over slices of a key and then be put together."""
@@ -46,10 +38,6 @@ class Fold:
     combine: Callable[[Column, Column], Column]
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def last_of(value: Column | str) -> Fold:
     """The latest value that is not null; null if there is none."""
     return Fold(
@@ -76,10 +64,49 @@ def sum_of(value: Column | str) -> Fold:
         _column(value),
         over_window=lambda v, window: F.coalesce(F.sum(v).over(window), F.lit(0)),
         over_slice=lambda v, _: F.sum(v),
-        combine=lambda earlier, later: earlier + later,
+        combine=lambda earlier, later: F.coalesce(earlier + later, later),
     )
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    """Order ``rows`` within ``keys``, or as one sequence if there are none.
+
+    The ``order`` columns ascend and must tell all rows of a key apart. The input is scanned more
+    than once, so materialize one that is expensive to compute.
+    """
+    keys, order = tuple(keys), tuple(order)
+    if not keys:
+        return OrderedRows(keys, order, None, _in_slices(rows, keys, order))
+    hot = hot_keys(rows, keys, order)
+    if not hot:
+        return OrderedRows(keys, order, rows, None)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    sliced = _in_slices(rows.where(is_hot), keys, order)
+    return OrderedRows(keys, order, rows.where(~is_hot), sliced)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would overload one task, estimated from a sample.
+
+    A key is hot if it has more rows than half an average shuffle partition, so there are at most
+    twice as many as partitions. The estimate chooses only how a key is computed, never its result.
+    """
+    spark = rows.sparkSession
+    min_rows, most = HOT_KEY_MIN_ROWS.of(spark), 2 * SHUFFLE_PARTITIONS.of(spark)
+    fraction = min(1.0, _EVIDENCE_ROWS / min_rows)
+    # Unlike sample(), a hash filter is pushed below joins and projections, which then see few rows.
+    sampled = lot(*keys, *order) <= fraction
+    sizes = rows.where(sampled).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
+    counts = dict(largest.limit(most + 1).collect())
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * most >= total]
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in order within each key. Build it with ``in_order``.
@@ -96,10 +123,9 @@ class OrderedRows:
 
     def look_back(self, **folds: Fold) -> OrderedRows:
         """Add, for each name, its fold over all earlier rows of the key (not the row itself)."""
-        return replace(
-            self,
-            ordinary=self.ordinary and _look_back(self.ordinary, self.keys, self.order, folds),
-            sliced=self.sliced and self._look_back_across_slices(folds),
+        return self._changed(
+            lambda ordinary: _look_back(ordinary, self.keys, self.order, folds),
+            lambda sliced: _look_back_across_slices(sliced, self.keys, self.order, folds),
         )
 
     def number_runs(self, name: str, starts_run: Column) -> OrderedRows:
@@ -110,59 +136,65 @@ class OrderedRows:
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
         """Run a step that keeps keys apart. For ordinary keys it reuses the window's shuffle."""
-        ordinary, sliced = (part and step(part) for part in (self.ordinary, self.sliced))
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        return self._changed(step, step)
+
+    def split_by(self, key: str, order: Sequence[str]) -> OrderedRows:
+        """Divide each key further and order it anew. Ordinary keys are not shuffled again."""
+        finer = replace(self, keys=(*self.keys, key), order=tuple(order))
+        return finer._changed(
+            lambda ordinary: ordinary, lambda sliced: _in_slices(sliced, finer.keys, finer.order)
+        )
 
     def rows(self) -> DataFrame:
         parts = (part.drop(_SLICE) for part in (self.ordinary, self.sliced) if part is not None)
         return reduce(DataFrame.unionByName, parts)
 
-    def _look_back_across_slices(self, folds: dict[str, Fold]) -> DataFrame:
-        slice_keys = (*self.keys, _SLICE)
-        order = F.struct(*self.order)
-        summaries = self.sliced.groupBy(*slice_keys).agg(
-            *(fold.over_slice(fold.value, order).alias(name) for name, fold in folds.items())
-        )
-        over_summaries = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
-        carried = _look_back(summaries, self.keys, [_SLICE], over_summaries).select(
-            F.struct(*slice_keys).alias("_of"), F.struct(*folds).alias("_earlier")
-        )
-        combined = {
-            name: fold.combine(F.col("_earlier")[name], F.col(name)) for name, fold in folds.items()
-        }
-        # Slices are ranges of the sorted keys: at most one summary per partition and per hot key.
-        return (
-            _look_back(self.sliced, slice_keys, self.order, folds)
-            .join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_of"))
-            .withColumns(combined)
-            .drop("_of", "_earlier")
+    def _changed(
+        self,
+        on_ordinary: Callable[[DataFrame], DataFrame],
+        on_sliced: Callable[[DataFrame], DataFrame],
+    ) -> OrderedRows:
+        return replace(
+            self,
+            ordinary=None if self.ordinary is None else on_ordinary(self.ordinary),
+            sliced=None if self.sliced is None else on_sliced(self.sliced),
         )
 
 
-def _look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
-) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({n: fold.over_window(fold.value, earlier) for n, fold in folds.items()})
-
-
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range bounds come from sampling, so the slices are stored: every reader sees the same."""
     ranges = rows.repartitionByRange(*keys, *order)
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Order ``rows`` within ``keys``, or as one sequence if there are none.
+def _look_back(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({n: fold.over_window(fold.value, earlier) for n, fold in folds.items()})
 
-    The ``order`` columns ascend and must tell all rows of a key apart. The input is scanned more
-    than once, so materialize one that is expensive to compute.
-    """
-    keys, order = tuple(keys), tuple(order)
-    if not keys:
-        return OrderedRows(keys, order, None, _in_slices(rows, keys, order))
-    hot = hot_keys(rows, keys, order)
-    if not hot:
-        return OrderedRows(keys, order, rows, None)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    return OrderedRows(keys, order, rows.where(~is_hot), _in_slices(rows.where(is_hot), keys, order))
+
+def _look_back_across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
+) -> DataFrame:
+    slice_keys = (*keys, _SLICE)
+    summaries = sliced.groupBy(*slice_keys).agg(
+        *(fold.over_slice(fold.value, F.struct(*order)).alias(name) for name, fold in folds.items())
+    )
+    over_summaries = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    # Only a key's later slices need a summary. Each of those begins a range of the sorted keys, so
+    # whatever the data, fewer of them are broadcast than there are shuffle partitions.
+    carried = (
+        _look_back(summaries, keys, [_SLICE], {**over_summaries, "_follows": last_of(_SLICE)})
+        .where(F.col("_follows").isNotNull())
+        .select(F.struct(*slice_keys).alias("_of"), F.struct(*folds).alias("_earlier"))
+    )
+    combined = {
+        name: fold.combine(F.col("_earlier")[name], F.col(name)) for name, fold in folds.items()
+    }
+    return (
+        _look_back(sliced, slice_keys, order, folds)
+        .join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_of"), "left")
+        .withColumns(combined)
+        .drop("_of", "_earlier")
+    )

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.scratch import IterationTable, materialize
+from shoptrail.operators.lookups import as_lookup
+from shoptrail.settings import SHUFFLE_PARTITIONS, overridden
+from shoptrail.sources.scratch import WorkingTable, materialize
 
 DAMPING = 0.85
+
+# The walk has converged once a step changes no score by more than this part of it.
 TOLERANCE = 1e-8
 
-# Steps that run as one Spark job, sharing one shuffle of the edges, before lineage is cut.
-_STEPS_PER_PASS = 12
+# Steps that run as one Spark job, sharing one shuffle of the links, before lineage is cut.
+_STEPS_PER_PASS = 16
+_LINKS_PER_TASK = 25_000
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -17,29 +22,46 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
 
     Every node must occur as a target; a row with a null source only declares it. Since a walker
     leaves a dead end just as it makes any random jump, the scores are proportional to the solution
-    of ``mass = 1 + damping * inflow``, which needs no global sum in each step. If a step changes no
-    mass by more than ``tolerance``, every mass is within that relative distance of its limit.
+    of ``mass = 1 + damping * inflow``, which needs no global sum in each step.
+
+    Edges come summed per pair, so even the busiest node has no more of them than there are nodes.
+    """
+    links = WorkingTable(_links(materialize(edges, "edges"), damping), "links", count=F.count("*"))
+    spark = edges.sparkSession
+    tasks = min(links.figures["count"] // _LINKS_PER_TASK + 1, SHUFFLE_PARTITIONS.of(spark))
+    change = F.max(1 - F.col("previous") / F.col("mass"))
+
+    masses = links.rows.where("chance = 0").select("source", F.lit(1.0).alias("mass"))
+    stored = None
+    # Every step has the same, known size, so planning each one again would only cost time.
+    with overridden(spark, {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS.key: tasks}):
+        while stored is None or (stored.figures["change"] or 0) > tolerance:
+            for _ in range(_STEPS_PER_PASS):
+                masses = _step(masses, links.rows)
+            superseded = stored
+            stored = WorkingTable(masses, "masses", change=change, total=F.sum("mass"))
+            masses = stored.rows
+            if superseded:
+                superseded.release()
+    score = F.col("mass") / F.lit(stored.figures["total"])
+    return masses.select(F.col("source").alias("node"), score.alias("score"))
+
+
+def _links(edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with its ``chance``, and for each node a loop that carries nothing.
+
+    The loops keep nodes without inflow in the table, and hand on every node's previous mass.
     """
-    edges = materialize(edges, "edges")
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     chance = damping * F.col("weight") / F.col("outflow")
-    nodes = edges.select(F.col("target").alias("node")).distinct()
-    # A loop that carries nothing keeps nodes without inflow, and hands on their previous mass.
-    links = edges.join(outflows, "source").select("source", "target", chance.alias("chance"))
-    links = materialize(links.union(nodes.select("node", "node", F.lit(0.0))), "links")
-
-    masses, state = nodes.withColumn("mass", F.lit(1.0)), IterationTable(edges.sparkSession, "masses")
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            masses = _step(masses, links)
-        masses = state.advance(masses)
-        change, total = masses.agg(F.max(F.abs(F.col("mass") - F.col("previous"))), F.sum("mass")).first()
-        if change is None or change <= tolerance:
-            return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))
+    moves = edges.join(as_lookup(outflows, "outflows"), "source")
+    loops = edges.select("target").distinct().select("target", "target", F.lit(0.0))
+    return moves.select("source", "target", chance.alias("chance")).union(loops)
 
 
 def _step(masses: DataFrame, links: DataFrame) -> DataFrame:
-    flows = links.join(masses.selectExpr("node AS source", "mass").hint("shuffle_hash"), "source")
-    return flows.groupBy(F.expr("target AS node")).agg(
-        F.expr("1 + sum(mass * chance) AS mass"), F.expr("max(if(chance = 0, mass, NULL)) AS previous")
+    flows = links.join(masses.hint("shuffle_hash"), "source")
+    return flows.groupBy(F.expr("target AS source")).agg(
+        F.expr("1 + sum(mass * chance) AS mass"),
+        F.expr("max(if(chance = 0, mass, NULL)) AS previous"),
     )

@@ -31,6 +31,7 @@ def exact_medians(histogram: DataFrame, key: str, value: str, count: str) -> Dat
     leading = known.groupBy(key).agg((-F.sum(count)).alias("step"))
     steps = known.select(key, value, (2 * F.col(count)).alias("step"))
     walk = in_order(steps.unionByName(leading, allowMissingColumns=True), [key], [value])
-    before = F.col("before")
-    middle = walk.look_back(before=sum_of("step")).rows().where((before <= 0) & (before + F.col("step") >= 0))
-    return middle.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).cast("double").alias("median"))
+    passes_zero = (F.col("before") <= 0) & (F.col("before") + F.col("step") >= 0)
+    middle = walk.look_back(before=sum_of("step")).rows().where(passes_zero)
+    median = (F.min(value) + F.max(value)) / 2
+    return middle.groupBy(key).agg(median.cast("double").alias("median"))

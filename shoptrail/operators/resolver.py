@@ -1,7 +1,6 @@
 """Geolocation through a per-address lookup, for teams that have a service but no range table."""
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from ipaddress import IPv4Address
 
 import pandas as pd
@@ -10,71 +9,114 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.addresses import ip_version
 from shoptrail.functions.nulls import all_present
-from shoptrail.operators.geolocation import place_or_unknown
+from shoptrail.operators.geolocation import Ipv4Locator, Locator, attach_places, place_or_unknown
 from shoptrail.operators.ip_ranges import disjoint_pieces
-from shoptrail.operators.lookups import as_lookup, fits_broadcast
+from shoptrail.operators.lookups import Lookup
 from shoptrail.schemas import PLACE_FIELDS
-from shoptrail.settings import BROADCAST_MAX_BYTES
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import WorkingTable, materialize
+from shoptrail.sources.tables import read_if_present
 
 # Turns one valid address into its city, region, country and loc, or raises.
-Resolver = Callable[[str], Sequence[str | None]]
+Resolver = Callable[[str], Iterable[str | None]]
 
-_ANSWER_SCHEMA = "_found string, city string, region string, country string, loc string"
+_ANSWER_SCHEMA = "ip string, city string, region string, country string, loc string"
 
 
 class QuotaExceeded(RuntimeError):
-    """There are more addresses to look up than the resolver may be asked about."""
+    """There are more addresses to look up than the resolver may still be asked about."""
 
 
-def locate_with_resolver(
-    events: DataFrame, resolver: Resolver, quota: int | None = None, callers: int | None = None
-) -> DataFrame:
-    """Add the place that ``resolver`` gives for each row's ``ip``; a failure gives unknown.
+class ResolverLocator:
+    """Places from a ``resolver`` that runs on the executors. A failure gives the unknown place.
 
     Each distinct valid address is asked about once, by ``callers`` tasks at a time. The answers
-    are stored, so using the result again, or losing an executor later, costs no requests. With
-    more addresses than ``quota`` the job stops before it has spent any.
+    are stored, so using the result again, or losing an executor later, costs no requests. A call
+    that would exceed what is left of ``quota`` stops before it has spent any. With a ``memory``
+    folder, an address that was found once is never asked about again, in any batch or run.
     """
-    valid = events.select("ip").distinct().where(ip_version(F.col("ip")).isNotNull())
-    if quota is not None:
-        valid = materialize(valid, "addresses")
-        if (needed := valid.count()) > quota:
-            raise QuotaExceeded(f"{needed} addresses need a lookup, but the quota is {quota}.")
+
+    def __init__(
+        self,
+        resolver: Resolver,
+        quota: int | None = None,
+        memory: str | None = None,
+        callers: int | None = None,
+    ):
+        self.quota = quota
+        self._resolver = resolver
+        self._memory = memory
+        self._callers = callers
+
+    def locate(self, events: DataFrame) -> DataFrame:
+        addresses = events.select("ip").distinct().where(ip_version(F.col("ip")).isNotNull())
+        if self._memory is None:
+            return attach_places(events, self._answers(addresses))
+        addresses, spark = materialize(addresses, "addresses"), events.sparkSession
+        new = addresses.join(read_if_present(spark, self._memory, _ANSWER_SCHEMA), "ip", "anti")
+        self._answers(new).write.mode("append").parquet(self._memory)
+        known = read_if_present(spark, self._memory, _ANSWER_SCHEMA)
+        return attach_places(events, known.join(addresses, "ip", "semi"))
+
+    def _answers(self, addresses: DataFrame) -> DataFrame:
+        if self.quota is not None:
+            addresses = self._charged(addresses)
+        tasks = self._callers or addresses.sparkSession.sparkContext.defaultParallelism
+        return addresses.repartition(tasks).mapInPandas(_asking(self._resolver), _ANSWER_SCHEMA)
+
+    def _charged(self, addresses: DataFrame) -> DataFrame:
+        counted = WorkingTable(addresses, "addresses", count=F.count("*"))
+        if (needed := counted.figures["count"]) > self.quota:
+            raise QuotaExceeded(f"{needed} addresses need a lookup; {self.quota} requests are left.")
+        self.quota -= needed
+        return counted.rows
+
+
+def _asking(resolver: Resolver) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def answer(ip: str) -> tuple[str | None, ...] | None:
+        try:
+            city, region, country, loc = (v if v is None else str(v) for v in resolver(ip))
+        except Exception:
+            # The resolver is the caller's code: however it fails, only this address is affected.
+            return None
+        return ip, city, region, country, loc
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            answers = []
-            for ip in batch["ip"]:
-                try:
-                    city, region, country, loc = (v if v is None else str(v) for v in resolver(ip))
-                except Exception:
-                    continue
-                answers.append((ip, city, region, country, loc))
-            yield pd.DataFrame(answers, columns=["_found", *PLACE_FIELDS])
+            answers = [found for ip in batch["ip"] if (found := answer(ip))]
+            yield pd.DataFrame(answers, columns=["ip", *PLACE_FIELDS])
 
-    tasks = callers or events.sparkSession.sparkContext.defaultParallelism
-    places = as_lookup(valid.repartition(tasks, "ip").mapInPandas(ask, _ANSWER_SCHEMA), "answers")
-    located = events.join(places, F.col("ip") == F.col("_found"), "left")
-    return located.withColumns(place_or_unknown(F.col("_found").isNotNull())).drop("_found")
+    return ask
 
 
-def offline_resolver(ranges: DataFrame) -> Resolver:
-    """A resolver that answers from an IPv4 range table, with no network and no credentials.
+def offline_locator(
+    ranges: DataFrame, quota: int | None = None, memory: str | None = None
+) -> Locator:
+    """A stand-in for a hosted service that answers from IPv4 ranges, with no network or token.
 
-    Like a hosted service it fails for IPv6, for unknown addresses and for incomplete places.
+    Like such a service it fails for IPv6, for unknown addresses and for incomplete places. Ranges
+    that are too large to hand to every executor give the same answers through a join.
     """
-    complete = disjoint_pieces(ranges, PLACE_FIELDS).where(all_present(*PLACE_FIELDS))
-    pieces = materialize(complete.drop("block"), "resolver-ranges")
-    if not fits_broadcast(pieces):
-        raise ValueError(f"The ranges exceed {BROADCAST_MAX_BYTES.key}; join them with Ipv4Locator.")
-    shared = ranges.sparkSession.sparkContext.broadcast(pieces.toArrow().sort_by("ip_start"))
+    complete = all_present(*PLACE_FIELDS)
+    pieces = disjoint_pieces(ranges, PLACE_FIELDS).where(complete)
+    stored = Lookup(pieces.select("ip_start", "ip_end", *PLACE_FIELDS), "resolver-ranges")
+    if stored.is_small:
+        return ResolverLocator(_range_resolver(stored.rows), quota, memory)
+    return Ipv4Locator(ranges.withColumns(place_or_unknown(complete)))
+
+
+def _range_resolver(pieces: DataFrame) -> Resolver:
+    table = pieces.toArrow().sort_by("ip_start")
+    bounds = (table[bound].to_numpy() for bound in ("ip_start", "ip_end"))
+    shared = pieces.sparkSession.sparkContext.broadcast(
+        (*bounds, table.select(PLACE_FIELDS).columns)
+    )
 
     def resolve(ip: str) -> list[str]:
-        table, number = shared.value, int(IPv4Address(ip))
-        row = bisect_right(table["ip_start"].to_numpy(), number) - 1
-        if row < 0 or table["ip_end"][row].as_py() < number:
+        starts, ends, place_columns = shared.value
+        number = int(IPv4Address(ip))
+        row = int(starts.searchsorted(number, side="right")) - 1
+        if row < 0 or ends[row] < number:
             raise LookupError(ip)
-        return [table[name][row].as_py() for name in PLACE_FIELDS]
+        return [column[row].as_py() for column in place_columns]
 
     return resolve

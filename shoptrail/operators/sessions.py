@@ -28,12 +28,15 @@ def session_pieces(views: DataFrame) -> DataFrame:
 
     This is a plain aggregation, and it leaves even a crawler with at most 48 rows a day.
     """
-    pieces = views.groupBy("user_id", period_number("timestamp", SESSION_GAP_SECONDS).alias("period"))
-    return pieces.agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count("*").alias("views"),
-    ).drop("period")
+    return (
+        views.groupBy("user_id", period_number("timestamp", SESSION_GAP_SECONDS).alias("period"))
+        .agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
+            F.count("*").alias("views"),
+        )
+        .drop("period")
+    )
 
 
 def merge_session_pieces(pieces: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def complete_checkouts(checkouts: DataFrame, hits: DataFrame, products: ProductL
 def publish_logs(hits: DataFrame, checkouts: DataFrame, catalog: DataFrame, topics: Topics) -> None:
     """Publish one view message per hit and one purchase message per checkout."""
     products = ProductLookup(catalog)
-    views = products.attach(hits).withColumn("event", F.lit(VIEW.name))
-    purchases = complete_checkouts(checkouts, hits, products).withColumn("event", F.lit(PURCHASE.name))
-    topics.publish(
-        encode(views, VIEW, topics.prefix).unionByName(encode(purchases, PURCHASE, topics.prefix))
+    events = {VIEW: products.attach(hits), PURCHASE: complete_checkouts(checkouts, hits, products)}
+    views, purchases = (
+        encode(rows.withColumn("event", F.lit(kind.name)), kind, topics.prefix)
+        for kind, rows in events.items()
     )
+    topics.publish(views.unionByName(purchases))

@@ -20,16 +20,6 @@ from shoptrail.operators.ordering import Fold, in_order, last_of, sum_of
 _ENTERS, _PROBES, _LEAVES = 0, 1, 2
 
 
-def _sweep(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], at: Column, row_id: str, **folds: Fold
-) -> DataFrame:
-    """The probes, placed at ``at``, each with the ``folds`` of the marks before it."""
-    placed = probes.withColumns({"_at": at, "_turn": F.lit(_PROBES)})
-    timeline = placed.unionByName(marks, allowMissingColumns=True)
-    swept = in_order(timeline, keys, ["_at", "_turn", row_id]).look_back(**folds).rows()
-    return swept.where(F.col("_turn") == _PROBES).select(*probes.columns, *folds)
-
-
 def attach_nearest(
     probes: DataFrame,
     marks: DataFrame,
@@ -37,39 +27,60 @@ def attach_nearest(
     within: timedelta,
     carry: Sequence[str] = (),
     ahead: bool = False,
-    row_id: str = "event_id",
 ) -> DataFrame:
     """Add ``nearest``: the latest mark up to ``within`` before each probe, or null.
 
     It is a struct of the mark's ``timestamp`` and ``carry`` columns. With ``ahead`` it is the
-    earliest mark up to ``within`` after. Among simultaneous marks the highest ``row_id`` wins.
+    earliest mark up to ``within`` after. Among simultaneous marks the highest ``event_id`` wins.
     """
     at = F.unix_micros("timestamp") * (-1 if ahead else 1)
     entries = marks.where(all_present(*keys, "timestamp")).select(
         *keys,
-        row_id,
+        "event_id",
         at.alias("_at"),
         F.lit(_ENTERS).alias("_turn"),
         F.struct("timestamp", *carry).alias("_mark"),
     )
-    matched = _sweep(probes, entries, keys, at, row_id, nearest=last_of("_mark"))
+    matched = _sweep(probes, entries, keys, at, ["event_id"], nearest=last_of("_mark"))
     in_reach = F.abs(seconds_between("nearest.timestamp", "timestamp")) <= within.total_seconds()
     return matched.withColumn("nearest", F.when(in_reach, F.col("nearest")))
 
 
 def count_recent(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], within: timedelta, row_id: str = "event_id"
+    probes: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    within: timedelta,
+    probe_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``matches``, the summed ``weight`` of the marks up to ``within`` before each probe.
 
-    ``last_match`` is the time of the latest of them, or null.
+    ``last_match`` is the time of the latest of them, or null. ``probe_ids`` tell simultaneous
+    probes of one key apart, so that a flood of them can be split over tasks.
     """
     at, weight = F.unix_micros("timestamp"), F.col("weight")
     enters = at, F.lit(_ENTERS), weight
     leaves = at + within // timedelta(microseconds=1), F.lit(_LEAVES), -weight
     steps = marks.where(all_present(*keys, "timestamp")).select(
-        *keys, row_id, "timestamp", F.stack(F.lit(2), *enters, *leaves).alias("_at", "_turn", "_step")
+        *keys, "timestamp", F.stack(F.lit(2), *enters, *leaves).alias("_at", "_turn", "_step")
     )
     entered = F.when(F.col("_turn") == _ENTERS, F.col("timestamp"))
-    matched = _sweep(probes, steps, keys, at, row_id, matches=sum_of("_step"), last_match=last_of(entered))
+    matched = _sweep(
+        probes, steps, keys, at, probe_ids, matches=sum_of("_step"), last_match=last_of(entered)
+    )
     return matched.withColumn("last_match", F.when(F.col("matches") > 0, F.col("last_match")))
+
+
+def _sweep(
+    probes: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    tiebreak: Sequence[str],
+    **folds: Fold,
+) -> DataFrame:
+    """The probes, placed at ``at``, each with the ``folds`` of the marks before it."""
+    placed = probes.withColumns({"_at": at, "_turn": F.lit(_PROBES)})
+    timeline = placed.unionByName(marks, allowMissingColumns=True)
+    swept = in_order(timeline, keys, ["_at", "_turn", *tiebreak]).look_back(**folds).rows()
+    return swept.where(F.col("_turn") == _PROBES).select(*probes.columns, *folds)

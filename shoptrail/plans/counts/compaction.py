@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.counts import add_up
 from shoptrail.operators.events import for_each_kind
+from shoptrail.plans.inputs import partial_counts
 from shoptrail.schemas import COUNT_KEYS, EventKind
 from shoptrail.sources.scratch import job_folder
-from shoptrail.sources.tables import read_stored_counts
 from shoptrail.sources.versioned_table import VersionedTable
 
 
@@ -34,23 +34,31 @@ def compact(partials: DataFrame, kind: EventKind, path: str) -> DataFrame:
     count = kind.count_column
 
     def check_totals(written: DataFrame) -> None:
-        differences = add_up(COUNT_KEYS, [count], partials, written.withColumn(count, -F.col(count)))
-        if not differences.where(F.col(count) != 0).isEmpty():
+        taken_off = written.withColumn(count, -F.col(count))
+        if not add_up(COUNT_KEYS, [count], partials, taken_off).where(F.col(count) != 0).isEmpty():
             raise TotalsChanged(f"The {kind.name} counts written under {path} were not published.")
 
-    schema = f"country string, product_category string, {count} long, merged_rows long, batch_id long"
+    schema = f"""
+        country string, product_category string, {count} bigint, merged_rows bigint, batch_id bigint
+    """
     table = VersionedTable(partials.sparkSession, path, schema, COUNT_KEYS)
     table.replace(consolidate(partials, kind), check=check_totals)
     return table.read()
 
 
-def compact_count_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Consolidate each kind's partial counts to one row per key, so that reports read little."""
+def compact_count_folders(
+    spark: SparkSession, data_dir: str, output: str | None = None, counts: str | None = None
+) -> DataFrame:
+    """Consolidate each kind's partial counts to one row per key, so that reports read little.
+
+    The partial counts stay as they are, and each run replaces the consolidated ones as a whole.
+    """
     folder = job_folder(spark, output, "compacted-counts")
 
     def compacted(kind: EventKind) -> DataFrame:
-        counts = compact(read_stored_counts(spark, data_dir, kind), kind, f"{folder}/{kind.name}")
-        return counts.withColumnsRenamed({kind.count_column: "total", "batch_id": "last_batch_id"})
+        partials = partial_counts(spark, data_dir, kind, counts)
+        names = {kind.count_column: "total", "batch_id": "last_batch_id"}
+        return compact(partials, kind, f"{folder}/{kind.name}").withColumnsRenamed(names)
 
     return for_each_kind(compacted)
 
@@ -71,6 +79,10 @@ def replayed_batches(partials: DataFrame, kind: EventKind) -> DataFrame:
     return batches.where(F.col("stored_rows") > F.col("distinct_pairs"))
 
 
-def replayed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def replayed_batch_audit(
+    spark: SparkSession, data_dir: str, counts: str | None = None
+) -> DataFrame:
     """Find batches that were appended more than once, and measure how far they inflate reports."""
-    return for_each_kind(lambda kind: replayed_batches(read_stored_counts(spark, data_dir, kind), kind))
+    return for_each_kind(
+        lambda kind: replayed_batches(partial_counts(spark, data_dir, kind, counts), kind)
+    )

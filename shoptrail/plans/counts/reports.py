@@ -1,22 +1,34 @@
-"""The three traffic reports, drawn from the stored partial counts."""
+"""The three traffic reports, drawn from partial counts.
+
+They read the folders that the counting streams keep under ``counts``, or else the data folder's
+stored counts. Names compare exactly; ``Unknown`` and null are groups like any other.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.counts import purchase_shares, traffic_by
+from shoptrail.plans.inputs import partial_counts
 from shoptrail.schemas import KINDS, PURCHASE
-from shoptrail.sources.tables import read_stored_counts
 
 
-def report_traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report views and purchases by country."""
-    return traffic_by(["country"], *(read_stored_counts(spark, data_dir, k) for k in KINDS))
+def report_traffic_by_country(
+    spark: SparkSession, data_dir: str, counts: str | None = None
+) -> DataFrame:
+    """Report views and purchases by country, including countries that have only one of the two."""
+    partials = (partial_counts(spark, data_dir, kind, counts) for kind in KINDS)
+    return traffic_by(["country"], *partials)
 
 
-def report_purchase_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each country and category's percentage of its country's, category's and all purchases."""
-    return purchase_shares(read_stored_counts(spark, data_dir, PURCHASE))
+def report_purchase_share(
+    spark: SparkSession, data_dir: str, counts: str | None = None
+) -> DataFrame:
+    """Report purchases by country and category, in percent of the country, the category and all."""
+    return purchase_shares(partial_counts(spark, data_dir, PURCHASE, counts))
 
 
-def report_traffic_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_traffic_by_category(
+    spark: SparkSession, data_dir: str, counts: str | None = None
+) -> DataFrame:
     """Report views and purchases by product category."""
-    return traffic_by(["product_category"], *(read_stored_counts(spark, data_dir, k) for k in KINDS))
+    partials = (partial_counts(spark, data_dir, kind, counts) for kind in KINDS)
+    return traffic_by(["product_category"], *partials)

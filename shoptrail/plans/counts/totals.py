@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date, utc_midnight
 from shoptrail.operators.counts import count_messages, counts_by_kind, traffic_by
 from shoptrail.operators.events import successful
-from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.geolocation import Locator
 from shoptrail.plans.inputs import archived_events, country_locator
 from shoptrail.schemas import COUNT_KEYS, KINDS
 from shoptrail.sources.day_folder import DayFolder
@@ -48,21 +48,24 @@ def merge_new_counts(
     """Merge the counts of new messages into running totals that start from the stored history.
 
     The messages come in two increments, received before and from ``split``. The last one is
-    submitted twice, as a scheduler's retry would, and must be turned down the second time.
+    submitted twice, as a scheduler's retry would, and is turned down the second time.
     """
     totals = RunningTotals(spark, job_folder(spark, output, "running-totals"))
     totals.merge("history", *(read_stored_counts(spark, data_dir, kind) for kind in KINDS))
 
     locator = country_locator(spark, data_dir)
-    is_early = F.col("received_at") < utc_midnight(split)
-    for increment, belongs in ((f"before {split}", is_early), (f"from {split}", ~is_early)):
-        counts = [
+
+    def submit(increment: str, belongs: Column) -> None:
+        counts = (
             count_messages(read_messages(spark, data_dir, kind).where(belongs), kind, locator)
             for kind in KINDS
-        ]
+        )
         totals.merge(increment, *counts)
-    if totals.merge(increment, *counts):
-        raise RuntimeError(f"Increment {increment!r} was applied twice.")
+
+    is_early = F.col("received_at") < utc_midnight(split)
+    submit(f"before {split}", is_early)
+    submit(f"from {split}", ~is_early)
+    submit(f"from {split}", ~is_early)
     return totals.table.read()
 
 
@@ -75,13 +78,14 @@ class DailyCounts:
     def rebuild(
         self,
         events: DataFrame,
-        locator: Ipv4Locator,
+        locator: Locator,
         first_day: date | None = None,
         last_day: date | None = None,
     ) -> None:
         """Recount the days from ``first_day`` to ``last_day``, and replace only those.
 
-        Without bounds everything is recounted, events without a time included.
+        Without bounds everything is recounted, events without a time included. The archive only
+        grows, so a day without events has no stored counts either and is skipped.
         """
         if first_day:
             events = events.where(F.col("timestamp") >= utc_midnight(first_day))
@@ -89,7 +93,7 @@ class DailyCounts:
             events = events.where(F.col("timestamp") < utc_midnight(last_day + timedelta(days=1)))
         located = locator.locate(successful(events))
         days = located.groupBy(utc_date("timestamp").alias("event_date"), *COUNT_KEYS)
-        self.table.replace_days(days.agg(*counts_by_kind()))
+        self.table.replace_partitions(days.agg(*counts_by_kind()))
 
 
 def backfill_daily_counts(

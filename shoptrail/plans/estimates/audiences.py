@@ -1,12 +1,12 @@
-"""How many different visitors there are, estimated from sketches of bounded size."""
+"""How many different visitors there are, estimated from HyperLogLog sketches of bounded size."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.operators.events import successful
-from shoptrail.operators.geolocation import Ipv4Locator
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.geolocation import Locator
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ordering import in_order, sum_of
 from shoptrail.plans.inputs import archived_views, country_locator
 from shoptrail.schemas import COUNT_KEYS
@@ -14,22 +14,23 @@ from shoptrail.settings import SHUFFLE_PARTITIONS
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import save_table
 
-# HyperLogLog with 2^14 registers: 8 KB, standard error 0.8%.
-HLL_PRECISION = 14
-# Theta sketches, which can also be intersected, with 2^15 entries: standard error 0.55%.
-THETA_PRECISION = 15
+# 2^14 registers: standard error 0.8%.
+COUNT_PRECISION = 14
+# 2^16 registers: 0.4%. An overlap is a difference of three estimates, whose errors add up.
+OVERLAP_PRECISION = 16
 
 ACTIVE_SPANS_DAYS = (1, 7, 28)
 
 
-def _visitor() -> Column:
-    """The id as a number: sketches skip empty text, which is an ordinary id here."""
-    return F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+def _visitor_sketch(precision: int) -> Column:
+    """Ids enter as hashes: a sketch would skip empty text, which is an ordinary id here."""
+    visitor = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return F.hll_sketch_agg(visitor, precision)
 
 
-def visitors_behind_counts(views: DataFrame, locator: Ipv4Locator) -> DataFrame:
+def visitors_behind_counts(views: DataFrame, locator: Locator) -> DataFrame:
     """Exact views and estimated distinct visitors per country and category."""
-    visitors = F.hll_sketch_estimate(F.hll_sketch_agg(_visitor(), HLL_PRECISION))
+    visitors = F.hll_sketch_estimate(_visitor_sketch(COUNT_PRECISION))
     groups = locator.locate(successful(views)).groupBy(*COUNT_KEYS)
     return groups.agg(F.count("*").alias("total_views"), visitors.alias("visitors"))
 
@@ -41,27 +42,33 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sketches(views: DataFrame) -> DataFrame:
     """One ``sketch`` of its visitors for each UTC day."""
-    days = successful(views, "user_id", "timestamp").groupBy(utc_date("timestamp").alias("event_date"))
-    return days.agg(F.hll_sketch_agg(_visitor(), HLL_PRECISION).alias("sketch"))
+    return (
+        successful(views, "user_id", "timestamp")
+        .groupBy(utc_date("timestamp").alias("event_date"))
+        .agg(_visitor_sketch(COUNT_PRECISION).alias("sketch"))
+    )
 
 
 def active_visitors(sketches: DataFrame, spans: tuple[int, ...] = ACTIVE_SPANS_DAYS) -> DataFrame:
     """For each day with a sketch, the visitors of the spans of days that end with it."""
     age = F.col("age")
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(f"visitors_{days}d")
-        for days in spans
-    )
+
+    def visitors(days: int) -> Column:
+        union = F.hll_union_agg(F.when(age < days, F.col("sketch")))
+        return F.hll_sketch_estimate(union).alias(f"visitors_{days}d")
+
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("event_date", age).alias("event_date"))
-        .agg(F.min(age).alias("age"), *estimates)
+        .agg(F.min(age).alias("age"), *map(visitors, spans))
         .where(age == 0)
         .drop("age")
     )
 
 
-def approx_rolling_visitors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_rolling_visitors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate daily, weekly and four-weekly active visitors from stored daily sketches."""
     sketches = daily_sketches(archived_views(spark, data_dir))
     return active_visitors(save_table(sketches, job_folder(spark, output, "daily-sketches")))
@@ -70,27 +77,31 @@ def approx_rolling_visitors(spark: SparkSession, data_dir: str, output: str | No
 def audience_overlaps(views: DataFrame) -> DataFrame:
     """The estimated union and intersection of the audiences of every two categories.
 
-    Visitors are read once, into one sketch per category. Only the categories' numbers are paired,
-    one pair per result row, and the sketches are looked up for them.
+    Visitors are read into one sketch per category. Only the categories' numbers are paired, one
+    pair per result row, and the sketches are looked up for them.
     """
-    audiences = (
+    sketches = (
         successful(views, "user_id", "product_category")
         .groupBy("product_category")
-        .agg(F.theta_sketch_agg(_visitor(), THETA_PRECISION).alias("sketch"))
+        .agg(_visitor_sketch(OVERLAP_PRECISION).alias("sketch"))
     )
-    numbered = in_order(audiences, [], ["product_category"]).look_back(number=sum_of(F.lit(1))).rows()
-    sketches = as_lookup(numbered.select("number", "product_category", "sketch"), "audiences")
+    numbered = in_order(sketches, [], ["product_category"]).look_back(b=sum_of(F.lit(1))).rows()
+    audiences = Lookup(numbered.select("b", "product_category", "sketch"), "audiences")
     pairs = (
-        sketches.where(F.col("number") > 0)
-        .select(F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("a"), F.col("number").alias("b"))
+        audiences.rows.where(F.col("b") > 0)
+        .select(F.explode(F.sequence(F.lit(0), F.col("b") - 1)).alias("a"), "b")
         .repartition(SHUFFLE_PARTITIONS.of(views.sparkSession), "a", "b")
     )
     for side in "ab":
-        pairs = pairs.join(sketches.toDF(side, f"category_{side}", f"sketch_{side}"), side)
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_PRECISION))
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    estimated = pairs.select("category_a", "category_b", either.alias("either_visitors"), shared.alias("shared_visitors"))
-    return estimated.withColumn("shared_visitors", F.least("shared_visitors", "either_visitors"))
+        named = audiences.for_join().toDF(side, f"category_{side}", f"sketch_{side}")
+        pairs = pairs.join(named, side)
+
+    size_a, size_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
+    either = F.col("either_visitors")
+    shared = F.greatest(F.lit(0), F.least(size_a + size_b - either, size_a, size_b, either))
+    return pairs.withColumn(
+        "either_visitors", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
+    ).select("category_a", "category_b", either, shared.alias("shared_visitors"))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

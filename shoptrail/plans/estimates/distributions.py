@@ -5,9 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.money import order_total
+from shoptrail.functions.money import EURO_RATE, Rate, order_total
+from shoptrail.functions.sampling import lot
 from shoptrail.operators.events import successful
-from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.geolocation import Locator
+from shoptrail.operators.lookups import as_lookup
 from shoptrail.operators.ranking import top_rows
 from shoptrail.plans.inputs import archived_purchases, archived_views, country_locator
 from shoptrail.sources.scratch import job_folder
@@ -24,42 +26,52 @@ SAMPLE_ROWS_PER_COUNTRY = 200
 _MERGE_GROUPS = 512
 
 
-def order_value_quantiles(purchases: DataFrame, locator: Ipv4Locator) -> DataFrame:
+def order_value_quantiles(
+    purchases: DataFrame, locator: Locator, rate: Rate = EURO_RATE
+) -> DataFrame:
     """The number of priced purchases and estimated quantiles of their value, per country."""
-    quantiles = F.percentile_approx("total_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("total_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = (estimates[index].alias(name) for index, name in enumerate(QUANTILES))
     return (
         locator.locate(successful(purchases))
-        .withColumn("total_price", order_total().cast("double"))
+        .withColumn("total_price", order_total(rate).cast("double"))
         .groupBy("country")
-        .agg(F.count("total_price").alias("purchases"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES)))
+        .agg(F.count("total_price").alias("purchases"), *quantiles)
         .where(F.col("purchases") > 0)
     )
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE
+) -> DataFrame:
     """Estimate the median and the upper percentiles of euro order value in each country."""
-    return order_value_quantiles(archived_purchases(spark, data_dir), country_locator(spark, data_dir))
+    purchases = archived_purchases(spark, data_dir)
+    return order_value_quantiles(purchases, country_locator(spark, data_dir), rate)
 
 
 def heavy_addresses(views: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Every address that sends at least ``share`` of all requests, in one pass and no large shuffle.
+    """Every address that sends at least ``share`` of all requests, in one pass.
 
     The frequent-items sketch never underestimates. It is sized to overestimate by less than a
     seventh of ``share``, so an address just below the threshold may be returned too.
     """
-    tracked, longest_list = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
-    partial = (
+    tracked, longest_list = math.ceil(20 / share), math.ceil(2 / share)
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {longest_list})"))
+    return (
         views.where(F.col("ip").isNotNull())
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(F.call_function("approx_top_k_accumulate", F.col("ip"), tracked).alias("sketch"), F.count("*").alias("total"))
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("total").alias("total"),
+        .agg(
+            F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("sketch"),
+            F.count("*").alias("total"),
+        )
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+        .select("total", frequent.alias("ip", "requests"))
+        .where(F.col("requests") / F.col("total") >= share)
+        .drop("total")
     )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), longest_list)
-    estimates = merged.select("total", F.inline(frequent).alias("ip", "requests"))
-    return estimates.where(F.col("requests") / F.col("total") >= share).drop("total")
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +79,29 @@ def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_addresses(archived_views(spark, data_dir))
 
 
-def country_sample(views: DataFrame, locator: Ipv4Locator, seed: int, size: int = SAMPLE_ROWS_PER_COUNTRY) -> DataFrame:
+def country_sample(
+    views: DataFrame, locator: Locator, seed: int, size: int = SAMPLE_ROWS_PER_COUNTRY
+) -> DataFrame:
     """Draw up to ``size`` successful views per country, each weighted by the views it stands for.
 
-    The draw takes the lowest seeded hashes of ``event_id``. It is the same for any partitioning
-    and after any retried task.
+    The draw takes the lowest seeded lots, so it is the same for any partitioning and after any
+    retried task. Only the lots low enough to stand a chance are sorted; the odds that too few of
+    them pass are below 1 in 10^30.
     """
     located = locator.locate(successful(views)).select("event_id", "country", "product_category")
-    drawn = top_rows(located, ["country"], [F.xxhash64(F.lit(seed), "event_id"), "event_id"], size)
-    weights = located.groupBy("country").agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
-    return drawn.join(weights, "country").select(*located.columns, "weight")
+    count = F.col("count")
+    contenders = (
+        located.join(as_lookup(located.groupBy("country").count(), "country-views"), "country")
+        .withColumn("lot", lot(F.lit(seed), "event_id"))
+        .where(F.col("lot") * count <= 2 * size + 150)
+    )
+    drawn = top_rows(contenders, ["country"], ["lot", "event_id"], size)
+    return drawn.select(*located.columns, (count / F.least(count, F.lit(size))).alias("weight"))
 
 
-def sample_views_by_country(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
+def sample_views_by_country(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
+) -> DataFrame:
     """Write a weighted sample of views that fits a desktop tool and still covers small countries."""
     sample = country_sample(archived_views(spark, data_dir), country_locator(spark, data_dir), seed)
     return save_table(sample, job_folder(spark, output, "view-sample"))

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import all_present
-from shoptrail.operators.catalog import ATTRIBUTES, PRODUCT_COLUMNS, first_listings, parse_catalog_lines
+from shoptrail.operators.catalog import (
+    ATTRIBUTES,
+    PRODUCT_COLUMNS,
+    first_listings,
+    parse_catalog_lines,
+)
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import append_unseen, read_table, save_table
 from shoptrail.sources.versioned_table import VersionedTable
@@ -35,7 +40,11 @@ class ProductTable:
             self.table.replace(first_listings(catalog).withColumns(bookkeeping))
 
     def merge(self, lines: DataFrame) -> None:
-        """Merge raw CSV lines. The latest delivery wins, then the highest file, then its first line."""
+        """Merge raw CSV lines; those without a sku or a price are rejected.
+
+        The latest delivery wins, then the highest file, then its first line. The winner replaces
+        all attributes, and no product is ever deleted.
+        """
         parsed, usable = parse_catalog_lines(lines), all_present("sku", "price")
         reason = F.when(F.col("sku").isNull(), "no_sku").otherwise("no_price").alias("reason")
         rejected = parsed.where(~usable).select(*lines.columns, reason)
@@ -43,11 +52,12 @@ class ProductTable:
 
         delivery = F.struct("delivered_at", "file_id", (-F.col("line_no")).alias("earliness"))
         offers = parsed.where(usable).select(*PRODUCT_COLUMNS, delivery.alias("delivery"))
+        winner = F.max(F.struct("delivery", *ATTRIBUTES))
         merged = (
             self.table.read()
             .unionByName(offers, allowMissingColumns=True)
             .groupBy("sku")
-            .agg(F.max(F.struct("delivery", *ATTRIBUTES)).alias("won"), F.max("start").alias("start"))
+            .agg(winner.alias("won"), F.max("start").alias("start"))
         )
         self.table.replace(merged.select("sku", "won.*", "start"))
 
@@ -62,7 +72,10 @@ class ProductTable:
 
 
 def load_catalog_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the delivered catalog files by their headers into a typed table."""
+    """Read the delivered catalog files by their headers into a typed table.
+
+    An empty or missing field is null, and so is a price that is not a plain number.
+    """
     parsed = parse_catalog_lines(read_table(spark, data_dir, "catalog_lines"))
     typed = parsed.select("file_id", "line_no", *PRODUCT_COLUMNS)
     return save_table(typed, job_folder(spark, output, "typed-catalog"))

@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.money import EURO_RATE, Rate
 from shoptrail.operators.events import enrich, successful
-from shoptrail.operators.geolocation import locate_dual_stack, screen_addresses
-from shoptrail.operators.resolver import Resolver, locate_with_resolver, offline_resolver
-from shoptrail.plans.inputs import archived_purchases, archived_views, place_locator
+from shoptrail.operators.geolocation import screen_addresses
+from shoptrail.operators.resolver import Resolver, ResolverLocator, offline_locator
+from shoptrail.plans.inputs import (
+    archived_purchases,
+    archived_views,
+    dual_stack_locator,
+    place_locator,
+)
 from shoptrail.schemas import PLACE_FIELDS, PURCHASE, VIEW
 from shoptrail.sources.tables import read_table
 
 
 def screen_ip_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark which views carry a syntactically valid IPv4 or IPv6 address."""
+    """Mark which views carry a syntactically valid IPv4 or IPv6 address.
+
+    Private and reserved addresses are valid. Nothing is trimmed, so padding or a port is not.
+    """
     screened = screen_addresses(archived_views(spark, data_dir))
     return screened.select("event_id", "ip_valid", "ip_version", "ip_number")
 
@@ -23,27 +31,35 @@ def enrich_views(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) ->
 
 
 def enrich_purchases(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
-    """Deliver the successful purchases with euro amounts, order total and the buyer's place."""
-    return enrich(archived_purchases(spark, data_dir), PURCHASE, place_locator(spark, data_dir), rate)
+    """Deliver the successful purchases with euro amounts, order total and the buyer's place.
+
+    Each amount is converted and rounded on its own, and the order total adds the rounded ones.
+    """
+    purchases = archived_purchases(spark, data_dir)
+    return enrich(purchases, PURCHASE, place_locator(spark, data_dir), rate)
 
 
 def geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every view by IPv4 or IPv6, so that IPv6 visitors leave the Unknown group."""
-    located = locate_dual_stack(
-        archived_views(spark, data_dir),
-        place_locator(spark, data_dir),
-        read_table(spark, data_dir, "ip6_ranges"),
-    )
+    located = dual_stack_locator(spark, data_dir).locate(archived_views(spark, data_dir))
     return located.select("event_id", *PLACE_FIELDS)
 
 
 def geolocate_with_resolver(
-    spark: SparkSession, data_dir: str, resolver: Resolver | None = None, quota: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    resolver: Resolver | None = None,
+    quota: int | None = None,
 ) -> DataFrame:
     """Locate successful purchases through a per-address lookup that may fail and has a quota.
 
-    Without a ``resolver`` of the caller's, an offline one answers from the IPv4 range table.
+    Without a ``resolver`` of the caller's, an offline one answers from the IPv4 range table. With
+    ``output`` the answers are kept there, and later runs ask only about other addresses.
     """
-    resolver = resolver or offline_resolver(read_table(spark, data_dir, "ip_ranges"))
-    purchases = successful(archived_purchases(spark, data_dir))
-    return locate_with_resolver(purchases, resolver, quota).select("event_id", *PLACE_FIELDS)
+    if resolver:
+        locator = ResolverLocator(resolver, quota, memory=output)
+    else:
+        locator = offline_locator(read_table(spark, data_dir, "ip_ranges"), quota, memory=output)
+    located = locator.locate(successful(archived_purchases(spark, data_dir)))
+    return located.select("event_id", *PLACE_FIELDS)

@@ -4,26 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.messages import decode, encode
-from shoptrail.operators.shop_logs import EVENT_FIELD_OF, ProductLookup, complete_checkouts, publish_logs
+from shoptrail.operators.shop_logs import (
+    EVENT_FIELD_OF,
+    ProductLookup,
+    complete_checkouts,
+    publish_logs,
+)
+from shoptrail.plans.inputs import product_catalog
 from shoptrail.schemas import DEVICE_FIELDS, KINDS, PURCHASE
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import read_events, read_table, save_table
-from shoptrail.sources.topics import TOPIC_PREFIX, FolderTopics
+from shoptrail.sources.topics import FolderTopics, Topics
 
 
-def attach_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each page hit its product's name, price, category, currency and section."""
-    products = ProductLookup(read_table(spark, data_dir, "product_catalog"))
+def attach_product_attributes(
+    spark: SparkSession, data_dir: str, catalog_file: str | None = None
+) -> DataFrame:
+    """Give each page hit its product's name, price, category, currency and section.
+
+    A sku that is listed twice takes its first line. A hit of an unlisted product keeps nulls.
+    """
+    products = ProductLookup(product_catalog(spark, data_dir, catalog_file))
     hits = read_table(spark, data_dir, "page_hits")
     return products.attach(hits).select("hit_id", *EVENT_FIELD_OF.values())
 
 
-def attach_view_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_view_context(
+    spark: SparkSession, data_dir: str, catalog_file: str | None = None
+) -> DataFrame:
     """Complete each checkout with the visitor, product and device of its view, and its amount."""
     completed = complete_checkouts(
         read_table(spark, data_dir, "checkouts"),
         read_table(spark, data_dir, "page_hits"),
-        ProductLookup(read_table(spark, data_dir, "product_catalog")),
+        ProductLookup(product_catalog(spark, data_dir, catalog_file)),
     )
     own = ["checkout_id", "timestamp", "quantity", "response_code"]
     context = ["view_found", "ip", "user_id", *EVENT_FIELD_OF.values(), *DEVICE_FIELDS]
@@ -36,26 +49,39 @@ def _read_back(messages: DataFrame) -> DataFrame:
 
 
 def publish_shop_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = TOPIC_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    topics: Topics | None = None,
+    catalog_file: str | None = None,
 ) -> DataFrame:
-    """Publish page hits and checkouts as full view and purchase messages, and read them back."""
-    topics = FolderTopics(spark, job_folder(spark, output, "topics"), prefix)
-    logs = (read_table(spark, data_dir, name) for name in ("page_hits", "checkouts", "product_catalog"))
-    publish_logs(*logs, topics)
+    """Publish page hits and checkouts as full view and purchase messages, and read them back.
+
+    ``topics`` names the destination, Kafka or a folder, and the topic prefix. Failed requests and
+    repeats are published too; a message that cannot be delivered fails the job.
+    """
+    topics = topics or FolderTopics(spark, job_folder(spark, None, "topics"))
+    publish_logs(
+        read_table(spark, data_dir, "page_hits"),
+        read_table(spark, data_dir, "checkouts"),
+        product_catalog(spark, data_dir, catalog_file),
+        topics,
+    )
     return _read_back(topics.read())
 
 
 def replay_archive_to_topics(
-    spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = TOPIC_PREFIX
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: Topics | None = None
 ) -> DataFrame:
     """Send every archived event again, to the topic that its ``event`` field names.
 
     Events that name no known topic go to ``<output>/unroutable`` and come back with a null topic.
     """
     folder = job_folder(spark, output, "replay")
-    views, purchases = (encode(read_events(spark, data_dir, kind), kind, prefix) for kind in KINDS)
+    topics = topics or FolderTopics(spark, f"{folder}/topics")
+    views, purchases = (
+        encode(read_events(spark, data_dir, kind), kind, topics.prefix) for kind in KINDS
+    )
     messages, has_topic = views.unionByName(purchases), F.col("topic").isNotNull()
     unroutable = save_table(messages.where(~has_topic), f"{folder}/unroutable")
-    topics = FolderTopics(spark, f"{folder}/topics", prefix)
     topics.publish(messages.where(has_topic))
     return _read_back(topics.read().unionByName(unroutable))

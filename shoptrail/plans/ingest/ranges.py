@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators.ip_ranges import country_runs, faulty_ranges
+from shoptrail.operators.ip_ranges import country_runs
+from shoptrail.operators.range_faults import faulty_ranges
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import read_table, save_table
 
@@ -22,7 +23,8 @@ def validate_ip_ranges(
     rejects = save_table(faulty_ranges(read_table(spark, data_dir, "ip_ranges")), path)
     if strict and not rejects.isEmpty():
         raise FaultyRanges(f"{rejects.count()} ranges are faulty; they are listed in {path}.")
-    return rejects.select("range_id", "problem", "overlapping_ranges", "first_other_id", "country_conflict")
+    findings = ["problem", "overlapping_ranges", "first_other_id", "country_conflict"]
+    return rejects.select("range_id", *findings)
 
 
 def flatten_ip_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

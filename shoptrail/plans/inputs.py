@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.coordinates import position
 from shoptrail.operators.events import both_kinds
-from shoptrail.operators.geolocation import Ipv4Locator
-from shoptrail.schemas import PLACE_FIELDS, PURCHASE, VIEW
-from shoptrail.sources.tables import read_events, read_table
+from shoptrail.operators.geolocation import DualStackLocator, Ipv4Locator, Ipv6Locator
+from shoptrail.schemas import PLACE_FIELDS, PURCHASE, VIEW, EventKind
+from shoptrail.sources.catalog_file import read_catalog_file
+from shoptrail.sources.tables import read_events, read_stored_counts, read_table
+from shoptrail.sources.topics import StoredTopics
+from shoptrail.streaming.counting import CountStream
+from shoptrail.streaming.running import Feed
 
 
 def archived_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +26,27 @@ def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_kinds(archived_views(spark, data_dir), archived_purchases(spark, data_dir))
 
 
+def product_catalog(spark: SparkSession, data_dir: str, csv_file: str | None = None) -> DataFrame:
+    """The catalog in a CSV file, or else the data folder's own."""
+    if csv_file:
+        return read_catalog_file(spark, csv_file)
+    return read_table(spark, data_dir, "product_catalog")
+
+
+def partial_counts(
+    spark: SparkSession, data_dir: str, kind: EventKind, counts: str | None = None
+) -> DataFrame:
+    """The counts that the counting streams keep under ``counts``, or else the data folder's."""
+    if counts:
+        return CountStream(spark, kind, counts).partial_counts()
+    return read_stored_counts(spark, data_dir, kind)
+
+
+def stored_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The data folder's copies of the topics, streamed until they are drained."""
+    return Feed(StoredTopics(spark, data_dir))
+
+
 def place_locator(spark: SparkSession, data_dir: str, *fields: str) -> Ipv4Locator:
     """A locator that adds the given place fields, or all four."""
     return Ipv4Locator(read_table(spark, data_dir, "ip_ranges"), fields or PLACE_FIELDS)
@@ -32,6 +57,12 @@ def country_locator(spark: SparkSession, data_dir: str) -> Ipv4Locator:
 
 
 def position_locator(spark: SparkSession, data_dir: str) -> Ipv4Locator:
-    """A locator that adds ``position``, parsed once per range instead of once per event."""
+    """A locator that matches a ``position``, parsed once per range instead of once per event."""
     ranges = read_table(spark, data_dir, "ip_ranges")
     return Ipv4Locator(ranges.withColumn("position", position(ranges["loc"])), ["position"])
+
+
+def dual_stack_locator(spark: SparkSession, data_dir: str, *fields: str) -> DualStackLocator:
+    """Like ``place_locator``, but for IPv6 addresses as well."""
+    ipv6 = Ipv6Locator(read_table(spark, data_dir, "ip6_ranges"), fields or PLACE_FIELDS)
+    return DualStackLocator(place_locator(spark, data_dir, *fields), ipv6)

@@ -9,6 +9,7 @@ from shoptrail.functions.clock import utc_date
 from shoptrail.functions.money import is_positive
 from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
+from shoptrail.operators.lookups import as_lookup
 from shoptrail.plans.inputs import archived_events, archived_purchases
 from shoptrail.plans.models import TRAINING_CUTOFF
 from shoptrail.sources.scratch import materialize
@@ -29,21 +30,26 @@ def demand_forecast(purchases: DataFrame, cutoff: date, days: int = FORECAST_DAY
     keeps it steady for small categories, whose own weekdays are mostly noise.
     """
     day, count = F.col("day"), F.col("count")
-    daily = (
+    daily = materialize(
         successful(purchases, "timestamp", "product_category")
         .groupBy("product_category", F.datediff(utc_date("timestamp"), F.lit(cutoff)).alias("day"))
-        .count()
+        .count(),
+        "daily-demand",
     )
-    daily = materialize(daily, "daily-demand")
-    weight, weekday = F.pow(2.0, day / HALF_LIFE_DAYS), F.pmod(day, F.lit(7)).alias("weekday")
-    past = daily.where(day < 0)
-    shop_days = past.groupBy(day).agg(F.sum(count).alias("count"))
-    rhythm = shop_days.groupBy(weekday).agg(F.try_divide(F.sum(weight * count), F.sum(weight)).alias("demand"))
-    shares = past.groupBy("product_category").agg(F.sum(weight * count).alias("weighted"))
-    share = F.try_divide("weighted", past.agg(F.sum(weight * count)).scalar())
+    past, weight, weekday = daily.where(day < 0), 2 ** (day / HALF_LIFE_DAYS), F.pmod(day, F.lit(7))
+    weighted = F.sum(weight * count)
+    rhythm = (
+        past.groupBy(day)
+        .agg(F.sum(count).alias("count"))
+        .groupBy(weekday.alias("weekday"))
+        .agg(F.try_divide(weighted, F.sum(weight)).alias("demand"))
+    )
+    share = F.try_divide("weighted", past.agg(weighted).scalar())
     return (
-        shares.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .select("*", weekday)
+        past.groupBy("product_category")
+        .agg(weighted.alias("weighted"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("weekday", weekday)
         .join(rhythm, "weekday", "left")
         .join(daily, ["product_category", "day"], "left")
         .select(
@@ -55,7 +61,9 @@ def demand_forecast(purchases: DataFrame, cutoff: date, days: int = FORECAST_DAY
     )
 
 
-def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def forecast_category_demand(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Forecast each category's daily purchases two weeks ahead, beside what happened."""
     return demand_forecast(archived_purchases(spark, data_dir), cutoff)
 
@@ -76,15 +84,16 @@ def price_slopes(events: DataFrame) -> DataFrame:
         .where(views > 0)
     )
     points = materialize(points, "price-points")
+    mean_log_price = F.sum(views * log_price) / F.sum(views)
     repriced = (
         points.groupBy(*product)
-        .agg((F.sum(views * log_price) / F.sum(views)).alias("mean_log_price"), F.count("*").alias("prices"))
+        .agg(mean_log_price.alias("mean_log_price"), F.count("*").alias("prices"))
         .where(F.col("prices") >= 2)
     )
     x = log_price - F.col("mean_log_price")
     slope = F.try_divide(F.sum(x * F.col("total_purchases")), F.sum(views * x * x))
     return (
-        points.join(repriced, product)
+        points.join(as_lookup(repriced, "repriced-products"), product)
         .groupBy("product_category")
         .agg(
             F.count_distinct("product_id").alias("products"),

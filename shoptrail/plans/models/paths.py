@@ -3,25 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.events import successful
 from shoptrail.operators.markov import absorption
 from shoptrail.operators.ordering import in_order, last_of
 from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.sessions import product_arrivals
 from shoptrail.plans.inputs import archived_events, archived_views
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import WorkingTable
 
 _NOISE = 1e-9
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how central they are in visitors' browsing paths."""
+    """Rank products by how central they are in visitors' browsing paths.
+
+    The score is the share of time that a walker spends on the product if it mostly moves on as
+    visitors did, and now and then jumps to any product. The scores sum to 1.
+    """
     moves = product_arrivals(archived_views(spark, data_dir)).withColumnRenamed("moves", "weight")
     return pagerank(moves).withColumnRenamed("node", "product_id")
 
 
 def _journey_steps(events: DataFrame) -> DataFrame:
-    """Count the ``steps`` between categories. A journey starts from null and, if it buys, ends in null."""
+    """Count the ``steps`` between categories. A journey starts from null, and buys into null."""
     is_purchase, category = F.col("is_purchase"), F.col("product_category")
     order = ["timestamp", "is_purchase", "event_id"]
     used = (
@@ -29,9 +34,24 @@ def _journey_steps(events: DataFrame) -> DataFrame:
         .where(is_purchase | category.isNotNull())
         .select("user_id", *order, F.when(~is_purchase, category).alias("target"))
     )
-    steps = in_order(used, ["user_id"], order).look_back(previous=last_of(F.struct("target"))).rows()
-    counts = steps.groupBy(F.col("previous.target").alias("source"), "target").agg(F.count("*").alias("steps"))
-    return counts.where(F.coalesce("source", "target").isNotNull())
+    return (
+        in_order(used, ["user_id"], order)
+        .look_back(previous=last_of(F.struct("target")))
+        .rows()
+        .groupBy(F.col("previous.target").alias("source"), "target")
+        .agg(F.count("*").alias("steps"))
+        .where(F.coalesce("source", "target").isNotNull())
+    )
+
+
+def _transition_chances(steps: DataFrame) -> DataFrame:
+    """Every arrival in a category is followed by one step: out of the shop, if by no other."""
+    source, target = F.col("source"), F.col("target")
+    arrivals = steps.where(target.isNotNull()).select(target.alias("state"), "steps")
+    starts = steps.where(source.isNull()).select(source.alias("state"), "steps")
+    totals = arrivals.union(starts).groupBy("state").agg(F.sum("steps").alias("total"))
+    chance = (F.col("steps") / F.col("total")).alias("chance")
+    return steps.join(totals, source.eqNullSafe(F.col("state"))).select(source, target, chance)
 
 
 def _without_noise(value: Column) -> Column:
@@ -45,25 +65,21 @@ def removal_effects(events: DataFrame) -> DataFrame:
     chain. Removing a category loses exactly the walks that reach it and would go on to buy, so
     one solution of the chain serves for all categories.
     """
-    steps = materialize(_journey_steps(events), "journey-steps")
-    # Every arrival in a category is followed by one step, to leaving the shop if by no other.
-    arrivals = steps.where(F.col("target").isNotNull()).select(F.col("target").alias("state"), "steps")
-    starts = steps.where(F.col("source").isNull()).select(F.col("source").alias("state"), "steps")
-    totals = arrivals.union(starts).groupBy("state").agg(F.sum("steps").alias("total"))
-    chances = steps.join(totals, F.col("source").eqNullSafe(F.col("state")))
-    chain = chances.select("source", "target", (F.col("steps") / F.col("total")).alias("chance"))
-
-    solved = absorption(chain, arrivals.select("state").distinct())
+    steps = WorkingTable(
+        _journey_steps(events),
+        "journey-steps",
+        started=sum_or_zero(F.when(F.col("source").isNull(), F.col("steps"))),
+        bought=sum_or_zero(F.when(F.col("target").isNull(), F.col("steps"))),
+    )
     # A chain fitted to whole journeys converts exactly as often as the journeys did.
-    bought, started = (F.sum(F.when(F.col(end).isNull(), F.col("steps"))) for end in ("target", "source"))
-    conversion = steps.agg(bought / started).scalar()
-    return solved.select(
+    lost = F.col("reached") * F.col("to_goal") * steps.figures["started"]
+    return absorption(_transition_chances(steps.rows)).select(
         F.col("state").alias("product_category"),
         _without_noise(F.col("to_goal")).alias("conversion_probability"),
-        _without_noise(F.col("reached") * F.col("to_goal") / conversion).alias("removal_effect"),
+        _without_noise(F.try_divide(lost, F.lit(steps.figures["bought"]))).alias("removal_effect"),
     )
 
 
 def category_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit categories for purchases they help along, by how far conversion would fall without each."""
+    """Credit categories for the purchases they help along: how many would be lost without each."""
     return removal_effects(archived_events(spark, data_dir))

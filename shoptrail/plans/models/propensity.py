@@ -1,6 +1,6 @@
-"""The probability that a view leads to a purchase."""
+"""The probability that a view leads to a purchase of its product within half an hour."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -9,17 +9,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import utc_midnight
+from shoptrail.functions.clock import MINUTE, seconds_between, utc_midnight
 from shoptrail.functions.money import is_positive
-from shoptrail.operators.events import both_kinds, successful
-from shoptrail.operators.ordering import in_order, last_of, sum_of
-from shoptrail.operators.time_joins import attach_nearest
-from shoptrail.plans.inputs import archived_purchases, archived_views
+from shoptrail.operators.events import successful
+from shoptrail.operators.ordering import OrderedRows, in_order, last_of, sum_of
+from shoptrail.plans.inputs import archived_events
 from shoptrail.plans.models import TRAINING_CUTOFF
 from shoptrail.schemas import DEVICE_FIELDS, VISITOR_PRODUCT
 from shoptrail.sources.scratch import job_folder, materialize
 
-CONVERSION_SPAN = timedelta(minutes=30)
+CONVERSION_SECONDS = 30 * MINUTE
 
 # A visitor's purchase rate starts from this much imagined history.
 PRIOR_VIEWS, PRIOR_PURCHASES = 15, 2
@@ -32,55 +31,69 @@ def _band(value: Column, per_doubling: int) -> Column:
     return F.floor(F.log2(value) * per_doubling).cast("string")
 
 
-def _with_history(views: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add to each view the visitor's smoothed purchase ``rate`` over strictly earlier events."""
-    is_purchase = F.col("is_purchase")
-    events = both_kinds(views, purchases.select("user_id", "timestamp", "event_id"))
+def _with_buying_band(events: OrderedRows) -> OrderedRows:
+    """Band each visitor's smoothed purchase rate over their strictly earlier events.
+
+    The first row of an instant has seen just those, and hands its band on to the others.
+    """
+    purchases = F.col("is_purchase").cast("int")
     rate = (F.col("bought") + PRIOR_PURCHASES) / (F.col("viewed") + PRIOR_VIEWS)
-    rate_at_new_instant = F.when(~F.col("timestamp").eqNullSafe(F.col("previous_time")), rate)
+    opens_instant = ~F.col("timestamp").eqNullSafe(F.col("previous_time"))
+    own_rate = F.when(opens_instant, rate)
+    band = _band(F.coalesce(own_rate, "inherited_rate"), per_doubling=3)
     return (
-        in_order(events, ["user_id"], ["timestamp", "is_purchase", "event_id"])
-        .look_back(
-            bought=sum_of(is_purchase.cast("int")),
-            viewed=sum_of((~is_purchase).cast("int")),
+        events.look_back(
+            bought=sum_of(purchases),
+            viewed=sum_of(1 - purchases),
             previous_time=last_of("timestamp"),
         )
-        .look_back(rate=last_of(rate_at_new_instant))
-        .rows()
-        .where(~is_purchase)
-        .withColumn("rate", F.coalesce(rate_at_new_instant, "rate"))
+        .look_back(inherited_rate=last_of(own_rate))
+        .apply(lambda rows: rows.withColumn("buying_band", band))
     )
 
 
-def labelled_views(views: DataFrame, purchases: DataFrame) -> DataFrame:
+def labelled_views(events: DataFrame) -> DataFrame:
     """Each successful view with its ``FEATURES`` and ``bought_at``, the purchase it led to, if any.
 
-    Features use only the view itself and the visitor's earlier events.
+    Features use only the view itself and the visitor's earlier events. Features and outcome share
+    one shuffle by visitor.
     """
-    views, purchases = (successful(rows, *VISITOR_PRODUCT, "timestamp") for rows in (views, purchases))
-    price_band = F.when(is_positive("product_price"), _band(F.col("product_price"), 2))
-    views = views.select("event_id", *VISITOR_PRODUCT, "timestamp", *_OWN_FIELDS, price_band.alias("price_band"))
-    probes = views.select("event_id", *VISITOR_PRODUCT, "timestamp")
-    outcomes = attach_nearest(probes, purchases, VISITOR_PRODUCT, CONVERSION_SPAN, ahead=True)
-    converted = outcomes.select("event_id", F.col("nearest.timestamp").alias("bought_at")).dropna()
-    featured = _with_history(views, purchases).withColumn("buying_band", _band(F.col("rate"), 3))
-    return featured.join(converted, "event_id", "left").select("event_id", "timestamp", "bought_at", *FEATURES)
+    is_purchase = F.col("is_purchase")
+    price_band = F.when(is_positive("product_price"), _band(F.col("product_price"), per_doubling=2))
+    oldest_first = ["timestamp", "is_purchase", "event_id"]
+    used = successful(events, *VISITOR_PRODUCT, "timestamp").select(
+        *VISITOR_PRODUCT, *oldest_first, *_OWN_FIELDS, price_band.alias("price_band")
+    )
+    newest_first = {"age": -F.unix_micros("timestamp"), "is_view": ~is_purchase}
+    in_time = seconds_between("timestamp", "bought_at") <= CONVERSION_SECONDS
+    return (
+        _with_buying_band(in_order(used, ["user_id"], oldest_first))
+        .apply(lambda rows: rows.withColumns(newest_first))
+        .split_by("product_id", [*newest_first, "event_id"])
+        .look_back(bought_at=last_of(F.when(is_purchase, F.col("timestamp"))))
+        .rows()
+        .where(~is_purchase)
+        .withColumn("bought_at", F.when(in_time, F.col("bought_at")))
+        .select("event_id", "timestamp", "bought_at", *FEATURES)
+    )
 
 
 def train(examples: DataFrame, cutoff: date) -> PipelineModel:
     """Fit a logistic regression to what was known before ``cutoff``.
 
-    All features are categories, so equal examples are merged into weighted ones and the solver's
-    passes do not grow with traffic. Hashing gives null and unseen values no weight instead of an error.
+    All features are categories, so equal examples are merged into weighted ones, and the solver's
+    passes do not grow with traffic. Hashing gives null and unseen values no weight, not an error.
     """
     known = utc_midnight(cutoff)
     label = (F.col("bought_at") < known).eqNullSafe(True).cast("int").alias("label")
     merged = examples.where(F.col("timestamp") < known).groupBy(*FEATURES, label).count()
     # One featureless example of each outcome keeps the fit defined when the data lack one.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS count")
+    outcomes = examples.sparkSession.range(0, 2, numPartitions=1)
+    prior = outcomes.select(F.col("id").cast("int").alias("label"), F.lit(1).alias("count"))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12)
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(merged.unionByName(prior, allowMissingColumns=True))
+    weighted = merged.unionByName(prior, allowMissingColumns=True)
+    return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -88,7 +101,7 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select(
         "event_id",
         F.col("bought_at").isNotNull().cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("score"),
+        vector_to_array(F.col("probability"))[1].alias("score"),
     )
 
 
@@ -96,8 +109,7 @@ def purchase_propensity(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn which views lead to a purchase, save the model, and score the later views with it."""
-    examples = labelled_views(archived_views(spark, data_dir), archived_purchases(spark, data_dir))
-    examples = materialize(examples, "labelled-views")
+    examples = materialize(labelled_views(archived_events(spark, data_dir)), "labelled-views")
     model_path = job_folder(spark, output, "propensity-model")
     train(examples, cutoff).save(model_path)
     later = examples.where(F.col("timestamp") >= utc_midnight(cutoff))

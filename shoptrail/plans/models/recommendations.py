@@ -7,18 +7,19 @@ is their own history, smoothed towards the whole shop's. Only sums are needed to
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_midnight
 from shoptrail.operators.events import successful
-from shoptrail.operators.lookups import as_lookup, sized_for_join
+from shoptrail.operators.lookups import as_lookup
 from shoptrail.operators.ordering import in_order, sum_of
 from shoptrail.operators.ranking import top_rows
 from shoptrail.plans.inputs import archived_events
 from shoptrail.plans.models import TRAINING_CUTOFF
 from shoptrail.schemas import VISITOR_PRODUCT
-from shoptrail.sources.scratch import job_folder, materialize
+from shoptrail.settings import SHUFFLE_PARTITIONS
+from shoptrail.sources.scratch import WorkingTable, job_folder, materialize
 from shoptrail.sources.tables import save_table
 
 LIST_LENGTH = 10
@@ -30,59 +31,85 @@ SHOP_TASTE_WEIGHT = 7
 _WHOLE_SHOP = 0
 
 
-def _also_in_whole_shop(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
-
-
-def _shelved_products(known: DataFrame) -> DataFrame:
-    """Each product's ``audience``, and the ``shelf`` that most of its visitors found it on."""
-    sightings = known.groupBy("product_id", "shelf").count()
-    return sightings.groupBy("product_id").agg(
-        F.max(F.struct("count", "shelf"))["shelf"].alias("shelf"), F.sum("count").alias("audience")
-    )
-
-
-def _charts(products: DataFrame) -> DataFrame:
-    """Each shelf's products by falling audience: their ``place`` from 0 and their ``share``."""
-    entries = _also_in_whole_shop(products).withColumn("falling", -F.col("audience"))
-    totals = entries.groupBy("shelf").agg(F.sum("audience").alias("total"))
-    ordered = in_order(entries, ["shelf"], ["falling", "product_id"])
-    placed = ordered.look_back(place=sum_of(F.lit(1))).rows().join(as_lookup(totals, "shelves"), "shelf")
-    return placed.select("shelf", "place", "product_id", (F.col("audience") / F.col("total")).alias("share"), "audience")
-
-
 def recommendations(events: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """For each visitor, the likeliest products that they have neither viewed nor bought.
 
-    Nobody is scored against the whole catalog. Whoever knows n products of a chart finds its best
-    new ones among the first n + ``length``. Those of the visitor's own shelves and of the whole
-    shop are therefore the only candidates, and the lists are exactly the model's best.
+    Nobody is scored against the whole catalog. The candidates are the first ``length`` new
+    products in the chart of each of the visitor's shelves and in that of the whole shop. No other
+    product can outscore those, so the lists are exactly the model's best.
     """
     shelf = F.xxhash64("product_section", "product_category").bitwiseOR(1)
     pairs = successful(events, *VISITOR_PRODUCT).groupBy(*VISITOR_PRODUCT)
-    known = materialize(pairs.agg(F.min(shelf).alias("shelf")), "known-products")
-    products = materialize(_shelved_products(known), "shelved-products")
-
-    history = known.select(*VISITOR_PRODUCT)
-    tastes = _also_in_whole_shop(history.join(sized_for_join(products), "product_id")).groupBy("user_id", "shelf").count()
-    own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("count") * F.col("share")).otherwise(0)
-    shop_taste = SHOP_TASTE_WEIGHT * F.col("audience") / max(known.count(), 1)
+    known = WorkingTable(pairs.agg(F.min(shelf).alias("shelf")), "known", pairs=F.count("*"))
+    charts = as_lookup(_charts(known.rows), "charts")
+
+    # Each visitor has a row per product at most. All steps below share this one shuffle.
+    tasks = SHUFFLE_PARTITIONS.of(events.sparkSession)
+    history = known.rows.select(*VISITOR_PRODUCT).repartition(tasks, "user_id")
+    known_places = history.join(charts, "product_id").select("user_id", "shelf", "place")
+    own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("known") * F.col("share")).otherwise(0)
+    shop_taste = SHOP_TASTE_WEIGHT * F.col("audience") / known.figures["pairs"]
     candidates = (
-        tastes.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("count") + (length - 1))))
-        .join(as_lookup(_charts(products), "charts"), ["shelf", "place"])
-        .select(*VISITOR_PRODUCT, (own_taste + shop_taste).alias("score"))
-    )
-    # Known products enter without a score and strike their candidates out in the same aggregation.
-    new = (
-        candidates.unionByName(history, allowMissingColumns=True)
+        _first_new_places(known_places, length)
+        .join(charts, ["shelf", "place"])
         .groupBy(*VISITOR_PRODUCT)
-        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
-        .where("is_new")
+        .agg(F.max(own_taste + shop_taste).alias("score"))
     )
-    best = top_rows(new, ["user_id"], [F.desc("score"), "product_id"], length)
+    best = top_rows(candidates, ["user_id"], [F.desc("score"), "product_id"], length)
     return best.select("user_id", "rank", "product_id", "score")
 
 
+def _charts(known: DataFrame) -> DataFrame:
+    """Each shelf's products by falling ``audience``: their ``place`` from 0 and their ``share``.
+
+    A product is charted on the shelf where most of its visitors found it, and in the whole shop.
+    """
+    usual_shelf = F.max(F.struct("count", "shelf"))["shelf"]
+    entries = materialize(
+        known.groupBy("product_id", "shelf")
+        .count()
+        .groupBy("product_id")
+        .agg(usual_shelf.alias("shelf"), F.sum("count").alias("audience"))
+        .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+        .withColumn("falling", -F.col("audience")),
+        "chart-entries",
+    )
+    totals = entries.groupBy("shelf").agg(F.sum("audience").alias("total"))
+    return (
+        in_order(entries, ["shelf"], ["falling", "product_id"])
+        .look_back(place=sum_of(F.lit(1)))
+        .rows()
+        .join(as_lookup(totals, "shelves"), "shelf")
+        .withColumn("share", F.col("audience") / F.col("total"))
+        .select("shelf", "place", "product_id", "audience", "share")
+    )
+
+
+def _first_new_places(known_places: DataFrame, length: int) -> DataFrame:
+    """The first ``length`` places of each chart that a visitor has left out, and how many not.
+
+    They lie in the gaps before each known place and after the last. A place that follows k known
+    ones is among the first new ones if it is below ``length`` + k.
+    """
+    chart = Window.partitionBy("user_id", "shelf").orderBy("place")
+    whole_chart = chart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, nth, known = F.col("place"), F.col("nth"), F.col("known")
+    gap_before = F.col("previous") + 1, F.least(place, length + nth - 1) - 1
+    gap_after = F.when(nth == known, place + 1), length + known - 1
+    neighbours = {
+        "previous": F.lag(place, default=-1).over(chart),
+        "nth": F.row_number().over(chart),
+        "known": F.count("*").over(whole_chart),
+    }
+    gaps = F.stack(F.lit(2), *gap_before, *gap_after).alias("first", "last")
+    return (
+        known_places.withColumns(neighbours)
+        .select("user_id", "shelf", known, gaps)
+        .where(F.col("first") <= F.col("last"))
+        .select("user_id", "shelf", known, F.explode(F.sequence("first", "last")).alias("place"))
+    )
+
+
 def recommend_products(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

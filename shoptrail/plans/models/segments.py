@@ -2,17 +2,19 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.operators.events import successful
 from shoptrail.plans.inputs import archived_events
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import WorkingTable
 
 SEGMENTS = 6
 MEASURES = ("views", "purchases", "categories", "active_days")
 
+_NO_SPREAD = 1e-12
+
 
 def visitor_activity(events: DataFrame) -> DataFrame:
     """The ``MEASURES`` of every visitor with a successful view."""
@@ -36,17 +38,24 @@ def with_segments(activity: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     The measures are small whole numbers, so many visitors share a point. K-means iterates over
     the distinct points, weighted by their visitors, which are far fewer.
     """
-    logs = [F.log1p(name) for name in MEASURES]
-    visitors, *moments = activity.agg(F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    if visitors == 0:
-        return activity.withColumn("segment", F.lit(0))
-    standardized = ((x - mean) / spread if spread > 1e-12 else F.lit(0.0) for x, (mean, spread) in zip(logs, moments))
-    point = array_to_vector(F.array(*standardized))
-    points = activity.groupBy(*MEASURES).count().withColumn("features", point)
-    means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3, seed=seed)
-    return means.fit(points).transform(activity.withColumn("features", point)).drop("features")
-
-
-def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    means = {f"mean_{name}": F.avg(F.log1p(name)) for name in MEASURES}
+    spreads = {f"spread_{name}": F.stddev_pop(F.log1p(name)) for name in MEASURES}
+    visitors = WorkingTable(activity, "visitor-activity", count=F.count("*"), **means, **spreads)
+    if visitors.figures["count"] == 0:
+        return visitors.rows.withColumn("segment", F.lit(0))
+
+    def standardized(name: str) -> Column:
+        mean, spread = visitors.figures[f"mean_{name}"], visitors.figures[f"spread_{name}"]
+        return (F.log1p(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+
+    point = array_to_vector(F.array(*map(standardized, MEASURES)))
+    points = visitors.rows.groupBy(*MEASURES).count().withColumn("features", point)
+    model = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3, seed=seed
+    ).fit(points)
+    return model.transform(visitors.rows.withColumn("features", point)).drop("features")
+
+
+def visitor_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Group visitors into six segments by activity, breadth of interest and buying."""
-    return with_segments(materialize(visitor_activity(archived_events(spark, data_dir)), "visitor-activity"))
+    return with_segments(visitor_activity(archived_events(spark, data_dir)), seed=seed)

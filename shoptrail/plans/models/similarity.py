@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.operators.lookups import as_lookup
 from shoptrail.operators.ordering import last_of
 from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.events import successful
 from shoptrail.operators.sessions import product_paths
 from shoptrail.plans.inputs import archived_views
-from shoptrail.schemas import VISITOR_PRODUCT
+from shoptrail.sources.scratch import materialize
 
 NEIGHBOURS = 10
 
@@ -17,25 +16,36 @@ NEIGHBOURS = 10
 SHRINKAGE = 10
 
 
+def _comparisons(paths: DataFrame) -> DataFrame:
+    """Each visitor's distinct pairs ``a`` <= ``b`` of products up to two steps apart.
+
+    A product is also paired with itself, so that its audience is counted in the same pass.
+    """
+    one_back = F.col("previous_product")
+    two_back = F.when(one_back.isNotNull(), F.col("earlier.previous_product"))
+    pair = F.least("product_id", "other").alias("a"), F.greatest("product_id", "other").alias("b")
+    return (
+        paths.withColumn("other", F.explode(F.array("product_id", one_back, two_back)))
+        .where(F.col("other").isNotNull())
+        .select("user_id", *pair)
+        .distinct()
+    )
+
+
 def nearest_products(views: DataFrame, length: int = NEIGHBOURS) -> DataFrame:
     """Each product's most similar ones, with a ``similarity`` from 0 to 1.
 
     Two products are compared when one is opened within two steps of the other. Similarity is the
-    number of visitors who did that, over the geometric mean of both audiences, so best sellers
-    are not everyone's neighbour. A visitor counts once per pair, which blunts crawlers, and a view
-    makes at most two pairs, however long its session.
+    number of ``visitors`` who did that, over the geometric mean of both audiences, so best sellers
+    are not everyone's neighbour. A visitor counts once per pair, which blunts crawlers, and the
+    pairs grow with the views, however long a session is.
     """
-    product, other = F.col("product_id"), F.col("other")
-    paths = product_paths(views).look_back(earlier=last_of(F.struct("previous_product"))).rows()
-    two_back = F.when(F.col("previous_product").isNotNull(), F.col("earlier.previous_product"))
-    pairs = (
-        paths.withColumn("other", F.explode(F.array("previous_product", two_back)))
-        .where(product != other)
-        .groupBy(F.least(product, other).alias("a"), F.greatest(product, other).alias("b"))
-        .agg(F.count_distinct("user_id").alias("visitors"))
-    )
-    audiences = successful(views, *VISITOR_PRODUCT, "timestamp").groupBy(product).agg(F.count_distinct("user_id").alias("audience"))
-    audiences = as_lookup(audiences, "audiences")
+    paths = product_paths(views).look_back(earlier=last_of(F.struct("previous_product")))
+    counts = paths.apply(_comparisons).rows().groupBy("a", "b").agg(F.count("*").alias("visitors"))
+    counts, is_pair = materialize(counts, "comparisons"), F.col("a") != F.col("b")
+
+    audiences = as_lookup(counts.where(~is_pair).select("a", "visitors"), "audiences")
+    pairs = counts.where(is_pair)
     for side in "ab":
         pairs = pairs.join(audiences.toDF(side, f"audience_{side}"), side)
     similarity = F.col("visitors") / (F.sqrt("audience_a") * F.sqrt("audience_b") + SHRINKAGE)
@@ -46,5 +56,5 @@ def nearest_products(views: DataFrame, length: int = NEIGHBOURS) -> DataFrame:
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from browsing sequences which products stand in for each other, and list the nearest."""
+    """Learn from browsing sequences which products stand in for each other; list the nearest."""
     return nearest_products(archived_views(spark, data_dir))

@@ -1,6 +1,6 @@
 """Checks of the event archive: repeats, unlocated traffic, bad amounts and catalog mismatches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.addresses import is_ipv4
@@ -10,22 +10,35 @@ from shoptrail.operators.catalog import first_listings
 from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
 from shoptrail.operators.geolocation import Ipv4Locator
-from shoptrail.plans.inputs import archived_events, archived_purchases, archived_views, country_locator
+from shoptrail.plans.inputs import (
+    archived_events,
+    archived_purchases,
+    archived_views,
+    country_locator,
+    product_catalog,
+)
 from shoptrail.schemas import PURCHASE, VIEW, EventKind
 from shoptrail.sources.scratch import job_folder
-from shoptrail.sources.tables import read_table, save_table
+from shoptrail.sources.tables import save_table
 
 
 def without_repeats(events: DataFrame, kind: EventKind) -> DataFrame:
-    """Each event once, under its lowest ``event_id``, with the number of its ``copies``."""
-    once = events.groupBy(*kind.fields).agg(F.min("event_id").alias("event_id"), F.count("*").alias("copies"))
-    return once.select("event_id", *kind.fields, "copies")
+    """Each event once, under its lowest ``event_id``, with the number of its ``copies``.
+
+    Rows are one event if all their fields are equal, null to null and NaN to NaN.
+    """
+    return (
+        events.groupBy(*kind.fields)
+        .agg(F.min("event_id").alias("event_id"), F.count("*").alias("copies"))
+        .select("event_id", *kind.fields, "copies")
+    )
 
 
 def dedupe_view_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the view archive without redelivered rows, and say how often each was delivered."""
     cleaned = without_repeats(archived_views(spark, data_dir), VIEW)
-    return save_table(cleaned, job_folder(spark, output, "cleaned-views")).select("event_id", "copies")
+    stored = save_table(cleaned, job_folder(spark, output, "cleaned-views"))
+    return stored.select("event_id", "copies")
 
 
 def lookup_outcomes(views: DataFrame, locator: Ipv4Locator) -> DataFrame:
@@ -33,15 +46,15 @@ def lookup_outcomes(views: DataFrame, locator: Ipv4Locator) -> DataFrame:
     ip, counted = F.col("ip"), successful(views)
     outcome = (
         F.when(ip.isNull() | (ip == ""), "missing")
-        .when(F.col("country").isNotNull(), "located")
+        .when(F.col("found"), "located")
         .when(is_ipv4(ip), "unmapped")
         .otherwise("not_ipv4")
     )
-    network = F.when(F.col("outcome") == "unmapped", F.concat(F.substring_index(ip, ".", 2), F.lit(".0.0/16")))
+    network = F.concat(F.substring_index(ip, ".", 2), F.lit(".0.0/16"))
     return (
-        locator.locate(counted.groupBy("ip").count(), fill_unknown=False)
+        locator.match(counted.groupBy("ip").count())
         .withColumn("outcome", outcome)
-        .groupBy("outcome", network.alias("network"))
+        .groupBy("outcome", F.when(F.col("outcome") == "unmapped", network).alias("network"))
         .agg(F.sum("count").alias("views"), F.count(ip).alias("addresses"))
         .withColumn("pct", 100 * F.col("views") / counted.agg(F.count("*")).scalar())
     )
@@ -52,40 +65,51 @@ def geolocation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_outcomes(archived_views(spark, data_dir), country_locator(spark, data_dir))
 
 
+def _finding(issue: str, difference: Column | None = None) -> Column:
+    amount = F.lit(difference).cast("double")
+    return F.struct(F.lit(issue).alias("issue"), amount.alias("difference"))
+
+
 def amount_issues(purchases: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
-    """Successful purchases with a money ``issue``, and the ``difference`` where two figures part."""
-    price, quantity = exact("product_price"), F.col("quantity")
+    """Successful purchases with a money ``issue``, and the ``difference`` where two figures part.
+
+    A mismatch is an amount that is not price times quantity. A rounding gap opens between the two
+    only once each is converted and rounded on its own.
+    """
+    quantity = F.col("quantity")
     incomplete = quantity.isNull()
     for amount in PURCHASE.money_fields:
         incomplete |= exact(amount).isNull()
-    mismatch = to_cents(exact("total_amount")) - to_cents(price * quantity)
+    mismatch = to_cents(exact("total_amount")) - to_cents(exact("product_price") * quantity)
     rounding_gap = in_euros("total_amount", rate) - in_euros("product_price", rate) * quantity
-
-    def finding(issue: str, difference=F.lit(None)):
-        return F.struct(F.lit(issue).alias("issue"), difference.cast("double").alias("difference"))
-
     first_finding = (
-        F.when(incomplete, finding("incomplete"))
-        .when((F.col("product_price") <= 0) | (quantity <= 0), finding("not_positive"))
-        .when(mismatch != 0, finding("amount_mismatch", mismatch))
-        .when(rounding_gap != 0, finding("rounding_gap", rounding_gap))
+        F.when(incomplete, _finding("incomplete"))
+        .when((F.col("product_price") <= 0) | (quantity <= 0), _finding("not_positive"))
+        .when(mismatch != 0, _finding("amount_mismatch", mismatch))
+        .when(rounding_gap != 0, _finding("rounding_gap", rounding_gap))
     )
     audited = successful(purchases).select("event_id", F.inline(F.array(first_finding)))
     return audited.where(F.col("issue").isNotNull())
 
 
-def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_amount_audit(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
     """List purchases whose money fields are unusable, disagree, or drift apart when converted."""
-    return amount_issues(archived_purchases(spark, data_dir))
+    return amount_issues(archived_purchases(spark, data_dir), rate)
 
 
 def reconcile_with_catalog(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each product's traffic, its ``status``, and its views under another category than listed."""
-    traffic = successful(events, "product_id").groupBy("product_id", "product_category").agg(*counts_by_kind())
-    listed = first_listings(catalog).select(F.col("sku").alias("product_id"), "terms", F.lit(True).alias("listed"))
+    traffic = (
+        successful(events, "product_id")
+        .groupBy("product_id", "product_category")
+        .agg(*counts_by_kind())
+    )
+    listings = first_listings(catalog).select(
+        F.col("sku").alias("product_id"), "terms", F.lit(True).alias("listed")
+    )
     misfiled = F.when(~F.col("product_category").eqNullSafe(F.col("terms")), F.col("total_views"))
     products = (
-        traffic.join(listed, "product_id", "full")
+        traffic.join(listings, "product_id", "full")
         .groupBy("product_id", "listed")
         .agg(
             sum_or_zero("total_views").alias("views"),
@@ -103,7 +127,9 @@ def reconcile_with_catalog(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return products.select("product_id", status.alias("status"), "views", "purchases", mismatches)
 
 
-def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare catalog and traffic: unknown products, unviewed or unsold ones, and misfiled views."""
-    catalog = read_table(spark, data_dir, "product_catalog")
+def catalog_reconciliation(
+    spark: SparkSession, data_dir: str, catalog_file: str | None = None
+) -> DataFrame:
+    """Compare catalog and traffic: unknown products, unviewed or unsold ones, misfiled views."""
+    catalog = product_catalog(spark, data_dir, catalog_file)
     return reconcile_with_catalog(archived_events(spark, data_dir), catalog)

@@ -1,18 +1,20 @@
 """What really arrives on the topics: rejected messages, drifting fields and delays."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, seconds_between, utc_date
 from shoptrail.operators.events import for_each_kind, is_success
 from shoptrail.operators.messages import decode, json_object
-from shoptrail.operators.ordering import in_order, max_of
 from shoptrail.schemas import MESSAGE_KEYS, EventKind
 from shoptrail.sources.scratch import job_folder, materialize
 from shoptrail.sources.tables import append_unseen, read_messages
 
 LATE_AFTER_SECONDS = 10 * MINUTE
 
+# A topic partition is put in order in stretches of 32,768 offsets.
+STRETCH_BITS = 15
+
 # Put in front of every JSON string's content, so that "200" and 200 still differ once parsed.
 _STRING_MARK = "s"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
@@ -35,9 +37,16 @@ def rejected_messages(messages: DataFrame, kind: EventKind) -> DataFrame:
     )
 
 
-def quarantine_rejected_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every message that the counting streams drop silently, with the reason."""
-    rejected = for_each_kind(lambda kind: rejected_messages(read_messages(spark, data_dir, kind), kind))
+def quarantine_rejected_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep every message that the counting streams drop silently, with the reason.
+
+    The stored table also has the original bytes. A second run adds only messages that are new.
+    """
+    rejected = for_each_kind(
+        lambda kind: rejected_messages(read_messages(spark, data_dir, kind), kind)
+    )
     path = job_folder(spark, output, "rejected-messages")
     return append_unseen(rejected, path, ["kind", *MESSAGE_KEYS]).drop("value")
 
@@ -54,21 +63,29 @@ def _json_type(text: Column) -> Column:
     )
 
 
+def _last_of_each_key(members: Column) -> Column:
+    """An object's members, without those whose key comes again. Few objects need the search."""
+    keys, size = members["key"], F.size(members)
+
+    def is_last(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, size), member["key"])
+
+    all_differ = F.size(F.array_distinct(keys)) == size
+    return F.when(all_differ, members).otherwise(F.filter(members, is_last))
+
+
 def field_census(messages: DataFrame, kind: EventKind) -> DataFrame:
     """How many well-formed messages carry each top-level ``field`` with each ``json_type``."""
     marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, f'"{_STRING_MARK}$1')
-    members = F.col("members")
-    names, size = members["key"], F.size(members)
-    last_of_each_name = F.when(F.size(F.array_distinct(names)) == size, members).otherwise(
-        F.filter(members, lambda member, i: ~F.array_contains(F.slice(names, i + 2, size), member["key"]))
-    )
+    field = F.substr("key", F.lit(len(_STRING_MARK) + 1))
     return (
         messages.select(F.map_entries(json_object(marked)).alias("members"))
         # The outer form keeps Spark from adding a null check that would parse everything again.
-        .select(F.inline_outer(last_of_each_name))
+        .select(F.inline_outer(_last_of_each_key(F.col("members"))))
         .where(F.col("key").isNotNull())
-        .groupBy(F.substr("key", F.lit(2)).alias("field"), _json_type(F.col("value")).alias("json_type"))
+        .groupBy("key", _json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("messages"))
+        .select(field.alias("field"), "json_type", "messages")
         .withColumn("declared", F.col("field").isin(*kind.fields))
     )
 
@@ -78,20 +95,36 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_kind(lambda kind: field_census(read_messages(spark, data_dir, kind), kind))
 
 
+def _newest_before(keys: list[str], order: str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.max("timestamp").over(earlier)
+
+
 def delay_profile(timed: DataFrame) -> DataFrame:
-    """Per ``kind`` and day of receipt: messages that are untimed, late, early or out of order."""
+    """Per ``kind`` and day of receipt: messages that are untimed, late, early or out of order.
+
+    A message is out of order if a lower offset of its partition carries a newer time. A topic has
+    few partitions, so each is cut into stretches, and a stretch is told only the newest time of
+    those before it.
+    """
+    partition, stretch = ["kind", "partition_id"], ["kind", "partition_id", "stretch"]
     delay, timestamp = seconds_between("timestamp", "received_at"), F.col("timestamp")
-    by_offset = in_order(timed, ["kind", "partition_id"], ["msg_offset"])
+    timed = timed.withColumn("stretch", F.shiftright("msg_offset", STRETCH_BITS))
+    inherited = (
+        timed.groupBy(*stretch)
+        .agg(F.max(timestamp).alias("timestamp"))
+        .select(*stretch, _newest_before(partition, "stretch").alias("inherited"))
+    )
     return (
-        by_offset.look_back(newest_before=max_of(timestamp))
-        .rows()
+        timed.join(inherited, stretch)
+        .withColumn("newest", F.greatest("inherited", _newest_before(stretch, "msg_offset")))
         .groupBy("kind", utc_date("received_at").alias("received_date"))
         .agg(
             F.count("*").alias("messages"),
             F.count_if(timestamp.isNull()).alias("untimed"),
             F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
             F.count_if(delay < 0).alias("early"),
-            F.count_if(timestamp < F.col("newest_before")).alias("out_of_order"),
+            F.count_if(timestamp < F.col("newest")).alias("out_of_order"),
             F.max(delay).alias("max_delay_seconds"),
         )
     )
@@ -100,5 +133,7 @@ def delay_profile(timed: DataFrame) -> DataFrame:
 def message_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late and how far out of order messages reach the broker, day by day."""
     keep = [*MESSAGE_KEYS, "received_at"]
-    timed = for_each_kind(lambda kind: decode(read_messages(spark, data_dir, kind), kind, ["timestamp"], keep))
+    timed = for_each_kind(
+        lambda kind: decode(read_messages(spark, data_dir, kind), kind, ["timestamp"], keep)
+    )
     return delay_profile(materialize(timed, "message-times"))

@@ -9,7 +9,7 @@ from shoptrail.functions.clock import HOUR, MINUTE, period_number, seconds_betwe
 from shoptrail.functions.coordinates import great_circle_km
 from shoptrail.functions.nulls import all_present
 from shoptrail.operators.events import is_success, successful
-from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.geolocation import Ipv4Locator, Locator
 from shoptrail.operators.lookups import as_lookup
 from shoptrail.operators.ordering import in_order, last_of
 from shoptrail.operators.time_joins import count_recent
@@ -21,24 +21,25 @@ MIN_JUMP_KM = 500
 MAX_TRAVEL_KM_PER_HOUR = 1_000
 ANOMALY_SPREADS = 5
 
+_JUST_UNDER_A_MINUTE = timedelta(minutes=1, microseconds=-1)
 _HOURS_PER_WEEK = 7 * 24
 
 
 def fast_addresses(views: DataFrame, per_minute: int = CRAWLER_REQUESTS_PER_MINUTE) -> DataFrame:
-    """Addresses with at least ``per_minute`` requests in some span of 60 seconds.
+    """Addresses with at least ``per_minute`` requests, failed or not, in some span of 60 seconds.
 
     Such a span touches two clock minutes at most, so one of them holds half its requests. That
     cheap test leaves few suspects, and only theirs are put in order.
     """
     requests = views.where(all_present("ip", "timestamp"))
     minutes = requests.groupBy("ip", period_number("timestamp", MINUTE)).count()
-    suspects = as_lookup(minutes.where(2 * F.col("count") >= per_minute).select("ip").distinct(), "suspects")
-    requests = requests.join(suspects, "ip", "left_semi")
+    suspects = minutes.where(2 * F.col("count") >= per_minute).select("ip").distinct()
+    requests = requests.join(as_lookup(suspects, "suspects"), "ip", "semi")
 
-    instants = materialize(requests.groupBy("ip", "timestamp").agg(F.count("*").alias("weight")), "instants")
-    just_under_a_minute = timedelta(minutes=1, microseconds=-1)
+    instants = requests.groupBy("ip", "timestamp").agg(F.count("*").alias("weight"))
+    instants = materialize(instants, "request-instants")
     peaks = (
-        count_recent(instants, instants, ["ip"], just_under_a_minute, row_id="weight")
+        count_recent(instants, instants, ["ip"], _JUST_UNDER_A_MINUTE)
         .groupBy("ip")
         .agg(F.max("matches").alias("peak_requests"))
         .where(F.col("peak_requests") >= per_minute)
@@ -59,20 +60,26 @@ def crawler_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_jumps(views: DataFrame, locator: Ipv4Locator) -> DataFrame:
     """Views that lie too far from the visitor's previous located view for the time between them."""
     sightings = (
-        locator.locate(successful(views, "user_id", "timestamp"), fill_unknown=False)
+        locator.match(successful(views, "user_id", "timestamp"))
         .where(F.col("position").isNotNull())
         .select("user_id", "timestamp", "event_id", "position")
     )
-    ordered = in_order(sightings, ["user_id"], ["timestamp", "event_id"])
-    legs = ordered.look_back(previous=last_of(F.struct("event_id", "timestamp", "position"))).rows()
     distance, seconds = F.col("distance_km"), F.col("seconds")
-    return legs.select(
-        "event_id",
-        F.col("previous.event_id").alias("previous_event_id"),
-        "user_id",
-        great_circle_km(F.col("previous.position"), F.col("position")).alias("distance_km"),
-        seconds_between("previous.timestamp", "timestamp").alias("seconds"),
-    ).where((distance > MIN_JUMP_KM) & (distance * HOUR > MAX_TRAVEL_KM_PER_HOUR * seconds))
+    return (
+        in_order(sightings, ["user_id"], ["timestamp", "event_id"])
+        .look_back(previous=last_of(F.struct("event_id", "timestamp", "position")))
+        .rows()
+        # Most visitors stay put, which needs no trigonometry to see.
+        .where(F.col("previous.position") != F.col("position"))
+        .select(
+            "event_id",
+            F.col("previous.event_id").alias("previous_event_id"),
+            "user_id",
+            great_circle_km(F.col("previous.position"), F.col("position")).alias("distance_km"),
+            seconds_between("previous.timestamp", "timestamp").alias("seconds"),
+        )
+        .where((distance > MIN_JUMP_KM) & (distance * HOUR > MAX_TRAVEL_KM_PER_HOUR * seconds))
+    )
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,34 +87,45 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_jumps(archived_views(spark, data_dir), position_locator(spark, data_dir))
 
 
-def unusual_hours(views: DataFrame, locator: Ipv4Locator) -> DataFrame:
+def _with_silent_hours(counts: DataFrame) -> DataFrame:
+    """Add a count of 0 for each hour in which only other countries had views.
+
+    Where a country never has views in some ``slot``, an hour of the week, all its counts there
+    would be 0 and none would stand out, so those are not built. A slot has as many hours as the
+    archive has weeks, which bounds the lists.
+    """
+    open_hours = counts.groupBy("slot").agg(F.collect_set("hour").alias("hours"))
+    views_at = F.map_from_entries(F.collect_list(F.struct("hour", "views")))
+    views = F.coalesce(F.try_element_at("views_at", F.col("hour")), F.lit(0))
+    return (
+        counts.groupBy("country", "slot")
+        .agg(views_at.alias("views_at"))
+        .join(open_hours, "slot")
+        .withColumn("hour", F.explode("hours"))
+        .select("country", "slot", "hour", views.alias("views"))
+    )
+
+
+def unusual_hours(views: DataFrame, locator: Locator) -> DataFrame:
     """Hours in which a country's views lie far from their median for that hour of the week.
 
-    An hour in which only other countries had views counts as 0. Where a country never has views
-    at some hour of the week all counts are 0 and none stands out, so those are not even built.
+    Far is measured in median absolute deviations, which the outliers themselves do not inflate.
     """
-    hour, count = F.col("hour"), F.col("views")
-    counts = materialize(
+    counts = (
         locator.locate(successful(views, "timestamp"))
         .groupBy("country", period_number("timestamp", HOUR).alias("hour"))
         .agg(F.count("*").alias("views"))
-        .withColumn("slot", F.pmod(hour, F.lit(_HOURS_PER_WEEK))),
-        "hourly-views",
+        .withColumn("slot", F.pmod("hour", F.lit(_HOURS_PER_WEEK)))
     )
-    # A slot, one hour of the week, has as many hours as the archive has weeks.
-    open_hours = counts.groupBy("slot").agg(F.collect_set(hour).alias("hours"))
-    series = counts.groupBy("country", "slot").agg(
-        F.map_from_entries(F.collect_list(F.struct(hour, count))).alias("views_at")
-    )
-    peers, deviation = Window.partitionBy("slot", "country"), F.abs(count - F.col("expected"))
+    peers = Window.partitionBy("slot", "country")
+    deviation = F.abs(F.col("views") - F.col("expected"))
+    hour_start = F.timestamp_seconds(F.col("hour") * HOUR)
     return (
-        series.join(open_hours, "slot")
-        .withColumn("hour", F.explode("hours"))
-        .select("country", "slot", hour, F.coalesce(F.try_element_at("views_at", hour), F.lit(0)).alias("views"))
-        .withColumn("expected", F.median(count).over(peers))
+        _with_silent_hours(materialize(counts, "hourly-views"))
+        .withColumn("expected", F.median("views").over(peers))
         .withColumn("spread", F.median(deviation).over(peers))
         .where(deviation > ANOMALY_SPREADS * F.greatest("spread", F.lit(1)))
-        .select("country", F.timestamp_seconds(hour * HOUR).alias("hour_start"), count, "expected", "spread")
+        .select("country", hour_start.alias("hour_start"), "views", "expected", "spread")
     )
 
 

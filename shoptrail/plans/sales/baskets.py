@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.events import successful
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup, as_lookup
 from shoptrail.plans.inputs import archived_purchases
 from shoptrail.schemas import VISITOR_PRODUCT
 from shoptrail.settings import SHUFFLE_PARTITIONS
@@ -20,23 +20,6 @@ MIN_SET_BUYERS = 3
 CHUNK_PRODUCTS = 256
 
 
-def _count_pairs(bought: DataFrame, chunk_products: int) -> DataFrame:
-    """Count the ``pairers`` of each two products; a basket is spread over tasks by pairs of chunks."""
-    chunk = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("basket") / chunk_products))
-    chunks = bought.groupBy("user_id", chunk.alias("chunk")).agg(F.collect_list("product_id").alias("products"))
-    one, other = F.col("one"), F.col("other")
-    return (
-        chunks.join(chunks.toDF("user_id", "other_chunk", "other_products"), "user_id")
-        .where(F.col("chunk") <= F.col("other_chunk"))
-        .repartition(SHUFFLE_PARTITIONS.of(bought.sparkSession), "user_id", "chunk", "other_chunk")
-        .withColumn("one", F.explode("products"))
-        .withColumn("other", F.explode("other_products"))
-        .where((F.col("chunk") < F.col("other_chunk")) | (one < other))
-        .groupBy(F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b"))
-        .agg(F.count("*").alias("pairers"))
-    )
-
-
 def product_pairs(purchases: DataFrame, chunk_products: int = CHUNK_PRODUCTS) -> DataFrame:
     """Pairs of products with at least two common buyers, and their lift. Every buyer counts.
 
@@ -47,29 +30,62 @@ def product_pairs(purchases: DataFrame, chunk_products: int = CHUNK_PRODUCTS) ->
     """
     distinct = successful(purchases, *VISITOR_PRODUCT).select(*VISITOR_PRODUCT).distinct()
     bought = materialize(distinct, "bought")
-    baskets = as_lookup(bought.groupBy("user_id").agg(F.count("*").alias("basket")), "basket-sizes")
-    sized = bought.join(baskets, "user_id")
+    sizes = bought.groupBy("user_id").agg(F.count("*").alias("basket"))
+    baskets = Lookup(sizes, "basket-sizes", buyers=F.count("*"))
+    sized = bought.join(baskets.for_join(), "user_id")
+    products = as_lookup(_products_with_several_buyers(sized), "product-buyers")
+
+    is_paired = (F.col("user_id") != F.col("top")) & (F.col("basket") > 1)
+    pairs = _count_pairs(sized.join(products, "product_id").where(is_paired), chunk_products)
+    for side in "ab":
+        named = products.toDF(f"product_{side}", f"buyers_{side}", f"top_{side}")
+        pairs = pairs.join(named, f"product_{side}")
+
+    by_chance = F.col("buyers_a") / baskets.figures["buyers"] * F.col("buyers_b")
+    return (
+        _with_top_buyers(pairs, bought)
+        .where(F.col("buyers_both") >= 2)
+        .select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b")
+        .withColumn("lift", F.col("buyers_both") / by_chance)
+    )
+
+
+def _products_with_several_buyers(sized: DataFrame) -> DataFrame:
+    """Their number of ``buyers``, and the ``top`` one: the buyer with the largest basket."""
     top_buyer = F.max(F.struct("basket", "user_id"))["user_id"]
     products = sized.groupBy("product_id").agg(F.count("*").alias("buyers"), top_buyer.alias("top"))
-    products = as_lookup(products.where(F.col("buyers") >= 2), "product-buyers")
+    return products.where(F.col("buyers") >= 2)
 
-    to_pair = sized.join(products, "product_id").where((F.col("user_id") != F.col("top")) & (F.col("basket") > 1))
-    pairs = _count_pairs(to_pair, chunk_products)
-    for own in "ab":
-        pairs = pairs.join(products.toDF(f"product_{own}", f"buyers_{own}", f"top_{own}"), f"product_{own}")
-    for own, other in ("ab", "ba"):
-        keys = [f"top_{own}", f"product_{other}"]
-        pairs = pairs.join(bought.toDF(*keys).withColumn(f"shared_{own}", F.col(keys[0])), keys, "left")
 
-    buyers_both = F.col("pairers") + F.size(F.array_distinct(F.array_compact(F.array("shared_a", "shared_b"))))
-    lift = F.col("buyers_both") * float(baskets.count()) / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+def _count_pairs(bought: DataFrame, chunk_products: int) -> DataFrame:
+    """Count ``buyers_both`` for each two products. A large basket is spread over many tasks."""
+    chunk = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("basket") / chunk_products))
+    chunks = bought.groupBy("user_id", chunk.alias("chunk")).agg(
+        F.collect_list("product_id").alias("products")
+    )
+    one, other = F.col("one"), F.col("other")
     return (
-        pairs.withColumn("buyers_both", buyers_both)
-        .where(F.col("buyers_both") >= 2)
-        .select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b", lift.alias("lift"))
+        chunks.join(chunks.toDF("user_id", "other_chunk", "other_products"), "user_id")
+        .where(F.col("chunk") <= F.col("other_chunk"))
+        .repartition(SHUFFLE_PARTITIONS.of(bought.sparkSession), "user_id", "chunk", "other_chunk")
+        .withColumn("one", F.explode("products"))
+        .withColumn("other", F.explode("other_products"))
+        .where((F.col("chunk") < F.col("other_chunk")) | (one < other))
+        .groupBy(F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b"))
+        .agg(F.count("*").alias("buyers_both"))
     )
 
 
+def _with_top_buyers(pairs: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add to ``buyers_both`` each product's top buyer, if they bought the other product too."""
+    for own, other in ("ab", "ba"):
+        buyer, product = f"top_{own}", f"product_{other}"
+        found = bought.toDF(buyer, product).withColumn(f"shared_{own}", F.col(buyer))
+        pairs = pairs.join(found, [buyer, product], "left")
+    top_buyers = F.array_distinct(F.array_compact(F.array("shared_a", "shared_b")))
+    return pairs.withColumn("buyers_both", F.col("buyers_both") + F.size(top_buyers))
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of products that the same people buy, with their lift, for cross-selling."""
     return product_pairs(archived_purchases(spark, data_dir))
@@ -81,16 +97,22 @@ def category_sets(purchases: DataFrame) -> DataFrame:
     Rare categories are dropped before baskets are collected, so even a buyer of countless
     misspelt categories has a basket no longer than the list of frequent ones.
     """
-    pairs = ["user_id", "product_category"]
-    bought = materialize(successful(purchases, *pairs).select(*pairs).distinct(), "bought-categories")
+    columns = ["user_id", "product_category"]
+    bought = materialize(successful(purchases, *columns).select(*columns).distinct(), "bought")
     buyers = max(bought.select("user_id").distinct().count(), 1)
     needed = max(MIN_SET_BUYERS, math.ceil(buyers * MIN_SUPPORT_PERCENT / 100))
-    frequent = as_lookup(bought.groupBy("product_category").count().where(F.col("count") >= needed), "categories")
+
+    frequent = bought.groupBy("product_category").count().where(F.col("count") >= needed)
     if_frequent = F.when(F.col("count").isNotNull(), F.col("product_category"))
-    baskets = bought.join(frequent, "product_category", "left").groupBy("user_id").agg(F.collect_list(if_frequent).alias("items"))
+    baskets = (
+        bought.join(as_lookup(frequent, "frequent-categories"), "product_category", "left")
+        .groupBy("user_id")
+        .agg(F.collect_list(if_frequent).alias("items"))
+        .select("items")
+    )
     # Half a buyer below the threshold, so that the miner's own rounding up lands exactly on it.
     miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / buyers))
-    return miner.fit(materialize(baskets.select("items"), "baskets")).freqItemsets.select(
+    return miner.fit(materialize(baskets, "baskets")).freqItemsets.select(
         F.sort_array("items").alias("categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("buyers"),
@@ -99,5 +121,5 @@ def category_sets(purchases: DataFrame) -> DataFrame:
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine the combinations of categories that many buyers share."""
+    """Mine the combinations of categories that at least 1% of all buyers, and three, share."""
     return category_sets(archived_purchases(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.money import order_total
+from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.events import is_success, successful
 from shoptrail.operators.ranking import exact_medians
@@ -34,7 +34,10 @@ def device_cube(events: DataFrame) -> DataFrame:
         events.groupBy(*DEVICE_FIELDS)
         .agg(*(F.count_if(counted).alias(name) for name, counted in measures.items()))
         .cube(*DEVICE_FIELDS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(name).alias(name) for name in measures))
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            *(F.sum(name).alias(name) for name in measures),
+        )
         .select(
             "rolled_up",
             *DEVICE_FIELDS,
@@ -50,11 +53,11 @@ def device_conversion_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_cube(archived_events(spark, data_dir))
 
 
-def method_mix(purchases: DataFrame) -> DataFrame:
+def method_mix(purchases: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
     """Attempts, purchases, revenue and exact median order value per pair of methods."""
     by_value = purchases.groupBy(
         F.struct("payment_method", "shipping_method").alias("methods"),
-        F.when(is_success(), order_total()).alias("total_price"),
+        F.when(is_success(), order_total(rate)).alias("total_price"),
     )
     histogram = materialize(
         by_value.agg(
@@ -75,15 +78,19 @@ def method_mix(purchases: DataFrame) -> DataFrame:
     )
 
 
-def payment_shipping_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_shipping_mix(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
     """Show how checkouts, their success and their value split over payment and shipping methods."""
-    return method_mix(archived_purchases(spark, data_dir))
+    return method_mix(archived_purchases(spark, data_dir), rate)
+
 
+def failed_checkouts(purchases: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
+    """Failures per code and category: how many a retry recovered, and the value of the others.
 
-def failed_checkouts(purchases: DataFrame, retry_span: timedelta = RETRY_SPAN) -> DataFrame:
-    """Failures per code and category: how many a retry recovered, and the value of the others."""
-    failures = purchases.where(~is_success()).withColumn("total_price", order_total())
-    retried = attach_nearest(failures, successful(purchases), VISITOR_PRODUCT, retry_span, ahead=True)
+    A failure is recovered if the visitor buys the same product within ``RETRY_SPAN``.
+    """
+    failures = purchases.where(~is_success()).withColumn("total_price", order_total(rate))
+    successes = successful(purchases)
+    retried = attach_nearest(failures, successes, VISITOR_PRODUCT, RETRY_SPAN, ahead=True)
     recovered = F.col("nearest").isNotNull()
     return retried.groupBy("response_code", "product_category").agg(
         F.count("*").alias("failures"),
@@ -92,6 +99,6 @@ def failed_checkouts(purchases: DataFrame, retry_span: timedelta = RETRY_SPAN) -
     )
 
 
-def lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_revenue(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
     """Put a value on failed checkouts that the visitor did not complete on a retry."""
-    return failed_checkouts(archived_purchases(spark, data_dir))
+    return failed_checkouts(archived_purchases(spark, data_dir), rate)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.money import in_euros, order_total
+from shoptrail.functions.money import EURO_RATE, Rate, in_euros, order_total
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
-from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.geolocation import Ipv4Locator, Locator
 from shoptrail.operators.ranking import top_rows
 from shoptrail.plans.inputs import (
     archived_events,
@@ -23,9 +23,9 @@ BEST_SELLERS_PER_COUNTRY = 10
 _PLACE_LEVELS = ("country", "region", "city")
 
 
-def conversion_rates(events: DataFrame, locator: Ipv4Locator) -> DataFrame:
+def conversion_rates(events: DataFrame, locator: Locator, rate: Rate = EURO_RATE) -> DataFrame:
     """Views, purchases, their ratio, revenue and mean order value per country and category."""
-    located = locator.locate(successful(events)).withColumn("total_price", order_total())
+    located = locator.locate(successful(events)).withColumn("total_price", order_total(rate))
     totals = located.groupBy(*COUNT_KEYS).agg(
         *counts_by_kind(),
         sum_or_zero("total_price").cast("double").alias("revenue"),
@@ -41,12 +41,15 @@ def conversion_rates(events: DataFrame, locator: Ipv4Locator) -> DataFrame:
     )
 
 
-def conversion_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_by_country_category(
+    spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE
+) -> DataFrame:
     """Extend the counts to conversion and euro revenue for each country and category."""
-    return conversion_rates(archived_events(spark, data_dir), country_locator(spark, data_dir))
+    events = archived_events(spark, data_dir)
+    return conversion_rates(events, country_locator(spark, data_dir), rate)
 
 
-def revenue_by_place(purchases: DataFrame, locator: Ipv4Locator) -> DataFrame:
+def revenue_by_place(purchases: DataFrame, locator: Locator, rate: Rate = EURO_RATE) -> DataFrame:
     """Purchases, distinct buyers and revenue per city, region, country and in total.
 
     ``level`` tells a rolled-up column from a place that is really null. Purchases are summed per
@@ -61,7 +64,7 @@ def revenue_by_place(purchases: DataFrame, locator: Ipv4Locator) -> DataFrame:
     return (
         locator.locate(successful(purchases))
         .groupBy(*_PLACE_LEVELS, "user_id")
-        .agg(F.count("*").alias("purchases"), F.sum(order_total()).alias("revenue"))
+        .agg(F.count("*").alias("purchases"), F.sum(order_total(rate)).alias("revenue"))
         .rollup(*_PLACE_LEVELS)
         .agg(
             level.alias("level"),
@@ -73,13 +76,13 @@ def revenue_by_place(purchases: DataFrame, locator: Ipv4Locator) -> DataFrame:
     )
 
 
-def revenue_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_geo_rollup(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
     """Drill down purchases, buyers and euro revenue from the world to country, region and city."""
     locator = place_locator(spark, data_dir, *_PLACE_LEVELS)
-    return revenue_by_place(archived_purchases(spark, data_dir), locator)
+    return revenue_by_place(archived_purchases(spark, data_dir), locator, rate)
 
 
-def best_sellers(purchases: DataFrame, locator: Ipv4Locator, length: int = BEST_SELLERS_PER_COUNTRY) -> DataFrame:
+def best_sellers(purchases: DataFrame, locator: Locator, rate: Rate = EURO_RATE) -> DataFrame:
     """Each country's first products by euro revenue, shipping left out."""
     sales = (
         locator.locate(successful(purchases, "product_id"))
@@ -87,23 +90,28 @@ def best_sellers(purchases: DataFrame, locator: Ipv4Locator, length: int = BEST_
         .agg(
             F.count("*").alias("purchases"),
             sum_or_zero("quantity").alias("units"),
-            sum_or_zero(in_euros("total_amount")).alias("revenue"),
+            sum_or_zero(in_euros("total_amount", rate)).alias("revenue"),
         )
     )
-    best = top_rows(sales, ["country"], [F.desc("revenue"), "product_id"], length)
-    return best.select("country", "rank", "product_id", "purchases", "units", F.col("revenue").cast("double"))
+    best = top_rows(sales, ["country"], [F.desc("revenue"), "product_id"], BEST_SELLERS_PER_COUNTRY)
+    revenue = F.col("revenue").cast("double")
+    return best.select("country", "rank", "product_id", "purchases", "units", revenue)
 
 
-def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_country(
+    spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE
+) -> DataFrame:
     """List each country's ten best-selling products by euro revenue."""
-    return best_sellers(archived_purchases(spark, data_dir), country_locator(spark, data_dir))
+    return best_sellers(archived_purchases(spark, data_dir), country_locator(spark, data_dir), rate)
 
 
 def grid_counts(events: DataFrame, locator: Ipv4Locator) -> DataFrame:
     """Views and purchases per one-degree cell. Events without a position share the null cell."""
-    located = locator.locate(successful(events), fill_unknown=False)
-    cells = (F.floor(f"position.{axis}").cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon"))
-    return located.groupBy(*cells).agg(*counts_by_kind())
+    cells = (
+        F.floor("position.lat").cast("int").alias("lat_cell"),
+        F.floor("position.lon").cast("int").alias("lon_cell"),
+    )
+    return locator.match(successful(events)).groupBy(*cells).agg(*counts_by_kind())
 
 
 def traffic_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
-from shoptrail.functions.money import in_euros, is_positive, order_total
+from shoptrail.functions.money import EURO_RATE, Rate, in_euros, is_positive, order_total
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.events import successful
 from shoptrail.operators.ordering import in_order, last_of, sum_of
@@ -14,16 +14,17 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def revenue_classes(purchases: DataFrame) -> DataFrame:
+def revenue_classes(purchases: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
     """Rank all products by revenue, and class each by the share that those before it hold."""
     revenue, before = F.col("revenue"), F.col("revenue_before")
     products = (
         successful(purchases, "product_id")
         .groupBy("product_id")
-        .agg(F.sum(in_euros("total_amount")).alias("revenue"))
+        .agg(F.sum(in_euros("total_amount", rate)).alias("revenue"))
         .where(revenue > 0)
+        .withColumn("falling", -revenue)
     )
-    ranking = in_order(products.withColumn("descending", -revenue), [], ["descending", "product_id"])
+    ranking = in_order(products, [], ["falling", "product_id"])
     total = ranking.rows().agg(F.sum(revenue)).scalar()
     abc_class = (
         F.when(100 * before < CLASS_A_PERCENT * total, "A")
@@ -40,29 +41,33 @@ def revenue_classes(purchases: DataFrame) -> DataFrame:
     )
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
     """Class products by their part in revenue, to show which few carry the shop."""
-    return revenue_classes(archived_purchases(spark, data_dir))
+    return revenue_classes(archived_purchases(spark, data_dir), rate)
 
 
-def daily_revenue(purchases: DataFrame) -> DataFrame:
-    """Revenue per section, category and day, with its seven-day total and weekly growth."""
+def daily_revenue(purchases: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
+    """Revenue per section, category and day, with its seven-day total and weekly growth.
+
+    ``growth`` divides that total by the seven days' before, so 1 means no change.
+    """
     shelf = ["product_section", "product_category"]
     days = (
         successful(purchases, "timestamp")
         .groupBy(*shelf, utc_date("timestamp").alias("event_date"))
-        .agg(F.count("*").alias("purchases"), sum_or_zero(order_total()).alias("revenue"))
+        .agg(F.count("*").alias("purchases"), sum_or_zero(order_total(rate)).alias("revenue"))
     )
     calendar = Window.partitionBy(*shelf).orderBy(F.unix_date("event_date"))
     this_week = F.sum("revenue").over(calendar.rangeBetween(-6, 0)).cast("double")
     last_week = F.sum("revenue").over(calendar.rangeBetween(-13, -7)).cast("double")
-    trend = days.withColumns({"revenue_7d": this_week, "growth": F.when(last_week > 0, this_week / last_week)})
+    growth = F.when(last_week > 0, this_week / last_week)
+    trend = days.withColumns({"revenue_7d": this_week, "growth": growth})
     return trend.withColumn("revenue", F.col("revenue").cast("double"))
 
 
-def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_trend(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
     """Follow daily euro revenue by section and category, with week-on-week growth."""
-    return daily_revenue(archived_purchases(spark, data_dir))
+    return daily_revenue(archived_purchases(spark, data_dir), rate)
 
 
 def _summarize_versions(views: DataFrame) -> DataFrame:

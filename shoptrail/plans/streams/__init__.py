@@ -1,4 +1,5 @@
-"""Jobs that drain the stored topics through a stream and return the table it leaves.
+"""Jobs that run a stream and return the table it leaves.
 
-Run again with the same ``output``, each resumes and reads only the files that are new.
+Each takes a ``feed``: by default the data folder's copies of the topics, until they are drained.
+Run again with the same ``output``, a job resumes and reads only the messages that are new.
 """

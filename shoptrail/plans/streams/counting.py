@@ -1,61 +1,99 @@
-"""The shop's core flow: count successful views and purchases by country and category."""
+"""The shop's core flow: count successful views and purchases by country and category.
+
+A message counts if it is a JSON object whose ``response_code`` is the integer 200. Its topic
+decides its kind, and a repeated or late message counts like any other. The country comes from the
+data folder's IPv4 ranges unless another ``locator`` is given.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.money import EURO_RATE, Rate
 from shoptrail.operators.counts import purchase_shares, traffic_by
-from shoptrail.operators.shop_logs import publish_logs
-from shoptrail.plans.inputs import country_locator
-from shoptrail.schemas import COUNT_KEYS, PURCHASE, VIEW, EventKind
+from shoptrail.operators.geolocation import Locator
+from shoptrail.plans.ingest.publishing import publish_shop_events
+from shoptrail.plans.inputs import country_locator, stored_feed
+from shoptrail.schemas import COUNT_KEYS, KINDS, PURCHASE, VIEW, EventKind
 from shoptrail.sources.scratch import job_folder
-from shoptrail.sources.tables import read_table
-from shoptrail.sources.topics import FolderTopics, MessageSource, StoredTopics
-from shoptrail.streaming.counting import CountOptions, CountStream, count_both_kinds
-from shoptrail.streaming.running import UNTIL_DRAINED, Trigger, supervise
+from shoptrail.sources.topics import FolderTopics, Topics
+from shoptrail.streaming.counting import DEFAULT_OPTIONS, CountOptions, CountStream
+from shoptrail.streaming.running import Feed, supervise
 
 
-def _drain(
-    spark: SparkSession, data_dir: str, kind: EventKind, output: str | None, preview: bool
-) -> DataFrame:
-    stream = CountStream(spark, kind, job_folder(spark, output, "counts"))
-    source, locator = StoredTopics(spark, data_dir), country_locator(spark, data_dir)
-    supervise([stream.start(source, locator, options=CountOptions(preview=preview))])
-    return stream.totals()
+def _count(
+    spark: SparkSession,
+    data_dir: str,
+    kinds: Sequence[EventKind],
+    output: str | None,
+    feed: Feed | None,
+    locator: Locator | None = None,
+    options: CountOptions = DEFAULT_OPTIONS,
+) -> list[CountStream]:
+    """Start a stream for each kind, then wait until all have ended or one has failed."""
+    folder = job_folder(spark, output, "counts")
+    feed = feed or stored_feed(spark, data_dir)
+    locator = locator or country_locator(spark, data_dir)
+    streams = [CountStream(spark, kind, folder) for kind in kinds]
+    supervise(stream.start(feed, locator, options) for stream in streams)
+    return streams
 
 
 def stream_view_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, preview: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: Feed | None = None,
+    locator: Locator | None = None,
+    options: CountOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Count successful views by visitor country and category, from their topic into a folder."""
-    return _drain(spark, data_dir, VIEW, output, preview)
+    (views,) = _count(spark, data_dir, [VIEW], output, feed, locator, options)
+    return views.totals()
 
 
 def stream_purchase_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, preview: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: Feed | None = None,
+    locator: Locator | None = None,
+    options: CountOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Count successful purchases by buyer country and category, from their topic into a folder."""
-    return _drain(spark, data_dir, PURCHASE, output, preview)
+    """Count successful purchases by buyer country and category, from their topic into a folder.
+
+    A purchase counts as one, whatever its quantity or amount, and with or without a view.
+    """
+    (purchases,) = _count(spark, data_dir, [PURCHASE], output, feed, locator, options)
+    return purchases.totals()
 
 
 def run_both_streams(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    source: MessageSource | None = None,
-    rate: Rate = EURO_RATE,
-    trigger: Trigger = UNTIL_DRAINED,
+    feed: Feed | None = None,
+    locator: Locator | None = None,
+    options: CountOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Run both counting streams side by side, and set their totals next to each other."""
-    views, purchases = count_both_kinds(
-        spark,
-        source or StoredTopics(spark, data_dir),
-        country_locator(spark, data_dir),
-        job_folder(spark, output, "counts"),
-        trigger,
-        CountOptions(rate=rate),
-    )
-    return traffic_by(COUNT_KEYS, views.partial_counts(), purchases.partial_counts())
+    """Run both counting streams side by side, and set their totals next to each other.
+
+    Each stream has its own count folder and progress. If either fails, the other is stopped and
+    the failure is raised at once.
+    """
+    streams = _count(spark, data_dir, KINDS, output, feed, locator, options)
+    return traffic_by(COUNT_KEYS, *(stream.partial_counts() for stream in streams))
+
+
+def recover_quarantined_batches(
+    spark: SparkSession, data_dir: str, output: str, locator: Locator | None = None
+) -> DataFrame:
+    """Count the batches that the streams under ``output`` set aside, so that reports hold them."""
+    locator = locator or country_locator(spark, data_dir)
+    streams = [CountStream(spark, kind, output) for kind in KINDS]
+    for stream in streams:
+        stream.recover(locator)
+    return traffic_by(COUNT_KEYS, *(stream.recovered.read() for stream in streams))
 
 
 def all_reports(view_counts: DataFrame, purchase_counts: DataFrame) -> DataFrame:
@@ -72,11 +110,15 @@ def all_reports(view_counts: DataFrame, purchase_counts: DataFrame) -> DataFrame
     )
 
 
-def hits_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole system once: publish the logs, count both topics, draw the three reports."""
+def hits_to_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: Topics | None = None
+) -> DataFrame:
+    """Run the whole system once: publish the logs, count both topics, draw the three reports.
+
+    Every run publishes all logs, so a second run into the same topics counts them again.
+    """
     folder = job_folder(spark, output, "end-to-end")
-    topics = FolderTopics(spark, f"{folder}/topics")
-    logs = (read_table(spark, data_dir, name) for name in ("page_hits", "checkouts", "product_catalog"))
-    publish_logs(*logs, topics)
-    views, purchases = count_both_kinds(spark, topics, country_locator(spark, data_dir), folder)
-    return all_reports(views.partial_counts(), purchases.partial_counts())
+    topics = topics or FolderTopics(spark, f"{folder}/topics")
+    publish_shop_events(spark, data_dir, topics)
+    streams = _count(spark, data_dir, KINDS, folder, Feed(topics))
+    return all_reports(*(stream.partial_counts() for stream in streams))

@@ -3,7 +3,7 @@
 Each drill copies a stored topic, delivery by delivery, into a folder of its own.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.clock import utc_date
+from shoptrail.functions.clock import utc_midnight
 from shoptrail.operators.counts import add_up
 from shoptrail.plans.inputs import country_locator
 from shoptrail.schemas import COUNT_KEYS, PURCHASE, VIEW
@@ -19,7 +19,7 @@ from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import read_messages, save_table
 from shoptrail.sources.topics import StoredTopics
 from shoptrail.streaming.counting import CountOptions, CountStream, OnError
-from shoptrail.streaming.running import CONTINUOUS, supervise
+from shoptrail.streaming.running import Feed, supervise
 
 
 class InjectedFault(RuntimeError):
@@ -34,21 +34,21 @@ def stream_restart_recovery(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    second_delivery_from: date = date(2025, 3, 10),
+    split: date = date(2025, 3, 10),
 ) -> DataFrame:
     """Stop, crash and restart the view stream, and show the folder's totals after each stage.
 
-    ``first`` drains the early messages and stops. ``recovered`` resumes on the rest, crashes
-    between writing a batch and recording it as done, restarts and drains. ``idle`` restarts with
-    nothing new. The last two equal an uninterrupted run if every message is counted once.
+    ``first`` drains the messages received before ``split`` and stops. ``recovered`` resumes on the
+    rest, crashes between writing a batch and recording it as done, restarts and drains. ``idle``
+    restarts with nothing new. The last two equal an uninterrupted run if all is counted once.
     """
     folder = job_folder(spark, output, "restart-drill")
     messages, locator = read_messages(spark, data_dir, VIEW), country_locator(spark, data_dir)
     inbox, stream = StoredTopics(spark, f"{folder}/inbox"), CountStream(spark, VIEW, folder)
-    is_early = utc_date("received_at") < F.lit(second_delivery_from)
+    is_early = F.col("received_at") < utc_midnight(split)
 
     def drain_and_add_up(stage: str) -> DataFrame:
-        supervise([stream.start(inbox, locator)])
+        supervise([stream.start(Feed(inbox), locator)])
         totals = stream.totals().select(F.lit(stage).alias("stage"), "*")
         return save_table(totals, f"{folder}/stages/{stage}")
 
@@ -57,7 +57,7 @@ def stream_restart_recovery(
 
     inbox.append(VIEW, messages.where(~is_early))
     try:
-        supervise([stream.start(inbox, locator, options=CountOptions(after_write=_fail))])
+        supervise([stream.start(Feed(inbox), locator, CountOptions(after_write=_fail))])
     except StreamingQueryException as crash:
         if InjectedFault.__name__ not in str(crash):
             raise
@@ -71,7 +71,10 @@ def _catch_up(query: StreamingQuery) -> None:
 
 
 def stream_failed_batch_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None, faulty_day: date = date(2025, 3, 8)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    faulty_day: date = date(2025, 3, 8),
 ) -> DataFrame:
     """Fail one day's purchase batches, keep the stream alive, and recover them from quarantine.
 
@@ -81,22 +84,24 @@ def stream_failed_batch_quarantine(
     folder = job_folder(spark, output, "quarantine-drill")
     messages, locator = read_messages(spark, data_dir, PURCHASE), country_locator(spark, data_dir)
     inbox, stream = StoredTopics(spark, f"{folder}/inbox"), CountStream(spark, PURCHASE, folder)
-    received, faulty = utc_date("received_at"), Event()
+    is_before = F.col("received_at") < utc_midnight(faulty_day)
+    is_after = F.col("received_at") >= utc_midnight(faulty_day + timedelta(days=1))
+    faulty = Event()
 
     def fail_while_faulty(batch_id: int) -> None:
         if faulty.is_set():
             _fail(batch_id)
 
-    inbox.append(PURCHASE, messages.where(received < F.lit(faulty_day)))
+    inbox.append(PURCHASE, messages.where(is_before))
     options = CountOptions(on_error=OnError.QUARANTINE, after_write=fail_while_faulty)
-    query = stream.start(inbox, locator, CONTINUOUS, options)
+    query = stream.start(Feed(inbox, every="0 seconds"), locator, options)
     try:
         _catch_up(query)
         faulty.set()
-        inbox.append(PURCHASE, messages.where(received == F.lit(faulty_day)))
+        inbox.append(PURCHASE, messages.where(~is_before & ~is_after))
         _catch_up(query)
         faulty.clear()
-        inbox.append(PURCHASE, messages.where(received > F.lit(faulty_day)))
+        inbox.append(PURCHASE, messages.where(is_after))
         _catch_up(query)
     finally:
         query.stop()

@@ -1,82 +1,117 @@
-"""Live tables beyond the counts: enriched rows, hourly figures, sessions, matches and alerts."""
+"""Live tables beyond the counts: enriched rows, hourly figures, sessions, matches and alerts.
+
+Except for the closed windows, none of them depends on the order in which messages arrive or on how
+they are split into batches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.money import exact
+from shoptrail.functions.money import EURO_RATE, Rate, exact
 from shoptrail.functions.nulls import sum_or_zero
-from shoptrail.plans.inputs import country_locator, place_locator
+from shoptrail.plans.inputs import country_locator, place_locator, stored_feed
 from shoptrail.schemas import COUNT_KEYS, MESSAGE_KEYS, PLACE_FIELDS
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.topics import StoredTopics
 from shoptrail.streaming.aggregates import BuyerTotals, ErrorAlerts, HourlyTraffic, TrendingProducts
 from shoptrail.streaming.appending import ClosedWindows, DistinctPurchases, EnrichedPurchases
 from shoptrail.streaming.matching import ViewPurchaseMatches
-from shoptrail.streaming.running import supervise
+from shoptrail.streaming.running import Feed
 from shoptrail.streaming.sessions import VisitorSessions
 
 
-def stream_enriched_purchases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the purchase stream's enriched rows in a table by day, instead of only their counts."""
-    live = EnrichedPurchases(spark, job_folder(spark, output, "enriched-purchases"))
-    supervise([live.start(StoredTopics(spark, data_dir), place_locator(spark, data_dir))])
+def stream_enriched_purchases(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: Feed | None = None,
+    rate: Rate = EURO_RATE,
+) -> DataFrame:
+    """Store the purchase stream's enriched rows in a table by day, instead of only their counts.
+
+    The table has all enriched fields; the result shows each order's main ones.
+    """
+    folder = job_folder(spark, output, "enriched-purchases")
+    live = EnrichedPurchases(spark, folder, place_locator(spark, data_dir), rate)
+    stored = live.run(feed or stored_feed(spark, data_dir))
     order = ["event_date", "user_id", "product_id", "product_category", "total_price"]
-    return live.read().select(*MESSAGE_KEYS, *order, *PLACE_FIELDS)
+    return stored.select(*MESSAGE_KEYS, *order, *PLACE_FIELDS)
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedupe_purchases(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: Feed | None = None,
+    rate: Rate = EURO_RATE,
+) -> DataFrame:
+    """Count each purchase and its euro revenue once, although senders deliver some again."""
+    folder = job_folder(spark, output, "distinct-purchases")
+    live = DistinctPurchases(spark, folder, place_locator(spark, data_dir), rate)
+    stored = live.run(feed or stored_feed(spark, data_dir))
+    return stored.groupBy(*COUNT_KEYS).agg(
+        F.count("*").alias("total_purchases"),
+        sum_or_zero(exact("total_price")).cast("double").alias("revenue"),
+    )
+
+
+def stream_buyer_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: Feed | None = None,
+    rate: Rate = EURO_RATE,
+) -> DataFrame:
+    """Keep one up-to-date profile row per buyer; a late message never overwrites newer facts."""
+    live = BuyerTotals(spark, job_folder(spark, output, "buyer-totals"), rate)
+    return live.run(feed or stored_feed(spark, data_dir))
+
+
+def stream_hourly_traffic(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Keep views and purchases per country and event hour, corrected as late messages arrive."""
-    live = HourlyTraffic(spark, job_folder(spark, output, "hourly-traffic"))
-    supervise([live.start(StoredTopics(spark, data_dir), country_locator(spark, data_dir))])
-    return live.read()
+    folder = job_folder(spark, output, "hourly-traffic")
+    live = HourlyTraffic(spark, folder, country_locator(spark, data_dir))
+    return live.run(feed or stored_feed(spark, data_dir))
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Publish final hourly view counts per category, once, two hours after the hour has ended."""
     live = ClosedWindows(spark, job_folder(spark, output, "closed-windows"))
-    supervise([live.start(StoredTopics(spark, data_dir, whole_backlog=True))])
-    return live.read()
+    return live.run(feed or Feed(StoredTopics(spark, data_dir, whole_backlog=True)))
 
 
-def stream_trending_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_trending_products(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Keep the ten most viewed products of every sliding day."""
     live = TrendingProducts(spark, job_folder(spark, output, "trending-products"))
-    supervise([live.start(StoredTopics(spark, data_dir))])
-    return live.read()
+    return live.run(feed or stored_feed(spark, data_dir))
 
 
-def stream_dedupe_purchases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count each purchase and its euro revenue once, although senders deliver some again."""
-    live = DistinctPurchases(spark, job_folder(spark, output, "distinct-purchases"))
-    supervise([live.start(StoredTopics(spark, data_dir), place_locator(spark, data_dir))])
-    revenue = sum_or_zero(exact("total_price")).cast("double")
-    totals = F.count("*").alias("total_purchases"), revenue.alias("revenue")
-    return live.read().groupBy(*COUNT_KEYS).agg(*totals)
-
-
-def stream_visitor_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_visitor_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Keep browsing sessions current, joining those that a late message bridges."""
     live = VisitorSessions(spark, job_folder(spark, output, "live-sessions"))
-    supervise([live.start(StoredTopics(spark, data_dir))])
-    return live.read()
+    return live.run(feed or stored_feed(spark, data_dir))
 
 
-def stream_view_purchase_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_view_purchase_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Match each purchase with the buyer's views of that product in the half hour before."""
     live = ViewPurchaseMatches(spark, job_folder(spark, output, "view-purchase-matches"))
-    supervise([live.start(StoredTopics(spark, data_dir))])
-    return live.read().select(*MESSAGE_KEYS, "matching_views", "last_view")
-
-
-def stream_buyer_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep one up-to-date profile row per buyer."""
-    live = BuyerTotals(spark, job_folder(spark, output, "buyer-totals"))
-    supervise([live.start(StoredTopics(spark, data_dir))])
-    return live.read()
+    stored = live.run(feed or stored_feed(spark, data_dir))
+    return stored.select(*MESSAGE_KEYS, "matching_views", "last_view")
 
 
-def stream_error_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_error_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Watch the failed requests that the counts leave out, and flag hours with many of them."""
     live = ErrorAlerts(spark, job_folder(spark, output, "error-alerts"))
-    supervise([live.start(StoredTopics(spark, data_dir))])
-    return live.read()
+    return live.run(feed or stored_feed(spark, data_dir))

@@ -9,6 +9,7 @@ from shoptrail.operators.lookups import as_lookup
 from shoptrail.operators.ranking import top_rows
 from shoptrail.plans.inputs import archived_views
 from shoptrail.schemas import DEVICE_FIELDS
+from shoptrail.sources.scratch import materialize
 
 # An address and device seen with more ids than this is public, like an office gateway.
 MAX_IDS_PER_SIGNATURE = 5
@@ -37,9 +38,12 @@ def identity_clusters(views: DataFrame, max_ids: int = MAX_IDS_PER_SIGNATURE) ->
     A cluster is named after its first id; an id without links is a cluster of its own.
     """
     identified = views.where(F.col("user_id") != "")
-    members = connected_components(_links(identified, max_ids)).withColumnRenamed("node", "user_id")
-    clusters = members.groupBy("component").agg(F.min("user_id").alias("first_id"), F.count("*").alias("ids"))
-    linked = as_lookup(members.join(as_lookup(clusters, "clusters"), "component"), "linked-ids")
+    components = connected_components(_links(identified, max_ids))
+    members = materialize(components.withColumnRenamed("node", "user_id"), "linked-ids")
+    clusters = members.groupBy("component").agg(
+        F.min("user_id").alias("first_id"), F.count("*").alias("ids")
+    )
+    linked = members.join(as_lookup(clusters, "clusters"), "component")
     visitors = identified.select("user_id").distinct().join(linked, "user_id", "left")
     return visitors.select(
         "user_id",

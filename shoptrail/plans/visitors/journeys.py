@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_between
-from shoptrail.functions.money import order_total
+from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.events import SUCCESS_CODE, successful
 from shoptrail.operators.ordering import in_order, last_of, max_of
@@ -34,22 +34,29 @@ def _summarize_sessions(events: DataFrame) -> DataFrame:
     return sessions.drop("session")
 
 
-def visits(events: DataFrame) -> DataFrame:
+def visits(events: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
     """One row per session of a visitor's successful views and purchases."""
+    tiebreak = ["is_purchase", "event_id"]
     used = successful(events, "user_id", "timestamp").select(
-        *VISITOR_PRODUCT, "timestamp", "is_purchase", "event_id", order_total().alias("total_price")
+        *VISITOR_PRODUCT, "timestamp", *tiebreak, order_total(rate).alias("total_price")
     )
-    return number_sessions(used, ["is_purchase", "event_id"]).apply(_summarize_sessions).rows()
+    return number_sessions(used, tiebreak).apply(_summarize_sessions).rows()
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each visitor's views and purchases into visits, with length, breadth and euro revenue."""
-    return visits(archived_events(spark, data_dir))
+def visitor_sessions(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
+    """Cut each visitor's views and purchases into visits, with length, breadth and euro revenue.
 
+    A visit ends after half an hour without an event; midnight does not end it.
+    """
+    return visits(archived_events(spark, data_dir), rate)
 
-def attribute_purchases(purchases: DataFrame, views: DataFrame, span: timedelta = ATTRIBUTION_SPAN) -> DataFrame:
+
+def attribute_purchases(
+    purchases: DataFrame, views: DataFrame, span: timedelta = ATTRIBUTION_SPAN
+) -> DataFrame:
     """Give each successful purchase the buyer's latest view of the product, failed or not."""
-    matched = attach_nearest(successful(purchases), views, VISITOR_PRODUCT, span, ["event_id", "response_code"])
+    carry = ["event_id", "response_code"]
+    matched = attach_nearest(successful(purchases), views, VISITOR_PRODUCT, span, carry)
     view = F.col("nearest")
     status = (
         F.when(view.isNull(), "no_view")
@@ -65,7 +72,7 @@ def attribute_purchases(purchases: DataFrame, views: DataFrame, span: timedelta
 
 
 def attribute_purchases_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each purchase to the view that led to it, and expose those whose view failed or was lost."""
+    """Link each purchase to the view that led to it, and expose views that failed or were lost."""
     return attribute_purchases(archived_purchases(spark, data_dir), archived_views(spark, data_dir))
 
 
@@ -94,9 +101,14 @@ def open_interests(events: DataFrame, min_views: int = MIN_OPEN_VIEWS) -> DataFr
         (-F.unix_micros("timestamp")).alias("age"),
         (~F.col("is_purchase")).alias("is_view"),
     )
-    newest_first = in_order(used, VISITOR_PRODUCT, ["age", "is_view", "event_id"])
-    marked = newest_first.look_back(bought_since=max_of("is_purchase"), next_time=last_of("timestamp"))
-    return marked.apply(_summarize_open_views).rows().where(F.col("open_views") >= min_views)
+    newest_first = ["age", "is_view", "event_id"]
+    return (
+        in_order(used, VISITOR_PRODUCT, newest_first)
+        .look_back(bought_since=max_of("is_purchase"), next_time=last_of("timestamp"))
+        .apply(_summarize_open_views)
+        .rows()
+        .where(F.col("open_views") >= min_views)
+    )
 
 
 def abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date, utc_week
-from shoptrail.functions.money import order_total
+from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.nulls import all_present, sum_or_zero
 from shoptrail.operators.events import is_success, successful
 from shoptrail.operators.ordering import in_order, sum_of
@@ -94,7 +94,7 @@ def _score(measure: str, bands: list[Row]) -> Column:
     return score
 
 
-def rfm_scores(purchases: DataFrame) -> DataFrame:
+def rfm_scores(purchases: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
     """Score buyers by the share of all buyers who do strictly worse; equal values score equally.
 
     The exact borders between the scores are found from a histogram of each measure, so the buyers
@@ -106,7 +106,7 @@ def rfm_scores(purchases: DataFrame) -> DataFrame:
         .agg(
             F.unix_date(utc_date(F.max("timestamp"))).alias("last_day"),
             F.count("*").alias("frequency"),
-            sum_or_zero(order_total()).alias("monetary"),
+            sum_or_zero(order_total(rate)).alias("monetary"),
         ),
         "buyers",
     )
@@ -121,6 +121,6 @@ def rfm_scores(purchases: DataFrame) -> DataFrame:
     )
 
 
-def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_rfm_scores(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and euro spend."""
-    return rfm_scores(archived_purchases(spark, data_dir))
+    return rfm_scores(archived_purchases(spark, data_dir), rate)

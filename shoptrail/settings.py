@@ -1,5 +1,7 @@
 """Tuning knobs, read from the Spark session so that they can be set with ``--conf``."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,12 +19,28 @@ class Setting:
 
 
 # A lookup table is broadcast only while its measured, uncompressed size stays within this.
-BROADCAST_MAX_BYTES = Setting("spark.shoptrail.broadcastMaxBytes", 128 * 1024 * 1024)
+BROADCAST_MAX_BYTES = Setting("spark.shoptrail.broadcastMaxBytes", 256 * 1024**2)
 
 # A key with fewer rows than this is never split over tasks, whatever its share of the table.
-HOT_KEY_MIN_ROWS = Setting("spark.shoptrail.hotKeyMinRows", 20_000)
+HOT_KEY_MIN_ROWS = Setting("spark.shoptrail.hotKeyMinRows", 50_000)
 
 # Most bytes of message files that one micro-batch takes from a backlog.
 BATCH_MAX_BYTES = Setting("spark.shoptrail.batchMaxBytes", 64 * 1024**3)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Give the session these settings inside the block, and its own again afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import empty_table
+from shoptrail.sources.tables import empty_table, read_if_present
 
 
 class BatchFolder:
@@ -17,6 +17,7 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         """``schema`` describes the rows as they are read, ``batch_id`` included."""
         self.folder = Folder(spark, path)
+        self._spark = spark
         self._schema = schema
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
@@ -25,10 +26,12 @@ class BatchFolder:
     def retract(self, batch_id: int) -> None:
         """Leave a batch without rows, if an attempt at it wrote any."""
         if self.folder.has(f"batch_id={batch_id}"):
-            self.write(batch_id, empty_table(self.folder.spark, self._schema).drop("batch_id"))
+            self.write(batch_id, empty_table(self._spark, self._schema).drop("batch_id"))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("basePath", self.folder.path)
+        return reader.parquet(self.folder / f"batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         """Every stored row. A folder that is empty or not there yet has none."""
-        if self.folder.is_empty():
-            return empty_table(self.folder.spark, self._schema)
-        return self.folder.spark.read.schema(self._schema).parquet(self.folder.path)
+        return read_if_present(self._spark, self.folder.path, self._schema)

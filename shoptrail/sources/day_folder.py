@@ -1,54 +1,56 @@
 """A plain Parquet table divided by ``event_date``."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import empty_table
+from shoptrail.sources.tables import empty_table, read_if_present
 
 # Spark's name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def days_of(rows: DataFrame) -> set[date | None]:
-    """The values of ``event_date`` in ``rows``: as many as days, however many the rows."""
-    return {day for (day,) in rows.select("event_date").distinct().collect()}
-
-
 class DayFolder:
     """Rows stored under ``event_date=<day>``, readable by any Parquet tool."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        """``schema`` describes the rows as they are read, ``event_date`` included."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, then_by: Sequence[str] = ()):
+        """``schema`` describes the rows as they are read. ``then_by`` divides each day further."""
         self.folder = Folder(spark, path)
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
+        self._partitions = ["event_date", *then_by]
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, and leave all others as they are."""
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, and leave all others as they are."""
         self._write(rows, "overwrite")
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """All rows, or those of some ``days``; other days' files are then not even listed."""
-        names = [""] if days is None else [f"event_date={d or _NULL_PARTITION}" for d in days]
-        paths = [self.folder / name for name in names if self.folder.has(name)]
+    def read(self) -> DataFrame:
+        return read_if_present(self._spark, self.folder.path, self._schema)
+
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The rows of each ``event_date`` in ``days``. Other days' files are not even listed."""
+        name = F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_PARTITION))
+        wanted = {f"event_date={day}" for (day,) in days.select(name).distinct().collect()}
+        paths = [self.folder / day for day in self.folder.subfolders() if day in wanted]
         if not paths:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self._schema.names)
 
     def newest_day(self) -> date | None:
-        days = (name.removeprefix("event_date=") for name in self.folder.subfolders())
-        return max((date.fromisoformat(day) for day in days if day[0].isdigit()), default=None)
+        names = (name.removeprefix("event_date=") for name in self.folder.subfolders())
+        newest = max((name for name in names if name[0].isdigit()), default=None)
+        return date.fromisoformat(newest) if newest else None
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         writer = rows.select(*self._schema.names).hint("rebalance", "event_date").write
         writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("event_date").parquet(self.folder.path)
+        writer.partitionBy(*self._partitions).parquet(self.folder.path)

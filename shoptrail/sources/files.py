@@ -1,7 +1,5 @@
 """Folder operations on whichever Hadoop file system a path names (HDFS, object store, local)."""
 
-from __future__ import annotations
-
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,8 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._entry().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._own_children: set[str] = set()
 
@@ -34,7 +31,8 @@ class Folder:
         return self.has(name) and self._fs.getFileStatus(self._entry(name)).isFile()
 
     def is_empty(self) -> bool:
-        return not (self.has("") and self._fs.listStatusIterator(self._entry()).hasNext())
+        """Whether there is no file in the folder, at any depth."""
+        return not (self.has("") and self._fs.listFiles(self._entry(), True).hasNext())
 
     def subfolders(self, name: str = "") -> list[str]:
         listing = self._fs.listStatus(self._entry(name)) if self.has(name) else []

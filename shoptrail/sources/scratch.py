@@ -5,15 +5,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list["WorkingTable"] | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -40,39 +41,42 @@ def job_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return shared / shared.new_child(label)
 
 
+class WorkingTable:
+    """An intermediate result, computed once and stored. ``rows`` reads it without its lineage.
+
+    ``figures`` are aggregates over all rows. They are taken while the rows are written, and so
+    cost no pass of their own.
+    """
+
+    def __init__(self, rows: DataFrame, label: str, **figures: Column):
+        self._shared = shared_folder(rows.sparkSession)
+        self._name = self._shared.new_child(label)
+        if (made := _scope.get()) is not None:
+            made.append(self)
+        observation = Observation()
+        if figures:
+            rows = rows.observe(observation, *(f.alias(name) for name, f in figures.items()))
+        self.rows = save_table(rows, self._shared / self._name)
+        self.figures: dict[str, Any] = observation.get if figures else {}
+
+    def release(self) -> None:
+        """Remove the table's files. ``rows`` cannot be read afterwards."""
+        self._shared.release_child(self._name)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a working table, and return them without their lineage."""
-    shared = shared_folder(rows.sparkSession)
-    name = shared.new_child(label)
-    if (made := _scope.get()) is not None:
-        made.append((shared, name))
-    return save_table(rows, shared / name)
+    return WorkingTable(rows, label).rows
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove on exit the working tables that this thread materialized inside the block."""
-    made: list[tuple[Folder, str]] = []
+    """Remove on exit the working tables that this thread made inside the block."""
+    made: list[WorkingTable] = []
     token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
-        for shared, name in made:
-            shared.release_child(name)
-
-
-class IterationTable:
-    """The state of an iterative job. Each step is written before its predecessor is removed."""
-
-    def __init__(self, spark: SparkSession, label: str):
-        self._shared = shared_folder(spark)
-        self._label = label
-        self._current: str | None = None
-
-    def advance(self, rows: DataFrame) -> DataFrame:
-        previous, self._current = self._current, self._shared.new_child(self._label)
-        stored = save_table(rows, self._shared / self._current)
-        if previous:
-            self._shared.release_child(previous)
-        return stored
+        for table in made:
+            table.release()

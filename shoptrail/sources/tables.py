@@ -36,9 +36,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet folder that a job keeps. One that is empty or not there yet has no rows."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if Folder(spark, path).is_empty():
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return what it holds. An existing path is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,8 +56,6 @@ def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 
     A second run adds nothing, and a run that was stopped is completed by the next.
     """
-    reader = rows.sparkSession.read.schema(rows.schema)
-    if not Folder(rows.sparkSession, path).is_empty():
-        rows = rows.join(reader.parquet(path), list(keys), "left_anti")
-    rows.write.mode("append").parquet(path)
-    return reader.parquet(path)
+    seen = read_if_present(rows.sparkSession, path, rows.schema)
+    rows.join(seen, list(keys), "anti").write.mode("append").parquet(path)
+    return read_if_present(rows.sparkSession, path, rows.schema)

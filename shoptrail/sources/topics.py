@@ -11,9 +11,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.schemas import MESSAGE_SCHEMA, EventKind
+from shoptrail.schemas import KINDS, MESSAGE_SCHEMA, EventKind
 from shoptrail.settings import BATCH_MAX_BYTES
 from shoptrail.sources.files import Folder
+from shoptrail.sources.tables import read_if_present
 
 TOPIC_PREFIX = "shop"
 
@@ -23,16 +24,23 @@ def topic_name(prefix: str, kind: EventKind) -> str:
 
 
 class MessageSource(Protocol):
+    """Somewhere that messages can be consumed from."""
+
     def stream(self, kind: EventKind) -> DataFrame:
         """The messages of one kind as a stream, from the earliest one that is kept."""
 
 
 class Topics(MessageSource, Protocol):
+    """One topic per kind, named ``<prefix>-<kind>``, that can also be published to."""
+
     prefix: str
 
     def publish(self, messages: DataFrame) -> None:
         """Deliver rows of ``topic`` and ``value``, or raise if any cannot be delivered."""
 
+    def read(self) -> DataFrame:
+        """Everything that the topics hold, as a batch table of ``topic`` and ``value``."""
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -59,10 +67,18 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
 
     def stream(self, kind: EventKind) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.source_options(kind)))
+        reader = self.spark.readStream.format("kafka").options(**self.source_options(kind))
+        return from_kafka_records(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
-        _addressed(messages).write.save(format="kafka", **self.sink_options())
+        _addressed(messages).write.format("kafka").options(**self.sink_options()).save()
+
+    def read(self) -> DataFrame:
+        views, purchases = (
+            self.spark.read.format("kafka").options(**self.source_options(kind)).load()
+            for kind in KINDS
+        )
+        return views.unionByName(purchases).select("topic", "value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -88,8 +104,7 @@ class FolderTopics:
         _addressed(messages).write.mode("append").partitionBy("topic").parquet(self.path)
 
     def read(self) -> DataFrame:
-        """Everything published so far, as a batch table of ``value`` and ``topic``."""
-        return self.spark.read.schema("value binary, topic string").parquet(self.path)
+        return read_if_present(self.spark, self.path, "topic string, value binary")
 
     def stream(self, kind: EventKind) -> DataFrame:
         topic = topic_name(self.prefix, kind)

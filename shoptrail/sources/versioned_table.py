@@ -1,4 +1,8 @@
-"""A keyed Parquet table whose updates become visible whole or not at all."""
+"""A keyed Parquet table whose updates become visible whole or not at all.
+
+Plain Parquet has no upsert and no atomic overwrite. This is the least that the jobs need of both;
+where a table format with ``MERGE`` is available, it is the one class to replace.
+"""
 
 import json
 from collections.abc import Callable, Sequence
@@ -58,9 +62,10 @@ class VersionedTable:
         day_column: str | None = None,
     ):
         self.folder = Folder(spark, path)
-        self.keys = list(keys)
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
+        self._change_schema = f"{schema}, _removed boolean"
+        self._keys = list(keys)
         self._day_column = day_column
         self._superseded: set[str] = set()
 
@@ -70,13 +75,16 @@ class VersionedTable:
     def notes(self) -> Notes:
         return self._latest().notes
 
-    def read(self, from_day: int | None = None) -> DataFrame:
-        """The current rows; with ``from_day`` (days since 1970), only that day's and later ones."""
+    def read(self) -> DataFrame:
+        """The current rows."""
+        version = self._latest()
+        return self._merged(version.parts, version.changes)
+
+    def read_from(self, day: int) -> DataFrame:
+        """The current rows of a ``day``, counted from 1970, and of all later ones."""
         version = self._latest()
-        if from_day is None:
-            return self._merged(version.parts, self._read_changes(version.changes))
-        parts = [part for part in version.parts if _day_of(part) >= from_day]
-        return self._merged(parts, self._read_changes(version.changes)).where(self._day() >= from_day)
+        parts = [part for part in version.parts if _day_of(part) >= day]
+        return self._merged(parts, version.changes).where(self._day() >= day)
 
     def replace(
         self,
@@ -88,10 +96,12 @@ class VersionedTable:
         previous = self._latest()
         parts = self._write_parts(rows)
         if check:
-            check(self._merged(parts, None))
+            check(self._merged(parts, []))
         self._commit(previous, parts, [], notes)
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None, removed: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, notes: Notes | None = None, removed: str | None = None
+    ) -> None:
         """Insert or replace ``rows`` by key, writing only them and not the whole table.
 
         ``removed`` names a boolean column; rows where it is true delete their key instead.
@@ -102,53 +112,60 @@ class VersionedTable:
             self._commit(previous, self._write_parts(rows.where(~is_removed)), [], notes)
             return
         name = self.folder.new_child("changes")
-        rows.select(*self._columns(), is_removed.alias("_removed")).write.parquet(self.folder / name)
+        marked = rows.select(*self._columns(), is_removed.alias("_removed"))
+        marked.write.parquet(self.folder / name)
         parts, changes = previous.parts, [*previous.changes, name]
         if len(changes) > MAX_PENDING_CHANGES:
-            parts, changes = self._fold(parts, self._read_changes(changes)), []
+            parts, changes = self._folded(parts, changes), []
         self._commit(previous, parts, changes, notes)
 
     def _columns(self) -> list[Column]:
         return [F.col(column.name).cast(column.dataType) for column in self._schema]
 
     def _day(self) -> Column:
-        day = period_number(self._day_column, DAY) if self._day_column else F.lit(None)
-        return F.coalesce(day, F.lit(0))
+        return F.coalesce(period_number(self._day_column, DAY), F.lit(0))
 
     def _write_parts(self, rows: DataFrame) -> list[str]:
-        name = self.folder.new_child("rows")
-        dated = rows.select(*self._columns()).withColumn("day", self._day())
-        dated.write.partitionBy("day").parquet(self.folder / name)
+        name, rows = self.folder.new_child("rows"), rows.select(*self._columns())
+        if self._day_column is None:
+            rows.write.parquet(self.folder / name)
+            return [name]
+        by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(self.folder / name)
         return [f"{name}/{day}" for day in self.folder.subfolders(name) if day.startswith("day=")]
 
-    def _fold(self, parts: list[str], changes: DataFrame) -> list[str]:
-        touched = {day for (day,) in changes.select(self._day()).distinct().collect()}
-        stale = [part for part in parts if _day_of(part) in touched]
-        kept = [part for part in parts if _day_of(part) not in touched]
+    def _folded(self, parts: list[str], changes: list[str]) -> list[str]:
+        stale = parts
+        if self._day_column:
+            days = self._read_changes(changes).select(self._day()).distinct()
+            touched = {day for (day,) in days.collect()}
+            stale = [part for part in parts if _day_of(part) in touched]
+        kept = [part for part in parts if part not in stale]
         return kept + self._write_parts(self._merged(stale, changes))
 
-    def _read_changes(self, names: list[str]) -> DataFrame | None:
-        reader = self._spark.read.schema(StructType(list(self._schema)).add("_removed", "boolean"))
-        steps = [
+    def _read_changes(self, changes: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._change_schema)
+        steps = (
             reader.parquet(self.folder / name).withColumn("_step", F.lit(step))
-            for step, name in enumerate(names)
-        ]
-        return reduce(DataFrame.unionByName, steps) if steps else None
+            for step, name in enumerate(changes)
+        )
+        return reduce(DataFrame.unionByName, steps)
 
-    def _merged(self, parts: list[str], changes: DataFrame | None) -> DataFrame:
+    def _merged(self, parts: list[str], changes: list[str]) -> DataFrame:
         rows = empty_table(self._spark, self._schema)
         if parts:
             rows = self._spark.read.schema(self._schema).parquet(*(self.folder / p for p in parts))
-        if changes is None:
+        if not changes:
             return rows
-        values = [name for name in self._schema.names if name not in self.keys]
+        values = [name for name in self._schema.names if name not in self._keys]
         newest = (
-            changes.groupBy(*self.keys)
+            self._read_changes(changes)
+            .groupBy(*self._keys)
             .agg(F.max_by(F.struct(*values, "_removed"), "_step").alias("_newest"))
-            .select(*self.keys, "_newest.*")
+            .select(*self._keys, "_newest.*")
         )
-        same_key = [rows[key].eqNullSafe(newest[key]) for key in self.keys]
-        untouched = rows.join(newest, same_key, "left_anti")
+        same_key = [rows[key].eqNullSafe(newest[key]) for key in self._keys]
+        untouched = rows.join(newest, same_key, "anti")
         return untouched.unionByName(newest.where(~F.col("_removed")).drop("_removed"))
 
     def _commit(

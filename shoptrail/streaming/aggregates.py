@@ -4,9 +4,8 @@ A late message corrects its own hour or window however late it is, so nothing is
 state is aggregated before it is shuffled and kept on disk; it grows with keys, not with messages.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import utc_hour
 from shoptrail.functions.money import EURO_RATE, Rate, order_total
@@ -16,34 +15,39 @@ from shoptrail.operators.events import both_kinds, for_each_kind, is_success, su
 from shoptrail.operators.geolocation import Ipv4Locator
 from shoptrail.operators.messages import decode
 from shoptrail.operators.ranking import top_rows
-from shoptrail.schemas import KINDS, MESSAGE_KEYS, PURCHASE, VIEW
-from shoptrail.sources.topics import MessageSource
-from shoptrail.streaming.live_table import LiveTable
-from shoptrail.streaming.running import UNTIL_DRAINED, Trigger, cached
+from shoptrail.schemas import KINDS, MESSAGE_KEYS, PURCHASE, VIEW, VISITOR_PRODUCT
+from shoptrail.streaming.live_table import KeyedLiveTable
+from shoptrail.streaming.running import Feed, cached
 
 ALERT_MIN_FAILURES = 5
-ALERT_MIN_PERCENT = 20
+ALERT_ABOVE_PERCENT = 20
+
 TRENDING_LIST_LENGTH = 10
+TRENDING_WINDOW, TRENDING_SLIDE = "24 hours", "6 hours"
 
 
-class HourlyTraffic(LiveTable):
+class HourlyTraffic(KeyedLiveTable):
     """Successful views and purchases per country and UTC hour of the event's own time."""
 
     schema = "hour_start timestamp, country string, total_views bigint, total_purchases bigint"
     keys = ("hour_start", "country")
 
-    def start(
-        self, source: MessageSource, locator: Ipv4Locator, trigger: Trigger = UNTIL_DRAINED
-    ) -> StreamingQuery:
+    def __init__(self, spark: SparkSession, output: str, locator: Ipv4Locator):
+        super().__init__(spark, output)
+        self._locator = locator
+
+    def _stream(self, feed: Feed) -> DataFrame:
         fields = ["timestamp", "ip", "response_code"]
-        events = both_kinds(*(decode(source.stream(kind), kind, fields) for kind in KINDS))
-        located = locator.locate(successful(events, "timestamp"))
-        hours = located.groupBy(utc_hour("timestamp").alias("hour_start"), "country")
-        return self._follow(hours.agg(*counts_by_kind()), trigger)
+        events = both_kinds(*(decode(feed.messages(kind), kind, fields) for kind in KINDS))
+        return (
+            self._locator.locate(successful(events, "timestamp"))
+            .groupBy(utc_hour("timestamp").alias("hour_start"), "country")
+            .agg(*counts_by_kind())
+        )
 
 
-class ErrorAlerts(LiveTable):
-    """Requests and failures per kind and hour, with an alert where failures are many and frequent."""
+class ErrorAlerts(KeyedLiveTable):
+    """Requests and failures per kind and hour, with an alert if failures are many and frequent."""
 
     schema = (
         "kind string, hour_start timestamp, requests bigint, failures bigint, "
@@ -51,12 +55,12 @@ class ErrorAlerts(LiveTable):
     )
     keys = ("kind", "hour_start")
 
-    def start(self, source: MessageSource, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+    def _stream(self, feed: Feed) -> DataFrame:
         fields = ["timestamp", "response_code"]
         requests, failures = F.col("requests"), F.col("failures")
-        alert = (failures >= ALERT_MIN_FAILURES) & (100 * failures > ALERT_MIN_PERCENT * requests)
-        hours = (
-            for_each_kind(lambda kind: decode(source.stream(kind), kind, fields))
+        alert = (failures >= ALERT_MIN_FAILURES) & (100 * failures > ALERT_ABOVE_PERCENT * requests)
+        return (
+            for_each_kind(lambda kind: decode(feed.messages(kind), kind, fields))
             .where(all_present(*fields))
             .groupBy("kind", utc_hour("timestamp").alias("hour_start"))
             .agg(
@@ -66,10 +70,9 @@ class ErrorAlerts(LiveTable):
             )
             .withColumns({"failure_rate": failures / requests, "alert": alert})
         )
-        return self._follow(hours, trigger)
 
 
-class BuyerTotals(LiveTable):
+class BuyerTotals(KeyedLiveTable):
     """One profile per buyer: purchases, euro revenue, first and last purchase, last product."""
 
     schema = (
@@ -78,51 +81,52 @@ class BuyerTotals(LiveTable):
     )
     keys = ("user_id",)
 
-    def start(
-        self, source: MessageSource, trigger: Trigger = UNTIL_DRAINED, rate: Rate = EURO_RATE
-    ) -> StreamingQuery:
-        fields = ["timestamp", "user_id", "product_id", "response_code", "total_amount", "shipping_cost"]
-        purchases = decode(source.stream(PURCHASE), PURCHASE, fields, keep=MESSAGE_KEYS)
+    def __init__(self, spark: SparkSession, output: str, rate: Rate = EURO_RATE):
+        super().__init__(spark, output)
+        self._rate = rate
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        fields = ["timestamp", *VISITOR_PRODUCT, "response_code", "total_amount", "shipping_cost"]
+        purchases = decode(feed.messages(PURCHASE), PURCHASE, fields, keep=MESSAGE_KEYS)
         # The latest purchase is chosen by event time, so a late message cannot overwrite it.
         latest = F.max(F.struct("timestamp", *MESSAGE_KEYS, "product_id"))
-        profiles = (
+        return (
             successful(purchases, "user_id", "timestamp")
             .groupBy("user_id")
             .agg(
                 F.count("*").alias("purchases"),
-                sum_or_zero(order_total(rate)).alias("revenue"),
+                sum_or_zero(order_total(self._rate)).alias("revenue"),
                 F.min("timestamp").alias("first_purchase"),
                 latest["timestamp"].alias("last_purchase"),
                 latest["product_id"].alias("last_product_id"),
             )
         )
-        return self._follow(profiles, trigger)
 
 
-class TrendingProducts(LiveTable):
+class TrendingProducts(KeyedLiveTable):
     """The most viewed products of every 24-hour window; windows start every 6 hours."""
 
     schema = "window_start timestamp, rank int, product_id string, views bigint"
     keys = ("window_start", "rank")
 
-    def start(self, source: MessageSource, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        views = decode(source.stream(VIEW), VIEW, ["timestamp", "product_id", "response_code"])
-        counts = (
+    def _stream(self, feed: Feed) -> DataFrame:
+        views = decode(feed.messages(VIEW), VIEW, ["timestamp", "product_id", "response_code"])
+        return (
             successful(views, "product_id", "timestamp")
-            .groupBy(F.window("timestamp", "24 hours", "6 hours"), "product_id")
+            .groupBy(F.window("timestamp", TRENDING_WINDOW, TRENDING_SLIDE), "product_id")
             .agg(F.count("*").alias("views"))
             .select(F.col("window.start").alias("window_start"), "product_id", "views")
         )
-        return self._follow(counts, trigger)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Counts only rise, so a new list is the best of the old list and the changed counts."""
         with cached(batch):
-            listed = self.table.read().join(batch.select("window_start").distinct(), "window_start")
+            listed = self.read().join(batch.select("window_start").distinct(), "window_start")
             contenders = (
                 batch.unionByName(listed.drop("rank"))
                 .groupBy("window_start", "product_id")
                 .agg(F.max("views").alias("views"))
             )
             best_first = [F.desc("views"), "product_id"]
-            self._upsert(top_rows(contenders, ["window_start"], best_first, TRENDING_LIST_LENGTH), batch_id)
+            lists = top_rows(contenders, ["window_start"], best_first, TRENDING_LIST_LENGTH)
+            self._upsert(lists, batch_id)

@@ -1,8 +1,10 @@
 """Streams whose rows are written once and never change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.functions.money import EURO_RATE, Rate
@@ -10,10 +12,11 @@ from shoptrail.operators.events import enrich, successful
 from shoptrail.operators.geolocation import Ipv4Locator
 from shoptrail.operators.messages import decode
 from shoptrail.schemas import MESSAGE_KEYS, PURCHASE, VIEW
-from shoptrail.sources.day_folder import DayFolder, days_of
-from shoptrail.sources.files import Folder
-from shoptrail.sources.topics import MessageSource
-from shoptrail.streaming.running import UNTIL_DRAINED, Trigger, cached, start_stream
+from shoptrail.sources.day_folder import DayFolder
+from shoptrail.streaming.live_table import LiveTable
+from shoptrail.streaming.running import Feed, cached
+
+WINDOW_WAIT = "2 hours"
 
 _ENRICHED_PURCHASE = """
     partition_id bigint, msg_offset bigint, event_date date, timestamp timestamp, user_id string,
@@ -24,63 +27,32 @@ _ENRICHED_PURCHASE = """
 """
 
 
-class EnrichedPurchases:
-    """Every successful purchase with euro amounts and place, in a table by event day.
+def _enriched(
+    messages: DataFrame, keep: Sequence[str], locator: Ipv4Locator, rate: Rate
+) -> DataFrame:
+    purchases = enrich(decode(messages, PURCHASE, keep=keep), PURCHASE, locator, rate)
+    return purchases.withColumn("event_date", utc_date("timestamp"))
 
-    Spark's file sink logs the files of each batch, so a message is stored once across restarts.
-    """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = Folder(spark, f"{output}/table")
-        self.progress_path = f"{output}/progress"
+class EnrichedPurchases(LiveTable):
+    """Every successful purchase with euro amounts and place, in a table by event day."""
 
-    def start(
-        self,
-        source: MessageSource,
-        locator: Ipv4Locator,
-        trigger: Trigger = UNTIL_DRAINED,
-        rate: Rate = EURO_RATE,
-    ) -> StreamingQuery:
-        purchases = decode(source.stream(PURCHASE), PURCHASE, keep=MESSAGE_KEYS)
-        rows = enrich(purchases, PURCHASE, locator, rate).withColumn("event_date", utc_date("timestamp"))
-        writer = rows.writeStream.format("parquet").option("path", self.table.path)
-        return start_stream(writer.partitionBy("event_date"), self.table, self.progress_path, trigger)
+    schema = _ENRICHED_PURCHASE
 
-    def read(self) -> DataFrame:
-        return self.table.spark.read.schema(_ENRICHED_PURCHASE).parquet(self.table.path)
+    def __init__(
+        self, spark: SparkSession, output: str, locator: Ipv4Locator, rate: Rate = EURO_RATE
+    ):
+        super().__init__(spark, output)
+        self._locator, self._rate = locator, rate
 
+    def _stream(self, feed: Feed) -> DataFrame:
+        return _enriched(feed.messages(PURCHASE), MESSAGE_KEYS, self._locator, self._rate)
 
-class ClosedWindows:
-    """Final view counts per category and hour, published once the hour has had time to fill.
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return super()._sink(writer).partitionBy("event_date")
 
-    An hour closes when a view is seen that lies ``wait`` past its end. Spark then appends its
-    counts, drops its state and ignores stragglers, so memory stays bounded.
-    """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = Folder(spark, f"{output}/table")
-        self.progress_path = f"{output}/progress"
-
-    def start(
-        self, source: MessageSource, trigger: Trigger = UNTIL_DRAINED, wait: str = "2 hours"
-    ) -> StreamingQuery:
-        views = decode(source.stream(VIEW), VIEW, ["timestamp", "product_category", "response_code"])
-        counts = (
-            successful(views, "timestamp")
-            .withWatermark("timestamp", wait)
-            .groupBy(F.window("timestamp", "1 hour"), "product_category")
-            .agg(F.count("*").alias("total_views"))
-            .select(F.col("window.start").alias("window_start"), "product_category", "total_views")
-        )
-        writer = counts.writeStream.format("parquet").option("path", self.table.path)
-        return start_stream(writer, self.table, self.progress_path, trigger)
-
-    def read(self) -> DataFrame:
-        schema = "window_start timestamp, product_category string, total_views bigint"
-        return self.table.spark.read.schema(schema).parquet(self.table.path)
-
-
-class DistinctPurchases:
+class DistinctPurchases(LiveTable):
     """Each successful purchase once, however often and however far apart it is delivered.
 
     Messages with the same SHA-256 digest are one purchase. Copies share their event day, so the
@@ -88,27 +60,43 @@ class DistinctPurchases:
     stream has no state to outgrow. The same comparison makes a replayed batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = DayFolder(spark, f"{output}/table", f"digest binary, {_ENRICHED_PURCHASE}")
-        self.progress_path = f"{output}/progress"
-
-    def start(
-        self,
-        source: MessageSource,
-        locator: Ipv4Locator,
-        trigger: Trigger = UNTIL_DRAINED,
-        rate: Rate = EURO_RATE,
-    ) -> StreamingQuery:
-        messages = source.stream(PURCHASE).withColumn("digest", F.unhex(F.sha2("value", 256)))
-        purchases = decode(messages, PURCHASE, keep=["digest", *MESSAGE_KEYS])
-        rows = enrich(purchases, PURCHASE, locator, rate).withColumn("event_date", utc_date("timestamp"))
-        writer = rows.writeStream.foreachBatch(lambda batch, _: self._store_unseen(batch))
-        return start_stream(writer, self.table.folder, self.progress_path, trigger)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    schema = f"digest binary, {_ENRICHED_PURCHASE}"
+
+    def __init__(
+        self, spark: SparkSession, output: str, locator: Ipv4Locator, rate: Rate = EURO_RATE
+    ):
+        super().__init__(spark, output)
+        self._locator, self._rate = locator, rate
+        self._table = DayFolder(spark, self.folder.path, self.schema)
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        messages = feed.messages(PURCHASE).withColumn("digest", F.unhex(F.sha2("value", 256)))
+        return _enriched(messages, ["digest", *MESSAGE_KEYS], self._locator, self._rate)
+
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(lambda batch, _: self._store_unseen(batch))
 
     def _store_unseen(self, batch: DataFrame) -> None:
         with cached(batch):
-            seen = self.table.read(days_of(batch))
-            self.table.append(batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti"))
+            seen = self._table.read_days(batch)
+            self._table.append(batch.dropDuplicates(["digest"]).join(seen, "digest", "anti"))
+
+
+class ClosedWindows(LiveTable):
+    """Final view counts per category and hour, published once the hour has had time to fill.
+
+    An hour closes when a view is seen that lies ``WINDOW_WAIT`` past its end. Spark then appends
+    its counts, drops its state and ignores stragglers, so memory stays bounded.
+    """
+
+    schema = "window_start timestamp, product_category string, total_views bigint"
+
+    def _stream(self, feed: Feed) -> DataFrame:
+        fields = ["timestamp", "product_category", "response_code"]
+        return (
+            successful(decode(feed.messages(VIEW), VIEW, fields), "timestamp")
+            .withWatermark("timestamp", WINDOW_WAIT)
+            .groupBy(F.window("timestamp", "1 hour"), "product_category")
+            .agg(F.count("*").alias("total_views"))
+            .select(F.col("window.start").alias("window_start"), "product_category", "total_views")
+        )

@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.money import EURO_RATE, Rate
 from shoptrail.operators.counts import add_up, count_messages
-from shoptrail.operators.geolocation import Ipv4Locator
-from shoptrail.schemas import COUNT_KEYS, KINDS, MESSAGE_SCHEMA, EventKind
+from shoptrail.operators.geolocation import Locator
+from shoptrail.schemas import COUNT_KEYS, MESSAGE_SCHEMA, EventKind
 from shoptrail.sources.batch_folder import BatchFolder
-from shoptrail.sources.topics import MessageSource
+from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.versioned_table import VersionedTable
-from shoptrail.streaming.running import UNTIL_DRAINED, Trigger, cached, start_stream, supervise
+from shoptrail.streaming.running import Feed, start_stream
 
 PREVIEW_ROWS = 20
 
@@ -38,8 +38,9 @@ class CountOptions:
     """How a counting stream runs.
 
     ``FAIL`` ends the stream, and a restart runs the batch again. ``QUARANTINE`` sets the batch's
-    messages aside and goes on. ``after_write`` is called with each batch id once its counts are
-    written, to validate or announce them; the batch fails if it raises.
+    messages aside and goes on. ``preview`` prints the first counts of each batch. ``after_write``
+    is called with each batch id once its counts are written, to validate or announce them; the
+    batch fails if it raises.
     """
 
     rate: Rate = EURO_RATE
@@ -48,6 +49,9 @@ class CountOptions:
     after_write: Callable[[int], None] | None = None
 
 
+DEFAULT_OPTIONS = CountOptions()
+
+
 class CountStream:
     """One kind's counting stream and the folders that it keeps under ``<output>/<kind>``.
 
@@ -57,24 +61,21 @@ class CountStream:
 
     def __init__(self, spark: SparkSession, kind: EventKind, output: str):
         home = f"{output}/{kind.name}"
+        totals = f"country string, product_category string, {kind.count_column} bigint"
         self.kind = kind
         self.counts = BatchFolder(spark, f"{home}/counts", kind.count_schema)
         self.quarantine = BatchFolder(spark, f"{home}/quarantine", _QUARANTINE_SCHEMA)
-        self.recovered = VersionedTable(spark, f"{home}/recovered", _totals_schema(kind), COUNT_KEYS)
+        self.recovered = VersionedTable(spark, f"{home}/recovered", totals, COUNT_KEYS)
         self.progress_path = f"{home}/progress"
 
     def start(
-        self,
-        source: MessageSource,
-        locator: Ipv4Locator,
-        trigger: Trigger = UNTIL_DRAINED,
-        options: CountOptions = CountOptions(),
+        self, feed: Feed, locator: Locator, options: CountOptions = DEFAULT_OPTIONS
     ) -> StreamingQuery:
         """Start counting this kind's messages, or resume where the last run stopped."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             try:
-                self._store(count_messages(batch, self.kind, locator, options.rate), batch_id, options)
+                self._count(batch, batch_id, locator, options)
             except Exception as error:
                 if options.on_error == OnError.FAIL:
                     raise
@@ -83,10 +84,10 @@ class CountStream:
                 # An earlier attempt may have been set aside just before a crash.
                 self.quarantine.retract(batch_id)
 
-        writer = source.stream(self.kind).writeStream.foreachBatch(handle)
-        return start_stream(writer, self.counts.folder, self.progress_path, trigger)
+        writer = feed.messages(self.kind).writeStream.foreachBatch(handle)
+        return start_stream(writer, feed, self.counts.folder, self.progress_path)
 
-    def recover(self, locator: Ipv4Locator, rate: Rate = EURO_RATE) -> None:
+    def recover(self, locator: Locator, rate: Rate = EURO_RATE) -> None:
         """Count the quarantined messages. Repeating this never counts one twice."""
         self.recovered.replace(count_messages(self.quarantine.read(), self.kind, locator, rate))
 
@@ -98,13 +99,14 @@ class CountStream:
         """The partial counts added up: one row per country and category."""
         return add_up(COUNT_KEYS, [self.kind.count_column], self.partial_counts())
 
-    def _store(self, counts: DataFrame, batch_id: int, options: CountOptions) -> None:
+    def _count(
+        self, batch: DataFrame, batch_id: int, locator: Locator, options: CountOptions
+    ) -> None:
+        with scratch_scope():
+            self.counts.write(batch_id, count_messages(batch, self.kind, locator, options.rate))
+        log.info("Counted %s batch %d", self.kind.name, batch_id)
         if options.preview:
-            with cached(counts):
-                counts.show(PREVIEW_ROWS)
-                self.counts.write(batch_id, counts)
-        else:
-            self.counts.write(batch_id, counts)
+            self.counts.read_batch(batch_id).show(PREVIEW_ROWS)
         if options.after_write:
             options.after_write(batch_id)
 
@@ -113,21 +115,3 @@ class CountStream:
         self.counts.retract(batch_id)
         reason = F.lit(f"{type(error).__name__}: {error}")
         self.quarantine.write(batch_id, batch.withColumn("error", reason))
-
-
-def _totals_schema(kind: EventKind) -> str:
-    return f"country string, product_category string, {kind.count_column} bigint"
-
-
-def count_both_kinds(
-    spark: SparkSession,
-    source: MessageSource,
-    locator: Ipv4Locator,
-    output: str,
-    trigger: Trigger = UNTIL_DRAINED,
-    options: CountOptions = CountOptions(),
-) -> tuple[CountStream, CountStream]:
-    """Run the view and purchase streams side by side until both end or either fails."""
-    views, purchases = (CountStream(spark, kind, output) for kind in KINDS)
-    supervise(stream.start(source, locator, trigger, options) for stream in (views, purchases))
-    return views, purchases

@@ -1,49 +1,85 @@
-"""The frame shared by streams that keep a keyed table current."""
+"""The frame shared by streams that keep a table current."""
 
+from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import scratch_scope
+from shoptrail.sources.tables import read_if_present
 from shoptrail.sources.versioned_table import VersionedTable
-from shoptrail.streaming.running import Trigger, start_stream
+from shoptrail.streaming.running import Feed, start_stream, supervise
 
 
-class LiveTable:
-    """A table under ``<output>/table``, fed by a stream whose position is in ``<output>/progress``.
+class LiveTable(ABC):
+    """A table under ``<output>/table``, and the position of its stream in ``<output>/progress``.
+
+    By default the stream's rows are appended by Spark's file sink. That logs the files of each
+    batch, so a row is stored once across restarts.
+    """
+
+    schema: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.folder = Folder(spark, f"{output}/table")
+        self.progress_path = f"{output}/progress"
+
+    def start(self, feed: Feed) -> StreamingQuery:
+        """Start the stream, or resume it where the last run stopped."""
+        writer = self._sink(self._stream(feed).writeStream)
+        return start_stream(writer, feed, self.folder, self.progress_path)
+
+    def run(self, feed: Feed) -> DataFrame:
+        """Run the stream until it ends, and return the table that it leaves."""
+        supervise([self.start(feed)])
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The table as of the last completed batch. Safe to call while the stream runs."""
+        return read_if_present(self.folder.spark, self.folder.path, self.schema)
+
+    @abstractmethod
+    def _stream(self, feed: Feed) -> DataFrame:
+        """The streaming rows that reach the sink."""
+
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.folder.path)
+
+
+class KeyedLiveTable(LiveTable):
+    """A live table with one row per key, which each batch updates.
 
     Each version of the table records the batch it includes. A batch that is replayed after a
     crash is recognized by that, so every batch takes effect exactly once.
     """
 
-    schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
     day_column: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = VersionedTable(spark, f"{output}/table", self.schema, self.keys, self.day_column)
-        self.progress_path = f"{output}/progress"
+        super().__init__(spark, output)
+        path = self.folder.path
+        self._table = VersionedTable(spark, path, self.schema, self.keys, self.day_column)
 
     def read(self) -> DataFrame:
-        """The table as of the last completed batch. Safe to call while the stream runs."""
-        return self.table.read()
+        return self._table.read()
 
-    def _follow(self, stream: DataFrame, trigger: Trigger) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > self.table.notes().get("batch_id", -1):
-                with scratch_scope():
-                    self._apply(batch, batch_id)
-            else:
-                # The table has this batch, but Spark's state advances only if the batch is run.
-                batch.write.format("noop").mode("append").save()
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode("update").foreachBatch(self._apply_once)
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        return start_stream(writer, self.table.folder, self.progress_path, trigger)
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > self._table.notes().get("batch_id", -1):
+            with scratch_scope():
+                self._apply(batch, batch_id)
+        else:
+            # The table has this batch, but Spark's state advances only if the batch is run.
+            batch.write.format("noop").mode("append").save()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date. By default the batch holds the changed rows themselves."""
         self._upsert(batch, batch_id)
 
     def _upsert(self, rows: DataFrame, batch_id: int, removed: str | None = None) -> None:
-        self.table.upsert(rows, {"batch_id": batch_id}, removed)
+        self._table.upsert(rows, {"batch_id": batch_id}, removed)

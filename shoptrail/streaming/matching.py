@@ -1,34 +1,39 @@
 """Purchases matched with the views before them, across the two live streams."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.clock import utc_date
+from shoptrail.functions.clock import DAY, period_number, utc_date
 from shoptrail.functions.nulls import all_present
 from shoptrail.operators.events import both_kinds, successful
+from shoptrail.operators.lookups import as_lookup
 from shoptrail.operators.messages import decode
 from shoptrail.operators.time_joins import count_recent
-from shoptrail.schemas import KINDS, MESSAGE_KEYS
-from shoptrail.sources.day_folder import DayFolder, days_of
+from shoptrail.schemas import KINDS, MESSAGE_KEYS, VISITOR_PRODUCT
+from shoptrail.sources.day_folder import DayFolder
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.topics import MessageSource
-from shoptrail.streaming.live_table import LiveTable
-from shoptrail.streaming.running import UNTIL_DRAINED, Trigger, cached
+from shoptrail.streaming.live_table import KeyedLiveTable
+from shoptrail.streaming.running import Feed, cached
 
 MATCH_SPAN = timedelta(minutes=30)
 
-_PAIR = ["user_id", "product_id"]
-_PURCHASE_COLUMNS = [*MESSAGE_KEYS, *_PAIR, "timestamp"]
+_MOMENT = [*VISITOR_PRODUCT, "timestamp"]
 _VIEW_HISTORY = """
     user_id string, product_id string, timestamp timestamp, weight bigint,
-    batch_id bigint, event_date date
+    event_date date, batch_id bigint
 """
 
 
-class ViewPurchaseMatches(LiveTable):
+def _days_within(span: timedelta) -> Column:
+    """One ``event_date`` for each day that a row's time touches when it is moved by ``span``."""
+    moved = F.timestamp_micros(F.unix_micros("timestamp") + span // timedelta(microseconds=1))
+    days = F.array_distinct(F.array(utc_date("timestamp"), utc_date(moved)))
+    return F.explode(days).alias("event_date")
+
+
+class ViewPurchaseMatches(KeyedLiveTable):
     """For each purchase, the buyer's views of that product in the half hour before it.
 
     Either side may arrive first and arbitrarily late, which rules out a watermarked join. Views
@@ -45,40 +50,46 @@ class ViewPurchaseMatches(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._history = DayFolder(spark, f"{output}/views", _VIEW_HISTORY)
+        self._history = DayFolder(spark, f"{output}/views", _VIEW_HISTORY, then_by=["batch_id"])
 
-    def start(self, source: MessageSource, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        fields = [*_PAIR, "timestamp", "response_code"]
-        streams = (decode(source.stream(kind), kind, fields, keep=MESSAGE_KEYS) for kind in KINDS)
-        events = successful(both_kinds(*streams)).withColumn("event_date", utc_date("timestamp"))
-        return self._follow(events, trigger)
+    def _stream(self, feed: Feed) -> DataFrame:
+        fields = [*_MOMENT, "response_code"]
+        streams = (decode(feed.messages(kind), kind, fields, keep=MESSAGE_KEYS) for kind in KINDS)
+        return successful(both_kinds(*streams))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            views = batch.where(~F.col("is_purchase") & all_present(*_PAIR, "timestamp"))
-            purchases = batch.where("is_purchase").select(*_PURCHASE_COLUMNS)
-            marks = views.select(*_PAIR, "timestamp", "msg_offset", F.lit(1).alias("weight"))
-            if self.table.exists() and (days := days_of(batch) - {None}):
-                purchases = purchases.unionByName(self._reopened_purchases(views, min(days)))
-                marks = marks.unionByName(self._earlier_views(purchases, days, batch_id))
-
-            per_instant = views.groupBy(*_PAIR, "timestamp", "event_date")
-            self._history.append(
-                per_instant.agg(F.count("*").alias("weight"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            purchases = batch.where("is_purchase").select(*MESSAGE_KEYS, *_MOMENT)
+            views = (
+                batch.where(~F.col("is_purchase") & all_present(*_MOMENT))
+                .groupBy(*_MOMENT)
+                .agg(F.count("*").alias("weight"))
             )
-            matched = count_recent(purchases, marks, _PAIR, MATCH_SPAN, row_id="msg_offset")
+            partition = {"event_date": utc_date("timestamp"), "batch_id": F.lit(batch_id)}
+            self._history.replace_partitions(views.withColumns(partition))
+            if self._table.exists():
+                purchases = purchases.unionByName(self._reopened_purchases(views))
+                views = views.unionByName(self._earlier_views(purchases, batch_id))
+            matched = count_recent(purchases, views, VISITOR_PRODUCT, MATCH_SPAN, MESSAGE_KEYS)
             names = {"matches": "matching_views", "last_match": "last_view"}
             self._upsert(matched.withColumnsRenamed(names), batch_id)
 
-    def _reopened_purchases(self, views: DataFrame, oldest: date) -> DataFrame:
-        recent = self.table.read(from_day=(oldest - date(1970, 1, 1)).days)
-        reopened = recent.join(views.select(*_PAIR).distinct(), _PAIR, "left_semi")
-        return materialize(reopened.select(*_PURCHASE_COLUMNS), "reopened-purchases")
-
-    def _earlier_views(self, purchases: DataFrame, days: set[date], batch_id: int) -> DataFrame:
-        """A replayed batch appends its views twice; with their batch id the copies are equal."""
-        nearby = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
-        earlier = self._history.read(nearby).where(F.col("batch_id") < batch_id)
-        wanted = earlier.join(purchases.select(*_PAIR).distinct(), _PAIR, "left_semi").distinct()
-        marks = wanted.select(*_PAIR, "timestamp", F.col("batch_id").alias("msg_offset"), "weight")
-        return materialize(marks, "earlier-views")
+    def _reopened_purchases(self, views: DataFrame) -> DataFrame:
+        """The stored purchases with the visitor and product of a new view, on a day it reaches."""
+        oldest_day = views.agg(F.min(period_number("timestamp", DAY))).first()[0]
+        stored = self.read().limit(0) if oldest_day is None else self._table.read_from(oldest_day)
+        reached = views.select(*VISITOR_PRODUCT, _days_within(MATCH_SPAN)).distinct()
+        reopened = stored.withColumn("event_date", utc_date("timestamp")).join(
+            as_lookup(reached, "viewed-days"), reached.columns, "semi"
+        )
+        return materialize(reopened.select(*MESSAGE_KEYS, *_MOMENT), "reopened-purchases")
+
+    def _earlier_views(self, purchases: DataFrame, batch_id: int) -> DataFrame:
+        """The views of earlier batches that one of the purchases may match."""
+        bought = purchases.select(*VISITOR_PRODUCT).distinct()
+        earlier = (
+            self._history.read_days(purchases.select(_days_within(-MATCH_SPAN)))
+            .where(F.col("batch_id") < batch_id)
+            .join(as_lookup(bought, "bought-products"), bought.columns, "semi")
+        )
+        return materialize(earlier.select(*_MOMENT, "weight"), "earlier-views")

@@ -1,22 +1,41 @@
 """Starting streams against their saved progress, and watching over them."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.schemas import EventKind
+from shoptrail.settings import overridden
 from shoptrail.sources.files import Folder
+from shoptrail.sources.topics import MessageSource
 
-# Keyword arguments of DataStreamWriter.trigger.
-Trigger = Mapping[str, Any]
-UNTIL_DRAINED: Trigger = {"availableNow": True}
-CONTINUOUS: Trigger = {"processingTime": "0 seconds"}
+_POLL_SECONDS = 0.02
 
-_POLL_SECONDS = 0.05
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, state is kept on disk and a batch saves only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where a stream takes its messages from, and for how long.
+
+    With ``every``, such as ``"30 seconds"``, it runs a batch at that interval until it is stopped.
+    Without, it works off the messages that are waiting and ends.
+    """
+
+    source: MessageSource
+    every: str | None = None
+
+    def messages(self, kind: EventKind) -> DataFrame:
+        return self.source.stream(kind)
 
 
 class FreshStartRefused(RuntimeError):
@@ -24,32 +43,22 @@ class FreshStartRefused(RuntimeError):
 
 
 def start_stream(
-    writer: DataStreamWriter, output: Folder, progress_path: str, trigger: Trigger
+    writer: DataStreamWriter, feed: Feed, output: Folder, progress_path: str
 ) -> StreamingQuery:
     """Start a stream that writes to ``output``, or resume it from ``progress_path``.
 
     Without saved progress a stream begins again at the earliest message and at batch 0. Over
     existing output that would count messages twice, so it is refused.
     """
-    if Folder(output.spark, f"{progress_path}/offsets").is_empty() and not output.is_empty():
+    spark = output.spark
+    if Folder(spark, f"{progress_path}/offsets").is_empty() and not output.is_empty():
         raise FreshStartRefused(f"{output.path} holds results, but {progress_path} no progress.")
-    with _state_on_disk(output.spark):
+    trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
+    state = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    with overridden(spark, state):
         return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def supervise(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all streams have ended. The first failure stops the others and is raised.
 

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import DAY, period_number
 from shoptrail.operators.events import successful
 from shoptrail.operators.messages import decode
 from shoptrail.operators.sessions import merge_session_pieces, session_pieces
 from shoptrail.schemas import VIEW
-from shoptrail.sources.topics import MessageSource
-from shoptrail.streaming.live_table import LiveTable
-from shoptrail.streaming.running import UNTIL_DRAINED, Trigger, cached
+from shoptrail.streaming.live_table import KeyedLiveTable
+from shoptrail.streaming.running import Feed, cached
 
 
-class VisitorSessions(LiveTable):
+class VisitorSessions(KeyedLiveTable):
     """One row per session, open ones included. A late view may extend a session or join two.
 
     Spark's session windows need a watermark and show a session only once it is over. Here the
@@ -26,24 +24,26 @@ class VisitorSessions(LiveTable):
     keys = ("user_id", "session_end")
     day_column = "session_end"
 
-    def start(self, source: MessageSource, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        views = decode(source.stream(VIEW), VIEW, ["timestamp", "user_id", "response_code"])
-        return self._follow(successful(views, "user_id", "timestamp").drop("response_code"), trigger)
+    def _stream(self, feed: Feed) -> DataFrame:
+        views = decode(feed.messages(VIEW), VIEW, ["timestamp", "user_id", "response_code"])
+        return successful(views, "user_id", "timestamp").drop("response_code")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.exists():
+        if not self._table.exists():
             self._upsert(merge_session_pieces(session_pieces(batch)), batch_id)
             return
         with cached(session_pieces(batch)) as pieces:
             oldest_day = pieces.agg(F.min(period_number("session_start", DAY))).first()[0]
-            if oldest_day is None:
-                return
-            stored = self.table.read(from_day=oldest_day - 1).join(pieces, "user_id", "left_semi")
-            merged = merge_session_pieces(stored.unionByName(pieces))
-            before = stored.select(*self.keys, F.col("views").alias("views_before"))
-            changes = (
-                merged.join(before, list(self.keys), "full")
-                .where(~F.col("views").eqNullSafe(F.col("views_before")))
-                .withColumn("superseded", F.col("views").isNull())
-            )
-            self._upsert(changes, batch_id, removed="superseded")
+            if oldest_day is not None:
+                stored = self._table.read_from(oldest_day - 1).join(pieces, "user_id", "semi")
+                self._upsert(self._changes(stored, pieces), batch_id, removed="superseded")
+
+    def _changes(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The sessions that are new or have grown, and the ``superseded`` ones they absorbed."""
+        before = stored.select(*self.keys, F.col("views").alias("views_before"))
+        return (
+            merge_session_pieces(pieces.unionByName(stored))
+            .join(before, list(self.keys), "full")
+            .where(~F.col("views").eqNullSafe(F.col("views_before")))
+            .withColumn("superseded", F.col("views").isNull())
+        )
