@@ -64,6 +64,8 @@ def heavy_addresses(views: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a group, a task that holds no sketch would fail on its empty partial result.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

@@ -40,15 +40,16 @@ def with_segments(activity: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     """
     means = {f"mean_{name}": F.avg(F.log1p(name)) for name in MEASURES}
     spreads = {f"spread_{name}": F.stddev_pop(F.log1p(name)) for name in MEASURES}
-    visitors = WorkingTable(activity, "visitor-activity", count=F.count("*"), **means, **spreads)
-    if visitors.figures["count"] == 0:
+    visitors = WorkingTable(activity, "visitor-activity", **means, **spreads)
+    varying = [name for name in MEASURES if (visitors.figures[f"spread_{name}"] or 0) > _NO_SPREAD]
+    if not varying:
         return visitors.rows.withColumn("segment", F.lit(0))
 
     def standardized(name: str) -> Column:
         mean, spread = visitors.figures[f"mean_{name}"], visitors.figures[f"spread_{name}"]
-        return (F.log1p(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        return (F.log1p(name) - mean) / spread
 
-    point = array_to_vector(F.array(*map(standardized, MEASURES)))
+    point = array_to_vector(F.array(*map(standardized, varying)))
     points = visitors.rows.groupBy(*MEASURES).count().withColumn("features", point)
     model = KMeans(
         k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3, seed=seed

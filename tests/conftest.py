@@ -1,28 +1,36 @@
-"""One Spark session for all tests, and the folders of sample data."""
+"""One Spark session for all tests, and the data folders that they run on."""
 
 import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from shoptrail.settings import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS
-from tests.support import session_settings
+from shoptrail.session import open_session
+from shoptrail.settings import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS, overridden
+from tests.shop import odd_tables, write_tables
+
+# Small inputs then take the paths meant for large ones: no broadcasts, and hot keys in slices.
+AS_IF_HUGE = {
+    BROADCAST_MAX_BYTES.key: -1,
+    HOT_KEY_MIN_ROWS.key: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is deliberately not UTC, nor a whole hour from it: no result may depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    """The time zone is neither UTC nor a whole hour from it, as no result may depend on it."""
+    session = open_session(
+        "shoptrail-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -34,14 +42,32 @@ def sample_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd-shop"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty-shop"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths meant for large ones: no broadcasts, hot keys in slices."""
-    settings = {
-        BROADCAST_MAX_BYTES.key: -1,
-        HOT_KEY_MIN_ROWS.key: 1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with session_settings(spark, settings):
+    with overridden(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def at_any_size(request):
+    """Run a test on the paths for small inputs, and again on those for large ones."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data(request):
+    """The sample shop as it is, and the odd shop on the paths for large inputs."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue(f"{request.param}_data")

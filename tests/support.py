@@ -1,7 +1,8 @@
-"""Helpers to build small inputs and to compare results."""
+"""Helpers to look at results and plans, and to compare them with what is expected."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,18 +13,6 @@ from shoptrail.plans import expected_sql, with_shared_tables
 from shoptrail.schemas import TABLE_SCHEMAS
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def database(data_dir):
     """An in-process DuckDB connection with a view for each table of the data folder."""
     connection = duckdb.connect()
@@ -39,6 +28,18 @@ def ask(data_dir, statement):
     return database(data_dir).execute(with_shared_tables(statement)).fetchall()
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder):
+    """The Parquet files under a folder, at any depth."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -55,7 +56,7 @@ def _sort_key(row):
 def rows_of(result):
     """A DataFrame or a list of rows as tuples in a fixed order, with times in naive UTC."""
     if isinstance(result, DataFrame):
-        result = zip(*(column.to_pylist() for column in result.toArrow().columns))
+        result = zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True)
     return sorted(map(_plain, result), key=_sort_key)
 
 
@@ -69,7 +70,7 @@ def _same(one, other, tolerance):
 def assert_rows(actual, expected, tolerance=1e-9):
     """The same rows, the same number of times, in any order."""
     actual, expected = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=False):
         pairs = zip(got, wanted, strict=True)
         assert all(_same(a, b, tolerance) for a, b in pairs), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
