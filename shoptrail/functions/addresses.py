@@ -43,11 +43,9 @@ def ip_version(ip: Column) -> Column:
 
 def ipv4_number(ip: Column) -> Column:
     """The unsigned 32-bit value of an IPv4 address, and null for any other text."""
-    number = F.lit(0)
-    for position in range(1, 5):
-        octet = F.substring_index(F.substring_index(ip, ".", position), ".", -1)
-        number = number * 256 + octet.try_cast("bigint")
-    return F.when(is_ipv4(ip), number)
+    halves = F.substring_index(ip, ".", 2), F.substring_index(ip, ".", -2)
+    a, b, c, d = (F.substring_index(half, ".", n).try_cast("long") for half in halves for n in (1, -1))
+    return F.when(is_ipv4(ip), ((a * 256 + b) * 256 + c) * 256 + d)
 
 
 def ipv6_digits(ip: Column) -> Column:

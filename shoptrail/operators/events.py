@@ -1,10 +1,12 @@
 """Filtering, enriching and combining decoded events, in tables and streams alike."""
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import utc_midnight
 from shoptrail.functions.money import EURO_RATE, Rate, in_euros, order_total
 from shoptrail.functions.nulls import all_present
 from shoptrail.operators.geolocation import Locator
@@ -24,6 +26,15 @@ def successful(events: DataFrame, *required: str) -> DataFrame:
     return events.where((F.col("response_code") == SUCCESS_CODE) & all_present(*required))
 
 
+def on_days(events: DataFrame, first_day: date | None, last_day: date | None = None) -> DataFrame:
+    """The events from one UTC day to another, both included. Either end may be left open."""
+    if first_day:
+        events = events.where(F.col("timestamp") >= utc_midnight(first_day))
+    if last_day:
+        events = events.where(F.col("timestamp") < utc_midnight(last_day + timedelta(days=1)))
+    return events
+
+
 def enrich(
     events: DataFrame, kind: EventKind, locator: Locator, rate: Rate = EURO_RATE
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.addresses import IPV6_DIGITS, ip_version, ipv4_number, ipv6_digits
+from shoptrail.functions.structs import computed_once
 from shoptrail.operators.ip_ranges import block_of, disjoint_pieces
 from shoptrail.operators.lookups import Lookup, as_lookup
 from shoptrail.schemas import PLACE_FIELDS
@@ -115,13 +116,14 @@ def _ipv6_tiles(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
     deepest = F.greatest(*exact_digits, F.lit(1)) - 1
     bounds_part = F.left(first, depth + 2) != F.left(last, depth + 2)
     parents = F.array_distinct(F.array(F.left(first, depth), F.left(last, depth)))
-    parsed = ranges.select(
+    parsed = F.struct(
         ipv6_digits(F.col("first_ip")).alias("first"),
         ipv6_digits(F.col("last_ip")).alias("last"),
         F.struct("range_id", *fields).alias("place"),
     )
     return (
-        parsed.repartition(ranges.sparkSession.sparkContext.defaultParallelism)
+        ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism, "range_id")
+        .select(computed_once(parsed))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
         .where(bounds_part | (depth == deepest))
         .withColumn("parent", F.explode(parents))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from shoptrail.functions.structs import computed_once
 from shoptrail.schemas import KINDS, EventKind
 from shoptrail.sources.topics import topic_name
 
@@ -43,8 +44,7 @@ def decode(
     if time_as_text:
         schema["timestamp"].dataType = StringType()
     event = F.from_json(F.col("value").cast("string"), schema, _READ_OPTIONS)
-    # A filter is not pushed through inline(), where it would parse every message a second time.
-    return messages.select(*keep, F.inline(F.array(event)))
+    return messages.select(*keep, computed_once(event))
 
 
 def encode(events: DataFrame, kind: EventKind, prefix: str) -> DataFrame:

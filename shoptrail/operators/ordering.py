@@ -163,7 +163,7 @@ class OrderedRows:
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range bounds come from sampling, so the slices are stored: every reader sees the same."""
-    ranges = rows.repartitionByRange(*keys, *order)
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*order)
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 

@@ -1,5 +1,8 @@
 """PageRank over a table of weighted edges."""
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,13 @@ TOLERANCE = 1e-8
 
 # Steps that run as one Spark job, sharing one shuffle of the links, before lineage is cut.
 _STEPS_PER_PASS = 16
+# The last steps of a pass, from which the start of the next is extrapolated.
+_REMEMBERED_STEPS = 8
 _LINKS_PER_TASK = 25_000
 
+# All steps have the same shape and size, so they need no replanning and can share compiled code.
+_LOOP_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
+
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``score`` of every ``node``, from rows of ``source``, ``target`` and ``weight``.
@@ -29,28 +37,19 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     links = WorkingTable(_links(materialize(edges, "edges"), damping), "links", count=F.count("*"))
     spark = edges.sparkSession
     tasks = min(links.figures["count"] // _LINKS_PER_TASK + 1, SHUFFLE_PARTITIONS.of(spark))
-    change = F.max(1 - F.col("previous") / F.col("mass"))
-
-    masses = links.rows.where("chance = 0").select("source", F.lit(1.0).alias("mass"))
-    stored = None
-    # Every step has the same, known size, so planning each one again would only cost time.
-    with overridden(spark, {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS.key: tasks}):
-        while stored is None or (stored.figures["change"] or 0) > tolerance:
-            for _ in range(_STEPS_PER_PASS):
-                masses = _step(masses, links.rows)
-            superseded = stored
-            stored = WorkingTable(masses, "masses", change=change, total=F.sum("mass"))
-            masses = stored.rows
-            if superseded:
-                superseded.release()
-    score = F.col("mass") / F.lit(stored.figures["total"])
-    return masses.select(F.col("source").alias("node"), score.alias("score"))
+    with overridden(spark, {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS.key: tasks}):
+        walked = _walk(links.rows.where("chance = 0").selectExpr("source", "1D AS mass"), links.rows)
+        while (walked.figures["largest_change"] or 0) > tolerance:
+            superseded, walked = walked, _walk(_extrapolated(walked), links.rows)
+            superseded.release()
+    score = F.col("mass") / F.lit(walked.figures["total"])
+    return walked.rows.select(F.col("source").alias("node"), score.alias("score"))
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
     """Each edge with its ``chance``, and for each node a loop that carries nothing.
 
-    The loops keep nodes without inflow in the table, and hand on every node's previous mass.
+    The loops keep nodes without inflow in the table, and hand on every node's earlier masses.
     """
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     chance = damping * F.col("weight") / F.col("outflow")
@@ -59,9 +58,41 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     return moves.select("source", "target", chance.alias("chance")).union(loops)
 
 
-def _step(masses: DataFrame, links: DataFrame) -> DataFrame:
-    flows = links.join(masses.hint("shuffle_hash"), "source")
-    return flows.groupBy(F.expr("target AS source")).agg(
-        F.expr("1 + sum(mass * chance) AS mass"),
-        F.expr("max(if(chance = 0, mass, NULL)) AS previous"),
+def _mass(steps_ago: int) -> str:
+    return f"mass_{steps_ago}" if steps_ago else "mass"
+
+
+def _step(masses: DataFrame, links: DataFrame, remembered: int) -> DataFrame:
+    earlier = (f"max(if(chance = 0, {_mass(n)}, NULL)) AS {_mass(n + 1)}" for n in range(remembered))
+    flows = links.join(masses.hint("shuffle_hash"), "source").groupBy(F.expr("target AS source"))
+    return flows.agg(F.expr("1 + sum(mass * chance) AS mass"), *map(F.expr, earlier))
+
+
+def _walk(masses: DataFrame, links: DataFrame) -> WorkingTable:
+    """Run one pass, and take the inner ``products`` of the changes that its last steps made."""
+    for steps_left in reversed(range(_STEPS_PER_PASS)):
+        masses = _step(masses, links, remembered=_REMEMBERED_STEPS - steps_left)
+    changes = [f"try_divide({_mass(n)} - {_mass(n + 1)}, mass)" for n in range(_REMEMBERED_STEPS)]
+    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
+    return WorkingTable(
+        masses,
+        "masses",
+        total=F.sum("mass"),
+        largest_change=F.expr(f"max(abs({changes[0]}))"),
+        products=F.expr(f"array({', '.join(products)})"),
     )
+
+
+def _extrapolated(walked: WorkingTable) -> DataFrame:
+    """The weighted mean of the remembered masses whose changes come nearest to cancelling.
+
+    This is reduced rank extrapolation (Sidi, 2008). It removes the errors that fade most slowly,
+    those of nodes that only link to each other, and about halves the number of passes.
+    """
+    products = np.zeros((_REMEMBERED_STEPS, _REMEMBERED_STEPS))
+    upper_half = np.triu_indices(_REMEMBERED_STEPS)
+    products[upper_half] = products.T[upper_half] = walked.figures["products"]
+    ridge = 1e-13 * products.trace() * np.eye(_REMEMBERED_STEPS)
+    weights = np.linalg.solve(products + ridge, np.ones(_REMEMBERED_STEPS))
+    terms = (F.col(_mass(n)) * weight for n, weight in enumerate((weights / weights.sum()).tolist()))
+    return walked.rows.select("source", sum(terms).alias("mass"))

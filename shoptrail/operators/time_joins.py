@@ -51,22 +51,25 @@ def count_recent(
     marks: DataFrame,
     keys: Sequence[str],
     within: timedelta,
-    probe_ids: Sequence[str] = (),
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``matches``, the summed ``weight`` of the marks up to ``within`` before each probe.
 
-    ``last_match`` is the time of the latest of them, or null. ``probe_ids`` tell simultaneous
-    probes of one key apart, so that a flood of them can be split over tasks.
+    ``last_match`` is the time of the latest of them, or null. The ``tiebreak`` columns, of either
+    side or both, tell a key's simultaneous rows apart, so that a flood of them can be split.
     """
     at, weight = F.unix_micros("timestamp"), F.col("weight")
     enters = at, F.lit(_ENTERS), weight
     leaves = at + within // timedelta(microseconds=1), F.lit(_LEAVES), -weight
     steps = marks.where(all_present(*keys, "timestamp")).select(
-        *keys, "timestamp", F.stack(F.lit(2), *enters, *leaves).alias("_at", "_turn", "_step")
+        *keys,
+        *(name for name in tiebreak if name in marks.columns),
+        "timestamp",
+        F.stack(F.lit(2), *enters, *leaves).alias("_at", "_turn", "_step"),
     )
     entered = F.when(F.col("_turn") == _ENTERS, F.col("timestamp"))
     matched = _sweep(
-        probes, steps, keys, at, probe_ids, matches=sum_of("_step"), last_match=last_of(entered)
+        probes, steps, keys, at, tiebreak, matches=sum_of("_step"), last_match=last_of(entered)
     )
     return matched.withColumn("last_match", F.when(F.col("matches") > 0, F.col("last_match")))
 

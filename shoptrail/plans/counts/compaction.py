@@ -3,47 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.counts import add_up
+from shoptrail.operators.compaction import ConsolidatedCounts
 from shoptrail.operators.events import for_each_kind
 from shoptrail.plans.inputs import partial_counts
 from shoptrail.schemas import COUNT_KEYS, EventKind
 from shoptrail.sources.scratch import job_folder
-from shoptrail.sources.versioned_table import VersionedTable
-
-
-class TotalsChanged(RuntimeError):
-    """Consolidated counts do not add up to the partial counts they were made from."""
-
-
-def consolidate(partials: DataFrame, kind: EventKind) -> DataFrame:
-    """One row per key, with its last ``batch_id`` and the ``merged_rows`` it stands for.
-
-    The result is itself a table of partial counts: reports read it as they read the original, and
-    consolidating it again changes nothing.
-    """
-    stands_for = F.col("merged_rows") if "merged_rows" in partials.columns else F.lit(None)
-    return partials.groupBy(*COUNT_KEYS).agg(
-        F.sum(kind.count_column).alias(kind.count_column),
-        F.sum(F.coalesce(stands_for, F.lit(1))).alias("merged_rows"),
-        F.max("batch_id").alias("batch_id"),
-    )
-
-
-def compact(partials: DataFrame, kind: EventKind, path: str) -> DataFrame:
-    """Publish the consolidated counts at ``path``, once the written files are seen to add up."""
-    count = kind.count_column
-
-    def check_totals(written: DataFrame) -> None:
-        taken_off = written.withColumn(count, -F.col(count))
-        if not add_up(COUNT_KEYS, [count], partials, taken_off).where(F.col(count) != 0).isEmpty():
-            raise TotalsChanged(f"The {kind.name} counts written under {path} were not published.")
-
-    schema = f"""
-        country string, product_category string, {count} bigint, merged_rows bigint, batch_id bigint
-    """
-    table = VersionedTable(partials.sparkSession, path, schema, COUNT_KEYS)
-    table.replace(consolidate(partials, kind), check=check_totals)
-    return table.read()
+from shoptrail.sources.tables import read_stored_counts
+from shoptrail.streaming.counting import CountStream
 
 
 def compact_count_folders(
@@ -51,14 +17,18 @@ def compact_count_folders(
 ) -> DataFrame:
     """Consolidate each kind's partial counts to one row per key, so that reports read little.
 
-    The partial counts stay as they are, and each run replaces the consolidated ones as a whole.
+    The data folder's stored counts are consolidated into ``output``. With ``counts``, those of the
+    counting streams are consolidated in place instead; the streams may keep running meanwhile.
     """
     folder = job_folder(spark, output, "compacted-counts")
 
     def compacted(kind: EventKind) -> DataFrame:
-        partials = partial_counts(spark, data_dir, kind, counts)
-        names = {kind.count_column: "total", "batch_id": "last_batch_id"}
-        return compact(partials, kind, f"{folder}/{kind.name}").withColumnsRenamed(names)
+        if counts:
+            rows = CountStream(spark, kind, counts).compact()
+        else:
+            table = ConsolidatedCounts(spark, kind, f"{folder}/{kind.name}")
+            rows = table.publish(read_stored_counts(spark, data_dir, kind))
+        return rows.withColumnsRenamed({kind.count_column: "total", "batch_id": "last_batch_id"})
 
     return for_each_kind(compacted)
 

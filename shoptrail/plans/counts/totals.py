@@ -1,13 +1,13 @@
 """Count tables that are maintained in batches: running totals, and counts by event day."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date, utc_midnight
 from shoptrail.operators.counts import count_messages, counts_by_kind, traffic_by
-from shoptrail.operators.events import successful
+from shoptrail.operators.events import on_days, successful
 from shoptrail.operators.geolocation import Locator
 from shoptrail.plans.inputs import archived_events, country_locator
 from shoptrail.schemas import COUNT_KEYS, KINDS
@@ -87,11 +87,7 @@ class DailyCounts:
         Without bounds everything is recounted, events without a time included. The archive only
         grows, so a day without events has no stored counts either and is skipped.
         """
-        if first_day:
-            events = events.where(F.col("timestamp") >= utc_midnight(first_day))
-        if last_day:
-            events = events.where(F.col("timestamp") < utc_midnight(last_day + timedelta(days=1)))
-        located = locator.locate(successful(events))
+        located = locator.locate(successful(on_days(events, first_day, last_day)))
         days = located.groupBy(utc_date("timestamp").alias("event_date"), *COUNT_KEYS)
         self.table.replace_partitions(days.agg(*counts_by_kind()))
 

@@ -1,10 +1,12 @@
 """How many different visitors there are, estimated from HyperLogLog sketches of bounded size."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
-from shoptrail.operators.events import successful
+from shoptrail.operators.events import on_days, successful
 from shoptrail.operators.geolocation import Locator
 from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ordering import in_order, sum_of
@@ -12,7 +14,7 @@ from shoptrail.plans.inputs import archived_views, country_locator
 from shoptrail.schemas import COUNT_KEYS
 from shoptrail.settings import SHUFFLE_PARTITIONS
 from shoptrail.sources.scratch import job_folder
-from shoptrail.sources.tables import save_table
+from shoptrail.sources.versioned_table import VersionedTable
 
 # 2^14 registers: standard error 0.8%.
 COUNT_PRECISION = 14
@@ -67,11 +69,16 @@ def active_visitors(sketches: DataFrame, spans: tuple[int, ...] = ACTIVE_SPANS_D
 
 
 def approx_rolling_visitors(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, first_day: date | None = None
 ) -> DataFrame:
-    """Estimate daily, weekly and four-weekly active visitors from stored daily sketches."""
-    sketches = daily_sketches(archived_views(spark, data_dir))
-    return active_visitors(save_table(sketches, job_folder(spark, output, "daily-sketches")))
+    """Estimate daily, weekly and four-weekly active visitors from stored daily sketches.
+
+    With ``first_day`` only the views from then on are read; earlier days keep their sketches.
+    """
+    folder = job_folder(spark, output, "daily-sketches")
+    sketches = VersionedTable(spark, folder, "event_date date, sketch binary", ["event_date"])
+    sketches.upsert(daily_sketches(on_days(archived_views(spark, data_dir), first_day)))
+    return active_visitors(sketches.read())
 
 
 def audience_overlaps(views: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shoptrail.operators.catalog import (
     first_listings,
     parse_catalog_lines,
 )
-from shoptrail.sources.scratch import job_folder
+from shoptrail.sources.scratch import job_folder, materialize
 from shoptrail.sources.tables import append_unseen, read_table, save_table
 from shoptrail.sources.versioned_table import VersionedTable
 
@@ -45,7 +45,8 @@ class ProductTable:
         The latest delivery wins, then the highest file, then its first line. The winner replaces
         all attributes, and no product is ever deleted.
         """
-        parsed, usable = parse_catalog_lines(lines), all_present("sku", "price")
+        parsed = materialize(parse_catalog_lines(lines), "parsed-lines")
+        usable = all_present("sku", "price")
         reason = F.when(F.col("sku").isNull(), "no_sku").otherwise("no_price").alias("reason")
         rejected = parsed.where(~usable).select(*lines.columns, reason)
         append_unseen(rejected, self.rejects_path, ["file_id", "line_no"])

@@ -92,7 +92,7 @@ def train(examples: DataFrame, cutoff: date) -> PipelineModel:
     prior = outcomes.select(F.col("id").cast("int").alias("label"), F.lit(1).alias("count"))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12)
     regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4)
-    weighted = merged.unionByName(prior, allowMissingColumns=True)
+    weighted = materialize(merged.unionByName(prior, allowMissingColumns=True), "training-set")
     return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import utc_date
 from shoptrail.operators.events import successful
 from shoptrail.plans.inputs import archived_events
-from shoptrail.sources.scratch import WorkingTable
+from shoptrail.sources.scratch import WorkingTable, materialize
 
 SEGMENTS = 6
 MEASURES = ("views", "purchases", "categories", "active_days")
@@ -50,10 +50,10 @@ def with_segments(activity: DataFrame, segments: int = SEGMENTS, seed: int = 0)
         return (F.log1p(name) - mean) / spread
 
     point = array_to_vector(F.array(*map(standardized, varying)))
-    points = visitors.rows.groupBy(*MEASURES).count().withColumn("features", point)
+    points = materialize(visitors.rows.groupBy(*MEASURES).count(), "distinct-points")
     model = KMeans(
         k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-3, seed=seed
-    ).fit(points)
+    ).fit(points.withColumn("features", point))
     return model.transform(visitors.rows.withColumn("features", point)).drop("features")
 
 

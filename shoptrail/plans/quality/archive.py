@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.addresses import is_ipv4
 from shoptrail.functions.money import EURO_RATE, Rate, exact, in_euros, to_cents
 from shoptrail.functions.nulls import sum_or_zero
+from shoptrail.functions.structs import computed_once
 from shoptrail.operators.catalog import first_listings
 from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
@@ -88,7 +89,7 @@ def amount_issues(purchases: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
         .when(mismatch != 0, _finding("amount_mismatch", mismatch))
         .when(rounding_gap != 0, _finding("rounding_gap", rounding_gap))
     )
-    audited = successful(purchases).select("event_id", F.inline(F.array(first_finding)))
+    audited = successful(purchases).select("event_id", computed_once(first_finding))
     return audited.where(F.col("issue").isNotNull())
 
 

@@ -15,9 +15,15 @@ LATE_AFTER_SECONDS = 10 * MINUTE
 # A topic partition is put in order in stretches of 32,768 offsets.
 STRETCH_BITS = 15
 
-# Put in front of every JSON string's content, so that "200" and 200 still differ once parsed.
-_STRING_MARK = "s"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+# Only the groups of this pattern are kept, which leaves a message's shape: its text values are
+# emptied and its numbers shortened. Every string is consumed, so no match starts inside one.
+_SHAPE = r"""(?x)
+    ( " (?: [^"\\]++ | \\. )*+ " )
+    (?: ( \s*+ : \s*+ )
+        (?: (") (?: [^"\\\x00-\x1f]++ | \\["\\/bfnrt] | \\u\p{XDigit}{4} )*+ (")
+          | ( -?[1-9] ) \d*+ (?: ( \.\d ) \d*+ )?
+    ) )?
+"""
 
 
 def rejected_messages(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -54,7 +60,7 @@ def quarantine_rejected_messages(
 def _json_type(text: Column) -> Column:
     return (
         F.when(text.isNull(), "null")
-        .when(text.startswith(_STRING_MARK), "string")
+        .when(text == "", "string")
         .when(text.startswith("{"), "object")
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
@@ -75,17 +81,20 @@ def _last_of_each_key(members: Column) -> Column:
 
 
 def field_census(messages: DataFrame, kind: EventKind) -> DataFrame:
-    """How many well-formed messages carry each top-level ``field`` with each ``json_type``."""
-    marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, f'"{_STRING_MARK}$1')
-    field = F.substr("key", F.lit(len(_STRING_MARK) + 1))
+    """How many well-formed messages carry each top-level ``field`` with each ``json_type``.
+
+    Messages come in few shapes, so they are counted by shape and only the shapes are parsed.
+    """
+    shape = F.regexp_replace(F.col("value").cast("string"), _SHAPE, "$1$2$3$4$5$6")
     return (
-        messages.select(F.map_entries(json_object(marked)).alias("members"))
-        # The outer form keeps Spark from adding a null check that would parse everything again.
-        .select(F.inline_outer(_last_of_each_key(F.col("members"))))
+        messages.groupBy(shape.alias("shape"))
+        .count()
+        .withColumn("members", F.map_entries(json_object(F.col("shape"))))
+        # The outer form keeps Spark from adding a null check that would parse every message.
+        .select("count", F.inline_outer(_last_of_each_key(F.col("members"))))
         .where(F.col("key").isNotNull())
-        .groupBy("key", _json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("messages"))
-        .select(field.alias("field"), "json_type", "messages")
+        .groupBy(F.col("key").alias("field"), _json_type(F.col("value")).alias("json_type"))
+        .agg(F.sum("count").alias("messages"))
         .withColumn("declared", F.col("field").isin(*kind.fields))
     )
 

@@ -34,22 +34,23 @@ def fast_addresses(views: DataFrame, per_minute: int = CRAWLER_REQUESTS_PER_MINU
     requests = views.where(all_present("ip", "timestamp"))
     minutes = requests.groupBy("ip", period_number("timestamp", MINUTE)).count()
     suspects = minutes.where(2 * F.col("count") >= per_minute).select("ip").distinct()
-    requests = requests.join(as_lookup(suspects, "suspects"), "ip", "semi")
-
-    instants = requests.groupBy("ip", "timestamp").agg(F.count("*").alias("weight"))
-    instants = materialize(instants, "request-instants")
-    peaks = (
-        count_recent(instants, instants, ["ip"], _JUST_UNDER_A_MINUTE)
+    instants = materialize(
+        requests.join(as_lookup(suspects, "suspects"), "ip", "semi")
+        .groupBy("ip", "timestamp", "user_id")
+        .agg(F.count("*").alias("weight"), F.count_if(is_success()).alias("counted_views")),
+        "request-instants",
+    )
+    return (
+        count_recent(instants, instants, ["ip"], _JUST_UNDER_A_MINUTE, tiebreak=["user_id"])
         .groupBy("ip")
-        .agg(F.max("matches").alias("peak_requests"))
+        .agg(
+            F.max("matches").alias("peak_requests"),
+            F.sum("weight").alias("requests"),
+            F.sum("counted_views").alias("counted_views"),
+            F.count_distinct("user_id").alias("visitors"),
+        )
         .where(F.col("peak_requests") >= per_minute)
     )
-    totals = requests.groupBy("ip").agg(
-        F.count("*").alias("requests"),
-        F.count_if(is_success()).alias("counted_views"),
-        F.count_distinct("user_id").alias("visitors"),
-    )
-    return peaks.join(totals, "ip")
 
 
 def crawler_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,16 +38,15 @@ class DayFolder:
         """The rows of each ``event_date`` in ``days``. Other days' files are not even listed."""
         name = F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_PARTITION))
         wanted = {f"event_date={day}" for (day,) in days.select(name).distinct().collect()}
-        paths = [self.folder / day for day in self.folder.subfolders() if day in wanted]
+        paths = [self.folder / day for day in self.folder.names("event_date=*") if day in wanted]
         if not paths:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self._schema.names)
 
     def newest_day(self) -> date | None:
-        names = (name.removeprefix("event_date=") for name in self.folder.subfolders())
-        newest = max((name for name in names if name[0].isdigit()), default=None)
-        return date.fromisoformat(newest) if newest else None
+        newest = max(self.folder.names("event_date=[0-9]*"), default=None)
+        return date.fromisoformat(newest.removeprefix("event_date=")) if newest else None
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small day one file and splits a large day over many tasks.

@@ -34,9 +34,10 @@ class Folder:
         """Whether there is no file in the folder, at any depth."""
         return not (self.has("") and self._fs.listFiles(self._entry(), True).hasNext())
 
-    def subfolders(self, name: str = "") -> list[str]:
-        listing = self._fs.listStatus(self._entry(name)) if self.has(name) else []
-        return [status.getPath().getName() for status in listing if status.isDirectory()]
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern, such as ``a/day=*``."""
+        matches = self._fs.globStatus(self._entry(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))

@@ -77,8 +77,12 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self.read_with_notes()[0]
+
+    def read_with_notes(self) -> tuple[DataFrame, Notes]:
+        """Rows and notes of one and the same version, even while another is being written."""
         version = self._latest()
-        return self._merged(version.parts, version.changes)
+        return self._merged(version.parts, version.changes), version.notes
 
     def read_from(self, day: int) -> DataFrame:
         """The current rows of a ``day``, counted from 1970, and of all later ones."""
@@ -132,7 +136,7 @@ class VersionedTable:
             return [name]
         by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(self.folder / name)
-        return [f"{name}/{day}" for day in self.folder.subfolders(name) if day.startswith("day=")]
+        return [f"{name}/{day}" for day in self.folder.names(f"{name}/day=*")]
 
     def _folded(self, parts: list[str], changes: list[str]) -> list[str]:
         stale = parts

@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.money import EURO_RATE, Rate
+from shoptrail.operators.compaction import ConsolidatedCounts
 from shoptrail.operators.counts import add_up, count_messages
 from shoptrail.operators.geolocation import Locator
 from shoptrail.schemas import COUNT_KEYS, MESSAGE_SCHEMA, EventKind
 from shoptrail.sources.batch_folder import BatchFolder
 from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.versioned_table import VersionedTable
-from shoptrail.streaming.running import Feed, start_stream
+from shoptrail.streaming.running import Feed, Progress, start_stream
 
 PREVIEW_ROWS = 20
 
@@ -56,7 +57,8 @@ class CountStream:
     """One kind's counting stream and the folders that it keeps under ``<output>/<kind>``.
 
     ``counts`` holds the partial counts, ``progress`` the stream's position, ``quarantine`` the
-    messages of failed batches and ``recovered`` their counts once they are recovered.
+    messages of failed batches and ``recovered`` their counts once they are recovered. After a
+    compaction, ``compacted`` stands in for the older batches in ``counts``.
     """
 
     def __init__(self, spark: SparkSession, kind: EventKind, output: str):
@@ -66,7 +68,8 @@ class CountStream:
         self.counts = BatchFolder(spark, f"{home}/counts", kind.count_schema)
         self.quarantine = BatchFolder(spark, f"{home}/quarantine", _QUARANTINE_SCHEMA)
         self.recovered = VersionedTable(spark, f"{home}/recovered", totals, COUNT_KEYS)
-        self.progress_path = f"{home}/progress"
+        self.compacted = ConsolidatedCounts(spark, kind, f"{home}/compacted")
+        self.progress = Progress(spark, f"{home}/progress")
 
     def start(
         self, feed: Feed, locator: Locator, options: CountOptions = DEFAULT_OPTIONS
@@ -85,15 +88,28 @@ class CountStream:
                 self.quarantine.retract(batch_id)
 
         writer = feed.messages(self.kind).writeStream.foreachBatch(handle)
-        return start_stream(writer, feed, self.counts.folder, self.progress_path)
+        outputs = self.counts.folder, self.quarantine.folder, self.compacted.table.folder
+        return start_stream(writer, feed, self.progress, *outputs)
 
     def recover(self, locator: Locator, rate: Rate = EURO_RATE) -> None:
         """Count the quarantined messages. Repeating this never counts one twice."""
-        self.recovered.replace(count_messages(self.quarantine.read(), self.kind, locator, rate))
+        is_final = F.col("batch_id") <= self.progress.last_completed_batch()
+        set_aside = self.quarantine.read().where(is_final)
+        self.recovered.replace(count_messages(set_aside, self.kind, locator, rate))
+
+    def compact(self) -> DataFrame:
+        """Fold the completed batches into one row per key, and return those rows.
+
+        Reports then skip these batches, so their folders may be archived or removed.
+        """
+        last = self.progress.last_completed_batch()
+        completed = self.counts.read().where(F.col("batch_id") <= last)
+        return self.compacted.publish(self.compacted.with_later(completed), through_batch=last)
 
     def partial_counts(self) -> DataFrame:
         """Everything a report should add up: the stream's own counts and the recovered ones."""
-        return self.counts.read().unionByName(self.recovered.read(), allowMissingColumns=True)
+        own = self.compacted.with_later(self.counts.read())
+        return own.unionByName(self.recovered.read(), allowMissingColumns=True)
 
     def totals(self) -> DataFrame:
         """The partial counts added up: one row per country and category."""

@@ -10,7 +10,7 @@ from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.tables import read_if_present
 from shoptrail.sources.versioned_table import VersionedTable
-from shoptrail.streaming.running import Feed, start_stream, supervise
+from shoptrail.streaming.running import Feed, Progress, start_stream, supervise
 
 
 class LiveTable(ABC):
@@ -24,12 +24,12 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, output: str):
         self.folder = Folder(spark, f"{output}/table")
-        self.progress_path = f"{output}/progress"
+        self.progress = Progress(spark, f"{output}/progress")
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start the stream, or resume it where the last run stopped."""
         writer = self._sink(self._stream(feed).writeStream)
-        return start_stream(writer, feed, self.folder, self.progress_path)
+        return start_stream(writer, feed, self.progress, self.folder)
 
     def run(self, feed: Feed) -> DataFrame:
         """Run the stream until it ends, and return the table that it leaves."""

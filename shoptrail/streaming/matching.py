@@ -15,7 +15,7 @@ from shoptrail.schemas import KINDS, MESSAGE_KEYS, VISITOR_PRODUCT
 from shoptrail.sources.day_folder import DayFolder
 from shoptrail.sources.scratch import materialize
 from shoptrail.streaming.live_table import KeyedLiveTable
-from shoptrail.streaming.running import Feed, cached
+from shoptrail.streaming.running import Feed
 
 MATCH_SPAN = timedelta(minutes=30)
 
@@ -58,21 +58,20 @@ class ViewPurchaseMatches(KeyedLiveTable):
         return successful(both_kinds(*streams))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            purchases = batch.where("is_purchase").select(*MESSAGE_KEYS, *_MOMENT)
-            views = (
-                batch.where(~F.col("is_purchase") & all_present(*_MOMENT))
-                .groupBy(*_MOMENT)
-                .agg(F.count("*").alias("weight"))
-            )
-            partition = {"event_date": utc_date("timestamp"), "batch_id": F.lit(batch_id)}
-            self._history.replace_partitions(views.withColumns(partition))
-            if self._table.exists():
-                purchases = purchases.unionByName(self._reopened_purchases(views))
-                views = views.unionByName(self._earlier_views(purchases, batch_id))
-            matched = count_recent(purchases, views, VISITOR_PRODUCT, MATCH_SPAN, MESSAGE_KEYS)
-            names = {"matches": "matching_views", "last_match": "last_view"}
-            self._upsert(matched.withColumnsRenamed(names), batch_id)
+        events = materialize(batch, "batch")
+        purchases = events.where("is_purchase").select(*MESSAGE_KEYS, *_MOMENT)
+        views = events.where(~F.col("is_purchase") & all_present(*_MOMENT))
+
+        moments = views.groupBy(*_MOMENT).agg(F.count("*").alias("weight"))
+        partition = {"event_date": utc_date("timestamp"), "batch_id": F.lit(batch_id)}
+        self._history.replace_partitions(moments.withColumns(partition))
+
+        if self._table.exists():
+            purchases = purchases.unionByName(self._reopened_purchases(views))
+        candidates = self._candidate_views(purchases)
+        matched = count_recent(purchases, candidates, VISITOR_PRODUCT, MATCH_SPAN, MESSAGE_KEYS)
+        names = {"matches": "matching_views", "last_match": "last_view"}
+        self._upsert(matched.withColumnsRenamed(names), batch_id)
 
     def _reopened_purchases(self, views: DataFrame) -> DataFrame:
         """The stored purchases with the visitor and product of a new view, on a day it reaches."""
@@ -84,12 +83,8 @@ class ViewPurchaseMatches(KeyedLiveTable):
         )
         return materialize(reopened.select(*MESSAGE_KEYS, *_MOMENT), "reopened-purchases")
 
-    def _earlier_views(self, purchases: DataFrame, batch_id: int) -> DataFrame:
-        """The views of earlier batches that one of the purchases may match."""
-        bought = purchases.select(*VISITOR_PRODUCT).distinct()
-        earlier = (
-            self._history.read_days(purchases.select(_days_within(-MATCH_SPAN)))
-            .where(F.col("batch_id") < batch_id)
-            .join(as_lookup(bought, "bought-products"), bought.columns, "semi")
-        )
-        return materialize(earlier.select(*_MOMENT, "weight"), "earlier-views")
+    def _candidate_views(self, purchases: DataFrame) -> DataFrame:
+        """The stored views with the visitor and product of a purchase, on a day it looks back to."""
+        bought = as_lookup(purchases.select(*VISITOR_PRODUCT).distinct(), "bought-products")
+        stored = self._history.read_days(purchases.select(_days_within(-MATCH_SPAN)))
+        return stored.join(bought, bought.columns, "semi")

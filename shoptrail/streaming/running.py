@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.schemas import EventKind
@@ -42,17 +42,31 @@ class FreshStartRefused(RuntimeError):
     """A stream without saved progress was pointed at output that already holds results."""
 
 
+class Progress:
+    """The folder in which Spark saves a stream's position and state."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+
+    def has_started(self) -> bool:
+        return bool(self.folder.names("offsets/[0-9]*"))
+
+    def last_completed_batch(self) -> int:
+        """No batch up to this one will ever be run again. It is -1 until the first completes."""
+        return max(map(int, self.folder.names("commits/[0-9]*")), default=-1)
+
+
 def start_stream(
-    writer: DataStreamWriter, feed: Feed, output: Folder, progress_path: str
+    writer: DataStreamWriter, feed: Feed, progress: Progress, *outputs: Folder
 ) -> StreamingQuery:
-    """Start a stream that writes to ``output``, or resume it from ``progress_path``.
+    """Start a stream that writes to ``outputs``, or resume it from its ``progress``.
 
     Without saved progress a stream begins again at the earliest message and at batch 0. Over
     existing output that would count messages twice, so it is refused.
     """
-    spark = output.spark
-    if Folder(spark, f"{progress_path}/offsets").is_empty() and not output.is_empty():
-        raise FreshStartRefused(f"{output.path} holds results, but {progress_path} no progress.")
+    spark, progress_path = progress.folder.spark, progress.folder.path
+    if not progress.has_started() and (used := [o.path for o in outputs if not o.is_empty()]):
+        raise FreshStartRefused(f"{used[0]} holds results, but {progress_path} no progress.")
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
     state = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
     with overridden(spark, state):

@@ -17,6 +17,8 @@ from shoptrail.plans.estimates.distributions import (
     heavy_addresses,
     sample_views_by_country,
 )
+from shoptrail.schemas import VIEW
+from tests.shop import at, event, numbered, write_tables
 from tests.support import ask, assert_rows, rows_of
 
 VIEWS = "FROM counted_events WHERE kind = 'view'"
@@ -44,6 +46,14 @@ def test_rolling_visitors(spark, data):
         assert estimates == pytest.approx(expected, rel=0.05, abs=2)
 
 
+def test_new_days_are_sketched_without_the_earlier_views(spark, tmp_path):
+    for day, visitors in enumerate(["abc", "cd"]):
+        views = numbered(event(VIEW, user_id=name, timestamp=at(days=day)) for name in visitors)
+        data = write_tables(tmp_path / f"day-{day}", view_events=views)
+        result = approx_rolling_visitors(spark, data, f"{tmp_path}/sketches", at(days=day).date())
+    assert_rows(result, [(at().date(), 3, 3, 3), (at(days=1).date(), 2, 4, 4)])
+
+
 def test_audience_overlap(spark, data):
     audience = audiences_by(data, "product_category")
     rows = rows_of(approx_audience_overlap(spark, data))

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from shoptrail.operators import compaction
 from shoptrail.operators.counts import purchase_shares
-from shoptrail.plans.counts import compaction
+from shoptrail.plans.counts.compaction import compact_count_folders
 from shoptrail.plans.counts.reports import report_traffic_by_country
 from shoptrail.plans.counts.totals import backfill_daily_counts, merge_new_counts
 from shoptrail.plans.ingest.catalog import ProductTable, upsert_catalog
@@ -19,14 +20,14 @@ from tests.support import assert_matches_sql, assert_rows
 
 REPEATABLE_JOBS = [
     backfill_daily_counts,
-    compaction.compact_count_folders,
+    compact_count_folders,
     merge_new_counts,
     quarantine_rejected_messages,
     upsert_catalog,
 ]
 
 
-@pytest.mark.parametrize("job", REPEATABLE_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", REPEATABLE_JOBS)
 def test_a_second_run_into_the_same_folder_changes_nothing(spark, odd_data, tmp_path, job):
     job(spark, odd_data, str(tmp_path))
     assert_matches_sql(job(spark, odd_data, str(tmp_path)), job, odd_data)
@@ -64,7 +65,7 @@ def test_counts_that_do_not_add_up_are_not_published(spark, odd_data, tmp_path,
     sound = compaction.consolidate
     monkeypatch.setattr(compaction, "consolidate", lambda *given: sound(*given).limit(1))
     with pytest.raises(compaction.TotalsChanged):
-        compaction.compact_count_folders(spark, odd_data, str(tmp_path))
+        compact_count_folders(spark, odd_data, str(tmp_path))
     assert not list(tmp_path.rglob("version-*"))
 
 

@@ -8,9 +8,9 @@ from shoptrail.schemas import KINDS, PURCHASE, VIEW
 from shoptrail.settings import BATCH_MAX_BYTES, overridden
 from shoptrail.sources.topics import StoredTopics
 from shoptrail.streaming.counting import PREVIEW_ROWS, CountOptions, CountStream, OnError
-from shoptrail.streaming.running import Feed, FreshStartRefused, supervise
+from shoptrail.streaming.running import Feed, FreshStartRefused, Progress, supervise
 from tests.shop import SOUTH_IP, TWO_RANGES, add_file, event, messages, table, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, forget_that_batch_completed
 
 
 class Site:
@@ -79,10 +79,10 @@ def test_a_batch_that_crashed_after_its_write_is_replaced_on_restart(site):
     assert_rows(site.drain(), [("XN", "coats", 2)])
 
 
-def test_a_fresh_start_over_existing_counts_is_refused(site, tmp_path):
+def test_a_fresh_start_over_existing_counts_is_refused(spark, site, tmp_path):
     site.deliver(event(VIEW))
     site.drain()
-    site.stream.progress_path = str(tmp_path / "no-progress")
+    site.stream.progress = Progress(spark, str(tmp_path / "no-progress"))
     with pytest.raises(FreshStartRefused):
         site.drain()
 
@@ -100,6 +100,31 @@ def test_a_quarantined_batch_is_kept_whole_and_recovered_once(site, locator):
     assert_rows(site.stream.totals(), [("XN", "coats", 1), ("XS", "coats", 1)])
 
 
+def test_a_quarantined_batch_that_may_run_again_is_not_recovered(site, locator):
+    site.deliver(event(VIEW))
+    site.drain(on_error=OnError.QUARANTINE, after_write=crash)
+    forget_that_batch_completed(site.stream.progress.folder.path, 0)
+    site.stream.recover(locator)
+    assert_rows(site.drain(), [("XN", "coats", 1)])
+    assert site.stream.quarantine.read().isEmpty()
+
+
+def test_compaction_shortens_what_reports_read_and_spares_an_unfinished_batch(site):
+    for _ in range(2):
+        site.deliver(event(VIEW))
+        site.drain()
+    site.deliver(event(VIEW))
+    with pytest.raises(StreamingQueryException):
+        site.drain(after_write=crash)
+
+    assert_rows(site.stream.compact(), [("XN", "coats", 2, 2, 1)])
+    assert site.stream.partial_counts().count() == 2
+    assert_rows(site.drain(), [("XN", "coats", 3)])
+    for _ in range(2):
+        site.stream.compact()
+        assert_rows(site.stream.partial_counts(), [("XN", "coats", 3, 3, 2)])
+
+
 def test_a_preview_shows_the_first_counts_of_a_batch(site, capsys):
     site.deliver(*(event(VIEW, product_category=f"shelf {n}") for n in range(PREVIEW_ROWS + 5)))
     assert site.drain(preview=True).count() == PREVIEW_ROWS + 5

@@ -7,7 +7,7 @@ import pytest
 from shoptrail.plans.streams import live_tables as jobs
 from shoptrail.schemas import KINDS, VIEW
 from tests.shop import add_file, at, event, messages, odd_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, forget_that_batch_completed
 
 ORDER_FREE_JOBS = [
     jobs.stream_buyer_totals,
@@ -22,13 +22,7 @@ ORDER_FREE_JOBS = [
 DELIVERIES = 3
 
 
-def forget_that_batch_completed(output, batch_id):
-    """Leave the saved progress as a crash just after the batch's write would."""
-    for name in (f"{batch_id}", f".{batch_id}.crc"):
-        (output / "progress" / "commits" / name).unlink()
-
-
-@pytest.mark.parametrize("job", ORDER_FREE_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", ORDER_FREE_JOBS)
 def test_shuffled_deliveries_and_a_crash_give_the_table_of_one_run(spark, tmp_path, job):
     tables, output = odd_tables(seed=1), tmp_path / "output"
     topics = {f"{kind.name}_messages": tables.pop(f"{kind.name}_messages") for kind in KINDS}
@@ -40,7 +34,7 @@ def test_shuffled_deliveries_and_a_crash_give_the_table_of_one_run(spark, tmp_pa
             add_file(inbox, name, rows[delivery::DELIVERIES])
         result = job(spark, inbox, str(output))
         if delivery == 1:
-            forget_that_batch_completed(output, delivery)
+            forget_that_batch_completed(output / "progress", delivery)
     assert_matches_sql(result, job, inbox)
 
 

@@ -40,6 +40,12 @@ def data_files(folder):
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def forget_that_batch_completed(progress, batch_id):
+    """Leave a stream's saved progress as a crash just after the batch's write would."""
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
+        (Path(progress) / "commits" / name).unlink()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
