@@ -44,7 +44,8 @@ def ip_version(ip: Column) -> Column:
 def ipv4_number(ip: Column) -> Column:
     """The unsigned 32-bit value of an IPv4 address, and null for any other text."""
     halves = F.substring_index(ip, ".", 2), F.substring_index(ip, ".", -2)
-    a, b, c, d = (F.substring_index(half, ".", n).try_cast("long") for half in halves for n in (1, -1))
+    octets = (F.substring_index(half, ".", end) for half in halves for end in (1, -1))
+    a, b, c, d = (octet.try_cast("bigint") for octet in octets)
     return F.when(is_ipv4(ip), ((a * 256 + b) * 256 + c) * 256 + d)
 
 

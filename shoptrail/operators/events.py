@@ -21,6 +21,10 @@ def is_success() -> Column:
     return F.col("response_code").eqNullSafe(SUCCESS_CODE)
 
 
+def is_server_error() -> Column:
+    return F.col("response_code").between(500, 599)
+
+
 def successful(events: DataFrame, *required: str) -> DataFrame:
     """The events that succeeded and have a value in every ``required`` field."""
     return events.where((F.col("response_code") == SUCCESS_CODE) & all_present(*required))

@@ -37,8 +37,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     links = WorkingTable(_links(materialize(edges, "edges"), damping), "links", count=F.count("*"))
     spark = edges.sparkSession
     tasks = min(links.figures["count"] // _LINKS_PER_TASK + 1, SHUFFLE_PARTITIONS.of(spark))
+    equal_masses = links.rows.where("chance = 0").select("source", F.lit(1.0).alias("mass"))
     with overridden(spark, {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS.key: tasks}):
-        walked = _walk(links.rows.where("chance = 0").selectExpr("source", "1D AS mass"), links.rows)
+        walked = _walk(equal_masses, links.rows)
         while (walked.figures["largest_change"] or 0) > tolerance:
             superseded, walked = walked, _walk(_extrapolated(walked), links.rows)
             superseded.release()
@@ -63,9 +64,9 @@ def _mass(steps_ago: int) -> str:
 
 
 def _step(masses: DataFrame, links: DataFrame, remembered: int) -> DataFrame:
-    earlier = (f"max(if(chance = 0, {_mass(n)}, NULL)) AS {_mass(n + 1)}" for n in range(remembered))
+    kept = (f"max(if(chance = 0, {_mass(n)}, NULL)) AS {_mass(n + 1)}" for n in range(remembered))
     flows = links.join(masses.hint("shuffle_hash"), "source").groupBy(F.expr("target AS source"))
-    return flows.agg(F.expr("1 + sum(mass * chance) AS mass"), *map(F.expr, earlier))
+    return flows.agg(F.expr("1 + sum(mass * chance) AS mass"), *map(F.expr, kept))
 
 
 def _walk(masses: DataFrame, links: DataFrame) -> WorkingTable:
@@ -94,5 +95,5 @@ def _extrapolated(walked: WorkingTable) -> DataFrame:
     products[upper_half] = products.T[upper_half] = walked.figures["products"]
     ridge = 1e-13 * products.trace() * np.eye(_REMEMBERED_STEPS)
     weights = np.linalg.solve(products + ridge, np.ones(_REMEMBERED_STEPS))
-    terms = (F.col(_mass(n)) * weight for n, weight in enumerate((weights / weights.sum()).tolist()))
+    terms = (F.col(_mass(n)) * float(weight / weights.sum()) for n, weight in enumerate(weights))
     return walked.rows.select("source", sum(terms).alias("mass"))

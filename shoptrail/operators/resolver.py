@@ -66,7 +66,7 @@ class ResolverLocator:
     def _charged(self, addresses: DataFrame) -> DataFrame:
         counted = WorkingTable(addresses, "addresses", count=F.count("*"))
         if (needed := counted.figures["count"]) > self.quota:
-            raise QuotaExceeded(f"{needed} addresses need a lookup; {self.quota} requests are left.")
+            raise QuotaExceeded(f"{needed} lookups are needed, but only {self.quota} are left.")
         self.quota -= needed
         return counted.rows
 

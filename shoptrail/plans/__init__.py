@@ -21,15 +21,15 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name: the public functions of the areas' modules that take a data folder."""
-    jobs = {}
     areas = (area.name for area in pkgutil.iter_modules(__path__, f"{__name__}.") if area.ispkg)
-    for area in areas:
-        for module in pkgutil.iter_modules(import_module(area).__path__, f"{area}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and "data_dir" in inspect.signature(function).parameters:
-                    jobs[name] = function
-    return jobs
+    return {
+        name: function
+        for area in areas
+        for module in pkgutil.iter_modules(import_module(area).__path__, f"{area}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and not name.startswith("_")
+        if "data_dir" in inspect.signature(function).parameters
+    }
 
 
 def expected_sql(job: Job) -> str | None:

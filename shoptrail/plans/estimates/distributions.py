@@ -104,6 +104,6 @@ def country_sample(
 def sample_views_by_country(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Write a weighted sample of views that fits a desktop tool and still covers small countries."""
+    """Write a weighted sample of views that fits a desktop tool and covers small countries."""
     sample = country_sample(archived_views(spark, data_dir), country_locator(spark, data_dir), seed)
     return save_table(sample, job_folder(spark, output, "view-sample"))

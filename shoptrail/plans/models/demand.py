@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.functions.money import is_positive
+from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
 from shoptrail.operators.lookups import as_lookup
@@ -16,18 +17,42 @@ from shoptrail.sources.scratch import materialize
 
 FORECAST_DAYS = 14
 
-# A day this far in the past counts half as much as the latest.
+# The weekly rhythm and the growth are learnt from this many days before the cutoff.
+HISTORY_DAYS = 56
+# About 10% a week. Faster change, such as a launch, is not expected to last.
+MAX_DAILY_GROWTH = 0.014
+# For a category's share, a day this far in the past counts half as much as the latest.
 HALF_LIFE_DAYS = 21
 
 _NOISE = 1e-9
 
 
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(7)).alias("weekday")
+
+
+def _shop_demand(past: DataFrame) -> DataFrame:
+    """The whole shop's ``count`` on each recent ``day`` since its first purchase, 0 included."""
+    first_day = F.greatest(F.min("day"), F.lit(-HISTORY_DAYS))
+    calendar = past.select(F.explode(F.sequence(first_day, F.lit(-1))).alias("day"))
+    days = calendar.join(past, "day", "left").groupBy("day")
+    return days.agg(sum_or_zero("count").alias("count"))
+
+
+def _daily_growth(demand: DataFrame) -> float:
+    """Each weekday's least-squares slope relative to its mean; the median of the seven."""
+    relative = F.try_divide(F.regr_slope("count", "day"), F.avg("count"))
+    slopes = demand.groupBy(_weekday()).agg(relative.alias("slope"))
+    slope = slopes.agg(F.median("slope")).first()[0] or 0.0
+    return max(-MAX_DAILY_GROWTH, min(MAX_DAILY_GROWTH, slope))
+
+
 def demand_forecast(purchases: DataFrame, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
     """Each category's expected and actual purchases on the ``days`` from ``cutoff`` on.
 
-    The forecast is the whole shop's demand on that weekday times the category's share of all
-    demand. Both are recency-weighted means of the days before ``cutoff``. Pooling the weekly rhythm
-    keeps it steady for small categories, whose own weekdays are mostly noise.
+    The forecast is the whole shop's usual demand on that weekday, carried forward at its rate of
+    growth, times the category's share. Usual means the median, so a past sale day does not return
+    in the forecast. Pooling keeps the rhythm steady for small categories, whose own is noise.
     """
     day, count = F.col("day"), F.col("count")
     daily = materialize(
@@ -36,27 +61,24 @@ def demand_forecast(purchases: DataFrame, cutoff: date, days: int = FORECAST_DAY
         .count(),
         "daily-demand",
     )
-    past, weight, weekday = daily.where(day < 0), 2 ** (day / HALF_LIFE_DAYS), F.pmod(day, F.lit(7))
-    weighted = F.sum(weight * count)
-    rhythm = (
-        past.groupBy(day)
-        .agg(F.sum(count).alias("count"))
-        .groupBy(weekday.alias("weekday"))
-        .agg(F.try_divide(weighted, F.sum(weight)).alias("demand"))
-    )
+    past = daily.where(day < 0)
+    demand = _shop_demand(past)
+    growth = F.exp(_daily_growth(demand) * day)
+    rhythm = demand.groupBy(_weekday()).agg(F.median(count / growth).alias("usual"))
+    weighted = F.sum(count * 2 ** (day / HALF_LIFE_DAYS))
     share = F.try_divide("weighted", past.agg(weighted).scalar())
     return (
         past.groupBy("product_category")
         .agg(weighted.alias("weighted"))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .withColumn("weekday", weekday)
+        .withColumn("weekday", _weekday())
         .join(rhythm, "weekday", "left")
         .join(daily, ["product_category", "day"], "left")
         .select(
             "product_category",
             F.date_add(F.lit(cutoff), day).alias("forecast_date"),
             F.coalesce(count, F.lit(0)).alias("actual"),
-            F.coalesce(share * F.col("demand"), F.lit(0.0)).alias("forecast"),
+            F.coalesce(F.col("usual") * growth * share, F.lit(0.0)).alias("forecast"),
         )
     )
 

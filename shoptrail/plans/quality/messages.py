@@ -1,10 +1,12 @@
 """What really arrives on the topics: rejected messages, drifting fields and delays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import MINUTE, seconds_between, utc_date
-from shoptrail.operators.events import for_each_kind, is_success
+from shoptrail.functions.clock import HOUR, MINUTE, seconds_between, utc_date, utc_hour
+from shoptrail.operators.events import for_each_kind, is_success, successful
 from shoptrail.operators.messages import decode, json_object
 from shoptrail.schemas import MESSAGE_KEYS, EventKind
 from shoptrail.sources.scratch import job_folder, materialize
@@ -12,6 +14,8 @@ from shoptrail.sources.tables import append_unseen, read_messages
 
 LATE_AFTER_SECONDS = 10 * MINUTE
 
+WAITS_MINUTES = (0, 1, 10, 60, 120, 360, 1_440, 5_760)
+
 # A topic partition is put in order in stretches of 32,768 offsets.
 STRETCH_BITS = 15
 
@@ -146,3 +150,24 @@ def message_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda kind: decode(read_messages(spark, data_dir, kind), kind, ["timestamp"], keep)
     )
     return delay_profile(materialize(timed, "message-times"))
+
+
+def missed_by_waiting(
+    messages: DataFrame, kind: EventKind, waits: Sequence[int] = WAITS_MINUTES
+) -> DataFrame:
+    """For each wait after the end of an hour, the hour's successes that arrive later still."""
+    events = decode(messages, kind, ["timestamp", "response_code"], keep=["received_at"])
+    overdue = seconds_between(utc_hour("timestamp"), "received_at") - HOUR
+    outcomes = (F.struct(F.lit(wait), F.count_if(overdue > wait * MINUTE)) for wait in waits)
+    return (
+        successful(events, "timestamp")
+        .agg(F.count("*").alias("messages"), F.array(*outcomes).alias("outcomes"))
+        .where(F.col("messages") > 0)
+        .select(F.inline("outcomes").alias("wait_minutes", "missed"), "messages")
+        .withColumn("missed_pct", 100 * F.col("missed") / F.col("messages"))
+    )
+
+
+def waiting_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what hourly counts would miss for each waiting time, to help choose one."""
+    return for_each_kind(lambda kind: missed_by_waiting(read_messages(spark, data_dir, kind), kind))

@@ -112,7 +112,7 @@ def open_interests(events: DataFrame, min_views: int = MIN_OPEN_VIEWS) -> DataFr
 
 
 def abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the reminder audience: products that a visitor kept viewing but has not bought since."""
+    """Build the reminder audience: products a visitor kept viewing but has not bought since."""
     return open_interests(archived_events(spark, data_dir))
 
 

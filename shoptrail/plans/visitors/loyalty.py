@@ -77,7 +77,7 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_bands(buyers: DataFrame) -> list[Row]:
-    """The ``lowest`` and ``highest`` value of each measure that earn each score: 15 rows at most."""
+    """The ``lowest`` and ``highest`` value per measure and score: 15 rows at most."""
     measures = (F.col(name).cast("decimal(38,2)") for name in _SCORED_MEASURES.values())
     values = buyers.select(*measures).unpivot([], None, "measure", "value")
     histogram = materialize(values.groupBy("measure", "value").count(), "measure-values")

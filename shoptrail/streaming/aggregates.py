@@ -11,7 +11,13 @@ from shoptrail.functions.clock import utc_hour
 from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.nulls import all_present, sum_or_zero
 from shoptrail.operators.counts import counts_by_kind
-from shoptrail.operators.events import both_kinds, for_each_kind, is_success, successful
+from shoptrail.operators.events import (
+    both_kinds,
+    for_each_kind,
+    is_server_error,
+    is_success,
+    successful,
+)
 from shoptrail.operators.geolocation import Ipv4Locator
 from shoptrail.operators.messages import decode
 from shoptrail.operators.ranking import top_rows
@@ -66,7 +72,7 @@ class ErrorAlerts(KeyedLiveTable):
             .agg(
                 F.count("*").alias("requests"),
                 F.count_if(~is_success()).alias("failures"),
-                F.count_if(F.col("response_code").between(500, 599)).alias("server_errors"),
+                F.count_if(is_server_error()).alias("server_errors"),
             )
             .withColumns({"failure_rate": failures / requests, "alert": alert})
         )

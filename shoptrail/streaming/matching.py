@@ -84,7 +84,7 @@ class ViewPurchaseMatches(KeyedLiveTable):
         return materialize(reopened.select(*MESSAGE_KEYS, *_MOMENT), "reopened-purchases")
 
     def _candidate_views(self, purchases: DataFrame) -> DataFrame:
-        """The stored views with the visitor and product of a purchase, on a day it looks back to."""
+        """The stored views with the visitor and product of a purchase, on a day it reaches."""
         bought = as_lookup(purchases.select(*VISITOR_PRODUCT).distinct(), "bought-products")
         stored = self._history.read_days(purchases.select(_days_within(-MATCH_SPAN)))
         return stored.join(bought, bought.columns, "semi")

@@ -38,7 +38,8 @@ def test_unique_visitors(spark, data):
 
 
 def test_rolling_visitors(spark, data):
-    daily, rows = audiences_by(data, "timestamp::DATE"), rows_of(approx_rolling_visitors(spark, data))
+    daily = audiences_by(data, "timestamp::DATE")
+    rows = rows_of(approx_rolling_visitors(spark, data))
     assert sorted(row[0] for row in rows) == sorted(daily)
     for day, *estimates in rows:
         spans = ([daily[d] for d in daily if 0 <= (day - d).days < days] for days in (1, 7, 28))

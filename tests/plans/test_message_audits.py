@@ -13,7 +13,7 @@ def test_the_census_is_not_misled_by_text_that_looks_like_json(spark):
     census = field_census(table(spark, "value binary", zip([tangled, tangled, *broken])), VIEW)
     types = {"ip": "string", "a:": "string", "list": "array", "k1": "integer", "twice": "null"}
     types |= dict.fromkeys(["real", "nan", "power"], "number")
-    assert_rows(census, [(field, json_type, 2, field == "ip") for field, json_type in types.items()])
+    assert_rows(census, [(field, types[field], 2, field == "ip") for field in types])
 
 
 def test_disorder_is_seen_across_distant_offsets_but_not_across_partitions(spark):
@@ -21,7 +21,8 @@ def test_disorder_is_seen_across_distant_offsets_but_not_across_partitions(spark
     positions = [(0, 0, at(hours=5)), (0, far, None), (0, 3 * far, at(hours=4)), (1, far, at())]
     timed = table(
         spark,
-        "kind string, received_at timestamp, partition_id long, msg_offset long, timestamp timestamp",
+        "kind string, received_at timestamp, "
+        "partition_id bigint, msg_offset bigint, timestamp timestamp",
         [("view", at(hours=6), *position) for position in positions],
     )
     assert_rows(delay_profile(timed).select("messages", "untimed", "out_of_order"), [(4, 1, 1)])

@@ -206,7 +206,8 @@ class TestForecast:
             SELECT product_category, timestamp::DATE - DATE '2025-02-17', count(*) FROM archive
             WHERE kind = 'purchase' AND response_code = 200 GROUP BY ALL
         """
-        demand = Counter({row[:2]: row[2] for row in ask(sample_data, statement) if None not in row})
+        counts = ask(sample_data, statement)
+        demand = Counter({row[:2]: row[2] for row in counts if None not in row})
         rows = rows_of(forecast_category_demand(spark, sample_data))
         rows = [(category, (day - CUTOFF.date()).days, *rest) for category, day, *rest in rows]
         trained = {category for category, day in demand if day < 0}
@@ -221,8 +222,8 @@ class TestForecast:
         assert_rows(past.drop("actual"), whole)
         assert all(0 <= row.forecast < math.inf for row in whole.collect())
 
-    def test_a_steady_weekly_rhythm_is_continued(self, spark, tmp_path):
-        days = [day for day in range(-42, 0) for _ in range(6 - day % 7)]
+    def test_a_weekly_rhythm_is_continued_and_a_sale_day_is_not(self, spark, tmp_path):
+        days = [day for day in range(-49, 0) for _ in range(6 - day % 7)] + [-16] * 50
         purchases = numbered(event(PURCHASE, timestamp=at(days=day)) for day in days)
         rows = forecast_category_demand(spark, write_tables(tmp_path, purchase_events=purchases))
         assert [row.forecast - row.actual for row in rows.collect()] == pytest.approx([0] * 14)

@@ -45,7 +45,8 @@ def test_redoing_a_day_leaves_the_other_days_as_they_were(spark, tmp_path):
 
 
 def test_catalog_deliveries_can_be_merged_in_any_order_and_twice(spark, odd_data, tmp_path):
-    products, lines = ProductTable(spark, str(tmp_path)), read_table(spark, odd_data, "catalog_lines")
+    lines = read_table(spark, odd_data, "catalog_lines")
+    products = ProductTable(spark, str(tmp_path))
     products.start_from(read_table(spark, odd_data, "product_catalog"))
     for files in ([3], [0, 4], [2, 1], [0]):
         products.merge(lines.where(lines["file_id"].isin(files)))

@@ -251,8 +251,8 @@ def odd_tables(seed=0):
     logged = [fields for kind, fields in _odd_events(rng, 200, START) if kind == PURCHASE]
     hits = [fields | {"hit_id": number} for number, fields in enumerate(logged)]
     checkouts = [
-        fields | {"checkout_id": number, "hit_id": rng.choice([0, 0, number // 2, number, -1, None])}
-        for number, fields in enumerate(reversed(logged))
+        fields | {"checkout_id": n, "hit_id": rng.choice([0, 0, n // 2, n, -1, None])}
+        for n, fields in enumerate(reversed(logged))
     ]
     tables = {
         "page_hits": hits + hits[:9],

@@ -16,7 +16,7 @@ def stationary_scores(nodes, moves, damping=0.85):
 
 
 def chances_to_goal(chain):
-    """Each state's chance to reach the goal. As a source None is the start, as a target the goal."""
+    """Each state's chance to reach the goal. None is the start as a source, else the goal."""
     states = list({None, *(state for pair in chain for state in pair)})
     inner, exits = np.zeros((len(states), len(states))), np.zeros(len(states))
     for (source, target), chance in chain.items():

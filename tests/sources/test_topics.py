@@ -34,7 +34,7 @@ def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spar
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    received = from_kafka_records(table(spark, schema, [(None, b"{}", "shop-view", 1, 7, START)]))
+    schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    received = from_kafka_records(table(spark, schema, [(b"{}", "shop-view", 1, 7, START)]))
     assert received.schema == MESSAGE_SCHEMA
     assert_rows(received, [(7, 1, "shop-view", START, b"{}")])
