@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.compaction import ConsolidatedCounts
 from shoptrail.operators.events import for_each_kind
-from shoptrail.plans.inputs import partial_counts
+from shoptrail.plans.inputs import existing_count_stream, partial_counts
 from shoptrail.schemas import COUNT_KEYS, EventKind
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import read_stored_counts
-from shoptrail.streaming.counting import CountStream
 
 
 def compact_count_folders(
@@ -24,7 +23,7 @@ def compact_count_folders(
 
     def compacted(kind: EventKind) -> DataFrame:
         if counts:
-            rows = CountStream(spark, kind, counts).compact()
+            rows = existing_count_stream(spark, kind, counts).compact()
         else:
             table = ConsolidatedCounts(spark, kind, f"{folder}/{kind.name}")
             rows = table.publish(read_stored_counts(spark, data_dir, kind))

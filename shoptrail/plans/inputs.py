@@ -7,6 +7,7 @@ from shoptrail.operators.events import both_kinds
 from shoptrail.operators.geolocation import DualStackLocator, Ipv4Locator, Ipv6Locator
 from shoptrail.schemas import PLACE_FIELDS, PURCHASE, VIEW, EventKind
 from shoptrail.sources.catalog_file import read_catalog_file
+from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import read_events, read_stored_counts, read_table
 from shoptrail.sources.topics import StoredTopics
 from shoptrail.streaming.counting import CountStream
@@ -33,12 +34,19 @@ def product_catalog(spark: SparkSession, data_dir: str, csv_file: str | None = N
     return read_table(spark, data_dir, "product_catalog")
 
 
+def existing_count_stream(spark: SparkSession, kind: EventKind, output: str) -> CountStream:
+    """A stream that has run under ``output``. A mistyped path must not pass for no traffic."""
+    if not Folder(spark, output).exists():
+        raise FileNotFoundError(output)
+    return CountStream(spark, kind, output)
+
+
 def partial_counts(
     spark: SparkSession, data_dir: str, kind: EventKind, counts: str | None = None
 ) -> DataFrame:
     """The counts that the counting streams keep under ``counts``, or else the data folder's."""
     if counts:
-        return CountStream(spark, kind, counts).partial_counts()
+        return existing_count_stream(spark, kind, counts).partial_counts()
     return read_stored_counts(spark, data_dir, kind)
 
 

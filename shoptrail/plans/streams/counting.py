@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.counts import purchase_shares, traffic_by
 from shoptrail.operators.geolocation import Locator
 from shoptrail.plans.ingest.publishing import publish_shop_events
-from shoptrail.plans.inputs import country_locator, stored_feed
+from shoptrail.plans.inputs import country_locator, existing_count_stream, stored_feed
 from shoptrail.schemas import COUNT_KEYS, KINDS, PURCHASE, VIEW, EventKind
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.topics import FolderTopics, Topics
@@ -90,7 +90,7 @@ def recover_quarantined_batches(
 ) -> DataFrame:
     """Count the batches that the streams under ``output`` set aside, so that reports hold them."""
     locator = locator or country_locator(spark, data_dir)
-    streams = [CountStream(spark, kind, output) for kind in KINDS]
+    streams = [existing_count_stream(spark, kind, output) for kind in KINDS]
     for stream in streams:
         stream.recover(locator)
     return traffic_by(COUNT_KEYS, *(stream.recovered.read() for stream in streams))

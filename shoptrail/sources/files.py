@@ -24,6 +24,9 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._entry())
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._entry())
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
@@ -32,7 +35,7 @@ class Folder:
 
     def is_empty(self) -> bool:
         """Whether there is no file in the folder, at any depth."""
-        return not (self.has("") and self._fs.listFiles(self._entry(), True).hasNext())
+        return not (self.exists() and self._fs.listFiles(self._entry(), True).hasNext())
 
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern, such as ``a/day=*``."""

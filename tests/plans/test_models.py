@@ -1,6 +1,7 @@
 """Models, against direct solutions and against the events that they did not learn from."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -12,11 +13,15 @@ import pytest
 from shoptrail.plans.models.demand import forecast_category_demand
 from shoptrail.plans.models.paths import category_removal_effects, product_pagerank
 from shoptrail.plans.models.propensity import purchase_propensity
-from shoptrail.plans.models.recommendations import recommend_products
+from shoptrail.plans.models.recommendations import (
+    SHOP_TASTE_WEIGHT,
+    recommend_products,
+    recommendations,
+)
 from shoptrail.plans.models.segments import visitor_segments
 from shoptrail.plans.models.similarity import SHRINKAGE, similar_products
 from shoptrail.schemas import PURCHASE, VIEW
-from tests.shop import at, event, numbered, odd_tables, write_tables
+from tests.shop import at, event, events_of, numbered, odd_tables, write_tables
 from tests.solutions import chances_to_goal, stationary_scores
 from tests.support import ask, assert_rows, rows_of
 
@@ -152,6 +157,30 @@ class TestRecommendations:
             assert len(({row.product_id for row in rows} & products) - own) == length
             assert all(math.inf > a.score >= b.score for a, b in pairwise(rows))
 
+    def test_lists_are_those_of_scoring_the_whole_catalog(self, spark, at_any_size):
+        rng, shelves = random.Random(17), ["coats"] * 9 + ["bags"] * 3 + ["", None]
+        shelf = {f"p{number}": rng.choice(shelves) for number in range(80)}
+        sizes = [*range(1, 30), 300, 3_000]
+        known = {str(k): set(rng.choices(list(shelf), range(80, 0, -1), k=k)) for k in sizes}
+        audience = Counter(product for own in known.values() for product in own)
+        shelf_audience = Counter(shelf[product] for product in audience.elements())
+        expected = []
+        for visitor, own in known.items():
+            taste = Counter(shelf[product] for product in own)
+            scores = {
+                p: taste[shelf[p]] * (n / shelf_audience[shelf[p]])
+                + SHOP_TASTE_WEIGHT * n / audience.total()
+                for p, n in audience.items()
+            }
+            best = sorted(scores.keys() - own, key=lambda p: (-scores[p], p))[:10]
+            expected += [(visitor, rank, p, scores[p]) for rank, p in enumerate(best, 1)]
+        views = [
+            event(VIEW, user_id=visitor, product_id=product, product_category=shelf[product])
+            for visitor, own in known.items()
+            for product in own
+        ]
+        assert_rows(recommendations(events_of(spark, views)), expected)
+
     def test_lists_keep_up_with_popularity_and_find_more_niche_products(self, spark, sample_data):
         known, later = self.products_by_visitor(sample_data)
         audience = Counter(product for products in known.values() for product in products)

@@ -13,6 +13,8 @@ from shoptrail.plans.ingest.catalog import ProductTable, upsert_catalog
 from shoptrail.plans.ingest.ranges import FaultyRanges, validate_ip_ranges
 from shoptrail.plans.quality.archive import dedupe_view_events, without_repeats
 from shoptrail.plans.quality.messages import quarantine_rejected_messages
+from shoptrail.plans.streams.counting import recover_quarantined_batches
+from shoptrail.plans.streams.drills import stream_failed_batch_quarantine
 from shoptrail.schemas import KINDS, PURCHASE, VIEW
 from shoptrail.sources.tables import read_stored_counts, read_table
 from tests.shop import TWO_RANGES, add_file, at, event, numbered, write_tables
@@ -74,7 +76,22 @@ def test_count_folders_without_any_file_give_an_empty_report(spark, tmp_path):
     for kind in KINDS:
         (tmp_path / f"stored_{kind.name}_counts.parquet").mkdir()
     assert report_traffic_by_country(spark, str(tmp_path)).collect() == []
-    assert report_traffic_by_country(spark, "", counts=str(tmp_path / "not-yet")).collect() == []
+    assert report_traffic_by_country(spark, "", counts=str(tmp_path)).collect() == []
+
+
+def test_a_mistyped_count_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        report_traffic_by_country(spark, "", counts=str(tmp_path / "elsewhere"))
+
+
+def test_reports_on_a_stream_survive_recovery_and_compaction(spark, odd_data, tmp_path):
+    drill = stream_failed_batch_quarantine(spark, odd_data, str(tmp_path), date(2025, 3, 4))
+    expected = drill.groupBy().sum().first()
+    recovered = recover_quarantined_batches(spark, odd_data, str(tmp_path))
+    assert recovered.groupBy().sum().first() == (0, expected[1]) != (0, 0)
+    compact_count_folders(spark, odd_data, counts=str(tmp_path))
+    report = report_traffic_by_country(spark, odd_data, counts=str(tmp_path))
+    assert report.groupBy().sum().first() == (0, sum(expected))
 
 
 def test_the_cleaned_archive_has_all_fields_and_no_repeats(spark, odd_data, tmp_path):

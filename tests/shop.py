@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptrail.operators.events import both_kinds
 from shoptrail.schemas import KINDS, PRODUCT_SCHEMA, PURCHASE, TABLE_SCHEMAS, VIEW
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -101,6 +102,15 @@ def table(spark, schema, rows):
     return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
+def archive(spark, kind, events):
+    return table(spark, f"{kind.name}_events", numbered(events))
+
+
+def events_of(spark, views, purchases=()):
+    """Both archives in one DataFrame."""
+    return both_kinds(archive(spark, VIEW, views), archive(spark, PURCHASE, purchases))
+
+
 def add_file(folder, name, rows):
     """Add one Parquet file to a table of a data folder."""
     path = Path(folder) / f"{name}.parquet"

@@ -1,5 +1,8 @@
 """The command line, driven as a user would."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shoptrail.cli import build_parser, run
@@ -31,6 +34,11 @@ def test_every_job_is_a_subcommand_with_its_own_help(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_list_of_jobs_is_complete():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(all_jobs())
+
+
 @pytest.mark.parametrize("line", ["enrich_views --rate -1", "enrich_views --conf x", "no_such_job"])
 def test_bad_arguments_are_refused(line):
     with pytest.raises(SystemExit, match="2"):
