@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.sampling import lot
 from shoptrail.settings import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import WorkingTable, materialize
 
 _SLICE = "_slice"
 
@@ -85,7 +85,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     if not hot:
         return OrderedRows(keys, order, rows, None)
     is_hot = F.xxhash64(*keys).isin(hot)
-    sliced = _in_slices(rows.where(is_hot), keys, order)
+    # Slicing reads its input twice, which should not mean two more scans of the whole table.
+    hot_rows = WorkingTable(rows.where(is_hot), "hot-rows")
+    sliced = _in_slices(hot_rows.rows, keys, order)
+    hot_rows.release()
     return OrderedRows(keys, order, rows.where(~is_hot), sliced)
 
 
@@ -163,7 +166,7 @@ class OrderedRows:
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range bounds come from sampling, so the slices are stored: every reader sees the same."""
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*keys, *order)
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 

@@ -7,7 +7,7 @@ is their own history, smoothed towards the whole shop's. Only sums are needed to
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_midnight
@@ -41,72 +41,96 @@ def recommendations(events: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     shelf = F.xxhash64("product_section", "product_category").bitwiseOR(1)
     pairs = successful(events, *VISITOR_PRODUCT).groupBy(*VISITOR_PRODUCT)
     known = WorkingTable(pairs.agg(F.min(shelf).alias("shelf")), "known", pairs=F.count("*"))
-    charts = as_lookup(_charts(known.rows), "charts")
+    charts = as_lookup(_charts(known.rows, known.figures["pairs"]), "charts")
 
     # Each visitor has a row per product at most. All steps below share this one shuffle.
     tasks = SHUFFLE_PARTITIONS.of(events.sparkSession)
     history = known.rows.select(*VISITOR_PRODUCT).repartition(tasks, "user_id")
-    known_places = history.join(charts, "product_id").select("user_id", "shelf", "place")
-    own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("known") * F.col("share")).otherwise(0)
-    shop_taste = SHOP_TASTE_WEIGHT * F.col("audience") / known.figures["pairs"]
+    known_places = _numbered(history.join(charts, "product_id").select("user_id", "shelf", "place"))
     candidates = (
-        _first_new_places(known_places, length)
+        _first_new_places(_with_bar(known_places, charts, length), length)
         .join(charts, ["shelf", "place"])
+        .where(_score() >= F.col("bar"))
         .groupBy(*VISITOR_PRODUCT)
-        .agg(F.max(own_taste + shop_taste).alias("score"))
+        .agg(F.max(_score()).alias("score"))
     )
     best = top_rows(candidates, ["user_id"], [F.desc("score"), "product_id"], length)
     return best.select("user_id", "rank", "product_id", "score")
 
 
-def _charts(known: DataFrame) -> DataFrame:
-    """Each shelf's products by falling ``audience``: their ``place`` from 0 and their ``share``.
+def _score() -> Column:
+    """A chart entry's score for a visitor to whom so many of the chart's products are ``known``."""
+    return F.col("known") * F.col("share") + F.col("shop_taste")
+
+
+def _charts(known: DataFrame, pairs: int) -> DataFrame:
+    """Each shelf's products by falling audience: their ``place`` from 0 and their ``share``.
 
     A product is charted on the shelf where most of its visitors found it, and in the whole shop.
     """
-    usual_shelf = F.max(F.struct("count", "shelf"))["shelf"]
+    usual_shelf, audience = F.max(F.struct("count", "shelf"))["shelf"], F.col("audience")
     entries = materialize(
         known.groupBy("product_id", "shelf")
         .count()
         .groupBy("product_id")
         .agg(usual_shelf.alias("shelf"), F.sum("count").alias("audience"))
         .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
-        .withColumn("falling", -F.col("audience")),
+        .withColumn("falling", -audience),
         "chart-entries",
     )
-    totals = entries.groupBy("shelf").agg(F.sum("audience").alias("total"))
+    totals = entries.groupBy("shelf").agg(F.sum(audience).alias("total"))
+    share = F.when(F.col("shelf") != _WHOLE_SHOP, audience / F.col("total")).otherwise(0)
     return (
         in_order(entries, ["shelf"], ["falling", "product_id"])
         .look_back(place=sum_of(F.lit(1)))
         .rows()
         .join(as_lookup(totals, "shelves"), "shelf")
-        .withColumn("share", F.col("audience") / F.col("total"))
-        .select("shelf", "place", "product_id", "audience", "share")
+        .withColumns({"share": share, "shop_taste": SHOP_TASTE_WEIGHT * audience / pairs})
+        .select("shelf", "place", "product_id", "share", "shop_taste")
+    )
+
+
+def _numbered(known_places: DataFrame) -> DataFrame:
+    """Each place as the ``nth`` of a visitor's ``known`` ones in a chart, with the ``previous``."""
+    chart = Window.partitionBy("user_id", "shelf").orderBy("place")
+    whole_chart = chart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return known_places.withColumns(
+        {
+            "previous": F.lag("place", default=-1).over(chart),
+            "nth": F.row_number().over(chart),
+            "known": F.count("*").over(whole_chart),
+        }
+    )
+
+
+def _with_bar(known_places: DataFrame, charts: DataFrame, length: int) -> DataFrame:
+    """Add ``bar``, a score that ``length`` of the visitor's candidates are sure to reach.
+
+    A chart's first ``length + known`` places hold enough new products, so the last sets a bar.
+    """
+    highest = F.max(_score()).over(Window.partitionBy("user_id"))
+    return (
+        known_places.withColumn("last_needed", length + F.col("known") - 1)
+        .join(charts.withColumnRenamed("place", "last_needed"), ["shelf", "last_needed"], "left")
+        .withColumn("bar", F.coalesce(highest, F.lit(0)))
     )
 
 
 def _first_new_places(known_places: DataFrame, length: int) -> DataFrame:
-    """The first ``length`` places of each chart that a visitor has left out, and how many not.
+    """The first ``length`` places of each chart that a visitor has left out.
 
     They lie in the gaps before each known place and after the last. A place that follows k known
     ones is among the first new ones if it is below ``length`` + k.
     """
-    chart = Window.partitionBy("user_id", "shelf").orderBy("place")
-    whole_chart = chart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place, nth, known = F.col("place"), F.col("nth"), F.col("known")
     gap_before = F.col("previous") + 1, F.least(place, length + nth - 1) - 1
     gap_after = F.when(nth == known, place + 1), length + known - 1
-    neighbours = {
-        "previous": F.lag(place, default=-1).over(chart),
-        "nth": F.row_number().over(chart),
-        "known": F.count("*").over(whole_chart),
-    }
     gaps = F.stack(F.lit(2), *gap_before, *gap_after).alias("first", "last")
+    kept = "user_id", "shelf", "known", "bar"
     return (
-        known_places.withColumns(neighbours)
-        .select("user_id", "shelf", known, gaps)
+        known_places.select(*kept, gaps)
         .where(F.col("first") <= F.col("last"))
-        .select("user_id", "shelf", known, F.explode(F.sequence("first", "last")).alias("place"))
+        .select(*kept, F.explode(F.sequence("first", "last")).alias("place"))
     )
 
 

@@ -10,9 +10,11 @@ from shoptrail.functions.clock import utc_date
 from shoptrail.functions.money import EURO_RATE, Rate
 from shoptrail.operators.events import enrich, successful
 from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.lookups import as_lookup
 from shoptrail.operators.messages import decode
 from shoptrail.schemas import MESSAGE_KEYS, PURCHASE, VIEW
 from shoptrail.sources.day_folder import DayFolder
+from shoptrail.sources.scratch import scratch_scope
 from shoptrail.streaming.live_table import LiveTable
 from shoptrail.streaming.running import Feed, cached
 
@@ -77,9 +79,15 @@ class DistinctPurchases(LiveTable):
         return writer.foreachBatch(lambda batch, _: self._store_unseen(batch))
 
     def _store_unseen(self, batch: DataFrame) -> None:
-        with cached(batch):
-            seen = self._table.read_days(batch)
-            self._table.append(batch.dropDuplicates(["digest"]).join(seen, "digest", "anti"))
+        distinct = batch.dropDuplicates(["digest"])
+        if self.folder.is_empty():
+            self._table.append(distinct)
+            return
+        with cached(distinct), scratch_scope():
+            # A day holds far more than a batch, so it is narrowed down before it is shuffled.
+            offered = as_lookup(distinct.select("digest"), "digests")
+            seen = self._table.read_days(distinct).join(offered, "digest", "semi")
+            self._table.append(distinct.join(seen, "digest", "anti"))
 
 
 class ClosedWindows(LiveTable):

@@ -13,3 +13,17 @@ def test_a_lookup_is_broadcast_by_its_real_size_however_well_it_compresses(spark
     with overridden(spark, {BROADCAST_MAX_BYTES.key: 50_000}):
         assert "BroadcastHashJoin" in join_plan(10)
         assert "Broadcast" not in join_plan(1_000)
+
+
+def test_beyond_the_limit_a_hot_key_is_split_over_tasks(spark, as_if_huge):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS load")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with overridden(spark, scaled_down):
+        joined = rows.repartition(8).join(as_lookup(spark.range(999).toDF("key"), "keys"), "key")
+        totals = joined.groupBy("key").sum("load")
+        totals.collect()
+    assert "skew=true" in plan_of(totals)
