@@ -49,13 +49,15 @@ def ipv4_number(ip: Column) -> Column:
     return F.when(is_ipv4(ip), ((a * 256 + b) * 256 + c) * 256 + d)
 
 
+def _group_digits(group: Column) -> Column:
+    """One IPv6 group as four hex digits, or an embedded IPv4 address as eight."""
+    return F.coalesce(F.lpad(F.hex(ipv4_number(group)), 8, "0"), F.lpad(group, 4, "0"))
+
+
 def ipv6_digits(ip: Column) -> Column:
     """An IPv6 address as 32 lower-case hex digits, which sort like its value; else null."""
-    bare = F.substring_index(ip, "%", 1)
-    dotted = bare.contains(".")
-    groups = F.when(dotted, F.regexp_replace(bare, r"[^:]+\z", "")).otherwise(bare)
-    padded = F.regexp_replace(F.regexp_replace(groups, "([^:]+)", "000$1"), "[^:]*([^:]{4})", "$1")
-    head, tail = (F.translate(F.split_part(padded, F.lit("::"), F.lit(n)), ":", "") for n in (1, 2))
-    ipv4_tail = F.when(dotted, F.lpad(F.hex(ipv4_number(F.substring_index(bare, ":", -1))), 8, "0"))
-    rest = F.lpad(F.concat_ws("", tail, ipv4_tail), IPV6_DIGITS - F.length(head), F.lit("0"))
-    return F.when(is_ipv6(ip), F.lower(F.concat(head, rest)))
+    without_zone = F.substring_index(ip, "%", 1)
+    sides = (F.split_part(without_zone, F.lit("::"), F.lit(side)) for side in (1, 2))
+    groups = (F.regexp_extract_all(side, F.lit("([^:]+)")) for side in sides)
+    head, tail = (F.array_join(F.transform(side, _group_digits), "") for side in groups)
+    return F.when(is_ipv6(ip), F.lower(F.overlay(F.lpad(tail, IPV6_DIGITS, "0"), head, 1)))

@@ -1,5 +1,6 @@
 WITH cuts AS (
-    SELECT DISTINCT least(greatest(unnest([ip_start, ip_end + 1]), 0), 4294967296) AS cut
+    SELECT DISTINCT
+        least(greatest(unnest([ip_start, least(ip_end, 4294967295) + 1]), 0), 4294967296) AS cut
     FROM ip_ranges
 ), owners AS (
     SELECT cut, arg_min(country, range_id) AS country

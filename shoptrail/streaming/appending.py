@@ -94,7 +94,8 @@ class ClosedWindows(LiveTable):
     """Final view counts per category and hour, published once the hour has had time to fill.
 
     An hour closes when a view is seen that lies ``WINDOW_WAIT`` past its end. Spark then appends
-    its counts, drops its state and ignores stragglers, so memory stays bounded.
+    its counts, drops its state and ignores stragglers, so memory stays bounded. Hours before 1970
+    count as closed from the start.
     """
 
     schema = "window_start timestamp, product_category string, total_views bigint"

@@ -1,10 +1,9 @@
 """Every job whose result can be stated in SQL is held to that statement."""
 
-from inspect import signature
-
 import pytest
 
 from shoptrail.plans import all_jobs, expected_sql
+from shoptrail.plans.streams.counting import recover_quarantined_batches
 from tests.support import assert_matches_sql
 
 JOBS = list(all_jobs().values())
@@ -18,5 +17,5 @@ def test_job_gives_what_its_sql_states(spark, data, job):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_gives_no_rows_for_empty_tables(spark, empty_data, tmp_path, job):
-    folder = {"output": str(tmp_path / "output")} if "output" in signature(job).parameters else {}
-    assert job(spark, empty_data, **folder).collect() == []
+    count_folder = [str(tmp_path)] if job is recover_quarantined_batches else []
+    assert job(spark, empty_data, *count_folder).collect() == []
