@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 MICROS_PER_SECOND = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def period_number(time: Column | str, seconds: int) -> Column:
@@ -33,6 +34,6 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
 
 
-def utc_midnight(day: date) -> Column:
+def utc_midnight(day: date) -> datetime:
     """The day's first instant. Unlike a computed date, a bound on a time reaches the file scan."""
-    return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)

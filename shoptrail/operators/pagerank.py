@@ -19,6 +19,8 @@ TOLERANCE = 1e-8
 _STEPS_PER_PASS = 16
 # The last steps of a pass, from which the start of the next is extrapolated.
 _REMEMBERED_STEPS = 8
+# Extrapolation is not sure to converge, as plain passes are, so it is given up after this many.
+_EXTRAPOLATED_PASSES = 10
 _LINKS_PER_TASK = 25_000
 
 # All steps have the same shape and size, so they need no replanning and can share compiled code.
@@ -39,10 +41,12 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     tasks = min(links.figures["count"] // _LINKS_PER_TASK + 1, SHUFFLE_PARTITIONS.of(spark))
     equal_masses = links.rows.where("chance = 0").select("source", F.lit(1.0).alias("mass"))
     with overridden(spark, {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS.key: tasks}):
-        walked = _walk(equal_masses, links.rows)
+        walked, passes = _walk(equal_masses, links.rows), 1
         while (walked.figures["largest_change"] or 0) > tolerance:
-            superseded, walked = walked, _walk(_extrapolated(walked), links.rows)
+            start = _extrapolated(walked) if passes <= _EXTRAPOLATED_PASSES else walked.rows
+            superseded, walked = walked, _walk(start, links.rows)
             superseded.release()
+            passes += 1
     score = F.col("mass") / F.lit(walked.figures["total"])
     return walked.rows.select(F.col("source").alias("node"), score.alias("score"))
 

@@ -1,16 +1,17 @@
 """Count tables that are maintained in batches: running totals, and counts by event day."""
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import utc_date, utc_midnight
+from shoptrail.functions.clock import EPOCH, utc_date, utc_midnight
 from shoptrail.operators.counts import count_messages, counts_by_kind, traffic_by
 from shoptrail.operators.events import on_days, successful
 from shoptrail.operators.geolocation import Locator
 from shoptrail.plans.inputs import archived_events, country_locator
-from shoptrail.schemas import COUNT_KEYS, KINDS
+from shoptrail.schemas import COUNT_KEYS, KINDS, PURCHASE, VIEW, EventKind
 from shoptrail.sources.day_folder import DayFolder
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import read_messages, read_stored_counts
@@ -20,26 +21,41 @@ _TOTALS = "country string, product_category string, total_views bigint, total_pu
 
 
 class RunningTotals:
-    """All-time views and purchases per country and category, grown by named increments."""
+    """All-time views and purchases per country and category, grown by increments.
+
+    An increment holds the messages received from the end of the one before until its own end. The
+    ends are recorded in the same atomic step as the sums, so no message is ever merged twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, _TOTALS, COUNT_KEYS)
 
-    def applied(self) -> list[str]:
-        """Names of the increments that the table includes."""
-        return self.table.notes().get("increments", [])
+    def start_from(self, *partials: DataFrame) -> None:
+        """Store the sums of earlier partial counts, unless the table exists already."""
+        if not self.table.exists():
+            self.table.replace(traffic_by(COUNT_KEYS, *partials))
+
+    def applied(self) -> list[datetime]:
+        """The ends of the increments that the table includes, in order."""
+        return [datetime.fromisoformat(end) for end in self.table.notes().get("increments", [])]
+
+    def merge(self, topics: Mapping[EventKind, DataFrame], locator: Locator, end: datetime) -> bool:
+        """Add the messages received before ``end``. False means that they were all in already."""
+        applied, is_new = self.applied(), F.col("received_at") < end
+        if applied:
+            if end <= applied[-1]:
+                return False
+            is_new &= F.col("received_at") >= applied[-1]
+        counts = (count_messages(topics[kind].where(is_new), kind, locator) for kind in KINDS)
+        notes = {"increments": [time.isoformat() for time in (*applied, end)]}
+        self.table.replace(traffic_by(COUNT_KEYS, self.table.read(), *counts), notes)
+        return True
 
-    def merge(self, increment: str, *partials: DataFrame) -> bool:
-        """Add partial counts, unless this increment is in already. Says whether they were added.
 
-        The name is recorded in the same atomic step as the sums, so a retry is always safe.
-        """
-        applied = self.applied()
-        if increment in applied:
-            return False
-        totals = traffic_by(COUNT_KEYS, self.table.read(), *partials)
-        self.table.replace(totals, notes={"increments": [*applied, increment]})
-        return True
+def _just_after_newest(topics: Mapping[EventKind, DataFrame]) -> datetime | None:
+    messages = topics[VIEW].unionByName(topics[PURCHASE])
+    (newest,) = messages.agg(F.unix_micros(F.max("received_at"))).first()
+    return None if newest is None else EPOCH + timedelta(microseconds=newest + 1)
 
 
 def merge_new_counts(
@@ -47,25 +63,17 @@ def merge_new_counts(
 ) -> DataFrame:
     """Merge the counts of new messages into running totals that start from the stored history.
 
-    The messages come in two increments, received before and from ``split``. The last one is
-    submitted twice, as a scheduler's retry would, and is turned down the second time.
+    A run takes what was received since the last one, in two increments: before ``split`` and from
+    it on. The second is submitted twice, as a scheduler's retry would, and is then turned down.
+    Both copies of the topics must be complete up to the newest message in either.
     """
     totals = RunningTotals(spark, job_folder(spark, output, "running-totals"))
-    totals.merge("history", *(read_stored_counts(spark, data_dir, kind) for kind in KINDS))
-
-    locator = country_locator(spark, data_dir)
-
-    def submit(increment: str, belongs: Column) -> None:
-        counts = (
-            count_messages(read_messages(spark, data_dir, kind).where(belongs), kind, locator)
-            for kind in KINDS
-        )
-        totals.merge(increment, *counts)
-
-    is_early = F.col("received_at") < utc_midnight(split)
-    submit(f"before {split}", is_early)
-    submit(f"from {split}", ~is_early)
-    submit(f"from {split}", ~is_early)
+    totals.start_from(*(read_stored_counts(spark, data_dir, kind) for kind in KINDS))
+    topics = {kind: read_messages(spark, data_dir, kind) for kind in KINDS}
+    if last_end := _just_after_newest(topics):
+        locator = country_locator(spark, data_dir)
+        for end in (min(utc_midnight(split), last_end), last_end, last_end):
+            totals.merge(topics, locator, end)
     return totals.table.read()
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import utc_date, utc_week
 from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.nulls import all_present, sum_or_zero
-from shoptrail.operators.events import is_success, successful
+from shoptrail.operators.events import successful
 from shoptrail.operators.ordering import in_order, sum_of
-from shoptrail.plans.inputs import archived_events, archived_purchases
+from shoptrail.plans.inputs import archived_events, archived_purchases, archived_views
 from shoptrail.sources.scratch import materialize
 
 TOP_SCORE = 5
@@ -17,42 +17,41 @@ TOP_SCORE = 5
 _SCORED_MEASURES = {"r_score": "last_day", "f_score": "frequency", "m_score": "monetary"}
 
 
-def funnel_stages(events: DataFrame) -> DataFrame:
+def funnel_stages(views: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per category: its viewers, and those who went on to try, to buy, and to buy on another day.
 
-    Only the last attempt, and the last purchase of each day, can decide whether a stage was
-    reached. A visitor's history shrinks to those by plain aggregation, without a join.
+    Three times decide how far a visitor got: the last attempt, the last purchase, and the last
+    purchase on an earlier day. Each is a maximum, so views and purchases are never joined.
     """
-    is_purchase, timestamp, entry = F.col("is_purchase"), F.col("timestamp"), F.col("entry")
-    purchase_day = F.when(is_purchase & is_success(), utc_date(timestamp))
-    last_of_day = F.when(F.col("purchase_day").isNotNull(), F.col("last_attempt"))
+    visitor, timestamp = ["product_category", "user_id"], F.col("timestamp")
+    known = all_present("user_id", "timestamp")
+    entries = successful(views).where(known).select(*visitor, timestamp.alias("entry"))
+    attempts = purchases.where(known).select(*visitor, timestamp.alias("attempt"))
+    day_before = F.lag("purchase").over(Window.partitionBy(*visitor).orderBy("purchase"))
+    buying_days = (
+        successful(purchases)
+        .where(known)
+        .groupBy(*visitor, utc_date(timestamp))
+        .agg(F.max(timestamp).alias("purchase"))
+        .select(*visitor, "purchase", day_before.alias("earlier_purchase"))
+    )
+    stages = {"attempters": "attempt", "buyers": "purchase", "repeat_buyers": "earlier_purchase"}
     visitors = (
-        events.where(all_present("user_id", "timestamp") & (is_purchase | is_success()))
-        .groupBy("product_category", "user_id", purchase_day.alias("purchase_day"))
-        .agg(
-            F.min(F.when(~is_purchase, timestamp)).alias("entry"),
-            F.max(F.when(is_purchase, timestamp)).alias("last_attempt"),
-        )
-        .groupBy("product_category", "user_id")
-        .agg(
-            F.min(entry).alias("entry"),
-            F.max("last_attempt").alias("last_attempt"),
-            F.collect_list(last_of_day).alias("daily_purchases"),
-        )
-        .where(entry.isNotNull())
-        .withColumn("buying_days", F.size(F.filter("daily_purchases", lambda time: time >= entry)))
+        entries.unionByName(attempts, allowMissingColumns=True)
+        .unionByName(buying_days, allowMissingColumns=True)
+        .groupBy(*visitor)
+        .agg(F.min("entry").alias("entry"), *(F.max(time).alias(time) for time in stages.values()))
+        .where(F.col("entry").isNotNull())
     )
     return visitors.groupBy("product_category").agg(
         F.count("*").alias("viewers"),
-        F.count_if(F.col("last_attempt") >= entry).alias("attempters"),
-        F.count_if(F.col("buying_days") >= 1).alias("buyers"),
-        F.count_if(F.col("buying_days") >= 2).alias("repeat_buyers"),
+        *(F.count_if(F.col(time) >= F.col("entry")).alias(name) for name, time in stages.items()),
     )
 
 
 def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each category's visitors from first view to checkout, purchase and repeat purchase."""
-    return funnel_stages(archived_events(spark, data_dir))
+    return funnel_stages(archived_views(spark, data_dir), archived_purchases(spark, data_dir))
 
 
 def cohort_activity(events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from shoptrail.plans.streams.counting import recover_quarantined_batches
 from shoptrail.plans.streams.drills import stream_failed_batch_quarantine
 from shoptrail.schemas import KINDS, PURCHASE, VIEW
 from shoptrail.sources.tables import read_stored_counts, read_table
-from tests.shop import TWO_RANGES, add_file, at, event, numbered, write_tables
+from tests.shop import TWO_RANGES, add_file, at, event, messages, numbered, write_tables
 from tests.support import assert_matches_sql, assert_rows
 
 REPEATABLE_JOBS = [
@@ -35,6 +35,16 @@ def test_a_second_run_into_the_same_folder_changes_nothing(spark, odd_data, tmp_
     assert_matches_sql(job(spark, odd_data, str(tmp_path)), job, odd_data)
 
 
+def test_later_runs_merge_only_newer_messages_wherever_they_are_split(spark, tmp_path):
+    views = messages(VIEW, [event(VIEW)] * 200)
+    history = [(0, "XN", "coats", 1_000)]
+    data = write_tables(tmp_path / "data", stored_view_counts=history, ip_ranges=TWO_RANGES)
+    for delivery, split in ((views[:70], date(2025, 3, 9)), (views[70:], date(2025, 3, 5))):
+        add_file(data, "view_messages", delivery)
+        totals = merge_new_counts(spark, data, str(tmp_path / "totals"), split)
+    assert_rows(totals, [("XN", "coats", 1_200, 0)])
+
+
 def test_redoing_a_day_leaves_the_other_days_as_they_were(spark, tmp_path):
     views = numbered(event(VIEW, timestamp=time) for time in [at(), at(days=1), None] * 2)
     data = write_tables(tmp_path / "data", view_events=views[:3], ip_ranges=TWO_RANGES)
