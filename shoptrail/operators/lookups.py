@@ -1,5 +1,7 @@
 """Lookup sides of joins: measured first, and broadcast only if they turn out small."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -10,6 +12,8 @@ from shoptrail.sources.scratch import WorkingTable
 # Allowance for a value's fixed-width slot, padding and null flag in one of Spark's rows.
 _BYTES_PER_VALUE = 16
 
+log = logging.getLogger(__name__)
+
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType | MapType):
@@ -29,7 +33,10 @@ class Lookup(WorkingTable):
     def __init__(self, rows: DataFrame, label: str, **figures: Column):
         row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
         super().__init__(rows, label, bytes=F.sum(row_bytes), **figures)
-        self.is_small = (self.figures["bytes"] or 0) <= BROADCAST_MAX_BYTES.of(rows.sparkSession)
+        size = self.figures["bytes"] or 0
+        self.is_small = size <= BROADCAST_MAX_BYTES.of(rows.sparkSession)
+        if not self.is_small:
+            log.info("Lookup %s has %d bytes, so its joins will shuffle", label, size)
 
     def for_join(self) -> DataFrame:
         """The rows, marked with the way to join them.

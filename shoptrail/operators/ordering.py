@@ -11,6 +11,7 @@ gives the same result as that window, but spreads such keys over the whole clust
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -27,6 +28,8 @@ _SLICE = "_slice"
 # Sample rows expected of the smallest key that may be called hot.
 _EVIDENCE_ROWS = 200
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -84,6 +87,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     hot = hot_keys(rows, keys, order)
     if not hot:
         return OrderedRows(keys, order, rows, None)
+    log.info("Spreading %d hot keys of %s over tasks", len(hot), ", ".join(keys))
     is_hot = F.xxhash64(*keys).isin(hot)
     # Slicing reads its input twice, which should not mean two more scans of the whole table.
     hot_rows = WorkingTable(rows.where(is_hot), "hot-rows")

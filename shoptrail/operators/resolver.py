@@ -1,5 +1,7 @@
 """Geolocation through a per-address lookup, for teams that have a service but no range table."""
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from ipaddress import IPv4Address
 
@@ -21,6 +23,8 @@ Resolver = Callable[[str], Iterable[str | None]]
 
 _ANSWER_SCHEMA = "ip string, city string, region string, country string, loc string"
 
+log = logging.getLogger(__name__)
+
 
 class QuotaExceeded(RuntimeError):
     """There are more addresses to look up than the resolver may still be asked about."""
@@ -72,18 +76,21 @@ class ResolverLocator:
 
 
 def _asking(resolver: Resolver) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def answer(ip: str) -> tuple[str | None, ...] | None:
-        try:
-            city, region, country, loc = (v if v is None else str(v) for v in resolver(ip))
-        except Exception:
-            # The resolver is the caller's code: however it fails, only this address is affected.
-            return None
-        return ip, city, region, country, loc
-
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        failures: Counter[str] = Counter()
         for batch in batches:
-            answers = [found for ip in batch["ip"] if (found := answer(ip))]
+            answers = []
+            for ip in batch["ip"]:
+                try:
+                    city, region, country, loc = (v if v is None else str(v) for v in resolver(ip))
+                except Exception as error:
+                    # However the caller's code fails, only this address is affected.
+                    failures[type(error).__name__] += 1
+                else:
+                    answers.append((ip, city, region, country, loc))
             yield pd.DataFrame(answers, columns=["ip", *PLACE_FIELDS])
+        if failures:
+            log.warning("Lookups that failed in this task: %s", dict(failures))
 
     return ask
 

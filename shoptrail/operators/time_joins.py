@@ -34,14 +34,12 @@ def attach_nearest(
     earliest mark up to ``within`` after. Among simultaneous marks the highest ``event_id`` wins.
     """
     at = F.unix_micros("timestamp") * (-1 if ahead else 1)
+    columns = dict.fromkeys([*keys, "timestamp", "event_id", *carry])
     entries = marks.where(all_present(*keys, "timestamp")).select(
-        *keys,
-        "event_id",
-        at.alias("_at"),
-        F.lit(_ENTERS).alias("_turn"),
-        F.struct("timestamp", *carry).alias("_mark"),
+        *columns, at.alias("_at"), F.lit(_ENTERS).alias("_turn")
     )
-    matched = _sweep(probes, entries, keys, at, ["event_id"], nearest=last_of("_mark"))
+    mark = F.when(F.col("_turn") == _ENTERS, F.struct("timestamp", *carry))
+    matched = _sweep(probes, entries, keys, at, ["event_id"], nearest=last_of(mark))
     in_reach = F.abs(seconds_between("nearest.timestamp", "timestamp")) <= within.total_seconds()
     return matched.withColumn("nearest", F.when(in_reach, F.col("nearest")))
 
