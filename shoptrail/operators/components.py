@@ -16,20 +16,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first one's. A node that is linked only to itself is left out.
     """
     graph = WorkingTable(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
-    passes: list[DataFrame] = []
-    while True:
-        picks = Lookup(_picks(graph.rows, salt=len(passes)), "picks")
-        if not passes:
-            nodes = picks.rows.select("node", F.col("node").alias("component"))
-        passes.append(picks.for_join())
+    passes: list[Lookup] = []
+    while not passes or graph.figures["edges"] > 0:
+        passes.append(Lookup(_picks(graph.rows, salt=len(passes)), "picks"))
         contracted = WorkingTable(_contracted(graph.rows, passes[-1]), "edges", edges=F.count("*"))
         graph.release()
         graph = contracted
-        if graph.figures["edges"] == 0:
-            break
-    for picks in passes:
-        nodes = _merged(nodes, "component", picks)
-    return nodes
+
+    # Going backwards, each pass's nodes are joined only with the fewer ones of the next.
+    components = _merges(passes.pop())
+    for picks in reversed(passes):
+        components = _replaced(_merges(picks), "component", components)
+    return components
 
 
 def _picks(edges: DataFrame, salt: int) -> DataFrame:
@@ -42,14 +40,22 @@ def _picks(edges: DataFrame, salt: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lot")["id"].alias("pick"))
 
 
-def _merged(rows: DataFrame, column: str, picks: DataFrame) -> DataFrame:
+def _replaced(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Look ``column`` up in a table of old and new values. Those that it lacks stay as they are."""
+    matched = rows.join(mapping.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
+    return matched.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+
+
+def _merged(rows: DataFrame, column: str, picks: Lookup) -> DataFrame:
     """Replace each node in ``column`` by the pick of its pick."""
-    for _ in range(2):
-        rows = rows.join(picks.toDF("_node", "_pick"), F.col(column) == F.col("_node"), "left")
-        rows = rows.withColumn(column, F.coalesce("_pick", column)).drop("_node", "_pick")
-    return rows
+    return _replaced(_replaced(rows, column, picks.for_join()), column, picks.for_join())
+
+
+def _merges(picks: Lookup) -> DataFrame:
+    """Each ``node`` of one pass, and the ``component`` that it became part of in that pass."""
+    return _replaced(picks.rows.toDF("node", "component"), "component", picks.for_join())
 
 
-def _contracted(edges: DataFrame, picks: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, picks: Lookup) -> DataFrame:
     between = _merged(_merged(edges, "a", picks), "b", picks).where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -145,13 +145,6 @@ class OrderedRows:
         """Run a step that keeps keys apart. For ordinary keys it reuses the window's shuffle."""
         return self._changed(step, step)
 
-    def split_by(self, key: str, order: Sequence[str]) -> OrderedRows:
-        """Divide each key further and order it anew. Ordinary keys are not shuffled again."""
-        finer = replace(self, keys=(*self.keys, key), order=tuple(order))
-        return finer._changed(
-            lambda ordinary: ordinary, lambda sliced: _in_slices(sliced, finer.keys, finer.order)
-        )
-
     def rows(self) -> DataFrame:
         parts = (part.drop(_SLICE) for part in (self.ordinary, self.sliced) if part is not None)
         return reduce(DataFrame.unionByName, parts)

@@ -1,24 +1,26 @@
 """The probability that a view leads to a purchase of its product within half an hour."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import MINUTE, seconds_between, utc_midnight
+from shoptrail.functions.clock import utc_date, utc_midnight
 from shoptrail.functions.money import is_positive
+from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
-from shoptrail.operators.ordering import OrderedRows, in_order, last_of, sum_of
+from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.time_joins import attach_nearest
 from shoptrail.plans.inputs import archived_events
 from shoptrail.plans.models import TRAINING_CUTOFF
 from shoptrail.schemas import DEVICE_FIELDS, VISITOR_PRODUCT
 from shoptrail.sources.scratch import job_folder, materialize
 
-CONVERSION_SECONDS = 30 * MINUTE
+CONVERSION_SPAN = timedelta(minutes=30)
 
 # A visitor's purchase rate starts from this much imagined history.
 PRIOR_VIEWS, PRIOR_PURCHASES = 15, 2
@@ -31,50 +33,32 @@ def _band(value: Column, per_doubling: int) -> Column:
     return F.floor(F.log2(value) * per_doubling).cast("string")
 
 
-def _with_buying_band(events: OrderedRows) -> OrderedRows:
-    """Band each visitor's smoothed purchase rate over their strictly earlier events.
-
-    The first row of an instant has seen just those, and hands its band on to the others.
-    """
-    purchases = F.col("is_purchase").cast("int")
-    rate = (F.col("bought") + PRIOR_PURCHASES) / (F.col("viewed") + PRIOR_VIEWS)
-    opens_instant = ~F.col("timestamp").eqNullSafe(F.col("previous_time"))
-    own_rate = F.when(opens_instant, rate)
-    band = _band(F.coalesce(own_rate, "inherited_rate"), per_doubling=3)
+def _buying_bands(events: DataFrame) -> DataFrame:
+    """For each visitor and active day, the band of their smoothed purchase rate on earlier days."""
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    purchases, views = (F.sum(name).over(before) for name in ("total_purchases", "total_views"))
+    rate = (purchases + PRIOR_PURCHASES) / (views + PRIOR_VIEWS)
     return (
-        events.look_back(
-            bought=sum_of(purchases),
-            viewed=sum_of(1 - purchases),
-            previous_time=last_of("timestamp"),
-        )
-        .look_back(inherited_rate=last_of(own_rate))
-        .apply(lambda rows: rows.withColumn("buying_band", band))
+        events.groupBy("user_id", utc_date("timestamp").alias("day"))
+        .agg(*counts_by_kind())
+        .select("user_id", "day", _band(rate, per_doubling=3).alias("buying_band"))
+        .where(F.col("buying_band").isNotNull())
     )
 
 
 def labelled_views(events: DataFrame) -> DataFrame:
     """Each successful view with its ``FEATURES`` and ``bought_at``, the purchase it led to, if any.
 
-    Features use only the view itself and the visitor's earlier events. Features and outcome share
-    one shuffle by visitor.
+    Features use only the view itself and the visitor's events of earlier days.
     """
-    is_purchase = F.col("is_purchase")
+    used, is_purchase = successful(events, *VISITOR_PRODUCT, "timestamp"), F.col("is_purchase")
     price_band = F.when(is_positive("product_price"), _band(F.col("product_price"), per_doubling=2))
-    oldest_first = ["timestamp", "is_purchase", "event_id"]
-    used = successful(events, *VISITOR_PRODUCT, "timestamp").select(
-        *VISITOR_PRODUCT, *oldest_first, *_OWN_FIELDS, price_band.alias("price_band")
-    )
-    newest_first = {"age": -F.unix_micros("timestamp"), "is_view": ~is_purchase}
-    in_time = seconds_between("timestamp", "bought_at") <= CONVERSION_SECONDS
+    views, purchases = used.where(~is_purchase), used.where(is_purchase)
     return (
-        _with_buying_band(in_order(used, ["user_id"], oldest_first))
-        .apply(lambda rows: rows.withColumns(newest_first))
-        .split_by("product_id", [*newest_first, "event_id"])
-        .look_back(bought_at=last_of(F.when(is_purchase, F.col("timestamp"))))
-        .rows()
-        .where(~is_purchase)
-        .withColumn("bought_at", F.when(in_time, F.col("bought_at")))
-        .select("event_id", "timestamp", "bought_at", *FEATURES)
+        attach_nearest(views, purchases, VISITOR_PRODUCT, CONVERSION_SPAN, ahead=True)
+        .withColumns({"day": utc_date("timestamp"), "price_band": price_band})
+        .join(as_lookup(_buying_bands(used), "buying-bands"), ["user_id", "day"], "left")
+        .select("event_id", "timestamp", F.col("nearest.timestamp").alias("bought_at"), *FEATURES)
     )
 
 
