@@ -1,6 +1,7 @@
 """Geolocation through a per-address lookup, for teams that have a service but no range table."""
 
 import logging
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from ipaddress import IPv4Address
@@ -50,16 +51,22 @@ class ResolverLocator:
         self._resolver = resolver
         self._memory = memory
         self._callers = callers
+        self._turn = threading.Lock()
 
     def locate(self, events: DataFrame) -> DataFrame:
         addresses = events.select("ip").distinct().where(ip_version(F.col("ip")).isNotNull())
-        if self._memory is None:
-            return attach_places(events, self._answers(addresses))
-        addresses, spark = materialize(addresses, "addresses"), events.sparkSession
+        # Streams that share this locator take turns, or both would ask about the same addresses.
+        with self._turn:
+            find = self._remembered_answers if self._memory else self._answers
+            return attach_places(events, find(addresses))
+
+    def _remembered_answers(self, addresses: DataFrame) -> DataFrame:
+        addresses, spark = materialize(addresses, "addresses"), addresses.sparkSession
         new = addresses.join(read_if_present(spark, self._memory, _ANSWER_SCHEMA), "ip", "anti")
         self._answers(new).write.mode("append").parquet(self._memory)
         known = read_if_present(spark, self._memory, _ANSWER_SCHEMA)
-        return attach_places(events, known.join(addresses, "ip", "semi"))
+        # Another application may have stored an address too, which must not double its events.
+        return known.join(addresses, "ip", "semi").dropDuplicates(["ip"])
 
     def _answers(self, addresses: DataFrame) -> DataFrame:
         if self.quota is not None:

@@ -1,7 +1,9 @@
 import pytest
 
 from shoptrail.operators.resolver import QuotaExceeded, ResolverLocator
-from tests.shop import UNKNOWN, table
+from shoptrail.plans.streams.counting import run_both_streams
+from shoptrail.schemas import KINDS
+from tests.shop import UNKNOWN, event, messages, table, write_tables
 from tests.support import assert_rows
 
 VALID = ["1.1.1.1", "2.2.2.2", "3.3.3.3", "::1"]
@@ -62,3 +64,12 @@ def test_remembered_addresses_are_not_asked_about_in_a_later_run(spark, service,
         locator = ResolverLocator(service.resolve, memory=str(tmp_path / "memory"))
         assert_rows(locator.locate(events_from(spark, addresses)), map(located, addresses))
     assert service.requests() == ["1.1.1.1", "::1"]
+
+
+def test_two_streams_share_one_memory_and_one_quota(spark, service, tmp_path):
+    topics = {f"{k.name}_messages": messages(k, [event(k, ip="1.1.1.1")] * 2) for k in KINDS}
+    data = write_tables(tmp_path / "data", **topics)
+    locator = ResolverLocator(service.resolve, quota=2, memory=str(tmp_path / "memory"))
+    for _ in range(2):
+        assert_rows(run_both_streams(spark, data, locator=locator), [("XN", "coats", 2, 2)])
+    assert service.requests() == ["1.1.1.1"]

@@ -4,10 +4,14 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from shoptrail.cli import build_parser, run
+from shoptrail.cli import PARAMETERS, build_parser, run
+from shoptrail.operators.resolver import QuotaExceeded
 from shoptrail.plans import all_jobs
 from shoptrail.schemas import PURCHASE, VIEW
+from shoptrail.sources.topics import KafkaTopics
+from shoptrail.streaming.running import Feed
 from tests.shop import SOUTH, TWO_RANGES, event, messages, numbered, write_tables
 from tests.support import assert_rows, data_files
 
@@ -19,6 +23,7 @@ def shoptrail(spark, tmp_path):
         page_hits=[event(VIEW, hit_id=1), event(VIEW, hit_id=2, ip=None)],
         checkouts=[event(PURCHASE, checkout_id=1, hit_id=1)],
         view_events=numbered([event(VIEW)]),
+        purchase_events=numbered([event(PURCHASE)]),
         view_messages=messages(VIEW, [event(VIEW, ip="2001:db8::1")]),
         ip_ranges=TWO_RANGES,
         ip6_ranges=[(1, "2001:db8::", "2001:db8::ff", *SOUTH)],
@@ -64,3 +69,16 @@ def test_a_run_takes_its_rate_and_leaves_no_working_tables(spark, shoptrail, tmp
 def test_streams_locate_ipv6_on_request(spark, shoptrail, tmp_path):
     shoptrail(f"stream_view_counts --ipv6 --save {tmp_path}/totals")
     assert_rows(spark.read.parquet(f"{tmp_path}/totals"), [("XS", "coats", 1)])
+
+
+@pytest.mark.parametrize("job", ["stream_view_counts", "geolocate_with_resolver"])
+def test_a_resolver_is_held_to_its_quota(shoptrail, job):
+    with pytest.raises((QuotaExceeded, StreamingQueryException), match="only 0 are left"):
+        shoptrail(f"{job} --resolver builtins:list --quota 0")
+
+
+def test_the_kafka_flags_make_a_continuous_feed(spark):
+    # The broker's name is made up for the test; nothing connects to it.
+    flags = ["--kafka", "broker.invalid:9092", "--kafka-option", "a=b=c", "--every", "1 minute"]
+    feed = PARAMETERS["feed"].build(spark, build_parser().parse_args(["run_both_streams", *flags]))
+    assert feed == Feed(KafkaTopics(spark, "broker.invalid:9092", options={"a": "b=c"}), "1 minute")
