@@ -17,7 +17,7 @@ from shoptrail.operators.ip_ranges import disjoint_pieces
 from shoptrail.operators.lookups import Lookup
 from shoptrail.schemas import PLACE_FIELDS
 from shoptrail.sources.scratch import WorkingTable, materialize
-from shoptrail.sources.tables import read_if_present
+from shoptrail.sources.tables import appending, read_if_present
 
 # Turns one valid address into its city, region, country and loc, or raises.
 Resolver = Callable[[str], Iterable[str | None]]
@@ -63,7 +63,7 @@ class ResolverLocator:
     def _remembered_answers(self, addresses: DataFrame) -> DataFrame:
         addresses, spark = materialize(addresses, "addresses"), addresses.sparkSession
         new = addresses.join(read_if_present(spark, self._memory, _ANSWER_SCHEMA), "ip", "anti")
-        self._answers(new).write.mode("append").parquet(self._memory)
+        appending(self._answers(new)).parquet(self._memory)
         known = read_if_present(spark, self._memory, _ANSWER_SCHEMA)
         # Another application may have stored an address too, which must not double its events.
         return known.join(addresses, "ip", "semi").dropDuplicates(["ip"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import empty_table, read_if_present
+from shoptrail.sources.tables import appending, empty_table, read_if_present
 
 # Spark's name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,11 +25,12 @@ class DayFolder:
         self._partitions = ["event_date", *then_by]
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        appending(self._by_day(rows)).partitionBy(*self._partitions).parquet(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, and leave all others as they are."""
-        self._write(rows, "overwrite")
+        writer = self._by_day(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(*self._partitions).parquet(self.folder.path)
 
     def read(self) -> DataFrame:
         return read_if_present(self._spark, self.folder.path, self._schema)
@@ -48,8 +49,6 @@ class DayFolder:
         newest = max(self.folder.names("event_date=[0-9]*"), default=None)
         return date.fromisoformat(newest.removeprefix("event_date=")) if newest else None
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        writer = rows.select(*self._schema.names).hint("rebalance", "event_date").write
-        writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partitions).parquet(self.folder.path)
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file and splits a large day over many tasks."""
+        return rows.select(*self._schema.names).hint("rebalance", "event_date")

@@ -1,8 +1,9 @@
 """The shop's Parquet tables, read with their declared schemas, and plain Parquet output."""
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,11 +52,21 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``rows`` to a folder, and nothing else.
+
+    Appends normally share one staging folder, and each publishes all that it finds there, including
+    the files of a job that was killed. An attempt id of its own gives this one a separate folder.
+    """
+    attempt = secrets.randbits(31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Add to a Parquet folder the rows whose keys it lacks, and return all it then holds.
 
     A second run adds nothing, and a run that was stopped is completed by the next.
     """
     seen = read_if_present(rows.sparkSession, path, rows.schema)
-    rows.join(seen, list(keys), "anti").write.mode("append").parquet(path)
+    appending(rows.join(seen, list(keys), "anti")).parquet(path)
     return read_if_present(rows.sparkSession, path, rows.schema)

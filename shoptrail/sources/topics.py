@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.schemas import KINDS, MESSAGE_SCHEMA, EventKind
 from shoptrail.settings import BATCH_MAX_BYTES
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import read_if_present
+from shoptrail.sources.tables import appending, read_if_present
 
 TOPIC_PREFIX = "shop"
 
@@ -101,7 +101,7 @@ class FolderTopics:
     prefix: str = TOPIC_PREFIX
 
     def publish(self, messages: DataFrame) -> None:
-        _addressed(messages).write.mode("append").partitionBy("topic").parquet(self.path)
+        appending(_addressed(messages)).partitionBy("topic").parquet(self.path)
 
     def read(self) -> DataFrame:
         return read_if_present(self.spark, self.path, "topic string, value binary")
@@ -135,7 +135,7 @@ class StoredTopics:
     whole_backlog: bool = False
 
     def append(self, kind: EventKind, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(f"{self.data_dir}/{self._table(kind)}")
+        appending(messages).parquet(f"{self.data_dir}/{self._table(kind)}")
 
     def stream(self, kind: EventKind) -> DataFrame:
         folder, table = Folder(self.spark, self.data_dir), self._table(kind)

@@ -53,7 +53,7 @@ class Progress:
 
     def last_completed_batch(self) -> int:
         """No batch up to this one will ever be run again. It is -1 until the first completes."""
-        return max(map(int, self.folder.names("commits/[0-9]*")), default=-1)
+        return max(map(int, filter(str.isdigit, self.folder.names("commits/*"))), default=-1)
 
 
 def start_stream(
