@@ -24,8 +24,9 @@ def _comparisons(paths: DataFrame) -> DataFrame:
     one_back = F.col("previous_product")
     two_back = F.when(one_back.isNotNull(), F.col("earlier.previous_product"))
     pair = F.least("product_id", "other").alias("a"), F.greatest("product_id", "other").alias("b")
+    others = F.array_distinct(F.array("product_id", one_back, two_back))
     return (
-        paths.withColumn("other", F.explode(F.array("product_id", one_back, two_back)))
+        paths.withColumn("other", F.explode(others))
         .where(F.col("other").isNotNull())
         .select("user_id", *pair)
         .distinct()

@@ -10,6 +10,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.schemas import KINDS, MESSAGE_SCHEMA, EventKind
 from shoptrail.settings import BATCH_MAX_BYTES
@@ -110,8 +111,7 @@ class FolderTopics:
         topic = topic_name(self.prefix, kind)
         folder = Folder(self.spark, f"{self.path}/topic={topic}")
         folder.create()
-        reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_MAX_BYTES.of(self.spark))
-        files = reader.schema("value binary").parquet(folder.path)
+        files = _file_reader(self.spark).schema("value binary").parquet(folder.path)
         return files.select(
             F.col("_metadata.row_index").alias("msg_offset"),
             F.xxhash64("_metadata.file_name").alias("partition_id"),
@@ -139,9 +139,7 @@ class StoredTopics:
 
     def stream(self, kind: EventKind) -> DataFrame:
         folder, table = Folder(self.spark, self.data_dir), self._table(kind)
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        if not self.whole_backlog:
-            reader = reader.option("maxBytesPerTrigger", BATCH_MAX_BYTES.of(self.spark))
+        reader = _file_reader(self.spark, self.whole_backlog).schema(MESSAGE_SCHEMA)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet(folder / (f"{{{table}}}" if folder.has_file(table) else table))
 
@@ -150,6 +148,14 @@ class StoredTopics:
         return f"{kind.name}_messages.parquet"
 
 
+def _file_reader(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
+    # By default Spark silently skips a file that is dated a week before the newest it has read.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if whole_backlog:
+        return reader
+    return reader.option("maxBytesPerTrigger", BATCH_MAX_BYTES.of(spark))
+
+
 def _addressed(messages: DataFrame) -> DataFrame:
     """The columns a sink takes. A message without a topic fails the write."""
     undeliverable = F.raise_error(F.lit("A message has no topic and cannot be delivered."))

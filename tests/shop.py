@@ -117,6 +117,7 @@ def add_file(folder, name, rows):
     path.mkdir(parents=True, exist_ok=True)
     file = path / f"part-{len(list(path.iterdir()))}.parquet"
     pq.write_table(_arrow(TABLE_SCHEMAS[name], rows), file)
+    return file
 
 
 def write_tables(folder, **tables):

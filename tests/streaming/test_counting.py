@@ -1,5 +1,7 @@
 """The counting streams count every message once, whatever happens to them."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -23,8 +25,9 @@ class Site:
         self._locator, self._delivered = locator, 0
 
     def deliver(self, *values):
-        add_file(self.inbox, "view_messages", messages(VIEW, values, self._delivered))
+        rows = messages(VIEW, values, self._delivered)
         self._delivered += len(values)
+        return add_file(self.inbox, "view_messages", rows)
 
     def drain(self, **options):
         supervise([self.stream.start(Feed(self.topics), self._locator, CountOptions(**options))])
@@ -65,6 +68,13 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, site):
     assert site.stream.counts.read().count() == 3
 
 
+def test_a_file_that_is_copied_in_with_an_old_date_still_counts(site):
+    site.deliver(event(VIEW))
+    site.drain()
+    os.utime(site.deliver(event(VIEW)), (1e9, 1e9))
+    assert_rows(site.drain(), [("XN", "coats", 2)])
+
+
 def test_a_batch_without_successes_leaves_the_folder_readable(site):
     site.deliver(event(VIEW, response_code=500), b"")
     assert site.drain().collect() == []
