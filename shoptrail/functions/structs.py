@@ -1,6 +1,6 @@
-"""Spreading a struct over columns."""
+"""Adding working columns to a table."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,12 @@ def computed_once(struct: Column) -> Column:
     again. It does not do that for the output of a generator.
     """
     return F.inline(F.array(struct))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's own has, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name

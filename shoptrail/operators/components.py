@@ -18,44 +18,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = WorkingTable(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
     passes: list[Lookup] = []
     while not passes or graph.figures["edges"] > 0:
-        passes.append(Lookup(_picks(graph.rows, salt=len(passes)), "picks"))
+        passes.append(_merges(graph.rows, salt=len(passes)))
         contracted = WorkingTable(_contracted(graph.rows, passes[-1]), "edges", edges=F.count("*"))
         graph.release()
         graph = contracted
+    graph.release()
 
     # Going backwards, each pass's nodes are joined only with the fewer ones of the next.
-    components = _merges(passes.pop())
-    for picks in reversed(passes):
-        components = _replaced(_merges(picks), "component", components)
-    return components
+    merges = passes.pop()
+    for earlier in reversed(passes):
+        merges = _composed(earlier, merges)
+    return merges.rows.toDF("node", "component")
 
 
-def _picks(edges: DataFrame, salt: int) -> DataFrame:
+def _merges(edges: DataFrame, salt: int) -> Lookup:
+    """Each node of one pass as ``_old``, and as ``_new`` the pick of its pick."""
+
     def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id"))
 
     ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot")
+        F.explode(F.array("a", "b")).alias("_old"), F.least(lot("a"), lot("b")).alias("lot")
     )
-    return ends.groupBy("node").agg(F.min("lot")["id"].alias("pick"))
+    picks = Lookup(ends.groupBy("_old").agg(F.min("lot")["id"].alias("_new")), "picks")
+    return _composed(picks, picks)
 
 
-def _replaced(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+def _replaced(rows: DataFrame, column: str, mapping: Lookup) -> DataFrame:
     """Look ``column`` up in a table of old and new values. Those that it lacks stay as they are."""
-    matched = rows.join(mapping.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
+    matched = mapping.onto(rows.withColumn("_old", F.col(column)), "_old", "left")
     return matched.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
-def _merged(rows: DataFrame, column: str, picks: Lookup) -> DataFrame:
-    """Replace each node in ``column`` by the pick of its pick."""
-    return _replaced(_replaced(rows, column, picks.for_join()), column, picks.for_join())
-
-
-def _merges(picks: Lookup) -> DataFrame:
-    """Each ``node`` of one pass, and the ``component`` that it became part of in that pass."""
-    return _replaced(picks.rows.toDF("node", "component"), "component", picks.for_join())
+def _composed(first: Lookup, then: Lookup) -> Lookup:
+    """One mapping in the place of two that apply in turn."""
+    both = _replaced(first.rows.toDF("node", "image"), "image", then)
+    composed = Lookup(both.toDF("_old", "_new"), "merges")
+    first.release()
+    then.release()
+    return composed
 
 
-def _contracted(edges: DataFrame, picks: Lookup) -> DataFrame:
-    between = _merged(_merged(edges, "a", picks), "b", picks).where(F.col("a") != F.col("b"))
+def _contracted(edges: DataFrame, merges: Lookup) -> DataFrame:
+    between = _replaced(_replaced(edges, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -1,11 +1,14 @@
 """Lookup sides of joins: measured first, and broadcast only if they turn out small."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from shoptrail.functions.structs import unused_name
+from shoptrail.operators.skew import salted
 from shoptrail.settings import BROADCAST_MAX_BYTES
 from shoptrail.sources.scratch import WorkingTable
 
@@ -16,12 +19,15 @@ log = logging.getLogger(__name__)
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, ArrayType | MapType):
+    if isinstance(data_type, MapType):
         raise TypeError(f"A lookup table cannot hold {data_type.simpleString()}.")
     if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
         content = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, data_type.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
     else:
         return F.lit(_BYTES_PER_VALUE)
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE
@@ -38,6 +44,30 @@ class Lookup(WorkingTable):
         if not self.is_small:
             log.info("Lookup %s has %d bytes, so its joins will shuffle", label, size)
 
+    def onto(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Join the lookup onto ``rows``, on equal columns ``on`` and the condition ``where``.
+
+        ``how`` is inner, left, semi or anti. A small table is broadcast, and ``rows`` are not
+        shuffled at all. Beyond that both sides are shuffled, with the hot keys of ``rows`` spread
+        over tasks; finding those takes one more scan of the key columns.
+        """
+        keys = [on] if isinstance(on, str) else list(on)
+        salt, table = unused_name(rows, "salt"), self.rows
+        if not self.is_small:
+            rows, table = salted(rows, table, keys, salt)
+            keys.append(salt)
+        twins = {key: unused_name(rows, f"key{number}") for number, key in enumerate(keys)}
+        table = table.withColumnsRenamed(twins).hint("broadcast" if self.is_small else "merge")
+        matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+        joined = rows.join(table, matches if where is None else [*matches, where], how)
+        return joined.drop(salt, *twins.values())
+
     def for_join(self) -> DataFrame:
         """The rows, marked with the way to join them.
 

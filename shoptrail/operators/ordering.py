@@ -11,7 +11,6 @@ gives the same result as that window, but spreads such keys over the whole clust
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -19,17 +18,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.sampling import lot
-from shoptrail.settings import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS
+from shoptrail.operators.skew import hot_keys
 from shoptrail.sources.scratch import WorkingTable, materialize
 
 _SLICE = "_slice"
 
-# Sample rows expected of the smallest key that may be called hot.
-_EVIDENCE_ROWS = 200
-
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -87,8 +80,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     hot = hot_keys(rows, keys, order)
     if not hot:
         return OrderedRows(keys, order, rows, None)
-    log.info("Spreading %d hot keys of %s over tasks", len(hot), ", ".join(keys))
-    is_hot = F.xxhash64(*keys).isin(hot)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     # Slicing reads its input twice, which should not mean two more scans of the whole table.
     hot_rows = WorkingTable(rows.where(is_hot), "hot-rows")
     sliced = _in_slices(hot_rows.rows, keys, order)
@@ -96,24 +88,6 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     return OrderedRows(keys, order, rows.where(~is_hot), sliced)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would overload one task, estimated from a sample.
-
-    A key is hot if it has more rows than half an average shuffle partition, so there are at most
-    twice as many as partitions. The estimate chooses only how a key is computed, never its result.
-    """
-    spark = rows.sparkSession
-    min_rows, most = HOT_KEY_MIN_ROWS.of(spark), 2 * SHUFFLE_PARTITIONS.of(spark)
-    fraction = min(1.0, _EVIDENCE_ROWS / min_rows)
-    # Unlike sample(), a hash filter is pushed below joins and projections, which then see few rows.
-    sampled = lot(*keys, *order) <= fraction
-    sizes = rows.where(sampled).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    counts = dict(largest.limit(most + 1).collect())
-    total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * most >= total]
-
-
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in order within each key. Build it with ``in_order``.

@@ -21,6 +21,10 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._hadoop_path(self / name)
 
+    def qualified_path(self) -> str:
+        """The path with its scheme and authority, for readers that lack Hadoop's defaults."""
+        return self._fs.makeQualified(self._entry()).toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._entry())
 
