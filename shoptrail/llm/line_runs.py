@@ -8,7 +8,7 @@ times that a hash is rewritten, are thus logarithmic in the number of batches.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -67,19 +67,19 @@ class LineRuns:
         if name in self._state.batches:
             return
         holders = lines.where(F.col("doc_id").isNotNull()).groupBy(*HASH)
-        counted = holders.agg(F.countDistinct("doc_id").alias("n_docs"), F.max("doc_id").alias("owner"))
-        own = unseen = self._bucketed(counted)
+        own = unseen = self._bucketed(
+            holders.agg(F.countDistinct("doc_id").alias("n_docs"), F.max("doc_id").alias("owner"))
+        )
         for run in self._state.levels:
             unseen = unseen.join(self._read(run).hint("merge"), HASH, "anti")
         if self._state.levels:
-            claims = unseen.withColumn("n_docs", F.lit(0))
-            own = self._merged([own.withColumn("owner", F.lit(None)), claims])
+            own = own.drop("owner").join(unseen.drop("n_docs").hint("merge"), HASH, "left")
 
         levels, obsolete, level = {**self._state.levels, self._write(own): 0}, [], 0
         while len(full := [run for run in levels if levels[run] == level]) >= self._fanout:
             level += 1
             levels = {run: levels[run] for run in levels if run not in full}
-            levels[self._write(self._merged([self._read(run) for run in full]))] = level
+            levels[self._write(self._bucketed(self._merged(full)))] = level
             obsolete += full
         state = replace(self._state, levels=levels, batches=[*self._state.batches, name])
         self._folder.create_text(f"state-{len(state.batches):09}.json", json.dumps(asdict(state)))
@@ -91,15 +91,20 @@ class LineRuns:
         """One row per hash with ``n_docs`` and ``owner``. It is valid until the next ``add``."""
         if not self._state.levels:
             return empty_table(self._spark, StructType.fromDDL(_RUN_SCHEMA))
-        return self._merged([self._read(run) for run in self._state.levels])
+        return self._merged(self._state.levels)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._state.buckets, *HASH)
 
-    def _merged(self, parts: list[DataFrame]) -> DataFrame:
-        """Each part has a hash at most once, so none is hot."""
-        together = self._bucketed(reduce(DataFrame.unionByName, parts)).groupBy(*HASH)
-        return together.agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
+    def _merged(self, runs: Iterable[str]) -> DataFrame:
+        """Merge joins, since Spark 4.1 may group a union of bucketed tables run by run."""
+
+        def merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+            both = older.join(newer.toDF(*HASH, "more", "claimant").hint("merge"), HASH, "full")
+            n_docs = (F.zeroifnull("n_docs") + F.zeroifnull("more")).alias("n_docs")
+            return both.select(*HASH, n_docs, F.coalesce("owner", "claimant").alias("owner"))
+
+        return reduce(merge, map(self._read, runs))
 
     def _write(self, rows: DataFrame) -> str:
         run = self._folder.new_child("run")
