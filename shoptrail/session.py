@@ -1,6 +1,8 @@
 """The Spark session that the command line runs on. The jobs work on any other session too."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,19 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
     """A session with the default settings, and ``settings`` on top of them."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A further session that differs in ``settings``, so that no other query is affected by them."""
+    own = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        own.conf.set(key, value)
+    return own
+
+
+def let_workers_import_the_library(spark: SparkSession) -> None:
+    """Python workers on this machine then find a checkout. A cluster needs ``--py-files``."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
