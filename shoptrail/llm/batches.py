@@ -1,9 +1,7 @@
 """Running array code over the texts of a DataFrame, a few megabytes at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.llm.corpus import text_or_empty
+from shoptrail.session import let_workers_import_the_library
 
 # Working arrays take some tens of bytes for each byte of text, so this bounds a task's memory.
 SLICE_BYTES = 4 * 1024**2
@@ -34,17 +33,10 @@ def map_batches(
             arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
             yield pa.record_batch(arrays, names=arrow_schema.names).cast(arrow_schema)
 
-    _let_workers_import_the_library(rows)
+    let_workers_import_the_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def _let_workers_import_the_library(rows: DataFrame) -> None:
-    """Workers on this machine find a checkout this way. A cluster needs ``--py-files``."""
-    environment = rows.sparkSession.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
-
-
 def map_texts(
     documents: DataFrame,
     compute: Callable[[pa.Array], Columns],

@@ -97,6 +97,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+QUERIES = (
+    packed_token_files,
+    rendered_chats,
+    simhash_groups,
+    quality_verdicts,
+    deduplicated_lines,
+    document_licenses,
+    bpe_round_trip,
+    pseudo_likelihood_scores,
+    benchmark_leaks,
+    document_token_counts,
+)
+
+
 def stated_sql(query: Callable[..., DataFrame]) -> str | None:
     """One DuckDB statement, over views named after the tables, that gives the query's result."""
     statement = files(__package__) / f"{query.__name__}.sql"
