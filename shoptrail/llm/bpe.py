@@ -189,15 +189,15 @@ class PairIndexEncoder(Encoder):
             for character in BYTE_OF_CHARACTER:
                 ids[ord(character)] = tables.ids[character + suffix]
 
-    def encode_words(self, words: list[str]) -> IdLists:
-        split = [self._pieces(word) for word in words]
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        split = [self._pieces(word) for word in words.to_numpy(zero_copy_only=False)]
         pieces = list(chain.from_iterable(split))
         offsets = offsets_of(list(map(len, pieces)))
         characters = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
         symbols = self._inner_ids[characters]
         symbols[offsets[1:] - 1] = self._final_ids[characters[offsets[1:] - 1]]
         ids, offsets = PairIndex(IdLists(symbols, offsets), self._merges).merged()
-        return IdLists(ids, offsets[offsets_of(list(map(len, split)))])
+        return IdLists(ids, offsets[offsets_of(list(map(len, split)))]).column(as_bytes=True)
 
     def _pieces(self, word: str) -> list[str]:
         """The stretches, in the byte alphabet, that no merge may reach across."""

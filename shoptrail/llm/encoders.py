@@ -2,22 +2,22 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from shoptrail.llm.batches import byte_strings, offsets_of, utf8_of
+from shoptrail.llm.batches import byte_strings, stretches, utf8_of
 from shoptrail.llm.tokenizer_file import TokenizerFile
 
 # A worker remembers the first words that it meets, which soon include all the frequent ones.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 48 * 1024**2
 _LONGEST_REMEMBERED = 32
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL, _BYTES_PER_CALL = 250, 2500
 
 # The pattern with which lower-casing BPE tokenizers with word ends cut a text.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,11 +49,11 @@ class Encoder(ABC):
 
     def __init__(self, settings: dict[str, Any]):
         self._cuts_words = _cuts_at_word_ends(settings)
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     @abstractmethod
-    def encode_words(self, words: list[str]) -> IdLists:
-        """The ids of each word, as if it were a text of its own."""
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as if it were a text of its own, in the byte form of ``IdLists``."""
 
     def encode(self, texts: pa.Array) -> IdLists:
         data, text_offsets = utf8_of(texts)
@@ -67,39 +67,65 @@ class Encoder(ABC):
         return IdLists(id_bytes.view("<u4"), offsets[cuts.searchsorted(text_offsets)] // 4)
 
     def _id_bytes(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, words)), pa.large_binary())
-        new = np.flatnonzero(known.is_null())
-        encoded = self.encode_words([word.decode() for word in words[new]]).column(as_bytes=True)
-        if room := _REMEMBERED_WORDS - len(self._remembered):
-            pairs = zip(words[new], encoded.to_numpy(zero_copy_only=False), strict=True)
-            short = (pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-            self._remembered.update(islice(short, room))
-        places = np.arange(len(words))
-        places[new] = len(words) + np.arange(len(new))
-        return pa.concat_arrays([known, encoded]).take(places)
+        """The ids of each word, from memory or newly encoded."""
+        matches = pc.index_in(self._known_words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        encoded = self.encode_words(new.cast(pa.large_string()))
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+            self._known_words = pa.concat_arrays([self._known_words, new.filter(is_short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, encoded.filter(is_short)])
+        return _interleaved(is_new, encoded, self._known_ids.take(places[~is_new]))
 
 
 class LibraryEncoder(Encoder):
     """Encodes with the ``tokenizers`` library, adding no special tokens."""
 
     def __init__(self, file: TokenizerFile):
-        super().__init__(file.settings())
+        super().__init__(settings := file.settings())
         self._tokenizer = file.tokenizer()
-
-    def encode_words(self, words: list[str]) -> IdLists:
-        """Words go to the library as running text, which it encodes twice as fast as single ones."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), settings["model"].get("end_of_word_suffix")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Words go to the library as running text, which it encodes far faster than single ones."""
+        if self._cuts_words and self._ends_word.any():
+            is_plain = np.asarray(pc.match_substring_regex(words, r"^[ \n]\pL+$"))
+            plain = self._cut_by_marks(words.filter(is_plain))
+            # Each of these words has at least one mark, so now it has exactly one.
+            if len(plain) == is_plain.sum():
+                return _interleaved(is_plain, plain, self._cut_by_offsets(words.filter(~is_plain)))
+        return self._cut_by_offsets(words)
+
+    def _cut_by_marks(self, words: pa.Array) -> pa.Array:
+        """The words' ids, cut after every token that marks the end of a word."""
+        data, offsets = utf8_of(words)
+        ids: list[int] = []
+        for first, stop in stretches(offsets, _BYTES_PER_CALL):
+            text = data[offsets[first] : offsets[stop]].tobytes().decode()
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        together = np.array(ids, np.uint32)
+        stops = np.flatnonzero(self._ends_word[together]) + 1
+        return IdLists(together, np.append(0, stops)).column(as_bytes=True)
+
+    def _cut_by_offsets(self, words: pa.Array) -> pa.Array:
+        """The ids of any words, cut by their places in the text, which cost the library more."""
         ids: list[int] = []
         offsets = [np.zeros(1, np.int64)]
-        for some in self._joinable(words):
-            encoding = self._tokenizer.encode("".join(some), add_special_tokens=False)
+        for run in self._joinable(words.to_numpy(zero_copy_only=False)):
+            encoding = self._tokenizer.encode("".join(run), add_special_tokens=False)
             token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-            borders = token_starts.searchsorted(np.cumsum(list(map(len, some[:-1]))))
+            borders = token_starts.searchsorted(np.cumsum(list(map(len, run[:-1]))))
             offsets.append(len(ids) + np.append(borders, len(token_starts)))
             ids += encoding.ids
-        return IdLists(np.array(ids, np.uint32), np.concatenate(offsets))
+        return IdLists(np.array(ids, np.uint32), np.concatenate(offsets)).column(as_bytes=True)
 
-    def _joinable(self, words: list[str]) -> Iterator[list[str]]:
+    def _joinable(self, words: Iterable[str]) -> Iterator[list[str]]:
         """Runs of words that the tokenizer cuts apart again if they are written in a row."""
         run: list[str] = []
         for word in words:
@@ -112,6 +138,13 @@ class LibraryEncoder(Encoder):
             yield run
 
 
+def _interleaved(is_chosen: np.ndarray, chosen: pa.Array, others: pa.Array) -> pa.Array:
+    """Undo the splitting of an array by a mask."""
+    places = np.empty(len(is_chosen), np.int64)
+    places[is_chosen.argsort(kind="stable")] = np.arange(len(places))
+    return pa.concat_arrays([others, chosen]).take(places)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Spaces and line ends that follow no white space, and stops and commas that follow a-z."""
     at = np.flatnonzero((data == 0x20) | (data == 0x0A) | (data == ord(".")) | (data == ord(",")))
