@@ -173,7 +173,7 @@ class PairIndex:
 
 
 class PairIndexEncoder(Encoder):
-    """Splits words as the tokenizer does, spells them in bytes and merges them in a ``PairIndex``."""
+    """Splits words as the tokenizer does, and merges their bytes in a ``PairIndex``."""
 
     def __init__(self, file: TokenizerFile):
         tables, tokenizer = ByteLevelBpe(file), file.tokenizer()

@@ -36,9 +36,10 @@ CHATML = ChatTemplate()
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The turns of the conversations that are not the beginning of a longer one.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result
-    has ``conv_id``, ``position`` (from 0), ``role``, ``text`` and ``n_copies``. Conversations are
-    compared by their roles and texts in order. Of equal ones the smallest ``conv_id`` stays.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
+    result has ``conv_id``, ``position`` (from 0), ``role``, ``text`` and ``n_copies``.
+    Conversations are compared by their roles and texts in order. Of equal ones the smallest
+    ``conv_id`` stays.
 
     A null role is ``unknown`` and a null text is empty. A repeated row counts once. Turns with the
     same number are ordered by role and text, and those without a number come first. The rows

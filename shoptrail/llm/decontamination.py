@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, also where they were reformatted or lightly edited.
 
 1. Windows of as many words as an item has get a SimHash fingerprint of their words.
-2. A fingerprint is cut into eight blocks. One within the radius r of an item's differs from it by at
-   most r // 8 bits in some block, so an equi-join with those variants of the items' blocks finds
+2. A fingerprint is cut into eight blocks. One within the radius r of an item's differs from it by
+   at most r // 8 bits in some block, so an equi-join with those variants of the items' blocks finds
    every such window (Norouzi, Punjani and Fleet, 2012).
 3. The weighted Jaccard similarity of the two sides' shingles decides. A shingle that n different
    items hold weighs 1 / (1 + ln n), so a shared instruction counts for little; any other weighs 1.
@@ -69,12 +69,12 @@ def find_contamination(
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
     The columns are ``doc_id``, ``item_id``, and of the best window ``first_word`` (from 0),
-    ``n_words``, ``distance`` (in bits) and ``similarity``; then ``row_key``. Of equally good windows
-    the first is reported. Words are runs of letters and digits, in any letter case.
+    ``n_words``, ``distance`` (in bits) and ``similarity``; then ``row_key``. Of equally good
+    windows the first is reported. Words are runs of letters and digits, in any letter case.
 
-    A text or item with fewer than ``shingle_words`` words, null included, has no shingle and matches
-    nothing. A text that is shorter than an item is compared as a whole, and a long one in all its
-    windows. Repeated rows are reported once, null ids like any other. No rows give no rows.
+    A text or item with fewer than ``shingle_words`` words, null included, has no shingle and
+    matches nothing. A text that is shorter than an item is compared as a whole, and a long one in
+    all its windows. Repeated rows are reported once, null ids like any other. No rows give no rows.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
@@ -99,7 +99,7 @@ def find_contamination(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows in which ``find_contamination``, with these ``options``, finds no item, unchanged."""
+    """The rows in which ``find_contamination``, given these ``options``, finds no item."""
     return without_rows(documents, find_contamination(documents, benchmark, **options))
 
 
@@ -196,8 +196,9 @@ def _within_radius(passages: DataFrame, index: BenchmarkIndex, radius: int) -> D
 def _verified(candidates: DataFrame, index: BenchmarkIndex, shingle_words: int) -> DataFrame:
     """The exact ``similarity`` of each candidate: shared weight over joint weight, with repeats."""
     pair = ["passage", "wording", "size", "distance", "item_weight"]
+    shingle = F.explode(shingles(F.col("words"), shingle_words))
     counted = (
-        candidates.select(*pair, F.explode(shingles(F.col("words"), shingle_words)).alias("shingle"))
+        candidates.select(*pair, shingle.alias("shingle"))
         .groupBy(*pair, "shingle")
         .agg(F.count("*").alias("in_window"))
     )

@@ -53,7 +53,7 @@ class Encoder(ABC):
 
     @abstractmethod
     def encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, as if it were a text of its own, in the byte form of ``IdLists``."""
+        """The ids of each word, as a text of its own, in the byte form of ``IdLists``."""
 
     def encode(self, texts: pa.Array) -> IdLists:
         data, text_offsets = utf8_of(texts)
@@ -87,7 +87,8 @@ class LibraryEncoder(Encoder):
     def __init__(self, file: TokenizerFile):
         super().__init__(settings := file.settings())
         self._tokenizer = file.tokenizer()
-        vocabulary, suffix = self._tokenizer.get_vocab(), settings["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = settings["model"].get("end_of_word_suffix")
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
@@ -169,7 +170,9 @@ def _cuts_at_word_ends(settings: dict[str, Any]) -> bool:
             return (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " ")
         if step["type"] == "Split":
             return cuts(step) and step["behavior"] == "Removed" and step["invert"]
-        return step["type"] in ("NFC", "Lowercase", "ByteLevel") and not step.get("add_prefix_space")
+        if step["type"] == "ByteLevel":
+            return not step["add_prefix_space"]
+        return step["type"] in ("NFC", "Lowercase")
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     reaching = (

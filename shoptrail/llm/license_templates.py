@@ -70,6 +70,8 @@ License, or (at your option) any later version."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
@@ -117,7 +119,7 @@ TEMPLATES = (
         Template(spdx, _GNU_HEADER.format(name=name, version=version))
         for spdx, (name, version) in _GNU_LICENSES.items()
     ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(Template(spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
 )

@@ -1,8 +1,8 @@
 """Finding licence texts and notices by their Dice coefficient over word bigrams.
 
 The coefficient of two sets is 2 |A ∩ B| / (|A| + |B|). To reach a threshold t, neither set can be
-smaller than t / (2 - t) times the other, and so most templates are ruled out by size alone. The scan
-is one projection of built-in functions: no shuffle, and no Python.
+smaller than t / (2 - t) times the other, and so most templates are ruled out by size alone. The
+scan is one projection of built-in functions: no shuffle, and no Python.
 """
 
 import json

@@ -68,7 +68,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A fitted model. ``word_counts`` has the ``count`` of every ``word`` of its corpus, by hash."""
+    """A fitted model. ``word_counts`` has the ``count`` of every hashed ``word`` of its corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
@@ -121,7 +121,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     def score(texts: pa.Array) -> Columns:
         hashes, words, offsets = _words(texts)
         entries = vocabulary.entries(hashes)[words]
-        of_class = network.log_probabilities(*_examples(entries, offsets, vocabulary, network.shape))
+        examples = _examples(entries, offsets, vocabulary, network.shape)
+        of_class = network.log_probabilities(*examples)
         known = sums_between(of_class + vocabulary.log_shares[entries], offsets)
         is_rare = entries == len(vocabulary.hashes)
         rare_offsets = offsets_of(sums_between(is_rare, offsets))

@@ -1,7 +1,8 @@
 """Document quality by weak supervision: rules vote or abstain, and a fitted model weighs them.
 
-Requiring every rule to pass loses each good document that trips a single one. Here the corpus itself
-shows how reliable each rule is, and a document is kept if it is probably good given all votes.
+Requiring every rule to pass loses each good document that trips a single one. Here the corpus
+itself shows how reliable each rule is, and a document is kept if it is probably good given all
+votes.
 """
 
 from collections.abc import Sequence

@@ -64,7 +64,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: its first, even if it is repeated."""
+    """The first row of each of the ``near_duplicate_groups``, once even if it is repeated."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     shared = groups.where(F.col("component_size") > 1)
     copies = shared.where("is_first").groupBy("row_key").count().where(F.col("count") > 1)
@@ -87,7 +87,7 @@ def _groups(points: DataFrame, components: DataFrame) -> Lookup:
     totals = members.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("size").alias("size")
     )
-    labelled = Lookup(totals, "groups").onto(members.select("fingerprint", "component"), "component")
+    labelled = Lookup(totals, "groups").onto(members.drop("first", "size"), "component")
     return Lookup(labelled.drop("component"), "group-members")
 
 

@@ -74,14 +74,14 @@ class TokenCounter:
         stops = np.minimum(starts + self._chunk_bytes, offsets[text + 1])
         is_last = np.append(text[1:] != text[:-1], True)
 
-        # The transducer forgets all at a word's start, so a run-up from there finds the entry state.
+        # A word's start resets the transducer, so a run-up from there finds the entry state.
         word_starts = np.append(0, np.flatnonzero(begins_word))
         run_up = word_starts[np.maximum(word_starts.searchsorted(starts) - 1, 0)]
         run_up = np.maximum.reduce([run_up, starts - _RUN_UP_BYTES, offsets[text]])
         likely, _ = self._run(data, begins_word, run_up, starts, np.full(len(starts), START))
 
         # An entry of a map is its chunk and entry state in one number. Inside a long word the
-        # likely state can be wrong, so each map is extended to all states that the one before gives.
+        # likely state can be wrong, so each map is extended to all that the one before gives.
         new = firsts = np.arange(len(starts)) << 32 | likely
         entries = successors = counts = np.zeros(0, np.int64)
         while len(new):

@@ -60,7 +60,8 @@ class ByteLevelBpe:
     def __init__(self, file: TokenizerFile):
         self.settings = file.settings()
         model, added = self.settings.pop("model"), self.settings["added_tokens"]
-        if model["type"] != "BPE" or '"ByteLevel"' not in json.dumps(self.settings["pre_tokenizer"]):
+        is_byte_level = '"ByteLevel"' in json.dumps(self.settings["pre_tokenizer"])
+        if model["type"] != "BPE" or not is_byte_level:
             raise ValueError("The tokenizer is not a byte-level BPE.")
         for option in ("dropout", "continuing_subword_prefix", "ignore_merges"):
             if model.get(option):

@@ -1,13 +1,14 @@
 """Linking 64-bit fingerprints within a Hamming radius, exactly, with vantage-point trees.
 
 A node measures each point's distance from its vantage point. By the triangle inequality two points
-within the radius differ in that distance by at most the radius. So the inner branch takes the points
-up to the border and those within the radius beyond it, the outer branch takes all beyond the border,
-and no pair needs to be looked for across the two.
+within the radius differ in that distance by at most the radius. So the inner branch takes the
+points up to the border and those within the radius beyond it, the outer branch takes all beyond the
+border, and no pair needs to be looked for across the two.
 
 On all 64 bits that overlap holds more than a quarter of the points at every level. But two points
 within the radius are within half of it on one of their halves. There is thus one tree for each
-half, with half the overlap. The top of a tree cuts the table into shards, and a task grows the rest.
+half, with half the overlap. The top of a tree cuts the table into shards, and a task grows the
+rest.
 """
 
 from collections.abc import Callable, Iterator

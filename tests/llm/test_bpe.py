@@ -63,7 +63,7 @@ def test_unknown_ids_are_skipped_and_half_a_character_is_replaced(spark, byte_to
     assert_rows(decode(encoded, byte_tokenizer), [(1, ""), (2, "ab"), (3, "�")])
 
 
-def test_the_sample_corpus_has_the_librarys_digests(spark, sample_data, sample_rows, word_tokenizer):
+def test_the_sample_has_the_librarys_digests(spark, sample_data, sample_rows, word_tokenizer):
     library = word_tokenizer.tokenizer()
     doc_ids, texts = zip(*sample_rows, strict=True)
     expected = [

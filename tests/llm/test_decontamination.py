@@ -81,7 +81,7 @@ def test_every_window_within_the_radius_is_found(spark, min_similarity, radius):
     assert_rows(found.drop("row_key"), expected)
 
 
-def test_the_sample_corpus_leaks_where_a_plain_search_finds_an_item(spark, sample_data, sample_rows):
+def test_the_sample_leaks_where_a_plain_search_finds_an_item(spark, sample_data, sample_rows):
     items = pq.read_table(f"{sample_data}/benchmark.parquet").to_pylist()
     spelt = [(item["item_id"], f" {' '.join(words_of(item['text']))} ") for item in items]
     texts = [(doc_id, f" {' '.join(words_of(text))} ") for doc_id, text in sample_rows]

@@ -37,7 +37,8 @@ def test_both_sides_of_each_limit_in_any_number_of_batches(spark, batches):
 
 
 def test_odd_rows_all_stay_and_are_cleaned_on_their_own(spark, at_any_size):
-    holders = [*holding(f"x\n{FOOTER}", [5, 5, 11, 12, 13, None]), (13, f"{FOOTER}\ny"), (14, FOOTER)]
+    holders = holding(f"x\n{FOOTER}", [5, 5, 11, 12, 13, None])
+    holders += [(13, f"{FOOTER}\ny"), (14, FOOTER)]
     too_few = holding(FOOTER * 2, [1, 2, 3, 4, 4, None])
     rows = with_clashing_columns(documents(spark, ODD_ROWS + holders + too_few))
     cleaned = remove_common_lines(rows).documents()

@@ -76,15 +76,17 @@ def test_scores_equal_a_word_by_word_sum_with_exact_counts_of_rare_words(spark):
         words, total = words_of(text), 0.0
         inputs = [EDGE, EDGE, *(vocabulary.inputs[entry(word)] for word in words), EDGE, EDGE]
         for at, word in enumerate(words):
-            context, own = inputs[at : at + 2] + inputs[at + 3 : at + 5], vocabulary.classes[entry(word)]
+            context = inputs[at : at + 2] + inputs[at + 3 : at + 5]
+            own = vocabulary.classes[entry(word)]
             total += model.network.log_probabilities(np.array([context]), np.array([own])).item()
             total += math.log(max(counts[word], 1) / totals[own])
-        expected.append((doc_id, len(words), total, math.exp(-total / len(words)) if words else None))
+        perplexity = math.exp(-total / len(words)) if words else None
+        expected.append((doc_id, len(words), total, perplexity))
     scores = score_documents(with_clashing_columns(documents(spark, rows)), model)
     assert_rows(scores, expected, tolerance=1e-5)
 
 
-def test_the_sample_corpus_scores_garbled_texts_worse_than_its_prose(spark, sample_data, sample_rows):
+def test_the_sample_scores_garbled_texts_worse_than_its_prose(spark, sample_data, sample_rows):
     scores = pseudo_likelihood_scores(spark, sample_data).toPandas().set_index("doc_id")
     good = pd.read_parquet(f"{sample_data}/labels.parquet").query("quality == 1").doc_id
     garbled = [doc_id for doc_id, text in sample_rows if text.count("###") > 5]

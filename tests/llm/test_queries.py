@@ -39,7 +39,7 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, word_tokenizer):
+def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path, word_tokenizer):
     footer, item = prose("footer", 12), prose("item", 25)
     clean = {number: prose(number, 300) for number in range(10, 20)}
     planted = {

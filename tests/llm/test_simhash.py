@@ -69,7 +69,8 @@ def test_the_trees_connect_what_all_pairs_connect(spark, radius):
     signed = points.view(np.int64).tolist()
     table = spark.createDataFrame([(point,) for point in signed], "fingerprint bigint")
     number = {point: n for n, point in enumerate(signed)}
-    links = [(number[a], number[b]) for a, b in spanning_links(table, len(points), radius).collect()]
+    found = spanning_links(table, len(points), radius).collect()
+    links = [(number[a], number[b]) for a, b in found]
     expected = smallest_connected(len(points), all_near_pairs(points, radius))
     assert smallest_connected(len(points), links) == expected
 

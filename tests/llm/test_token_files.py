@@ -23,7 +23,8 @@ def test_an_id_takes_the_fewest_bits(size, bits):
 def test_packing_is_plain_bit_concatenation_and_can_be_undone(width):
     ids = np.append(np.random.default_rng(width).integers(0, 2**width, 42), [0, 2**width - 1])
     packed = pack(ids, width)
-    assert packed == sum(int(i) << width * n for n, i in enumerate(ids)).to_bytes(6 * width, "little")
+    bits = sum(int(i) << width * n for n, i in enumerate(ids))
+    assert packed == bits.to_bytes(6 * width, "little")
     assert unpack(packed, width)[: len(ids)].tolist() == ids.tolist()
 
 
