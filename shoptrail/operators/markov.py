@@ -1,89 +1,99 @@
 """Absorbing Markov chains: the chance of reaching a goal, and each state's part in it.
 
-A chain is a table of ``source``, ``target`` and ``chance``. A null source is the start and a null
-target the goal; whatever a state's chances lack to 1 is lost. Every walk must end sooner or later.
-All figures follow from the fundamental matrix, the expected visits to one state from another.
+A chain is given by the ``steps`` that whole journeys took from each ``source`` to each ``target``.
+A null source is the start and a null target the goal; a journey that takes no further step is lost.
+
+The chance of reaching a state is its visits per journey, divided by the visits of a walk that is
+there already. The latter takes one sparse linear system per state, and the states are dealt to the
+tasks. No matrix of states by states is ever formed: a task holds one number for each kind of step.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.nulls import all_present, sum_or_zero
-from shoptrail.sources.scratch import WorkingTable
-
-# Up to this many states the matrix takes 32 MB at most, and is simply inverted.
-MAX_DENSE_STATES = 2_048
+from shoptrail.session import let_workers_import_the_library
+from shoptrail.settings import SHUFFLE_PARTITIONS
 
-_NEGLIGIBLE = 1e-13
+_TOLERANCE = 1e-14
+_DIRECTIONS = 12
 
 
-def absorption(chain: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def absorption(steps: DataFrame) -> DataFrame:
     """Per ``state``: the chance ``to_goal`` from it, and the chance that a walk ``reached`` it."""
-    states = chain.select(F.col("target").alias("state")).dropna().distinct()
-    names = states.limit(max_dense_states + 1).toArrow()["state"].combine_chunks()
-    if len(names) <= max_dense_states:
-        return _by_inversion(chain, names)
-    return _by_squaring(chain, states)
-
-
-def _by_inversion(chain: DataFrame, names: pa.Array) -> DataFrame:
-    steps, size = chain.toArrow(), len(names)
-    # The extra last row is the start and the extra last column the goal.
-    rows, columns = (pc.index_in(steps[end], names).fill_null(size) for end in ("source", "target"))
-    chances = np.zeros((size + 1, size + 1))
-    chances[rows.to_numpy(), columns.to_numpy()] = steps["chance"].to_numpy()
-    visits = np.linalg.inv(np.eye(size) - chances[:-1, :-1])
-    solved = {
-        "state": names,
-        "to_goal": visits @ chances[:-1, -1],
-        "reached": chances[-1, :-1] @ visits / visits.diagonal(),
-    }
-    return chain.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _by_squaring(chain: DataFrame, states: DataFrame) -> DataFrame:
-    source, target = F.col("source"), F.col("target")
-    visits = _expected_visits(chain, states)
-    flow = sum_or_zero(F.col("visits") * F.col("chance"))
-    returns = F.sum(F.when(source == target, F.col("visits")))
-
-    exits = chain.where(target.isNull()).select(source.alias("target"), "chance")
-    outward = visits.join(exits, "target", "left").groupBy(source.alias("state"))
-    entries = chain.where(source.isNull()).select(target.alias("source"), "chance")
-    inward = visits.join(entries, "source", "left").groupBy(target.alias("state"))
-    return outward.agg(flow.alias("to_goal")).join(
-        inward.agg((flow / returns).alias("reached")), "state"
-    )
-
-
-def _expected_visits(chain: DataFrame, states: DataFrame) -> DataFrame:
-    """Sum the powers of the transition matrix with joins, doubling the walk length in each pass.
-
-    After k passes, ``visits`` covers walks of under 2^k steps and ``chance`` those of exactly 2^k.
-    """
-    stays = states.selectExpr("state AS source", "state AS target", "1D AS visits")
-    inner_steps = chain.where(all_present("source", "target"))
-    walks = stays.unionByName(inner_steps, allowMissingColumns=True)
-    stored = WorkingTable(walks, "walks", under_way=sum_or_zero("chance"))
-    while stored.figures["under_way"] > _NEGLIGIBLE:
-        doubled = WorkingTable(_doubled(stored.rows), "walks", under_way=sum_or_zero("chance"))
-        stored.release()
-        stored = doubled
-    return stored.rows.drop("chance")
-
-
-def _doubled(walks: DataFrame) -> DataFrame:
-    leaps = walks.where(F.col("chance") > 0).selectExpr(
-        "source AS origin", "target AS source", "chance AS leap"
-    )
-    longer = leaps.join(walks, "source").selectExpr(
-        "origin AS source", "target", "leap * visits AS visits", "leap * chance AS chance"
-    )
-    return (
-        longer.unionByName(walks.drop("chance"), allowMissingColumns=True)
-        .groupBy("source", "target")
-        .agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance"))
-    )
+    tasks = SHUFFLE_PARTITIONS.of(steps.sparkSession)
+
+    def solve_own_states(rows: pa.Table) -> pa.Table:
+        chain = _Chain(rows)
+        own = np.arange(rows["task"][0].as_py(), len(chain.states), tasks)
+        reached = np.array([chain.chance_to_reach(state) for state in own], float)
+        columns = [chain.states.take(own), chain.chances_to_goal()[own], reached]
+        return pa.table(columns, ["state", "to_goal", "reached"])
+
+    let_workers_import_the_library(steps.sparkSession)
+    dealt = steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    schema = "state string, to_goal double, reached double"
+    return dealt.repartition(tasks, "task").groupBy("task").applyInArrow(solve_own_states, schema)
+
+
+class _Chain:
+    """A chain as arrays. Steps within one state change no chance, and are left out."""
+
+    def __init__(self, rows: pa.Table):
+        self.states = pc.unique(rows["target"]).drop_null().sort()
+        size, steps = len(self.states), rows["steps"].to_numpy()
+        ends = (pc.index_in(rows[end], self.states) for end in ("source", "target"))
+        source, target = (end.fill_null(size).to_numpy().astype(np.intp) for end in ends)
+        self._journeys = steps[source == size].sum()
+        self._visits = np.bincount(target, steps * (source != target), size + 1)[:size]
+        self._exits = np.bincount(source, steps * (target == size), size + 1)[:size] / self._visits
+        is_inner = (source != target) & (source < size) & (target < size)
+        self._source, self._target = source[is_inner], target[is_inner]
+        self._chance = steps[is_inner] / self._visits[self._source]
+
+    def chances_to_goal(self) -> np.ndarray:
+        return self._collected(self._exits)
+
+    def chance_to_reach(self, state: int) -> float:
+        visits_from_there = self._collected(1.0 * (np.arange(len(self.states)) == state))[state]
+        return self._visits[state] / self._journeys / visits_from_there
+
+    def _collected(self, rewards: np.ndarray) -> np.ndarray:
+        """What a walk from each state collects on average, if each visit earns its state's reward.
+
+        This is the conjugate residual method (Eisenstat, Elman and Schultz, 1983). It also ends
+        quickly where a crawler circles among a few states, which plain iteration does not. Each
+        restart looks twice as many steps ahead, for the sake of long paths.
+        """
+        total, residual = np.zeros_like(rewards), rewards.copy()
+        good_enough = _TOLERANCE**2 * self._inner(rewards, rewards)
+        for restart in count(2):
+            directions: list[tuple[np.ndarray, np.ndarray]] = []
+            while len(directions) < _DIRECTIONS:
+                if self._inner(residual, residual) <= good_enough:
+                    return total
+                move, effect = self._ahead(residual, 2**restart)
+                for earlier_move, earlier_effect in directions:
+                    overlap = self._inner(effect, earlier_effect)
+                    move, effect = move - overlap * earlier_move, effect - overlap * earlier_effect
+                if not (length := self._inner(effect, effect) ** 0.5):
+                    break
+                directions.append((move / length, effect / length))
+                share = self._inner(residual, effect) / length**2
+                total, residual = total + share * move, residual - share * effect
+
+    def _ahead(self, rewards: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """What walks of so many steps collect, and the part of the rewards that it settles."""
+        collected, left = np.zeros_like(rewards), rewards
+        for _ in range(steps):
+            collected += left
+            left = np.bincount(self._source, self._chance * left[self._target], len(left))
+        return collected, rewards - left
+
+    def _inner(self, one: np.ndarray, other: np.ndarray) -> float:
+        """Weighted by visits, no step lengthens a vector, and so the method always converges."""
+        return float((self._visits * one * other).sum())

@@ -44,16 +44,6 @@ def _journey_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def _transition_chances(steps: DataFrame) -> DataFrame:
-    """Every arrival in a category is followed by one step: out of the shop, if by no other."""
-    source, target = F.col("source"), F.col("target")
-    arrivals = steps.where(target.isNotNull()).select(target.alias("state"), "steps")
-    starts = steps.where(source.isNull()).select(source.alias("state"), "steps")
-    totals = arrivals.union(starts).groupBy("state").agg(F.sum("steps").alias("total"))
-    chance = (F.col("steps") / F.col("total")).alias("chance")
-    return steps.join(totals, source.eqNullSafe(F.col("state"))).select(source, target, chance)
-
-
 def _without_noise(value: Column) -> Column:
     return F.when(value < _NOISE, 0.0).otherwise(value)
 
@@ -73,7 +63,7 @@ def removal_effects(events: DataFrame) -> DataFrame:
     )
     # A chain fitted to whole journeys converts exactly as often as the journeys did.
     lost = F.col("reached") * F.col("to_goal") * steps.figures["started"]
-    return absorption(_transition_chances(steps.rows)).select(
+    return absorption(steps.rows).select(
         F.col("state").alias("product_category"),
         _without_noise(F.col("to_goal")).alias("conversion_probability"),
         _without_noise(F.try_divide(lost, F.lit(steps.figures["bought"]))).alias("removal_effect"),

@@ -3,6 +3,16 @@
 import numpy as np
 
 
+def _solved(matrix, values):
+    """Gauss-Jordan elimination, which a matrix with a dominant diagonal allows without pivoting."""
+    rows = np.column_stack([matrix, values])
+    for number in range(len(rows)):
+        pivot = rows[number] / rows[number, number]
+        rows -= rows[:, [number]] * pivot
+        rows[number] = pivot
+    return rows[:, -1]
+
+
 def stationary_scores(nodes, moves, damping=0.85):
     """PageRank of ``nodes``; ``moves`` gives the weight of each pair of source and target."""
     index, size = {node: number for number, node in enumerate(nodes)}, len(nodes)
@@ -24,5 +34,5 @@ def chances_to_goal(chain):
             exits[states.index(source)] = chance
         else:
             inner[states.index(source), states.index(target)] = chance
-    chances = np.linalg.solve(np.eye(len(states)) - inner, exits)
+    chances = _solved(np.eye(len(states)) - inner, exits)
     return dict(zip(states, chances.tolist(), strict=True))
