@@ -1,12 +1,13 @@
 """The wire format: events to JSON messages and back."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructType
 
 from shoptrail.functions.structs import computed_once
 from shoptrail.schemas import KINDS, EventKind
@@ -14,6 +15,7 @@ from shoptrail.sources.topics import topic_name
 
 # Times travel as whole UTC seconds without a zone.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_WIRE_TIME_SHAPE = rf"\A{re.sub('[A-Za-z]', '[0-9]', WIRE_TIME_FORMAT)}\z"
 
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {
@@ -23,9 +25,37 @@ _WRITE_OPTIONS = {
 }
 
 
+def _parsed(text: Column, data_type: DataType, **options: str) -> Column:
+    """The JSON value that ``text`` consists of; null if it is anything else, or more than that.
+
+    Spark's parser ignores whatever follows a value. As the first element of an array, the value
+    must be followed by the second.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    pair = F.from_json(wrapped, ArrayType(data_type), {**_READ_OPTIONS, **options})
+    return F.transform(F.array(pair), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+
 def json_object(text: Column) -> Column:
     """The top-level members of a well-formed JSON object, as text; null for any other input."""
-    return F.from_json(text, "map<string,string>", _READ_OPTIONS)
+    return _parsed(text, MapType(StringType(), StringType()))
+
+
+def wire_time(text: Column) -> Column:
+    """The time that a text of exactly the wire's format names; null for any other."""
+    return F.when(text.rlike(_WIRE_TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def _unless_quoted(name: str, text: Column) -> Column:
+    """A double field, but null where it was sent as the text "NaN" or "Infinity".
+
+    The parser takes those for numbers. With 0 in their place it tells the two apart, and only the
+    rare messages with such a value are parsed again.
+    """
+    zeroed = F.regexp_replace(text, "NaN|[+-]?(?:INF|Infinity)", "0")
+    again = _parsed(zeroed, StructType().add(name, DoubleType()), allowNonNumericNumbers="false")
+    is_plain = F.isnull(name) | (F.abs(name) < float("inf"))
+    return F.when(is_plain | again[name].isNotNull(), F.col(name))
 
 
 def decode(
@@ -40,11 +70,14 @@ def decode(
     A value that is no JSON object gives nulls throughout; a mistyped field alone becomes null.
     Name the ``fields`` that are needed, and the parser skips the rest of the declared schema.
     """
-    schema = kind.schema_of(fields or kind.fields)
-    if time_as_text:
+    schema, text = kind.schema_of(fields or kind.fields), F.col("value").cast("string")
+    checked = {f.name: _unless_quoted(f.name, text) for f in schema if f.dataType == DoubleType()}
+    if "timestamp" in schema.names:
         schema["timestamp"].dataType = StringType()
-    event = F.from_json(F.col("value").cast("string"), schema, _READ_OPTIONS)
-    return messages.select(*keep, computed_once(event))
+        if not time_as_text:
+            checked["timestamp"] = wire_time(F.col("timestamp"))
+    parsed = messages.select(*dict.fromkeys([*keep, "value"]), computed_once(_parsed(text, schema)))
+    return parsed.withColumns(checked).select(*keep, *schema.names)
 
 
 def encode(events: DataFrame, kind: EventKind, prefix: str) -> DataFrame:

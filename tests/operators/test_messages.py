@@ -20,6 +20,7 @@ def test_what_is_no_whole_object_gives_only_nulls(spark, fields):
     whole = as_json(event(PURCHASE))
     cut_off = [whole[:length] for length in range(len(whole))]
     values = [*cut_off, None, b"text", b"null", b"[%s]" % whole, b"{'ip': 'x'}", b"\xff\xfe"]
+    values += [whole + rest for rest in (b" trailing text", whole, b"," + whole, b"]", b"}", b",")]
     assert_rows(decoded(spark, values, fields), [(None,) * len(fields)] * len(values))
 
 
@@ -37,6 +38,13 @@ def test_a_mistyped_field_affects_only_itself(spark):
         ("timestamp", "soon", None),
         ("timestamp", "2025-02-30 00:00:00", None),
         ("timestamp", "", None),
+        ("timestamp", "4711", None),
+        ("timestamp", "12:30", None),
+        ("timestamp", 1_741_000_000_000, None),
+        ("product_price", "NaN", None),
+        ("total_amount", "Infinity", None),
+        ("total_amount", -math.inf, -math.inf),
+        ("product_name", "NaN", "NaN"),
     ]
     values = [as_json(event(PURCHASE, **{name: sent})) for name, sent, _ in cases]
     expected = [event(PURCHASE, **{name: read}) for name, _, read in cases]
