@@ -12,8 +12,14 @@ Rate = Decimal | float | str
 
 
 def exact(amount: str) -> Column:
-    """The amount as a decimal; null if it is missing, NaN, infinite or beyond 18 digits."""
-    return F.col(amount).try_cast("decimal(26,8)")
+    """The amount as a decimal; null if it is missing, NaN or infinite.
+
+    A finite amount of more than 27 digits fails the job, as it must not drop out of a sum unseen.
+    """
+    value = F.col(amount)
+    too_large = F.raise_error(F.concat(F.lit(f"{amount} is too large to calculate with: "), value))
+    is_finite = F.abs(value.cast("double")) < float("inf")
+    return F.when(is_finite, F.coalesce(value.try_cast("decimal(35,8)"), too_large))
 
 
 def to_cents(amount: Column) -> Column:

@@ -1,7 +1,7 @@
 WITH figures AS (
     SELECT *, euro_amount - euro_price * quantity AS gap,
-           round(try_cast(total_amount AS DECIMAL(26, 8)), 2)
-               - round(try_cast(product_price AS DECIMAL(26, 8)) * quantity, 2) AS mismatch
+           round(try_cast(total_amount AS DECIMAL(35, 8)), 2)
+               - round(try_cast(product_price AS DECIMAL(35, 8)) * quantity, 2) AS mismatch
     FROM archive WHERE kind = 'purchase' AND response_code = 200
 )
 SELECT event_id,

@@ -3,6 +3,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from shoptrail.functions.money import in_euros, line_amount, order_total
 from tests.shop import table
@@ -24,8 +25,15 @@ def test_conversion_rounds_as_decimal_arithmetic_does(spark, rate):
 
 
 def test_unusable_amounts_convert_to_null(spark):
-    rows = table(spark, "amount double", zip([None, math.nan, math.inf, -math.inf, 1e300]))
-    assert_rows(rows.select(in_euros("amount")), [(None,)] * 5)
+    rows = table(spark, "amount double", zip([None, math.nan, math.inf, -math.inf]))
+    assert_rows(rows.select(in_euros("amount")), [(None,)] * 4)
+
+
+def test_a_huge_amount_converts_or_else_fails_visibly(spark):
+    rows = table(spark, "amount double", zip([1e18, -5e26]))
+    assert_rows(rows.select(in_euros("amount").cast("double")), [(9.2e17,), (-4.6e26,)])
+    with pytest.raises(SparkRuntimeException, match="amount is too large"):
+        table(spark, "amount double", [(1e300,)]).select(in_euros("amount")).collect()
 
 
 def test_an_order_is_multiplied_then_converted_then_added_up(spark):
