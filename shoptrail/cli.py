@@ -13,13 +13,13 @@ from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.money import EURO_RATE
 from shoptrail.operators.geolocation import Locator
 from shoptrail.operators.resolver import ResolverLocator
 from shoptrail.plans import Job, all_jobs
-from shoptrail.plans.inputs import dual_stack_locator
+from shoptrail.plans.inputs import callers_service, dual_stack_locator
 from shoptrail.session import open_session
 from shoptrail.sources.scratch import job_folder, scratch_scope
 from shoptrail.sources.topics import TOPIC_PREFIX, FolderTopics, KafkaTopics, StoredTopics, Topics
@@ -62,7 +62,7 @@ FLAGS: dict[str, dict[str, Any]] = {
     "topic_folder": {"metavar": "DIR", "help": "the topics are subfolders of this folder"},
     "prefix": {"default": TOPIC_PREFIX, "help": "the topics are PREFIX-view and PREFIX-purchase"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '30 seconds', say"},
-    "on_error": {"type": OnError, "choices": list(OnError), "default": OnError.FAIL},
+    "on_error": {"type": OnError, "choices": list(OnError), "help": "what to do if a batch fails"},
     "preview": {**_SWITCH, "help": "print the first counts of each batch"},
     "ipv6": {**_SWITCH, "help": "locate IPv6 addresses too"},
     "resolver": {
@@ -70,6 +70,13 @@ FLAGS: dict[str, dict[str, Any]] = {
         "metavar": "MODULE:FUNCTION",
         "help": "look each address up with this function",
     },
+    "client": {
+        "type": pkgutil.resolve_name,
+        "metavar": "MODULE:FUNCTION",
+        "help": "open a resolver with this context manager, once in each task",
+    },
+    "retry_failures": {**_SWITCH, "help": "ask again about addresses that failed in earlier runs"},
+    "requests": {"metavar": "DIR", "help": "Parquet table of the user_id values to erase"},
     "quota": {"type": int, "metavar": "N", "help": "most addresses to ask the resolver about"},
     "strict": {**_SWITCH, "help": "fail if any row is faulty"},
     "seed": {"type": int, "help": "seed of the random choices"},
@@ -96,14 +103,18 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed | None:
 
 
 def _locator(spark: SparkSession, args: argparse.Namespace) -> Locator | None:
-    if args.resolver:
-        memory = f"{args.output}/resolved_addresses" if args.output else None
-        return ResolverLocator(args.resolver, args.quota, memory)
-    return dual_stack_locator(spark, args.data, "country") if args.ipv6 else None
+    if service := callers_service(args.resolver, args.client):
+        memory = f"{args.output}/resolved_addresses" if getattr(args, "output", None) else None
+        return ResolverLocator(service, args.quota, memory, args.retry_failures)
+    return dual_stack_locator(spark, args.data) if args.ipv6 else None
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.requests) if args.requests else None
 
 
 def _count_options(spark: SparkSession, args: argparse.Namespace) -> CountOptions:
-    return CountOptions(args.rate, args.on_error, args.preview)
+    return CountOptions(args.rate, args.on_error or OnError.FAIL, args.preview)
 
 
 @dataclass(frozen=True)
@@ -118,7 +129,8 @@ class Composed:
 PARAMETERS = {
     "topics": Composed(_TOPIC_FLAGS, _topics),
     "feed": Composed((*_TOPIC_FLAGS, "every"), _feed),
-    "locator": Composed(("ipv6", "resolver", "quota"), _locator),
+    "locator": Composed(("ipv6", "resolver", "client", "quota", "retry_failures"), _locator),
+    "requests": Composed(("requests",), _requests),
     "options": Composed(("rate", "on_error", "preview"), _count_options),
 }
 

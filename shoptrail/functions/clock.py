@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in any session time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
 
 
+def shifted(time: Column | str, span: timedelta) -> Column:
+    """The time after ``span`` has elapsed, whatever clocks are put forward or back meanwhile."""
+    return F.timestamp_micros(F.unix_micros(time) + span // timedelta(microseconds=1))
+
+
 def utc_midnight(day: date) -> datetime:
     """The day's first instant. Unlike a computed date, a bound on a time reaches the file scan."""
     return datetime(day.year, day.month, day.day, tzinfo=UTC)

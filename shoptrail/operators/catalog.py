@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import all_present
 from shoptrail.functions.text import csv_fields, plain_number
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.schemas import PRODUCT_SCHEMA
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.tables import append_unseen
 
 PRODUCT_COLUMNS = tuple(PRODUCT_SCHEMA.names)
 ATTRIBUTES = tuple(name for name in PRODUCT_COLUMNS if name != "sku")
@@ -32,9 +35,24 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     columns = {name: F.get("fields", F.col("layout")[name] - 1) for name in PRODUCT_COLUMNS}
     columns["price"] = plain_number(columns["price"])
     return (
-        lines.where(~is_header & (F.col("line") != ""))
-        .join(as_lookup(layouts, "csv-layouts"), "file_id")
+        Lookup(layouts, "csv-layouts")
+        .onto(lines.where(~is_header & (F.col("line") != "")), "file_id")
         .withColumn("fields", fields)
         .withColumns(columns)
         .drop("fields", "layout")
     )
+
+
+def accepted_offers(lines: DataFrame, rejects_path: str) -> DataFrame:
+    """The products of delivered lines. Lines without a sku or a price go to ``rejects_path``, once.
+
+    Of two offers for a sku, that with the greater ``delivery`` wins: the later one, then the higher
+    file, then its earlier line.
+    """
+    parsed = materialize(parse_catalog_lines(lines), "parsed-lines")
+    usable = all_present("sku", "price")
+    reason = F.when(F.col("sku").isNull(), "no_sku").otherwise("no_price").alias("reason")
+    rejected = parsed.where(~usable).select(*lines.columns, reason)
+    append_unseen(rejected, rejects_path, ["file_id", "line_no"])
+    delivery = F.struct("delivered_at", "file_id", (-F.col("line_no")).alias("earliness"))
+    return parsed.where(usable).select(*PRODUCT_COLUMNS, delivery.alias("delivery"))

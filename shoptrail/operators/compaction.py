@@ -20,7 +20,7 @@ def consolidate(partials: DataFrame, kind: EventKind) -> DataFrame:
     """
     stands_for = F.col("merged_rows") if "merged_rows" in partials.columns else F.lit(None)
     return partials.groupBy(*COUNT_KEYS).agg(
-        F.sum(kind.count_column).alias(kind.count_column),
+        *(F.sum(name).alias(name) for name in kind.measures.names),
         F.sum(F.coalesce(stands_for, F.lit(1))).alias("merged_rows"),
         F.max("batch_id").alias("batch_id"),
     )
@@ -31,7 +31,7 @@ class ConsolidatedCounts:
 
     def __init__(self, spark: SparkSession, kind: EventKind, path: str):
         schema = f"""
-            country string, product_category string, {kind.count_column} bigint,
+            country string, product_category string, {kind.measures.toDDL()},
             merged_rows bigint, batch_id bigint
         """
         self.table = VersionedTable(spark, path, schema, COUNT_KEYS)
@@ -49,6 +49,9 @@ class ConsolidatedCounts:
         )
         return self.table.read()
 
+    def through_batch(self) -> int:
+        return self.table.notes().get("through_batch", -1)
+
     def with_later(self, batches: DataFrame) -> DataFrame:
         """The table, and those rows of a stream's ``batches`` that it does not stand in for."""
         consolidated, notes = self.table.read_with_notes()

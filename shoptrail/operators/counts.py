@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.money import EURO_RATE, Rate
+from shoptrail.functions.money import EURO_RATE, Rate, exact
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.events import enrich
 from shoptrail.operators.geolocation import Locator
@@ -26,7 +26,9 @@ def count_messages(
     """
     used = ["product_category", *kind.money_fields, *kind.request_fields]
     enriched = enrich(decode(messages, kind, used), kind, locator, rate)
-    return enriched.groupBy(*COUNT_KEYS).agg(F.count("*").alias(kind.count_column))
+    measures = {kind.count_column: F.count("*"), "revenue": sum_or_zero(exact("total_amount"))}
+    wanted = (measures[m.name].cast(m.dataType).alias(m.name) for m in kind.measures)
+    return enriched.groupBy(*COUNT_KEYS).agg(*wanted)
 
 
 def counts_by_kind() -> list[Column]:
@@ -49,15 +51,15 @@ def add_up(keys: Sequence[str], measures: Sequence[str], *partials: DataFrame) -
     return rows.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in measures))
 
 
-def traffic_by(keys: Sequence[str], *partials: DataFrame) -> DataFrame:
-    """``total_views`` and ``total_purchases`` per key, from partial counts of both kinds."""
-    return add_up(keys, [VIEW.count_column, PURCHASE.count_column], *partials)
+def traffic_by(keys: Sequence[str], *partials: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """``total_views``, ``total_purchases`` and ``also`` more measures, from partial counts."""
+    return add_up(keys, [VIEW.count_column, PURCHASE.count_column, *also], *partials)
 
 
-def purchase_shares(purchase_counts: DataFrame) -> DataFrame:
+def purchase_shares(purchase_counts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Purchases per country and category, in percent of the country, the category and all."""
     purchases = F.col(PURCHASE.count_column)
-    totals = add_up(COUNT_KEYS, [PURCHASE.count_column], purchase_counts)
+    totals = add_up(COUNT_KEYS, [PURCHASE.count_column, *also], purchase_counts)
     wholes = {
         "pct": F.sum(purchases).over(Window.partitionBy("country")),
         "pct_of_category": F.sum(purchases).over(Window.partitionBy("product_category")),

@@ -69,4 +69,4 @@ def both_kinds(views: DataFrame, purchases: DataFrame) -> DataFrame:
 def for_each_kind(build: Callable[[EventKind], DataFrame]) -> DataFrame:
     """The tables that ``build`` makes for views and for purchases, under a ``kind`` column."""
     views, purchases = (build(kind).select(F.lit(kind.name).alias("kind"), "*") for kind in KINDS)
-    return views.unionByName(purchases)
+    return views.unionByName(purchases, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """From IP address to place, by joins against range tables."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.addresses import IPV6_DIGITS, ip_version, ipv4_number, ipv6_digits
 from shoptrail.functions.structs import computed_once
 from shoptrail.operators.ip_ranges import block_of, disjoint_pieces
-from shoptrail.operators.lookups import Lookup, as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.schemas import PLACE_FIELDS
 
 # The place of an address that is missing, invalid or not found.
@@ -35,41 +36,45 @@ def place_or_unknown(found: Column, fields: Sequence[str] = PLACE_FIELDS) -> dic
     return {name: F.when(found, F.col(name)).otherwise(UNKNOWN_PLACE[name]) for name in fields}
 
 
-def attach_places(events: DataFrame, places: DataFrame) -> DataFrame:
-    """Locate events from a table with one row for each ``ip`` that was found."""
-    fields = [name for name in places.columns if name != "ip"]
-    found = as_lookup(places.withColumnRenamed("ip", "_found"), "places")
-    located = events.join(found, F.col("ip") == F.col("_found"), "left")
-    return located.withColumns(place_or_unknown(F.col("_found").isNotNull(), fields)).drop("_found")
+class RangeLocator(ABC):
+    """Places from a table of address ranges.
 
+    ``fields`` are the columns of the ranges to add; fewer of them make a smaller lookup.
+    """
 
-class Ipv4Locator:
-    """Places from a table of IPv4 ranges, by one join that also works on an unbounded stream."""
-
-    def __init__(self, ranges: DataFrame, fields: Sequence[str] = PLACE_FIELDS):
-        """``fields`` are the columns of ``ranges`` to add; fewer of them make a smaller lookup."""
-        self._fields = tuple(fields)
-        pieces = disjoint_pieces(ranges, fields).drop("zone")
-        self._pieces = as_lookup(pieces.toDF("_block", "_first", "_last", *fields), "ipv4-lookup")
+    def __init__(self, fields: Sequence[str]):
+        self.fields = tuple(fields)
 
     def locate(self, events: DataFrame) -> DataFrame:
-        places = place_or_unknown(F.col("found"), self._fields)
+        places = place_or_unknown(F.col("found"), self.fields)
         return self.match(events).withColumns(places).drop("found")
 
+    @abstractmethod
+    def match(self, events: DataFrame) -> DataFrame:
+        """Add the fields of the range that holds each row's ``ip``, else nulls, and ``found``."""
+
+
+class Ipv4Locator(RangeLocator):
+    """Places from a table of IPv4 ranges, by one join on the address's block."""
+
+    def __init__(self, ranges: DataFrame, fields: Sequence[str] = PLACE_FIELDS):
+        super().__init__(fields)
+        pieces = disjoint_pieces(ranges, fields).drop("zone")
+        self._pieces = Lookup(pieces.toDF("_block", "_first", "_last", *fields), "ipv4-lookup")
+
     def match(self, events: DataFrame) -> DataFrame:
-        """Add ``found`` and the fields of the range that holds each row's ``ip``, else nulls."""
         # A key that cannot be null spares the null check for which Spark would parse it again.
         numbered = events.withColumn("_number", F.coalesce(ipv4_number(F.col("ip")), F.lit(-1)))
-        same_block = block_of("_number") == F.col("_block")
+        keyed = numbered.withColumn("_block", block_of("_number"))
         inside = F.col("_number").between(F.col("_first"), F.col("_last"))
         return (
-            numbered.join(self._pieces, same_block & inside, "left")
-            .withColumn("found", F.col("_block").isNotNull())
+            self._pieces.onto(keyed, "_block", "left", where=inside)
+            .withColumn("found", F.col("_first").isNotNull())
             .drop("_number", "_block", "_first", "_last")
         )
 
 
-class Ipv6Locator:
+class Ipv6Locator(RangeLocator):
     """Places from a table of ``first_ip`` to ``last_ip`` ranges; the lowest ``range_id`` wins.
 
     IPv6 ranges differ too much in size for one block length. They are tiled with hex prefixes
@@ -78,25 +83,28 @@ class Ipv6Locator:
     """
 
     def __init__(self, ranges: DataFrame, fields: Sequence[str] = PLACE_FIELDS):
-        self._fields = tuple(fields)
+        super().__init__(fields)
         lengths = F.bit_or(F.expr("shiftleft(1L, length(prefix))"))
         self._tiles = Lookup(_ipv6_tiles(ranges, fields), "ipv6-lookup", lengths=lengths)
 
-    def locate(self, events: DataFrame) -> DataFrame:
+    def match(self, events: DataFrame) -> DataFrame:
         in_use = self._tiles.figures["lengths"] or 0
         lengths = [length for length in range(IPV6_DIGITS + 1) if in_use >> length & 1]
         prefixes = F.array(*(F.substring("digits", 1, length) for length in lengths))
-        places = (
+        tries = (
             events.select("ip")
             .distinct()
             .withColumn("digits", ipv6_digits(F.col("ip")))
             .select("ip", F.explode(prefixes).alias("prefix"))
-            .join(self._tiles.for_join(), "prefix")
-            .groupBy("ip")
-            .agg(F.min("place").alias("place"))
-            .select("ip", *(f"place.{name}" for name in self._fields))
         )
-        return attach_places(events, places)
+        places = self._tiles.onto(tries, "prefix").groupBy("ip").agg(F.min("place").alias("_place"))
+        return (
+            Lookup(places, "ipv6-places")
+            .onto(events, "ip", "left")
+            .withColumns({name: F.col("_place")[name] for name in self.fields})
+            .withColumn("found", F.col("_place").isNotNull())
+            .drop("_place")
+        )
 
 
 def _ipv6_tiles(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -136,13 +144,14 @@ def _ipv6_tiles(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-class DualStackLocator:
+class DualStackLocator(RangeLocator):
     """Sends each row to the locator for its address's version."""
 
-    def __init__(self, ipv4: Locator, ipv6: Locator):
+    def __init__(self, ipv4: RangeLocator, ipv6: RangeLocator):
+        super().__init__(ipv4.fields)
         self._ipv4, self._ipv6 = ipv4, ipv6
 
-    def locate(self, events: DataFrame) -> DataFrame:
+    def match(self, events: DataFrame) -> DataFrame:
         has_colon = F.col("ip").contains(":").eqNullSafe(True)
-        by_ipv4 = self._ipv4.locate(events.where(~has_colon))
-        return by_ipv4.unionByName(self._ipv6.locate(events.where(has_colon)))
+        by_ipv4 = self._ipv4.match(events.where(~has_colon))
+        return by_ipv4.unionByName(self._ipv6.match(events.where(has_colon)))

@@ -1,9 +1,10 @@
 """Lookup sides of joins: measured first, and broadcast only if they turn out small."""
 
+import copy
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -15,6 +16,9 @@ from shoptrail.sources.scratch import WorkingTable
 # Allowance for a value's fixed-width slot, padding and null flag in one of Spark's rows.
 _BYTES_PER_VALUE = 16
 
+# While it is built, a broadcast takes several times its size, and a job may hold several.
+_SHARE_OF_HEAP = 1 / 16
+
 log = logging.getLogger(__name__)
 
 
@@ -33,6 +37,11 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE
 
 
+def _broadcast_limit(spark: SparkSession) -> float:
+    heap = spark.sparkContext._jvm.Runtime.getRuntime().maxMemory()
+    return min(BROADCAST_MAX_BYTES.of(spark), _SHARE_OF_HEAP * heap)
+
+
 class Lookup(WorkingTable):
     """A working table that knows its uncompressed size, to be joined onto a much larger one."""
 
@@ -40,10 +49,16 @@ class Lookup(WorkingTable):
         row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
         super().__init__(rows, label, bytes=F.sum(row_bytes), **figures)
         size = self.figures["bytes"] or 0
-        self.is_small = size <= BROADCAST_MAX_BYTES.of(rows.sparkSession)
+        self.is_small = size <= _broadcast_limit(rows.sparkSession)
         if not self.is_small:
             log.info("Lookup %s has %d bytes, so its joins will shuffle", label, size)
 
+    def named(self, *columns: str) -> "Lookup":
+        """The same stored rows under other column names."""
+        renamed = copy.copy(self)
+        renamed.rows = self.rows.toDF(*columns)
+        return renamed
+
     def onto(
         self,
         rows: DataFrame,
@@ -69,14 +84,5 @@ class Lookup(WorkingTable):
         return joined.drop(salt, *twins.values())
 
     def for_join(self) -> DataFrame:
-        """The rows, marked with the way to join them.
-
-        A small table is broadcast, and the large side is not shuffled at all. Beyond that the join
-        shuffles two plain inputs, the shape in which adaptive execution splits a hot key.
-        """
+        """The rows, marked with the way to join them onto a table that cannot have hot keys."""
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
-
-
-def as_lookup(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, ready to be the small side of any number of joins."""
-    return Lookup(rows, label).for_join()

@@ -115,6 +115,12 @@ class OrderedRows:
         counted = self.look_back(**{name: sum_of(starts)})
         return counted.apply(lambda rows: rows.withColumn(name, F.col(name) + starts))
 
+    def within(self, further_keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+        """Order the rows anew, within finer keys. Ordinary keys need no further shuffle for it."""
+        keys = (*self.keys, *further_keys)
+        sliced = None if self.sliced is None else _in_slices(self.sliced, keys, order)
+        return OrderedRows(keys, tuple(order), self.ordinary, sliced)
+
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
         """Run a step that keeps keys apart. For ordinary keys it reuses the window's shuffle."""
         return self._changed(step, step)

@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.lookups import as_lookup
-from shoptrail.settings import SHUFFLE_PARTITIONS, overridden
+from shoptrail.operators.lookups import Lookup
+from shoptrail.session import session_with
+from shoptrail.settings import SHUFFLE_PARTITIONS
 from shoptrail.sources.scratch import WorkingTable, materialize
 
 DAMPING = 0.85
@@ -39,16 +40,18 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     links = WorkingTable(_links(materialize(edges, "edges"), damping), "links", count=F.count("*"))
     spark = edges.sparkSession
     tasks = min(links.figures["count"] // _LINKS_PER_TASK + 1, SHUFFLE_PARTITIONS.of(spark))
-    equal_masses = links.rows.where("chance = 0").select("source", F.lit(1.0).alias("mass"))
-    with overridden(spark, {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS.key: tasks}):
-        walked, passes = _walk(equal_masses, links.rows), 1
-        while (walked.figures["largest_change"] or 0) > tolerance:
-            start = _extrapolated(walked) if passes <= _EXTRAPOLATED_PASSES else walked.rows
-            superseded, walked = walked, _walk(start, links.rows)
-            superseded.release()
-            passes += 1
+    own = session_with(spark, {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS.key: tasks})
+    chances = links.rows_in(own)
+    equal_masses = chances.where("chance = 0").select("source", F.lit(1.0).alias("mass"))
+    walked, passes = _walk(equal_masses, chances), 1
+    while (walked.figures["largest_change"] or 0) > tolerance:
+        start = _extrapolated(walked) if passes <= _EXTRAPOLATED_PASSES else walked.rows
+        superseded, walked = walked, _walk(start, chances)
+        superseded.release()
+        passes += 1
+    links.release()
     score = F.col("mass") / F.lit(walked.figures["total"])
-    return walked.rows.select(F.col("source").alias("node"), score.alias("score"))
+    return walked.rows_in(spark).select(F.col("source").alias("node"), score.alias("score"))
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
@@ -58,7 +61,7 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     """
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     chance = damping * F.col("weight") / F.col("outflow")
-    moves = edges.join(as_lookup(outflows, "outflows"), "source")
+    moves = Lookup(outflows, "outflows").onto(edges, "source")
     loops = edges.select("target").distinct().select("target", "target", F.lit(0.0))
     return moves.select("source", "target", chance.alias("chance")).union(loops)
 

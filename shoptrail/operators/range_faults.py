@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.addresses import LAST_IPV4
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ordering import in_order, sum_of
 from shoptrail.sources.scratch import WorkingTable
 
@@ -87,7 +87,8 @@ def _overlaps(ranges: DataFrame) -> DataFrame:
     country = F.col("country")
     conflict = (country != F.col("lowest_country")) | (country != F.col("highest_country"))
     return (
-        seats.join(as_lookup(opposite, "run-summaries"), ["level", "run", "is_tile"])
+        Lookup(opposite, "run-summaries")
+        .onto(seats, ["level", "run", "is_tile"])
         .groupBy("range_id")
         .agg(
             F.sum("others").alias("overlapping_ranges"),

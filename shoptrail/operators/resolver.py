@@ -2,9 +2,10 @@
 
 import logging
 import threading
+import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from ipaddress import IPv4Address
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,17 +13,22 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.addresses import ip_version
 from shoptrail.functions.nulls import all_present
-from shoptrail.operators.geolocation import Ipv4Locator, Locator, attach_places, place_or_unknown
-from shoptrail.operators.ip_ranges import disjoint_pieces
+from shoptrail.operators.geolocation import RangeLocator, place_or_unknown
 from shoptrail.operators.lookups import Lookup
 from shoptrail.schemas import PLACE_FIELDS
-from shoptrail.sources.scratch import WorkingTable, materialize
+from shoptrail.sources.scratch import WorkingTable
 from shoptrail.sources.tables import appending, read_if_present
 
 # Turns one valid address into its city, region, country and loc, or raises.
 Resolver = Callable[[str], Iterable[str | None]]
 
-_ANSWER_SCHEMA = "ip string, city string, region string, country string, loc string"
+# Opens a connection to a service, as a context manager that gives a resolver and then closes it.
+Client = Callable[[], AbstractContextManager[Resolver]]
+
+# Adds to each row of distinct ``ip`` values whether its lookup ``failed``, and the place fields.
+Service = Callable[[DataFrame], DataFrame]
+
+_ANSWER = "ip string, failed boolean, city string, region string, country string, loc string"
 
 log = logging.getLogger(__name__)
 
@@ -32,25 +38,32 @@ class QuotaExceeded(RuntimeError):
 
 
 class ResolverLocator:
-    """Places from a ``resolver`` that runs on the executors. A failure gives the unknown place.
+    """Places from a ``service``. A failure gives the unknown place.
+
+    Each distinct valid address is asked about once. The answers are stored, so using the result
+    again, or losing an executor later, costs no requests. A call that would exceed what is left of
+    ``quota`` stops before it has spent any.
 
-    Each distinct valid address is asked about once, by ``callers`` tasks at a time. The answers
-    are stored, so using the result again, or losing an executor later, costs no requests. A call
-    that would exceed what is left of ``quota`` stops before it has spent any. With a ``memory``
-    folder, an address that was found once is never asked about again, in any batch or run.
+    A ``memory`` folder keeps answers and failures for all later batches and runs, each with the
+    number of the ``run`` that asked; by default that is the time. ``show_run`` adds it to the
+    events as ``lookup_run``. With ``retry_failures``, what failed in other runs is asked about once
+    more.
     """
 
     def __init__(
         self,
-        resolver: Resolver,
+        service: Service,
         quota: int | None = None,
         memory: str | None = None,
-        callers: int | None = None,
+        retry_failures: bool = False,
+        show_run: bool = False,
     ):
         self.quota = quota
-        self._resolver = resolver
+        self.run = time.time_ns()
+        self._service = service
         self._memory = memory
-        self._callers = callers
+        self._retry_failures = retry_failures
+        self._show_run = show_run
         self._turn = threading.Lock()
 
     def locate(self, events: DataFrame) -> DataFrame:
@@ -58,21 +71,29 @@ class ResolverLocator:
         # Streams that share this locator take turns, or both would ask about the same addresses.
         with self._turn:
             find = self._remembered_answers if self._memory else self._answers
-            return attach_places(events, find(addresses))
+            answers = Lookup(find(addresses), "answers")
+        located = answers.onto(events, "ip", "left").withColumns(place_or_unknown(~F.col("failed")))
+        return located.drop("failed") if self._show_run else located.drop("failed", "lookup_run")
 
     def _remembered_answers(self, addresses: DataFrame) -> DataFrame:
-        addresses, spark = materialize(addresses, "addresses"), addresses.sparkSession
-        new = addresses.join(read_if_present(spark, self._memory, _ANSWER_SCHEMA), "ip", "anti")
+        wanted = Lookup(addresses, "addresses")
+
+        def known() -> DataFrame:
+            schema = f"{_ANSWER}, lookup_run bigint"
+            stored = read_if_present(addresses.sparkSession, self._memory, schema)
+            return wanted.onto(stored.fillna({"failed": False}), "ip", "semi")
+
+        is_stale = F.col("failed") & (F.col("lookup_run") != self.run) & F.lit(self._retry_failures)
+        new = wanted.rows.join(known().where(~is_stale), "ip", "anti")
         appending(self._answers(new)).parquet(self._memory)
-        known = read_if_present(spark, self._memory, _ANSWER_SCHEMA)
-        # Another application may have stored an address too, which must not double its events.
-        return known.join(addresses, "ip", "semi").dropDuplicates(["ip"])
+        # After a retry, or with another application at work, an address is stored more than once.
+        best = F.min(F.struct("failed", "lookup_run", *PLACE_FIELDS))
+        return known().groupBy("ip").agg(best.alias("best")).select("ip", "best.*")
 
     def _answers(self, addresses: DataFrame) -> DataFrame:
         if self.quota is not None:
             addresses = self._charged(addresses)
-        tasks = self._callers or addresses.sparkSession.sparkContext.defaultParallelism
-        return addresses.repartition(tasks).mapInPandas(_asking(self._resolver), _ANSWER_SCHEMA)
+        return self._service(addresses).withColumn("lookup_run", F.lit(self.run).cast("bigint"))
 
     def _charged(self, addresses: DataFrame) -> DataFrame:
         counted = WorkingTable(addresses, "addresses", count=F.count("*"))
@@ -82,55 +103,51 @@ class ResolverLocator:
         return counted.rows
 
 
-def _asking(resolver: Resolver) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def resolver_service(resolver: Resolver, callers: int | None = None) -> Service:
+    """A service from a plain function, which runs on the executors."""
+    return client_service(lambda: nullcontext(resolver), callers)
+
+
+def client_service(client: Client, callers: int | None = None) -> Service:
+    """A service that ``callers`` tasks ask at a time. Each opens the client once at most."""
+
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         failures: Counter[str] = Counter()
-        for batch in batches:
-            answers = []
-            for ip in batch["ip"]:
-                try:
-                    city, region, country, loc = (v if v is None else str(v) for v in resolver(ip))
-                except Exception as error:
-                    # However the caller's code fails, only this address is affected.
-                    failures[type(error).__name__] += 1
-                else:
-                    answers.append((ip, city, region, country, loc))
-            yield pd.DataFrame(answers, columns=["ip", *PLACE_FIELDS])
+        with ExitStack() as opened:
+            resolver = None
+            for batch in batches:
+                if resolver is None:
+                    resolver = opened.enter_context(client())
+                answers = []
+                for ip in batch["ip"]:
+                    try:
+                        place = (value if value is None else str(value) for value in resolver(ip))
+                        city, region, country, loc = place
+                    except Exception as error:
+                        # However the caller's code fails, only this address is affected.
+                        failures[type(error).__name__] += 1
+                        answers.append((ip, True, None, None, None, None))
+                    else:
+                        answers.append((ip, False, city, region, country, loc))
+                yield pd.DataFrame(answers, columns=["ip", "failed", *PLACE_FIELDS])
         if failures:
             log.warning("Lookups that failed in this task: %s", dict(failures))
 
-    return ask
+    def service(addresses: DataFrame) -> DataFrame:
+        tasks = callers or addresses.sparkSession.sparkContext.defaultParallelism
+        return addresses.repartition(tasks).mapInPandas(ask, _ANSWER)
+
+    return service
 
 
-def offline_locator(
-    ranges: DataFrame, quota: int | None = None, memory: str | None = None
-) -> Locator:
-    """A stand-in for a hosted service that answers from IPv4 ranges, with no network or token.
+def offline_service(ranges: RangeLocator) -> Service:
+    """A stand-in for a hosted service that answers from range tables, with no network or token.
 
-    Like such a service it fails for IPv6, for unknown addresses and for incomplete places. Ranges
-    that are too large to hand to every executor give the same answers through a join.
+    Like such a service it fails for unknown addresses and for incomplete places.
     """
-    complete = all_present(*PLACE_FIELDS)
-    pieces = disjoint_pieces(ranges, PLACE_FIELDS).where(complete)
-    stored = Lookup(pieces.select("ip_start", "ip_end", *PLACE_FIELDS), "resolver-ranges")
-    if stored.is_small:
-        return ResolverLocator(_range_resolver(stored.rows), quota, memory)
-    return Ipv4Locator(ranges.withColumns(place_or_unknown(complete)))
-
-
-def _range_resolver(pieces: DataFrame) -> Resolver:
-    table = pieces.toArrow().sort_by("ip_start")
-    bounds = (table[bound].to_numpy() for bound in ("ip_start", "ip_end"))
-    shared = pieces.sparkSession.sparkContext.broadcast(
-        (*bounds, table.select(PLACE_FIELDS).columns)
-    )
-
-    def resolve(ip: str) -> list[str]:
-        starts, ends, place_columns = shared.value
-        number = int(IPv4Address(ip))
-        row = int(starts.searchsorted(number, side="right")) - 1
-        if row < 0 or ends[row] < number:
-            raise LookupError(ip)
-        return [column[row].as_py() for column in place_columns]
-
-    return resolve
+
+    def service(addresses: DataFrame) -> DataFrame:
+        failed = (~all_present(*PLACE_FIELDS)).alias("failed")
+        return ranges.match(addresses).select("ip", failed, *PLACE_FIELDS)
+
+    return service

@@ -1,12 +1,15 @@
 """From the shop's bare logs, page hits and checkouts, to complete view and purchase events."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.money import line_amount
-from shoptrail.operators.catalog import first_listings
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.catalog import ATTRIBUTES, first_listings
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.messages import encode
+from shoptrail.operators.time_joins import attach_nearest
 from shoptrail.schemas import DEVICE_FIELDS, PURCHASE, VIEW
 from shoptrail.sources.topics import Topics
 
@@ -27,36 +30,63 @@ class ProductLookup:
 
     def __init__(self, catalog: DataFrame):
         products = first_listings(catalog).withColumnsRenamed(EVENT_FIELD_OF)
-        self._products = as_lookup(products, "products")
+        self._products = Lookup(products, "products")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add name, price, category, currency and section; all null for an unknown product."""
-        return rows.join(self._products, "product_id", "left")
+        return self._products.onto(rows, "product_id", "left")
 
 
-def complete_checkouts(checkouts: DataFrame, hits: DataFrame, products: ProductLookup) -> DataFrame:
-    """Give each checkout the visitor, product and device of its hit, and its ``total_amount``.
+def with_products_in_force(hits: DataFrame, offers: DataFrame) -> DataFrame:
+    """Give each hit the attributes of the strongest offer for its product delivered by its time."""
+    winner = F.max(F.struct("delivery", *ATTRIBUTES))
+    versions = offers.groupBy("sku", F.col("delivery.delivered_at").alias("timestamp")).agg(
+        winner["delivery"]["file_id"].alias("event_id"), *(winner[n].alias(n) for n in ATTRIBUTES)
+    )
+    fields = [EVENT_FIELD_OF[name] for name in ATTRIBUTES]
+    versions = versions.withColumnsRenamed(EVENT_FIELD_OF)
+    priced = attach_nearest(hits, versions, ["product_id"], carry=fields)
+    return priced.select(*hits.columns, *(f"nearest.{name}" for name in fields))
 
-    ``view_found`` says whether the hit is known. Resent copies of a hit count once.
-    """
+
+def _with_fields_of_hits(checkouts: DataFrame, hits: DataFrame, fields: Iterable[str]) -> DataFrame:
     wanted = checkouts.select("hit_id").distinct()
     contexts = (
-        hits.select("hit_id", *_VIEW_CONTEXT)
+        hits.select("hit_id", *dict.fromkeys(fields))
         .dropDuplicates(["hit_id"])
         .join(wanted, "hit_id")
         .withColumn("view_found", F.lit(True))
     )
-    completed = checkouts.join(as_lookup(contexts, "view-contexts"), "hit_id", "left")
-    completed = products.attach(completed.fillna({"view_found": False}))
+    completed = Lookup(contexts, "view-contexts").onto(checkouts, "hit_id", "left")
+    return completed.fillna({"view_found": False})
+
+
+def complete_checkouts(
+    checkouts: DataFrame, hits: DataFrame, products: ProductLookup | None = None
+) -> DataFrame:
+    """Give each checkout the visitor, product and device of its hit, and its ``total_amount``.
+
+    Without ``products`` the hits carry their products' attributes themselves. ``view_found`` says
+    whether the hit is known. Resent copies of a hit count once.
+    """
+    if products:
+        completed = products.attach(_with_fields_of_hits(checkouts, hits, _VIEW_CONTEXT))
+    else:
+        fields = [*_VIEW_CONTEXT, *EVENT_FIELD_OF.values()]
+        completed = _with_fields_of_hits(checkouts, hits, fields)
     return completed.withColumn("total_amount", line_amount())
 
 
-def publish_logs(hits: DataFrame, checkouts: DataFrame, catalog: DataFrame, topics: Topics) -> None:
-    """Publish one view message per hit and one purchase message per checkout."""
-    products = ProductLookup(catalog)
-    events = {VIEW: products.attach(hits), PURCHASE: complete_checkouts(checkouts, hits, products)}
+def publish_events(views: DataFrame, purchases: DataFrame, topics: Topics) -> None:
+    """Publish one message for each complete event, to the topic of its kind."""
     views, purchases = (
         encode(rows.withColumn("event", F.lit(kind.name)), kind, topics.prefix)
-        for kind, rows in events.items()
+        for kind, rows in ((VIEW, views), (PURCHASE, purchases))
     )
     topics.publish(views.unionByName(purchases))
+
+
+def publish_logs(hits: DataFrame, checkouts: DataFrame, catalog: DataFrame, topics: Topics) -> None:
+    """Publish one view message per hit and one purchase message per checkout."""
+    products = ProductLookup(catalog)
+    publish_events(products.attach(hits), complete_checkouts(checkouts, hits, products), topics)

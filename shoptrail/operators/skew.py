@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.sampling import lot
-from shoptrail.settings import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS, STREAM_JOIN_SALTS
+from shoptrail.settings import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS
 
 # Sample rows expected of the smallest key that may be called hot.
 _EVIDENCE_ROWS = 200
@@ -48,11 +48,9 @@ def salted(
 
     The lookup repeats its rows of that key once for each salt. A row's salt follows from the
     partition that it comes from, so exact copies are spread too, and a retried task deals as the
-    lost one did. A stream cannot be sampled, so there every key gets the same few salts.
+    lost one did.
     """
-    if rows.isStreaming:
-        salts = F.lit(STREAM_JOIN_SALTS.of(rows.sparkSession))
-    elif hot := hot_keys(rows, keys):
+    if hot := hot_keys(rows, keys):
         key = F.xxhash64(*keys)
         tasks_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
         salts = F.when(key.isin(list(hot)), tasks_of[key]).otherwise(1)

@@ -24,7 +24,7 @@ def attach_nearest(
     probes: DataFrame,
     marks: DataFrame,
     keys: Sequence[str],
-    within: timedelta,
+    within: timedelta = timedelta.max,
     carry: Sequence[str] = (),
     ahead: bool = False,
 ) -> DataFrame:

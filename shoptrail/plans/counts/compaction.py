@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shoptrail.operators.compaction import ConsolidatedCounts
 from shoptrail.operators.events import for_each_kind
 from shoptrail.plans.inputs import existing_count_stream, partial_counts
-from shoptrail.schemas import COUNT_KEYS, EventKind
+from shoptrail.schemas import COUNT_KEYS, KINDS, EventKind
+from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import read_stored_counts
+from shoptrail.sources.versioned_table import VersionedTable
 
 
 def compact_count_folders(
@@ -32,6 +34,21 @@ def compact_count_folders(
     return for_each_kind(compacted)
 
 
+def superseded_folders(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """List the folders under a stopped job's ``output`` that no reader needs any more.
+
+    They are older versions of its tables, and batches that a compaction stands in for. A job
+    removes only what it wrote in the same run, so pass this list to the store's own tools.
+    """
+    tables = Folder(spark, output).holders_of("version-1.json", depth=2)
+    paths = [path for t in tables for path in VersionedTable(spark, t, "any int", []).superseded()]
+    for kind in KINDS:
+        stream = existing_count_stream(spark, kind, output)
+        compacted = stream.counts.names_through(stream.compacted.through_batch())
+        paths += [stream.counts.folder / name for name in compacted]
+    return spark.createDataFrame([(path,) for path in paths], "path string")
+
+
 def replayed_batches(partials: DataFrame, kind: EventKind) -> DataFrame:
     """The batches that hold a key twice, with their total as stored and with each key once."""
     pairs = partials.groupBy("batch_id", *COUNT_KEYS).agg(

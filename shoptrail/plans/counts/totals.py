@@ -1,19 +1,19 @@
 """Count tables that are maintained in batches: running totals, and counts by event day."""
 
 from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import EPOCH, utc_date, utc_midnight
+from shoptrail.functions.clock import utc_date, utc_midnight
 from shoptrail.operators.counts import count_messages, counts_by_kind, traffic_by
 from shoptrail.operators.events import on_days, successful
 from shoptrail.operators.geolocation import Locator
 from shoptrail.plans.inputs import archived_events, country_locator
-from shoptrail.schemas import COUNT_KEYS, KINDS, PURCHASE, VIEW, EventKind
+from shoptrail.schemas import COUNT_KEYS, KINDS, EventKind
 from shoptrail.sources.day_folder import DayFolder
-from shoptrail.sources.scratch import job_folder
+from shoptrail.sources.scratch import WorkingTable, job_folder
 from shoptrail.sources.tables import read_messages, read_stored_counts
 from shoptrail.sources.versioned_table import VersionedTable
 
@@ -23,8 +23,8 @@ _TOTALS = "country string, product_category string, total_views bigint, total_pu
 class RunningTotals:
     """All-time views and purchases per country and category, grown by increments.
 
-    An increment holds the messages received from the end of the one before until its own end. The
-    ends are recorded in the same atomic step as the sums, so no message is ever merged twice.
+    The last merged offset of every topic partition is recorded in the same atomic step as the sums.
+    So no message is ever merged twice, and a partition whose copy lags catches up in a later run.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,27 +35,37 @@ class RunningTotals:
         if not self.table.exists():
             self.table.replace(traffic_by(COUNT_KEYS, *partials))
 
-    def applied(self) -> list[datetime]:
-        """The ends of the increments that the table includes, in order."""
-        return [datetime.fromisoformat(end) for end in self.table.notes().get("increments", [])]
+    def applied(self, kind: EventKind) -> dict[int, int]:
+        """The last offset of each partition of a topic that the table includes."""
+        return dict(self.table.notes().get(f"{kind.name}_offsets", []))
 
-    def merge(self, topics: Mapping[EventKind, DataFrame], locator: Locator, end: datetime) -> bool:
-        """Add the messages received before ``end``. False means that they were all in already."""
-        applied, is_new = self.applied(), F.col("received_at") < end
-        if applied:
-            if end <= applied[-1]:
-                return False
-            is_new &= F.col("received_at") >= applied[-1]
-        counts = (count_messages(topics[kind].where(is_new), kind, locator) for kind in KINDS)
-        notes = {"increments": [time.isoformat() for time in (*applied, end)]}
-        self.table.replace(traffic_by(COUNT_KEYS, self.table.read(), *counts), notes)
-        return True
+    def merge(
+        self, topics: Mapping[EventKind, DataFrame], locator: Locator, end: datetime | None = None
+    ) -> bool:
+        """Add each partition up to its last message before ``end``, or up to its very last.
 
-
-def _just_after_newest(topics: Mapping[EventKind, DataFrame]) -> datetime | None:
-    messages = topics[VIEW].unionByName(topics[PURCHASE])
-    (newest,) = messages.agg(F.unix_micros(F.max("received_at"))).first()
-    return None if newest is None else EPOCH + timedelta(microseconds=newest + 1)
+        False means that they were all in already.
+        """
+        counts, notes = [], {}
+        for kind, messages in topics.items():
+            applied = self.applied(kind)
+            waiting = messages.where(~_is_within(applied))
+            due = waiting.where(F.col("received_at") < end) if end else waiting
+            reached = dict(due.groupBy("partition_id").agg(F.max("msg_offset")).collect())
+            notes[f"{kind.name}_offsets"] = list((applied | reached).items())
+            if reached:
+                counts.append(count_messages(waiting.where(_is_within(reached)), kind, locator))
+        if counts:
+            totals = traffic_by(COUNT_KEYS, self.table.read(), *counts)
+            self.table.replace(totals, self.table.notes() | notes)
+        return bool(counts)
+
+
+def _is_within(offsets: Mapping[int, int]) -> Column:
+    """Whether a message's offset is at most the one that is given for its partition."""
+    sides = (F.lit(list(side)).cast("array<bigint>") for side in (offsets, offsets.values()))
+    last = F.try_element_at(F.map_from_arrays(*sides), F.col("partition_id"))
+    return (F.col("msg_offset") <= last).eqNullSafe(True)
 
 
 def merge_new_counts(
@@ -65,15 +75,13 @@ def merge_new_counts(
 
     A run takes what was received since the last one, in two increments: before ``split`` and from
     it on. The second is submitted twice, as a scheduler's retry would, and is then turned down.
-    Both copies of the topics must be complete up to the newest message in either.
     """
     totals = RunningTotals(spark, job_folder(spark, output, "running-totals"))
     totals.start_from(*(read_stored_counts(spark, data_dir, kind) for kind in KINDS))
     topics = {kind: read_messages(spark, data_dir, kind) for kind in KINDS}
-    if last_end := _just_after_newest(topics):
-        locator = country_locator(spark, data_dir)
-        for end in (min(utc_midnight(split), last_end), last_end, last_end):
-            totals.merge(topics, locator, end)
+    locator = country_locator(spark, data_dir)
+    for end in (utc_midnight(split), None, None):
+        totals.merge(topics, locator, end)
     return totals.table.read()
 
 
@@ -92,12 +100,14 @@ class DailyCounts:
     ) -> None:
         """Recount the days from ``first_day`` to ``last_day``, and replace only those.
 
-        Without bounds everything is recounted, events without a time included. The archive only
-        grows, so a day without events has no stored counts either and is skipped.
+        Without bounds everything is recounted, events without a time included. A day that no longer
+        has a successful event loses its counts.
         """
         located = locator.locate(successful(on_days(events, first_day, last_day)))
         days = located.groupBy(utc_date("timestamp").alias("event_date"), *COUNT_KEYS)
-        self.table.replace_partitions(days.agg(*counts_by_kind()))
+        counts = WorkingTable(days.agg(*counts_by_kind()), "daily-counts")
+        self.table.replace_days(counts.rows, first_day, last_day)
+        counts.release()
 
 
 def backfill_daily_counts(

@@ -9,7 +9,7 @@ from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.sampling import lot
 from shoptrail.operators.events import successful
 from shoptrail.operators.geolocation import Locator
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ranking import top_rows
 from shoptrail.plans.inputs import archived_purchases, archived_views, country_locator
 from shoptrail.sources.scratch import job_folder
@@ -93,7 +93,8 @@ def country_sample(
     located = locator.locate(successful(views)).select("event_id", "country", "product_category")
     count = F.col("count")
     contenders = (
-        located.join(as_lookup(located.groupBy("country").count(), "country-views"), "country")
+        Lookup(located.groupBy("country").count(), "country-views")
+        .onto(located, "country")
         .withColumn("lot", lot(F.lit(seed), "event_id"))
         .where(F.col("lot") * count <= 2 * size + 150)
     )

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.nulls import all_present
 from shoptrail.operators.catalog import (
     ATTRIBUTES,
     PRODUCT_COLUMNS,
+    accepted_offers,
     first_listings,
     parse_catalog_lines,
 )
-from shoptrail.sources.scratch import job_folder, materialize
-from shoptrail.sources.tables import append_unseen, read_table, save_table
+from shoptrail.sources.scratch import job_folder
+from shoptrail.sources.tables import read_table, save_table
 from shoptrail.sources.versioned_table import VersionedTable
 
 _ATTRIBUTE_TYPES = "name string, price double, terms string, currency string, section string"
@@ -45,14 +45,7 @@ class ProductTable:
         The latest delivery wins, then the highest file, then its first line. The winner replaces
         all attributes, and no product is ever deleted.
         """
-        parsed = materialize(parse_catalog_lines(lines), "parsed-lines")
-        usable = all_present("sku", "price")
-        reason = F.when(F.col("sku").isNull(), "no_sku").otherwise("no_price").alias("reason")
-        rejected = parsed.where(~usable).select(*lines.columns, reason)
-        append_unseen(rejected, self.rejects_path, ["file_id", "line_no"])
-
-        delivery = F.struct("delivered_at", "file_id", (-F.col("line_no")).alias("earliness"))
-        offers = parsed.where(usable).select(*PRODUCT_COLUMNS, delivery.alias("delivery"))
+        offers = accepted_offers(lines, self.rejects_path)
         winner = F.max(F.struct("delivery", *ATTRIBUTES))
         merged = (
             self.table.read()

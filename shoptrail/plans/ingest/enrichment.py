@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.money import EURO_RATE, Rate
 from shoptrail.operators.events import enrich, successful
-from shoptrail.operators.geolocation import screen_addresses
-from shoptrail.operators.resolver import Resolver, ResolverLocator, offline_locator
+from shoptrail.operators.geolocation import Locator, screen_addresses
+from shoptrail.operators.resolver import Client, Resolver, ResolverLocator, offline_service
 from shoptrail.plans.inputs import (
     archived_purchases,
     archived_views,
+    callers_service,
     dual_stack_locator,
     place_locator,
 )
 from shoptrail.schemas import PLACE_FIELDS, PURCHASE, VIEW
-from shoptrail.sources.tables import read_table
 
 
 def screen_ip_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,18 +25,23 @@ def screen_ip_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("event_id", "ip_valid", "ip_version", "ip_number")
 
 
-def enrich_views(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
+def enrich_views(
+    spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE, locator: Locator | None = None
+) -> DataFrame:
     """Deliver the successful views with euro prices and the visitor's place."""
-    return enrich(archived_views(spark, data_dir), VIEW, place_locator(spark, data_dir), rate)
+    locator = locator or place_locator(spark, data_dir)
+    return enrich(archived_views(spark, data_dir), VIEW, locator, rate)
 
 
-def enrich_purchases(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:
+def enrich_purchases(
+    spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE, locator: Locator | None = None
+) -> DataFrame:
     """Deliver the successful purchases with euro amounts, order total and the buyer's place.
 
     Each amount is converted and rounded on its own, and the order total adds the rounded ones.
     """
-    purchases = archived_purchases(spark, data_dir)
-    return enrich(purchases, PURCHASE, place_locator(spark, data_dir), rate)
+    locator = locator or place_locator(spark, data_dir)
+    return enrich(archived_purchases(spark, data_dir), PURCHASE, locator, rate)
 
 
 def geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +56,16 @@ def geolocate_with_resolver(
     output: str | None = None,
     resolver: Resolver | None = None,
     quota: int | None = None,
+    client: Client | None = None,
+    retry_failures: bool = False,
 ) -> DataFrame:
     """Locate successful purchases through a per-address lookup that may fail and has a quota.
 
-    Without a ``resolver`` of the caller's, an offline one answers from the IPv4 range table. With
-    ``output`` the answers are kept there, and later runs ask only about other addresses.
+    Without a ``resolver`` or ``client`` of the caller's, an offline one answers from the IPv4 range
+    table. With ``output`` answers and failures are kept there, and later runs ask only about other
+    addresses.
     """
-    if resolver:
-        locator = ResolverLocator(resolver, quota, memory=output)
-    else:
-        locator = offline_locator(read_table(spark, data_dir, "ip_ranges"), quota, memory=output)
+    service = callers_service(resolver, client) or offline_service(place_locator(spark, data_dir))
+    locator = ResolverLocator(service, quota, output, retry_failures)
     located = locator.locate(successful(archived_purchases(spark, data_dir)))
     return located.select("event_id", *PLACE_FIELDS)

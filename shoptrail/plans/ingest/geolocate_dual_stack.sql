@@ -1,13 +1,5 @@
-WITH ipv6_places AS (
-    SELECT a.ip, city, region, country, loc
-    FROM ip6_ranges
-    JOIN ipv6_addresses AS low ON low.ip = first_ip
-    JOIN ipv6_addresses AS high ON high.ip = last_ip
-    JOIN ipv6_addresses AS a ON a.digits BETWEEN low.digits AND high.digits
-    QUALIFY range_id = min(range_id) OVER (PARTITION BY a.ip)
-)
 SELECT event_id, if(p.ip IS NULL, 'Unknown', city) AS city,
        if(p.ip IS NULL, 'Unknown', region) AS region,
        if(p.ip IS NULL, 'Unknown', country) AS country, if(p.ip IS NULL, '0,0', loc) AS loc
 FROM view_events AS e
-LEFT JOIN (FROM places UNION ALL BY NAME FROM ipv6_places) AS p ON p.ip = e.ip
+LEFT JOIN dual_stack_places AS p ON p.ip = e.ip

@@ -1,14 +1,32 @@
 """Inputs that many jobs prepare in the same way from a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.functions.coordinates import position
 from shoptrail.operators.events import both_kinds
 from shoptrail.operators.geolocation import DualStackLocator, Ipv4Locator, Ipv6Locator
-from shoptrail.schemas import PLACE_FIELDS, PURCHASE, VIEW, EventKind
+from shoptrail.operators.resolver import Client, Resolver, Service, client_service, resolver_service
+from shoptrail.schemas import (
+    KINDS,
+    MESSAGE_KEYS,
+    MESSAGE_SCHEMA,
+    PLACE_FIELDS,
+    PURCHASE,
+    VIEW,
+    EventKind,
+)
 from shoptrail.sources.catalog_file import read_catalog_file
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import read_events, read_stored_counts, read_table
+from shoptrail.sources.tables import (
+    append_unseen,
+    read_events,
+    read_if_present,
+    read_messages,
+    read_stored_counts,
+    read_table,
+)
 from shoptrail.sources.topics import StoredTopics
 from shoptrail.streaming.counting import CountStream
 from shoptrail.streaming.running import Feed
@@ -55,6 +73,30 @@ def stored_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(StoredTopics(spark, data_dir))
 
 
+class Inbox:
+    """Topics under ``path``, to which a data folder's stored messages are delivered in parts."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, path: str):
+        self._spark, self._data_dir, self._path = spark, data_dir, path
+
+    def deliver(self, chosen: Column, kinds: Sequence[EventKind] = KINDS) -> None:
+        """Deliver the messages that meet a condition, unless an earlier run has done so."""
+        for kind in kinds:
+            messages = read_messages(self._spark, self._data_dir, kind).where(chosen)
+            append_unseen(messages, self._topic(kind), MESSAGE_KEYS)
+
+    def holds(self, chosen: Column) -> bool:
+        """Whether any message that meets a condition has been delivered."""
+        topics = (read_if_present(self._spark, self._topic(kind), MESSAGE_SCHEMA) for kind in KINDS)
+        return not DataFrame.union(*topics).where(chosen).isEmpty()
+
+    def feed(self, every: str | None = None) -> Feed:
+        return Feed(StoredTopics(self._spark, self._path), every)
+
+    def _topic(self, kind: EventKind) -> str:
+        return f"{self._path}/{kind.name}_messages.parquet"
+
+
 def place_locator(spark: SparkSession, data_dir: str, *fields: str) -> Ipv4Locator:
     """A locator that adds the given place fields, or all four."""
     return Ipv4Locator(read_table(spark, data_dir, "ip_ranges"), fields or PLACE_FIELDS)
@@ -74,3 +116,10 @@ def dual_stack_locator(spark: SparkSession, data_dir: str, *fields: str) -> Dual
     """Like ``place_locator``, but for IPv6 addresses as well."""
     ipv6 = Ipv6Locator(read_table(spark, data_dir, "ip6_ranges"), fields or PLACE_FIELDS)
     return DualStackLocator(place_locator(spark, data_dir, *fields), ipv6)
+
+
+def callers_service(resolver: Resolver | None, client: Client | None) -> Service | None:
+    """The address lookup that a caller has supplied in either form, if any."""
+    if resolver and client:
+        raise ValueError("Give either a resolver or a client, not both.")
+    return client_service(client) if client else resolver and resolver_service(resolver)

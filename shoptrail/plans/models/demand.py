@@ -10,20 +10,20 @@ from shoptrail.functions.money import is_positive
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.plans.inputs import archived_events, archived_purchases
 from shoptrail.plans.models import TRAINING_CUTOFF
 from shoptrail.sources.scratch import materialize
 
 FORECAST_DAYS = 14
 
-# The weekly rhythm and the growth are learnt from this many days before the cutoff.
-HISTORY_DAYS = 56
-# About 10% a week. Faster change, such as a launch, is not expected to last.
-MAX_DAILY_GROWTH = 0.014
-# For a category's share, a day this far in the past counts half as much as the latest.
+# A day this far in the past counts half as much as the latest.
 HALF_LIFE_DAYS = 21
+# Each day ahead keeps this part of the growth of the day before, so that a launch does not last.
+DAMPING = 0.9
 
+# Medians take whole numbers as weights. This is the latest day's, and no day's is below 1.
+_FULL_WEIGHT = 10**9
 _NOISE = 1e-9
 
 
@@ -32,27 +32,38 @@ def _weekday() -> Column:
 
 
 def _shop_demand(past: DataFrame) -> DataFrame:
-    """The whole shop's ``count`` on each recent ``day`` since its first purchase, 0 included."""
-    first_day = F.greatest(F.min("day"), F.lit(-HISTORY_DAYS))
-    calendar = past.select(F.explode(F.sequence(first_day, F.lit(-1))).alias("day"))
+    """The whole shop's ``count`` on each ``day`` since its first purchase, 0 included."""
+    calendar = past.select(F.explode(F.sequence(F.min("day"), F.lit(-1))).alias("day"))
     days = calendar.join(past, "day", "left").groupBy("day")
     return days.agg(sum_or_zero("count").alias("count"))
 
 
-def _daily_growth(demand: DataFrame) -> float:
-    """Each weekday's least-squares slope relative to its mean; the median of the seven."""
-    relative = F.try_divide(F.regr_slope("count", "day"), F.avg("count"))
-    slopes = demand.groupBy(_weekday()).agg(relative.alias("slope"))
-    slope = slopes.agg(F.median("slope")).first()[0] or 0.0
-    return max(-MAX_DAILY_GROWTH, min(MAX_DAILY_GROWTH, slope))
+def _daily_growth(demand: DataFrame, weight: Column) -> float:
+    """Each weekday's weighted least-squares slope of log demand; the median of the seven."""
 
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
 
-def demand_forecast(purchases: DataFrame, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
+    day, level = F.col("day").cast("double"), F.log(F.col("count") + 0.5)
+    spread = F.when(F.count("*") > 1, mean(day * day) - mean(day) ** 2)
+    slope = F.try_divide(mean(day * level) - mean(day) * mean(level), spread)
+    slopes = demand.groupBy(_weekday()).agg(slope.alias("slope"))
+    return slopes.agg(F.median("slope")).first()[0] or 0.0
+
+
+def demand_forecast(
+    purchases: DataFrame,
+    cutoff: date,
+    days: int = FORECAST_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
+    damping: float = DAMPING,
+) -> DataFrame:
     """Each category's expected and actual purchases on the ``days`` from ``cutoff`` on.
 
     The forecast is the whole shop's usual demand on that weekday, carried forward at its rate of
     growth, times the category's share. Usual means the median, so a past sale day does not return
     in the forecast. Pooling keeps the rhythm steady for small categories, whose own is noise.
+    All history counts, weighted by its age.
     """
     day, count = F.col("day"), F.col("count")
     daily = materialize(
@@ -63,9 +74,13 @@ def demand_forecast(purchases: DataFrame, cutoff: date, days: int = FORECAST_DAY
     )
     past = daily.where(day < 0)
     demand = _shop_demand(past)
-    growth = F.exp(_daily_growth(demand) * day)
-    rhythm = demand.groupBy(_weekday()).agg(F.median(count / growth).alias("usual"))
-    weighted = F.sum(count * 2 ** (day / HALF_LIFE_DAYS))
+    weight = 2 ** (day / half_life_days)
+    grown_for = F.when(day < 0, day).otherwise((1 - damping**day) / (1 - damping))
+    growth = F.exp(_daily_growth(demand, weight) * grown_for)
+    frequency = F.floor(weight * _FULL_WEIGHT) + 1
+    usual = F.percentile(F.try_divide(count, growth), 0.5, frequency)
+    rhythm = demand.groupBy(_weekday()).agg(usual.alias("usual"))
+    weighted = F.sum(count * weight)
     share = F.try_divide("weighted", past.agg(weighted).scalar())
     return (
         past.groupBy("product_category")
@@ -115,7 +130,8 @@ def price_slopes(events: DataFrame) -> DataFrame:
     x = log_price - F.col("mean_log_price")
     slope = F.try_divide(F.sum(x * F.col("total_purchases")), F.sum(views * x * x))
     return (
-        points.join(as_lookup(repriced, "repriced-products"), product)
+        Lookup(repriced, "repriced-products")
+        .onto(points, product)
         .groupBy("product_category")
         .agg(
             F.count_distinct("product_id").alias("products"),

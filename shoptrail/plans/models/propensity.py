@@ -2,19 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import utc_date, utc_midnight
+from shoptrail.functions.clock import seconds_between, utc_midnight
 from shoptrail.functions.money import is_positive
 from shoptrail.operators.counts import counts_by_kind
 from shoptrail.operators.events import successful
-from shoptrail.operators.lookups import as_lookup
-from shoptrail.operators.time_joins import attach_nearest
+from shoptrail.operators.ordering import in_order, last_of, sum_of
 from shoptrail.plans.inputs import archived_events
 from shoptrail.plans.models import TRAINING_CUTOFF
 from shoptrail.schemas import DEVICE_FIELDS, VISITOR_PRODUCT
@@ -33,68 +31,80 @@ def _band(value: Column, per_doubling: int) -> Column:
     return F.floor(F.log2(value) * per_doubling).cast("string")
 
 
-def _buying_bands(events: DataFrame) -> DataFrame:
-    """For each visitor and active day, the band of their smoothed purchase rate on earlier days."""
-    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    purchases, views = (F.sum(name).over(before) for name in ("total_purchases", "total_views"))
-    rate = (purchases + PRIOR_PURCHASES) / (views + PRIOR_VIEWS)
-    return (
-        events.groupBy("user_id", utc_date("timestamp").alias("day"))
-        .agg(*counts_by_kind())
-        .select("user_id", "day", _band(rate, per_doubling=3).alias("buying_band"))
-        .where(F.col("buying_band").isNotNull())
-    )
-
+def labelled_views(events: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Each view with its ``FEATURES`` and its ``label``: whether it led to a purchase.
 
-def labelled_views(events: DataFrame) -> DataFrame:
-    """Each successful view with its ``FEATURES`` and ``bought_at``, the purchase it led to, if any.
-
-    Features use only the view itself and the visitor's events of earlier days.
+    Features use only the view itself and its visitor's earlier events. Those of an earlier
+    ``history`` enter as one row per visitor. Both come from a single shuffle by visitor.
     """
-    used, is_purchase = successful(events, *VISITOR_PRODUCT, "timestamp"), F.col("is_purchase")
+    is_purchase, timestamp = F.col("is_purchase"), F.col("timestamp")
     price_band = F.when(is_positive("product_price"), _band(F.col("product_price"), per_doubling=2))
-    views, purchases = used.where(~is_purchase), used.where(is_purchase)
+    rows = events.select(
+        *(*VISITOR_PRODUCT, "timestamp", "is_purchase", "event_id", *_OWN_FIELDS),
+        price_band.alias("price_band"),
+        (~is_purchase).cast("bigint").alias("total_views"),
+        is_purchase.cast("bigint").alias("total_purchases"),
+        (-F.unix_micros(timestamp)).alias("backwards"),
+    )
+    if history is not None:
+        totals = history.groupBy("user_id").agg(*counts_by_kind())
+        rows = rows.unionByName(totals, allowMissingColumns=True)
+
+    # Simultaneous events must not see each other, so all take the rate before the first of them.
+    rate = (F.col("purchases") + PRIOR_PURCHASES) / (F.col("views") + PRIOR_VIEWS)
+    first_rate = F.when(~timestamp.eqNullSafe(F.col("previous_time")), rate)
+    is_soon = seconds_between(timestamp, "next_purchase") <= CONVERSION_SPAN.total_seconds()
     return (
-        attach_nearest(views, purchases, VISITOR_PRODUCT, CONVERSION_SPAN, ahead=True)
-        .withColumns({"day": utc_date("timestamp"), "price_band": price_band})
-        .join(as_lookup(_buying_bands(used), "buying-bands"), ["user_id", "day"], "left")
-        .select("event_id", "timestamp", F.col("nearest.timestamp").alias("bought_at"), *FEATURES)
+        in_order(rows, ["user_id"], ["timestamp", "is_purchase", "event_id"])
+        .look_back(
+            views=sum_of("total_views"),
+            purchases=sum_of("total_purchases"),
+            previous_time=last_of(timestamp),
+        )
+        .look_back(shared_rate=last_of(first_rate))
+        .within(["product_id"], ["backwards", "total_views", "event_id"])
+        .look_back(next_purchase=last_of(F.when(is_purchase, timestamp)))
+        .rows()
+        .where(~is_purchase)
+        .withColumn("buying_band", _band(F.coalesce(first_rate, "shared_rate"), per_doubling=3))
+        .select("event_id", is_soon.eqNullSafe(True).cast("int").alias("label"), *FEATURES)
     )
 
 
-def train(examples: DataFrame, cutoff: date) -> PipelineModel:
-    """Fit a logistic regression to what was known before ``cutoff``.
+def _hashed(examples: DataFrame) -> DataFrame:
+    """Hashing needs no fitting, and gives null and unseen values no weight instead of an error."""
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12)
+    return hasher.transform(examples)
+
+
+def train(examples: DataFrame) -> LogisticRegressionModel:
+    """Fit a logistic regression.
 
     All features are categories, so equal examples are merged into weighted ones, and the solver's
-    passes do not grow with traffic. Hashing gives null and unseen values no weight, not an error.
+    passes do not grow with traffic.
     """
-    known = utc_midnight(cutoff)
-    label = (F.col("bought_at") < known).eqNullSafe(True).cast("int").alias("label")
-    merged = examples.where(F.col("timestamp") < known).groupBy(*FEATURES, label).count()
+    merged = examples.groupBy(*FEATURES, "label").count()
     # One featureless example of each outcome keeps the fit defined when the data lack one.
     outcomes = examples.sparkSession.range(0, 2, numPartitions=1)
     prior = outcomes.select(F.col("id").cast("int").alias("label"), F.lit(1).alias("count"))
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12)
-    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4)
     weighted = materialize(merged.unionByName(prior, allowMissingColumns=True), "training-set")
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4)
+    return regression.fit(_hashed(weighted))
 
 
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """Each example's ``label`` and ``score``, the predicted probability of a purchase."""
-    return model.transform(examples).select(
-        "event_id",
-        F.col("bought_at").isNotNull().cast("int").alias("label"),
-        vector_to_array(F.col("probability"))[1].alias("score"),
-    )
+    probability = vector_to_array(F.col("probability"))[1].alias("score")
+    return model.transform(_hashed(examples)).select("event_id", "label", probability)
 
 
 def purchase_propensity(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn which views lead to a purchase, save the model, and score the later views with it."""
-    examples = materialize(labelled_views(archived_events(spark, data_dir)), "labelled-views")
+    events = successful(archived_events(spark, data_dir), *VISITOR_PRODUCT, "timestamp")
+    is_known = F.col("timestamp") < utc_midnight(cutoff)
+    known, later = events.where(is_known), events.where(~is_known)
     model_path = job_folder(spark, output, "propensity-model")
-    train(examples, cutoff).save(model_path)
-    later = examples.where(F.col("timestamp") >= utc_midnight(cutoff))
-    return score(PipelineModel.load(model_path), later)
+    train(labelled_views(known)).save(model_path)
+    return score(LogisticRegressionModel.load(model_path), labelled_views(later, history=known))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_midnight
 from shoptrail.operators.events import successful
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ordering import in_order, sum_of
 from shoptrail.operators.ranking import top_rows
 from shoptrail.plans.inputs import archived_events
@@ -41,15 +41,15 @@ def recommendations(events: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     shelf = F.xxhash64("product_section", "product_category").bitwiseOR(1)
     pairs = successful(events, *VISITOR_PRODUCT).groupBy(*VISITOR_PRODUCT)
     known = WorkingTable(pairs.agg(F.min(shelf).alias("shelf")), "known", pairs=F.count("*"))
-    charts = as_lookup(_charts(known.rows, known.figures["pairs"]), "charts")
+    charts = Lookup(_charts(known.rows, known.figures["pairs"]), "charts")
 
     # Each visitor has a row per product at most. All steps below share this one shuffle.
     tasks = SHUFFLE_PARTITIONS.of(events.sparkSession)
     history = known.rows.select(*VISITOR_PRODUCT).repartition(tasks, "user_id")
-    known_places = _numbered(history.join(charts, "product_id").select("user_id", "shelf", "place"))
+    known_places = _numbered(charts.onto(history, "product_id").select("user_id", "shelf", "place"))
+    new_places = _first_new_places(_with_bar(known_places, charts, length), length)
     candidates = (
-        _first_new_places(_with_bar(known_places, charts, length), length)
-        .join(charts, ["shelf", "place"])
+        charts.onto(new_places, ["shelf", "place"])
         .where(_score() >= F.col("bar"))
         .groupBy(*VISITOR_PRODUCT)
         .agg(F.max(_score()).alias("score"))
@@ -80,11 +80,10 @@ def _charts(known: DataFrame, pairs: int) -> DataFrame:
     )
     totals = entries.groupBy("shelf").agg(F.sum(audience).alias("total"))
     share = F.when(F.col("shelf") != _WHOLE_SHOP, audience / F.col("total")).otherwise(0)
+    ordered = in_order(entries, ["shelf"], ["falling", "product_id"])
     return (
-        in_order(entries, ["shelf"], ["falling", "product_id"])
-        .look_back(place=sum_of(F.lit(1)))
-        .rows()
-        .join(as_lookup(totals, "shelves"), "shelf")
+        Lookup(totals, "shelves")
+        .onto(ordered.look_back(place=sum_of(F.lit(1))).rows(), "shelf")
         .withColumns({"share": share, "shop_taste": SHOP_TASTE_WEIGHT * audience / pairs})
         .select("shelf", "place", "product_id", "share", "shop_taste")
     )
@@ -103,17 +102,16 @@ def _numbered(known_places: DataFrame) -> DataFrame:
     )
 
 
-def _with_bar(known_places: DataFrame, charts: DataFrame, length: int) -> DataFrame:
+def _with_bar(known_places: DataFrame, charts: Lookup, length: int) -> DataFrame:
     """Add ``bar``, a score that ``length`` of the visitor's candidates are sure to reach.
 
     A chart's first ``length + known`` places hold enough new products, so the last sets a bar.
     """
     highest = F.max(_score()).over(Window.partitionBy("user_id"))
-    return (
-        known_places.withColumn("last_needed", length + F.col("known") - 1)
-        .join(charts.withColumnRenamed("place", "last_needed"), ["shelf", "last_needed"], "left")
-        .withColumn("bar", F.coalesce(highest, F.lit(0)))
-    )
+    needed = known_places.withColumn("last_needed", length + F.col("known") - 1)
+    entries = charts.named("shelf", "last_needed", "product_id", "share", "shop_taste")
+    reached = entries.onto(needed, ["shelf", "last_needed"], "left")
+    return reached.withColumn("bar", F.coalesce(highest, F.lit(0)))
 
 
 def _first_new_places(known_places: DataFrame, length: int) -> DataFrame:

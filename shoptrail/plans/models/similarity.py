@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ordering import last_of
 from shoptrail.operators.ranking import top_rows
 from shoptrail.operators.sessions import product_paths
@@ -44,10 +44,10 @@ def nearest_products(views: DataFrame, length: int = NEIGHBOURS) -> DataFrame:
     counts = paths.apply(_comparisons).rows().groupBy("a", "b").agg(F.count("*").alias("visitors"))
     counts, is_pair = materialize(counts, "comparisons"), F.col("a") != F.col("b")
 
-    audiences = as_lookup(counts.where(~is_pair).select("a", "visitors"), "audiences")
+    audiences = Lookup(counts.where(~is_pair).select("a", "visitors"), "audiences")
     pairs = counts.where(is_pair)
     for side in "ab":
-        pairs = pairs.join(audiences.toDF(side, f"audience_{side}"), side)
+        pairs = audiences.named(side, f"audience_{side}").onto(pairs, side)
     similarity = F.col("visitors") / (F.sqrt("audience_a") * F.sqrt("audience_b") + SHRINKAGE)
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "similar_product_id")
     scored = pairs.select(both_ways, similarity.alias("similarity"), "visitors")

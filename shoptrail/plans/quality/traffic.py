@@ -10,7 +10,7 @@ from shoptrail.functions.coordinates import great_circle_km
 from shoptrail.functions.nulls import all_present
 from shoptrail.operators.events import is_success, successful
 from shoptrail.operators.geolocation import Ipv4Locator, Locator
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ordering import in_order, last_of
 from shoptrail.operators.time_joins import count_recent
 from shoptrail.plans.inputs import archived_views, country_locator, position_locator
@@ -35,7 +35,8 @@ def fast_addresses(views: DataFrame, per_minute: int = CRAWLER_REQUESTS_PER_MINU
     minutes = requests.groupBy("ip", period_number("timestamp", MINUTE)).count()
     suspects = minutes.where(2 * F.col("count") >= per_minute).select("ip").distinct()
     instants = materialize(
-        requests.join(as_lookup(suspects, "suspects"), "ip", "semi")
+        Lookup(suspects, "suspects")
+        .onto(requests, "ip", "semi")
         .groupBy("ip", "timestamp", "user_id")
         .agg(F.count("*").alias("weight"), F.count_if(is_success()).alias("counted_views")),
         "request-instants",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.events import successful
-from shoptrail.operators.lookups import Lookup, as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.plans.inputs import archived_purchases
 from shoptrail.schemas import VISITOR_PRODUCT
 from shoptrail.settings import SHUFFLE_PARTITIONS
@@ -32,14 +32,14 @@ def product_pairs(purchases: DataFrame, chunk_products: int = CHUNK_PRODUCTS) ->
     bought = materialize(distinct, "bought")
     sizes = bought.groupBy("user_id").agg(F.count("*").alias("basket"))
     baskets = Lookup(sizes, "basket-sizes", buyers=F.count("*"))
-    sized = bought.join(baskets.for_join(), "user_id")
-    products = as_lookup(_products_with_several_buyers(sized), "product-buyers")
+    sized = baskets.onto(bought, "user_id")
+    products = Lookup(_products_with_several_buyers(sized), "product-buyers")
 
     is_paired = (F.col("user_id") != F.col("top")) & (F.col("basket") > 1)
-    pairs = _count_pairs(sized.join(products, "product_id").where(is_paired), chunk_products)
+    pairs = _count_pairs(products.onto(sized, "product_id").where(is_paired), chunk_products)
     for side in "ab":
-        named = products.toDF(f"product_{side}", f"buyers_{side}", f"top_{side}")
-        pairs = pairs.join(named, f"product_{side}")
+        named = products.named(f"product_{side}", f"buyers_{side}", f"top_{side}")
+        pairs = named.onto(pairs, f"product_{side}")
 
     by_chance = F.col("buyers_a") / baskets.figures["buyers"] * F.col("buyers_b")
     return (
@@ -105,7 +105,8 @@ def category_sets(purchases: DataFrame) -> DataFrame:
     frequent = bought.groupBy("product_category").count().where(F.col("count") >= needed)
     if_frequent = F.when(F.col("count").isNotNull(), F.col("product_category"))
     baskets = (
-        bought.join(as_lookup(frequent, "frequent-categories"), "product_category", "left")
+        Lookup(frequent, "frequent-categories")
+        .onto(bought, "product_category", "left")
         .groupBy("user_id")
         .agg(F.collect_list(if_frequent).alias("items"))
         .select("items")

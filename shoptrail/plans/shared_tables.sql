@@ -32,14 +32,14 @@ messages AS (
            texts['os'] AS os, texts['browser'] AS browser,
            texts['payment_method'] AS payment_method, numbers['total_amount'] AS total_amount,
            texts['shipping_method'] AS shipping_method, integers['shipping_cost'] AS shipping_cost,
-           round(try_cast(total_amount AS DECIMAL(26, 8)) * 0.92, 2)
+           round(try_cast(total_amount AS DECIMAL(35, 8)) * 0.92, 2)
                + round(shipping_cost * 0.92, 2) AS total_price
     FROM message_texts LEFT JOIN message_members USING (kind, partition_id, msg_offset)
 ),
 archive AS (
     SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp),
-           round(try_cast(product_price AS DECIMAL(26, 8)) * 0.92, 2) AS euro_price,
-           round(try_cast(total_amount AS DECIMAL(26, 8)) * 0.92, 2) AS euro_amount,
+           round(try_cast(product_price AS DECIMAL(35, 8)) * 0.92, 2) AS euro_price,
+           round(try_cast(total_amount AS DECIMAL(35, 8)) * 0.92, 2) AS euro_amount,
            round(shipping_cost * 0.92, 2) AS euro_shipping,
            euro_amount + euro_shipping AS total_price
     FROM (SELECT 'view' AS kind, * FROM view_events
@@ -65,10 +65,13 @@ logged_events AS (
     SELECT 'view' AS event, * FROM complete_hits
     UNION ALL BY NAME SELECT 'purchase' AS event, * FROM complete_checkouts
 ),
+seen_addresses AS (
+    SELECT ip FROM archive UNION SELECT ip FROM messages UNION SELECT ip FROM page_hits
+),
 ipv4_addresses AS (
     SELECT ip, ((octets[1] * 256 + octets[2]) * 256 + octets[3]) * 256 + octets[4] AS ip_number
     FROM (SELECT ip, [try_cast(part AS UTINYINT)::BIGINT FOR part IN string_split(ip, '.')] AS octets
-          FROM (SELECT ip FROM archive UNION SELECT ip FROM messages UNION SELECT ip FROM page_hits))
+          FROM seen_addresses)
     WHERE list_count(octets) = 4 AND array_to_string(octets, '.') = ip
 ),
 ipv6_groups AS (
@@ -78,7 +81,7 @@ ipv6_groups AS (
                 THEN regexp_replace(bare, '[^:]*$', '')
                      || printf('%02x%02x:%02x%02x', tail[1], tail[2], tail[3], tail[4])
                 ELSE bare END AS in_hex
-    FROM (SELECT ip FROM view_events UNION SELECT unnest([first_ip, last_ip]) FROM ip6_ranges)
+    FROM (FROM seen_addresses UNION SELECT unnest([first_ip, last_ip]) FROM ip6_ranges)
 ),
 ipv6_addresses AS (
     SELECT ip, array_to_string([lpad(lower(part), 4, '0') FOR part IN
@@ -104,6 +107,16 @@ places AS (
     JOIN network_ranges ON network = ip_number >> 16 AND ip_number BETWEEN ip_start AND ip_end
     QUALIFY range_id = min(range_id) OVER (PARTITION BY ip)
 ),
+dual_stack_places AS (
+    SELECT ip, city, region, country, loc FROM places
+    UNION ALL
+    SELECT a.ip, city, region, country, loc
+    FROM ip6_ranges
+    JOIN ipv6_addresses AS low ON low.ip = first_ip
+    JOIN ipv6_addresses AS high ON high.ip = last_ip
+    JOIN ipv6_addresses AS a ON a.digits BETWEEN low.digits AND high.digits
+    QUALIFY range_id = min(range_id) OVER (PARTITION BY a.ip)
+),
 -- The successful archived events, and the successful messages, each with its place.
 counted_events AS (
     SELECT e.*, p.ip IS NOT NULL AS found, if(found, city, 'Unknown') AS city,

@@ -17,7 +17,7 @@ from shoptrail.plans.inputs import country_locator, existing_count_stream, store
 from shoptrail.schemas import COUNT_KEYS, KINDS, PURCHASE, VIEW, EventKind
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.topics import FolderTopics, Topics
-from shoptrail.streaming.counting import DEFAULT_OPTIONS, CountOptions, CountStream
+from shoptrail.streaming.counting import DEFAULT_OPTIONS, CountOptions, CountStream, OnError
 from shoptrail.streaming.running import Feed, supervise
 
 
@@ -96,29 +96,43 @@ def recover_quarantined_batches(
     return traffic_by(COUNT_KEYS, *(stream.recovered.read() for stream in streams))
 
 
-def all_reports(view_counts: DataFrame, purchase_counts: DataFrame) -> DataFrame:
+def all_reports(
+    view_counts: DataFrame, purchase_counts: DataFrame, also: Sequence[str] = ()
+) -> DataFrame:
     """The three reports in one table, told apart by ``report``; unused columns are null."""
+    counts = view_counts, purchase_counts
     by_country, by_category = (
-        traffic_by([key], view_counts, purchase_counts).withColumn("report", F.lit(report))
+        traffic_by([key], *counts, also=also).withColumn("report", F.lit(report))
         for report, key in (("country", "country"), ("category", "product_category"))
     )
-    shares = purchase_shares(purchase_counts).withColumn("report", F.lit("share"))
+    shares = purchase_shares(purchase_counts, also).withColumn("report", F.lit("share"))
     return (
         by_country.unionByName(by_category, allowMissingColumns=True)
         .unionByName(shares, allowMissingColumns=True)
-        .select("report", *COUNT_KEYS, "total_views", "total_purchases", "pct")
+        .select("report", *COUNT_KEYS, "total_views", "total_purchases", "pct", *also)
     )
 
 
 def hits_to_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, topics: Topics | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topics: Topics | None = None,
+    catalog_file: str | None = None,
+    locator: Locator | None = None,
+    options: CountOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Run the whole system once: publish the logs, count both topics, draw the three reports.
 
-    Every run publishes all logs, so a second run into the same topics counts them again.
+    Every run publishes all logs, so a second run into the same topics counts them again. Batches
+    that were set aside are recovered before the reports are drawn.
     """
     folder = job_folder(spark, output, "end-to-end")
     topics = topics or FolderTopics(spark, f"{folder}/topics")
-    publish_shop_events(spark, data_dir, topics)
-    streams = _count(spark, data_dir, KINDS, folder, Feed(topics))
+    publish_shop_events(spark, data_dir, topics, catalog_file)
+    locator = locator or country_locator(spark, data_dir)
+    streams = _count(spark, data_dir, KINDS, folder, Feed(topics), locator, options)
+    if options.on_error == OnError.QUARANTINE:
+        for stream in streams:
+            stream.recover(locator, options.rate)
     return all_reports(*(stream.partial_counts() for stream in streams))

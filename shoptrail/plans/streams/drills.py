@@ -1,25 +1,35 @@
-"""Failure drills: rehearse a crash and a bad batch on real traffic before trusting a deployment.
+"""Drills: rehearse a crash, a bad batch and a compaction on real traffic before trusting a setup.
 
-Each drill copies a stored topic, delivery by delivery, into a folder of its own.
+Each drill passes its messages, delivery by delivery, through topics in a folder of its own.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import reduce
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import utc_midnight
+from shoptrail.functions.money import EURO_RATE, Rate
+from shoptrail.operators.catalog import accepted_offers
 from shoptrail.operators.counts import add_up
-from shoptrail.plans.inputs import country_locator
-from shoptrail.schemas import COUNT_KEYS, PURCHASE, VIEW
-from shoptrail.sources.scratch import job_folder
-from shoptrail.sources.tables import read_messages, save_table
-from shoptrail.sources.topics import StoredTopics
+from shoptrail.operators.shop_logs import complete_checkouts, publish_events, with_products_in_force
+from shoptrail.plans.inputs import Inbox, country_locator, dual_stack_locator
+from shoptrail.plans.streams.counting import all_reports
+from shoptrail.schemas import COUNT_KEYS, KINDS, PURCHASE, VALUED_PURCHASE, VIEW
+from shoptrail.sources.scratch import job_folder, materialize
+from shoptrail.sources.tables import read_table, save_table
+from shoptrail.sources.topics import FolderTopics
 from shoptrail.streaming.counting import CountOptions, CountStream, OnError
-from shoptrail.streaming.running import Feed, supervise
+from shoptrail.streaming.running import Feed, kept_running, supervise
+
+# The first days of the second and the third delivery in the compaction drill.
+LATER_DELIVERIES = (date(2025, 3, 8), date(2025, 3, 13))
+
+_AT_ONCE = "0 seconds"
 
 
 class InjectedFault(RuntimeError):
@@ -30,6 +40,12 @@ def _fail(batch_id: int) -> None:
     raise InjectedFault(f"Batch {batch_id} was failed by a drill.")
 
 
+def _three_deliveries(second: date, third: date) -> list[Column]:
+    """Whether a message was received before the first of two days, between them, or later."""
+    by_second, by_third = (F.col("received_at") < utc_midnight(day) for day in (second, third))
+    return [by_second, ~by_second & by_third, ~by_third]
+
+
 def stream_restart_recovery(
     spark: SparkSession,
     data_dir: str,
@@ -43,33 +59,27 @@ def stream_restart_recovery(
     restarts with nothing new. The last two equal an uninterrupted run if all is counted once.
     """
     folder = job_folder(spark, output, "restart-drill")
-    messages, locator = read_messages(spark, data_dir, VIEW), country_locator(spark, data_dir)
-    inbox, stream = StoredTopics(spark, f"{folder}/inbox"), CountStream(spark, VIEW, folder)
+    locator = country_locator(spark, data_dir)
+    inbox, stream = Inbox(spark, data_dir, f"{folder}/inbox"), CountStream(spark, VIEW, folder)
     is_early = F.col("received_at") < utc_midnight(split)
 
     def drain_and_add_up(stage: str) -> DataFrame:
-        supervise([stream.start(Feed(inbox), locator)])
+        supervise([stream.start(inbox.feed(), locator)])
         totals = stream.totals().select(F.lit(stage).alias("stage"), "*")
         return save_table(totals, f"{folder}/stages/{stage}")
 
-    inbox.append(VIEW, messages.where(is_early))
+    inbox.deliver(is_early, [VIEW])
     first = drain_and_add_up("first")
 
-    inbox.append(VIEW, messages.where(~is_early))
+    inbox.deliver(~is_early, [VIEW])
     try:
-        supervise([stream.start(Feed(inbox), locator, CountOptions(after_write=_fail))])
+        supervise([stream.start(inbox.feed(), locator, CountOptions(after_write=_fail))])
     except StreamingQueryException as crash:
         if InjectedFault.__name__ not in str(crash):
             raise
     return first.unionByName(drain_and_add_up("recovered")).unionByName(drain_and_add_up("idle"))
 
 
-def _catch_up(query: StreamingQuery) -> None:
-    """The first wait may end on a poll that began before the delivery; the second cannot."""
-    query.processAllAvailable()
-    query.processAllAvailable()
-
-
 def stream_failed_batch_quarantine(
     spark: SparkSession,
     data_dir: str,
@@ -82,31 +92,101 @@ def stream_failed_batch_quarantine(
     Together they equal a faultless run.
     """
     folder = job_folder(spark, output, "quarantine-drill")
-    messages, locator = read_messages(spark, data_dir, PURCHASE), country_locator(spark, data_dir)
-    inbox, stream = StoredTopics(spark, f"{folder}/inbox"), CountStream(spark, PURCHASE, folder)
-    is_before = F.col("received_at") < utc_midnight(faulty_day)
-    is_after = F.col("received_at") >= utc_midnight(faulty_day + timedelta(days=1))
+    locator = country_locator(spark, data_dir)
+    inbox, stream = Inbox(spark, data_dir, f"{folder}/inbox"), CountStream(spark, PURCHASE, folder)
+    before, during, after = _three_deliveries(faulty_day, faulty_day + timedelta(days=1))
     faulty = Event()
 
     def fail_while_faulty(batch_id: int) -> None:
         if faulty.is_set():
             _fail(batch_id)
 
-    inbox.append(PURCHASE, messages.where(is_before))
+    inbox.deliver(before, [PURCHASE])
     options = CountOptions(on_error=OnError.QUARANTINE, after_write=fail_while_faulty)
-    query = stream.start(Feed(inbox, every="0 seconds"), locator, options)
-    try:
-        _catch_up(query)
+    with kept_running([stream.start(inbox.feed(_AT_ONCE), locator, options)]) as catch_up:
+        catch_up()
         faulty.set()
-        inbox.append(PURCHASE, messages.where(~is_before & ~is_after))
-        _catch_up(query)
+        inbox.deliver(during, [PURCHASE])
+        catch_up()
         faulty.clear()
-        inbox.append(PURCHASE, messages.where(is_after))
-        _catch_up(query)
-    finally:
-        query.stop()
+        inbox.deliver(after, [PURCHASE])
+        catch_up()
 
     stream.recover(locator)
     counted = stream.counts.read().withColumnRenamed("total_purchases", "counted_purchases")
     recovered = stream.recovered.read().withColumnRenamed("total_purchases", "recovered_purchases")
     return add_up(COUNT_KEYS, ["counted_purchases", "recovered_purchases"], counted, recovered)
+
+
+def compact_stream_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Compact the running streams' counts after each delivery, with the reports before and after.
+
+    Each report covers all that was delivered so far, and a compaction must not change it.
+    """
+    folder = job_folder(spark, output, "compaction-drill")
+    inbox, locator = Inbox(spark, data_dir, f"{folder}/inbox"), country_locator(spark, data_dir)
+    streams = [CountStream(spark, kind, folder) for kind in KINDS]
+
+    def reported(delivery: int, phase: str) -> DataFrame:
+        reports = all_reports(*(stream.partial_counts() for stream in streams))
+        marked = reports.select(F.lit(delivery).alias("delivery"), F.lit(phase).alias("phase"), "*")
+        return save_table(marked, f"{folder}/reports/{delivery}-{phase}")
+
+    def compacted(delivery: int) -> DataFrame:
+        before = reported(delivery, "before")
+        for stream in streams:
+            stream.compact()
+        return before.unionByName(reported(delivery, "after"))
+
+    first, *later = _three_deliveries(*LATER_DELIVERIES)
+    inbox.deliver(first)
+    with kept_running(s.start(inbox.feed(_AT_ONCE), locator) for s in streams) as catch_up:
+        catch_up()
+        results = [compacted(1)]
+        for number, delivery in enumerate(later, 2):
+            inbox.deliver(delivery)
+            catch_up()
+            results.append(compacted(number))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _fail_first(batch_id: int) -> None:
+    if batch_id == 0:
+        _fail(batch_id)
+
+
+def catalog_files_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rate: Rate = EURO_RATE,
+    on_error: OnError = OnError.QUARANTINE,
+) -> DataFrame:
+    """Run the whole system from the catalog's CSV deliveries, and survive a failed batch.
+
+    A hit gets the price and category that were in force at its time, and a checkout those of its
+    hit. The logs are published in two halves, and the first batch of purchases is made to fail. It
+    is set aside and recovered, unless ``on_error`` says to stop. The reports also show ``revenue``,
+    the euro value of the goods.
+    """
+    folder = job_folder(spark, output, "catalog-drill")
+    lines, hits = (read_table(spark, data_dir, name) for name in ("catalog_lines", "page_hits"))
+    offers = accepted_offers(lines, f"{folder}/rejected_lines")
+    views = materialize(with_products_in_force(hits, offers), "priced-hits")
+    purchases = complete_checkouts(read_table(spark, data_dir, "checkouts"), views)
+
+    topics = FolderTopics(spark, f"{folder}/topics")
+    feed, locator = Feed(topics, _AT_ONCE), dual_stack_locator(spark, data_dir, "country")
+    streams = viewed, bought = [CountStream(spark, k, folder) for k in (VIEW, VALUED_PURCHASE)]
+    options = {viewed: CountOptions(rate, on_error)}
+    options[bought] = replace(options[viewed], after_write=_fail_first)
+    with kept_running(s.start(feed, locator, options[s]) for s in streams) as catch_up:
+        for half in (F.xxhash64("hit_id") < 0, F.xxhash64("hit_id") >= 0):
+            publish_events(views.where(half), purchases.where(half), topics)
+            catch_up()
+    for stream in streams:
+        stream.recover(locator, rate)
+    reports = all_reports(viewed.partial_counts(), bought.partial_counts(), also=["revenue"])
+    return reports.withColumn("revenue", F.col("revenue").cast("double"))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.money import EURO_RATE, Rate, exact
 from shoptrail.functions.nulls import sum_or_zero
+from shoptrail.operators.geolocation import Locator
 from shoptrail.plans.inputs import country_locator, place_locator, stored_feed
-from shoptrail.schemas import COUNT_KEYS, MESSAGE_KEYS, PLACE_FIELDS
+from shoptrail.schemas import COUNT_KEYS, MESSAGE_KEYS, PLACE_FIELDS, PURCHASE
 from shoptrail.sources.scratch import job_folder
-from shoptrail.sources.topics import StoredTopics
 from shoptrail.streaming.aggregates import BuyerTotals, ErrorAlerts, HourlyTraffic, TrendingProducts
-from shoptrail.streaming.appending import ClosedWindows, DistinctPurchases, EnrichedPurchases
+from shoptrail.streaming.appending import ClosedWindows, DistinctPurchases, EnrichedEvents
 from shoptrail.streaming.matching import ViewPurchaseMatches
 from shoptrail.streaming.running import Feed
 from shoptrail.streaming.sessions import VisitorSessions
@@ -26,13 +26,14 @@ def stream_enriched_purchases(
     output: str | None = None,
     feed: Feed | None = None,
     rate: Rate = EURO_RATE,
+    locator: Locator | None = None,
 ) -> DataFrame:
     """Store the purchase stream's enriched rows in a table by day, instead of only their counts.
 
     The table has all enriched fields; the result shows each order's main ones.
     """
     folder = job_folder(spark, output, "enriched-purchases")
-    live = EnrichedPurchases(spark, folder, place_locator(spark, data_dir), rate)
+    live = EnrichedEvents(spark, folder, PURCHASE, locator or place_locator(spark, data_dir), rate)
     stored = live.run(feed or stored_feed(spark, data_dir))
     order = ["event_date", "user_id", "product_id", "product_category", "total_price"]
     return stored.select(*MESSAGE_KEYS, *order, *PLACE_FIELDS)
@@ -44,10 +45,11 @@ def stream_dedupe_purchases(
     output: str | None = None,
     feed: Feed | None = None,
     rate: Rate = EURO_RATE,
+    locator: Locator | None = None,
 ) -> DataFrame:
     """Count each purchase and its euro revenue once, although senders deliver some again."""
     folder = job_folder(spark, output, "distinct-purchases")
-    live = DistinctPurchases(spark, folder, place_locator(spark, data_dir), rate)
+    live = DistinctPurchases(spark, folder, locator or place_locator(spark, data_dir), rate)
     stored = live.run(feed or stored_feed(spark, data_dir))
     return stored.groupBy(*COUNT_KEYS).agg(
         F.count("*").alias("total_purchases"),
@@ -68,11 +70,15 @@ def stream_buyer_totals(
 
 
 def stream_hourly_traffic(
-    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: Feed | None = None,
+    locator: Locator | None = None,
 ) -> DataFrame:
     """Keep views and purchases per country and event hour, corrected as late messages arrive."""
     folder = job_folder(spark, output, "hourly-traffic")
-    live = HourlyTraffic(spark, folder, country_locator(spark, data_dir))
+    live = HourlyTraffic(spark, folder, locator or country_locator(spark, data_dir))
     return live.run(feed or stored_feed(spark, data_dir))
 
 
@@ -81,7 +87,7 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Publish final hourly view counts per category, once, two hours after the hour has ended."""
     live = ClosedWindows(spark, job_folder(spark, output, "closed-windows"))
-    return live.run(feed or Feed(StoredTopics(spark, data_dir, whole_backlog=True)))
+    return live.run(feed or stored_feed(spark, data_dir))
 
 
 def stream_trending_products(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.nulls import all_present
 from shoptrail.operators.components import connected_components
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.ranking import top_rows
 from shoptrail.plans.inputs import archived_views
 from shoptrail.schemas import DEVICE_FIELDS
@@ -17,14 +17,13 @@ MAX_IDS_PER_SIGNATURE = 5
 _SIGNATURE = ("ip", *DEVICE_FIELDS)
 
 
-def _links(views: DataFrame, max_ids: int) -> DataFrame:
+def _links(sightings: DataFrame, max_ids: int) -> DataFrame:
     """Edges from each id of a private signature to the signature's first id.
 
     One id beyond the limit proves a signature public, so no more than that are ever gathered.
     """
-    sightings = views.where(all_present(*_SIGNATURE)).select(*_SIGNATURE, "user_id").distinct()
     return (
-        top_rows(sightings, _SIGNATURE, ["user_id"], max_ids + 1)
+        top_rows(sightings.where(all_present(*_SIGNATURE)), _SIGNATURE, ["user_id"], max_ids + 1)
         .groupBy(*_SIGNATURE)
         .agg(F.collect_list("user_id").alias("ids"))
         .where(F.size("ids").between(2, max_ids))
@@ -38,13 +37,13 @@ def identity_clusters(views: DataFrame, max_ids: int = MAX_IDS_PER_SIGNATURE) ->
     A cluster is named after its first id; an id without links is a cluster of its own.
     """
     identified = views.where(F.col("user_id") != "")
-    components = connected_components(_links(identified, max_ids))
-    members = materialize(components.withColumnRenamed("node", "user_id"), "linked-ids")
+    sightings = materialize(identified.select(*_SIGNATURE, "user_id").distinct(), "sightings")
+    members = connected_components(_links(sightings, max_ids)).toDF("user_id", "component")
     clusters = members.groupBy("component").agg(
         F.min("user_id").alias("first_id"), F.count("*").alias("ids")
     )
-    linked = members.join(as_lookup(clusters, "clusters"), "component")
-    visitors = identified.select("user_id").distinct().join(linked, "user_id", "left")
+    linked = Lookup(clusters, "clusters").onto(members, "component")
+    visitors = sightings.select("user_id").distinct().join(linked, "user_id", "left")
     return visitors.select(
         "user_id",
         F.coalesce("first_id", "user_id").alias("cluster_id"),

@@ -1,11 +1,12 @@
 """The two kinds of event the shop sends, and the declared schemas of its tables."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -66,15 +67,22 @@ class EventKind:
     money_fields: tuple[str, ...]
     request_fields: tuple[str, ...]
     count_column: str
+    has_revenue: bool = False
 
     @property
     def schema(self) -> StructType:
         return _schema(**_event_types(*self.fields))
 
+    @property
+    def measures(self) -> StructType:
+        """What the kind's counts hold for each key."""
+        revenue = {"revenue": DecimalType(38, 2)} if self.has_revenue else {}
+        return _schema(**{self.count_column: _LONG}, **revenue)
+
     @property
     def count_schema(self) -> StructType:
-        keys = dict.fromkeys(COUNT_KEYS, _TEXT)
-        return _schema(batch_id=_LONG, **keys, **{self.count_column: _LONG})
+        keys = _schema(batch_id=_LONG, **dict.fromkeys(COUNT_KEYS, _TEXT))
+        return StructType([*keys, *self.measures])
 
     def schema_of(self, fields: Iterable[str]) -> StructType:
         """The declared schema narrowed to ``fields``; an undeclared field is an error."""
@@ -98,6 +106,9 @@ PURCHASE = EventKind(
 )
 KINDS = (VIEW, PURCHASE)
 
+# Purchases whose counts also add up the euro value of the goods.
+VALUED_PURCHASE = replace(PURCHASE, has_revenue=True)
+
 MESSAGE_SCHEMA = _schema(
     msg_offset=_LONG, partition_id=_LONG, topic=_TEXT, received_at=_TIME, value=BinaryType()
 )

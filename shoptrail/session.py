@@ -31,7 +31,7 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
-    """A further session that differs in ``settings``, so that no other query is affected by them."""
+    """A further session that differs in ``settings``, which thus affect no other query."""
     own = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
     for key, value in {**inherited, **settings}.items():

@@ -24,9 +24,6 @@ BROADCAST_MAX_BYTES = Setting("spark.shoptrail.broadcastMaxBytes", 256 * 1024**2
 # A key with fewer rows than this is never split over tasks, whatever its share of the table.
 HOT_KEY_MIN_ROWS = Setting("spark.shoptrail.hotKeyMinRows", 50_000)
 
-# Tasks that share each key when a stream joins a lookup that is too large to broadcast.
-STREAM_JOIN_SALTS = Setting("spark.shoptrail.streamJoinSalts", 16)
-
 # Most bytes of message files that one micro-batch takes from a backlog.
 BATCH_MAX_BYTES = Setting("spark.shoptrail.batchMaxBytes", 64 * 1024**3)
 

@@ -21,6 +21,7 @@ class BatchFolder:
         self._schema = schema
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
+        self.folder.claim_child(f"batch_id={batch_id}")
         rows.write.mode("overwrite").parquet(self.folder / f"batch_id={batch_id}")
 
     def retract(self, batch_id: int) -> None:
@@ -28,6 +29,15 @@ class BatchFolder:
         if self.folder.has(f"batch_id={batch_id}"):
             self.write(batch_id, empty_table(self._spark, self._schema).drop("batch_id"))
 
+    def release_through(self, last_batch: int) -> None:
+        """Remove the batches up to this one, as far as this object wrote them."""
+        for name in self.names_through(last_batch):
+            self.folder.release_child(name)
+
+    def names_through(self, last_batch: int) -> list[str]:
+        names = self.folder.names("batch_id=*")
+        return [name for name in names if int(name.removeprefix("batch_id=")) <= last_batch]
+
     def read_batch(self, batch_id: int) -> DataFrame:
         reader = self._spark.read.schema(self._schema).option("basePath", self.folder.path)
         return reader.parquet(self.folder / f"batch_id={batch_id}")

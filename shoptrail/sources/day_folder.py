@@ -14,6 +14,11 @@ from shoptrail.sources.tables import appending, empty_table, read_if_present
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _partitions_of(rows: DataFrame) -> set[str]:
+    name = F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_PARTITION))
+    return {f"event_date={day}" for (day,) in rows.select(name).distinct().collect()}
+
+
 class DayFolder:
     """Rows stored under ``event_date=<day>``, readable by any Parquet tool."""
 
@@ -32,13 +37,25 @@ class DayFolder:
         writer = self._by_day(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(*self._partitions).parquet(self.folder.path)
 
+    def replace_days(self, rows: DataFrame, first_day: date | None, last_day: date | None) -> None:
+        """Make ``rows`` the content of a range of days; a day for which they have none is emptied.
+
+        Either end may be left open. With both open the rows without a day are replaced as well.
+        ``rows`` are read twice, so materialize them if they are costly.
+        """
+        self.replace_partitions(rows)
+        lowest, highest = str(first_day or date.min), str(last_day or date.max)
+        nothing = empty_table(self._spark, self._schema).drop(*self._partitions)
+        for name in set(self.folder.names("event_date=*")) - _partitions_of(rows):
+            if lowest <= name.removeprefix("event_date=") <= highest or not (first_day or last_day):
+                nothing.write.mode("overwrite").parquet(self.folder / name)
+
     def read(self) -> DataFrame:
         return read_if_present(self._spark, self.folder.path, self._schema)
 
     def read_days(self, days: DataFrame) -> DataFrame:
         """The rows of each ``event_date`` in ``days``. Other days' files are not even listed."""
-        name = F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_PARTITION))
-        wanted = {f"event_date={day}" for (day,) in days.select(name).distinct().collect()}
+        wanted = _partitions_of(days)
         paths = [self.folder / day for day in self.folder.names("event_date=*") if day in wanted]
         if not paths:
             return empty_table(self._spark, self._schema)

@@ -46,6 +46,12 @@ class Folder:
         matches = self._fs.globStatus(self._entry(pattern)) or []
         return [status.getPath().getName() for status in matches]
 
+    def holders_of(self, name: str, depth: int) -> list[str]:
+        """The paths of the folders, down to ``depth`` levels below this one, with such a file."""
+        patterns = (self._entry("*/" * level + name) for level in range(depth + 1))
+        matches = (status for pattern in patterns for status in self._fs.globStatus(pattern) or [])
+        return [status.getPath().getParent().toString() for status in matches]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:
@@ -70,8 +76,13 @@ class Folder:
         self._own_children.add(name)
         return name
 
+    def claim_child(self, name: str) -> None:
+        """Note that this object is about to make a subfolder. One that exists is not its own."""
+        if not self.has(name):
+            self._own_children.add(name)
+
     def release_child(self, name: str) -> None:
-        """Remove a subfolder that this object's ``new_child`` named. Any other is left alone."""
+        """Remove a subfolder that this object has named or claimed. Any other is left alone."""
         if name in self._own_children:
             self._own_children.discard(name)
             self._fs.delete(self._entry(name), True)

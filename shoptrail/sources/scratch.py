@@ -59,6 +59,10 @@ class WorkingTable:
         self.rows = save_table(rows, self._shared / self._name)
         self.figures: dict[str, Any] = observation.get if figures else {}
 
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The rows for use in another session."""
+        return spark.read.schema(self.rows.schema).parquet(self._shared / self._name)
+
     def release(self) -> None:
         """Remove the table's files. ``rows`` cannot be read afterwards."""
         self._shared.release_child(self._name)

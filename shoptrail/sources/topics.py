@@ -27,8 +27,12 @@ def topic_name(prefix: str, kind: EventKind) -> str:
 class MessageSource(Protocol):
     """Somewhere that messages can be consumed from."""
 
-    def stream(self, kind: EventKind) -> DataFrame:
-        """The messages of one kind as a stream, from the earliest one that is kept."""
+    def stream(self, kind: EventKind, whole_backlog: bool = False) -> DataFrame:
+        """The messages of one kind as a stream, from the earliest one that is kept.
+
+        A backlog is split into batches by file or offset, not by time. With ``whole_backlog`` a
+        batch takes all that is waiting, so that no message can overtake an earlier one.
+        """
 
 
 class Topics(MessageSource, Protocol):
@@ -53,8 +57,8 @@ class KafkaTopics:
     max_messages_per_batch: int = 100_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def source_options(self, kind: EventKind) -> dict[str, str]:
-        return {
+    def source_options(self, kind: EventKind, whole_backlog: bool = False) -> dict[str, str]:
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic_name(self.prefix, kind),
             "startingOffsets": "earliest",
@@ -63,13 +67,15 @@ class KafkaTopics:
             "maxRecordsPerPartition": "500000",
             **self.options,
         }
+        unwanted = {"maxoffsetspertrigger"} if whole_backlog else set()
+        return {key: value for key, value in options.items() if key.lower() not in unwanted}
 
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
 
-    def stream(self, kind: EventKind) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.source_options(kind))
-        return from_kafka_records(reader.load())
+    def stream(self, kind: EventKind, whole_backlog: bool = False) -> DataFrame:
+        options = self.source_options(kind, whole_backlog)
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         _addressed(messages).write.format("kafka").options(**self.sink_options()).save()
@@ -107,11 +113,11 @@ class FolderTopics:
     def read(self) -> DataFrame:
         return read_if_present(self.spark, self.path, "topic string, value binary")
 
-    def stream(self, kind: EventKind) -> DataFrame:
+    def stream(self, kind: EventKind, whole_backlog: bool = False) -> DataFrame:
         topic = topic_name(self.prefix, kind)
         folder = Folder(self.spark, f"{self.path}/topic={topic}")
         folder.create()
-        files = _file_reader(self.spark).schema("value binary").parquet(folder.path)
+        files = _file_reader(self.spark, whole_backlog).schema("value binary").parquet(folder.path)
         return files.select(
             F.col("_metadata.row_index").alias("msg_offset"),
             F.xxhash64("_metadata.file_name").alias("partition_id"),
@@ -125,30 +131,20 @@ class FolderTopics:
 class StoredTopics:
     """The tables ``view_messages`` and ``purchase_messages`` of a data folder, read in place.
 
-    Files that are added to a table later reach a running or restarted stream. Files carry no
-    order among themselves, so a job that depends on arrival order sets ``whole_backlog``: all
-    waiting files then form one batch, and no message can overtake an earlier one.
+    Files that are added to a table later reach a running or restarted stream.
     """
 
     spark: SparkSession
     data_dir: str
-    whole_backlog: bool = False
-
-    def append(self, kind: EventKind, messages: DataFrame) -> None:
-        appending(messages).parquet(f"{self.data_dir}/{self._table(kind)}")
 
-    def stream(self, kind: EventKind) -> DataFrame:
-        folder, table = Folder(self.spark, self.data_dir), self._table(kind)
-        reader = _file_reader(self.spark, self.whole_backlog).schema(MESSAGE_SCHEMA)
+    def stream(self, kind: EventKind, whole_backlog: bool = False) -> DataFrame:
+        folder, table = Folder(self.spark, self.data_dir), f"{kind.name}_messages.parquet"
+        reader = _file_reader(self.spark, whole_backlog).schema(MESSAGE_SCHEMA)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet(folder / (f"{{{table}}}" if folder.has_file(table) else table))
 
-    @staticmethod
-    def _table(kind: EventKind) -> str:
-        return f"{kind.name}_messages.parquet"
-
 
-def _file_reader(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
+def _file_reader(spark: SparkSession, whole_backlog: bool) -> DataStreamReader:
     # By default Spark silently skips a file that is dated a week before the newest it has read.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if whole_backlog:

@@ -5,7 +5,7 @@ where a table format with ``MERGE`` is available, it is the one class to replace
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
@@ -18,9 +18,12 @@ from shoptrail.functions.clock import DAY, period_number
 from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import empty_table
 
-# Every so many upserts the pending changes are folded in, which keeps reads short.
+# Every so many upserts the pending changes are brought together, which keeps reads short.
 MAX_PENDING_CHANGES = 16
 
+# A part is rewritten only once this share of its rows has changed, so the cost follows the changes.
+MIN_CHANGED_SHARE = 0.1
+
 Notes = dict[str, Any]
 
 
@@ -37,7 +40,7 @@ class _Version:
         return {name.split("/")[0] for name in (*self.parts, *self.changes)}
 
 
-def _day_of(part: str) -> int:
+def _number_of(part: str) -> int:
     return int(part.rpartition("=")[2])
 
 
@@ -50,7 +53,8 @@ class VersionedTable:
     version includes, in the same atomic step as the data.
 
     A table that grows with time names a ``day_column``, a timestamp that never changes for a key.
-    It is stored by day, and folding changes in rewrites only the days they touch.
+    It is stored in one part per day. Any other large table names a number of ``buckets``, to which
+    its keys are dealt by hash.
     """
 
     def __init__(
@@ -60,13 +64,18 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str],
         day_column: str | None = None,
+        buckets: int | None = None,
     ):
         self.folder = Folder(spark, path)
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._change_schema = f"{schema}, _removed boolean"
         self._keys = list(keys)
-        self._day_column = day_column
+        self._part: Column | None = None
+        if day_column:
+            self._part = F.coalesce(period_number(day_column, DAY), F.lit(0))
+        elif buckets:
+            self._part = F.pmod(F.xxhash64(*keys), F.lit(buckets))
         self._superseded: set[str] = set()
 
     def exists(self) -> bool:
@@ -84,11 +93,27 @@ class VersionedTable:
         version = self._latest()
         return self._merged(version.parts, version.changes), version.notes
 
-    def read_from(self, day: int) -> DataFrame:
-        """The current rows of a ``day``, counted from 1970, and of all later ones."""
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        """The current rows of these days, counted from 1970. No other day's files are touched."""
         version = self._latest()
-        parts = [part for part in version.parts if _day_of(part) >= day]
-        return self._merged(parts, version.changes).where(self._day() >= day)
+        parts = [part for part in version.parts if _number_of(part) in days]
+        return self._merged(parts, version.changes).where(self._part.isin(list(days)))
+
+    def release_superseded(self) -> list[str]:
+        """Remove at once the subfolders of older versions that this object wrote.
+
+        Returns the paths of the others, which earlier runs left.
+        """
+        for name in self._superseded_names():
+            self.folder.release_child(name)
+        return self.superseded()
+
+    def superseded(self) -> list[str]:
+        """The subfolders that the current version does not name, a write under way included."""
+        return [self.folder / name for name in self._superseded_names()]
+
+    def _superseded_names(self) -> list[str]:
+        return sorted(set(self.folder.names("{rows,changes}-*")) - self._latest().folders())
 
     def replace(
         self,
@@ -115,59 +140,77 @@ class VersionedTable:
         if not previous.folders():
             self._commit(previous, self._write_parts(rows.where(~is_removed)), [], notes)
             return
-        name = self.folder.new_child("changes")
         marked = rows.select(*self._columns(), is_removed.alias("_removed"))
-        marked.write.parquet(self.folder / name)
-        parts, changes = previous.parts, [*previous.changes, name]
+        parts, changes = previous.parts, [*previous.changes, self._write_changes(marked)]
         if len(changes) > MAX_PENDING_CHANGES:
-            parts, changes = self._folded(parts, changes), []
+            parts, changes = self._folded(parts, changes)
         self._commit(previous, parts, changes, notes)
 
     def _columns(self) -> list[Column]:
         return [F.col(column.name).cast(column.dataType) for column in self._schema]
 
-    def _day(self) -> Column:
-        return F.coalesce(period_number(self._day_column, DAY), F.lit(0))
+    def _write_changes(self, marked: DataFrame) -> str:
+        name = self.folder.new_child("changes")
+        marked.write.parquet(self.folder / name)
+        return name
 
     def _write_parts(self, rows: DataFrame) -> list[str]:
         name, rows = self.folder.new_child("rows"), rows.select(*self._columns())
-        if self._day_column is None:
+        if self._part is None:
             rows.write.parquet(self.folder / name)
             return [name]
-        by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(self.folder / name)
-        return [f"{name}/{day}" for day in self.folder.names(f"{name}/day=*")]
-
-    def _folded(self, parts: list[str], changes: list[str]) -> list[str]:
-        stale = parts
-        if self._day_column:
-            days = self._read_changes(changes).select(self._day()).distinct()
-            touched = {day for (day,) in days.collect()}
-            stale = [part for part in parts if _day_of(part) in touched]
-        kept = [part for part in parts if part not in stale]
-        return kept + self._write_parts(self._merged(stale, changes))
-
-    def _read_changes(self, changes: list[str]) -> DataFrame:
+        by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(self.folder / name)
+        return [f"{name}/{part}" for part in self.folder.names(f"{name}/part=*")]
+
+    def _folded(self, parts: list[str], changes: list[str]) -> tuple[list[str], list[str]]:
+        """Rewrite the parts that have changed enough. The other changes become one subfolder."""
+        newest = self._newest(changes)
+        if self._part is None:
+            folded = self._write_parts(self._applied(parts, newest)), []
+        else:
+            changed = dict(newest.groupBy(self._part).count().collect())
+            sizes = self._sizes([part for part in parts if _number_of(part) in changed])
+            due = [n for n in changed if changed[n] >= MIN_CHANGED_SHARE * sizes.get(n, 0)]
+            stale, is_due = [p for p in parts if _number_of(p) in due], self._part.isin(due)
+            rewritten = self._write_parts(self._applied(stale, newest.where(is_due))) if due else []
+            rest = newest.where(~is_due)
+            waiting = [self._write_changes(rest)] if len(due) < len(changed) else []
+            folded = [part for part in parts if part not in stale] + rewritten, waiting
+        # No version will ever name the last upsert's own subfolder.
+        self.folder.release_child(changes[-1])
+        return folded
+
+    def _sizes(self, parts: list[str]) -> dict[int, int]:
+        """The rows of each part, which Parquet knows without reading any of them."""
+        number = F.regexp_extract(F.input_file_name(), r"=(-?\d+)/[^/]*$", 1).cast("bigint")
+        return dict(self._read_parts(parts).groupBy(number).count().collect())
+
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(self.folder / p for p in parts))
+
+    def _newest(self, changes: list[str]) -> DataFrame:
+        """The last change of each key."""
         reader = self._spark.read.schema(self._change_schema)
         steps = (
             reader.parquet(self.folder / name).withColumn("_step", F.lit(step))
             for step, name in enumerate(changes)
         )
-        return reduce(DataFrame.unionByName, steps)
-
-    def _merged(self, parts: list[str], changes: list[str]) -> DataFrame:
-        rows = empty_table(self._spark, self._schema)
-        if parts:
-            rows = self._spark.read.schema(self._schema).parquet(*(self.folder / p for p in parts))
-        if not changes:
-            return rows
         values = [name for name in self._schema.names if name not in self._keys]
-        newest = (
-            self._read_changes(changes)
+        return (
+            reduce(DataFrame.unionByName, steps)
             .groupBy(*self._keys)
             .agg(F.max_by(F.struct(*values, "_removed"), "_step").alias("_newest"))
             .select(*self._keys, "_newest.*")
         )
+
+    def _merged(self, parts: list[str], changes: list[str]) -> DataFrame:
+        return self._applied(parts, self._newest(changes)) if changes else self._read_parts(parts)
+
+    def _applied(self, parts: list[str], newest: DataFrame) -> DataFrame:
+        rows = self._read_parts(parts)
         same_key = [rows[key].eqNullSafe(newest[key]) for key in self._keys]
         untouched = rows.join(newest, same_key, "anti")
         return untouched.unionByName(newest.where(~F.col("_removed")).drop("_removed"))

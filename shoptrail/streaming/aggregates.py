@@ -1,4 +1,4 @@
-"""Live aggregates. Spark's state store holds the totals, and each batch upserts those it changed.
+"""Live aggregates. Each batch upserts the totals that it changed.
 
 A late message corrects its own hour or window however late it is, so nothing is forgotten. The
 state is aggregated before it is shuffled and kept on disk; it grows with keys, not with messages.
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import utc_hour
 from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.nulls import all_present, sum_or_zero
-from shoptrail.operators.counts import counts_by_kind
+from shoptrail.operators.counts import counts_by_kind, traffic_by
 from shoptrail.operators.events import (
     both_kinds,
     for_each_kind,
@@ -18,11 +18,12 @@ from shoptrail.operators.events import (
     is_success,
     successful,
 )
-from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.geolocation import Locator
 from shoptrail.operators.messages import decode
 from shoptrail.operators.ranking import top_rows
 from shoptrail.schemas import KINDS, MESSAGE_KEYS, PURCHASE, VIEW, VISITOR_PRODUCT
-from shoptrail.streaming.live_table import KeyedLiveTable
+from shoptrail.sources.scratch import materialize
+from shoptrail.streaming.live_table import KeyedLiveTable, days_reached
 from shoptrail.streaming.running import Feed, cached
 
 ALERT_MIN_FAILURES = 5
@@ -33,23 +34,33 @@ TRENDING_WINDOW, TRENDING_SLIDE = "24 hours", "6 hours"
 
 
 class HourlyTraffic(KeyedLiveTable):
-    """Successful views and purchases per country and UTC hour of the event's own time."""
+    """Successful views and purchases per country and UTC hour of the event's own time.
+
+    A batch is located and counted as a plain table, so that any locator serves and busy networks
+    are spread over tasks. Its counts are then added to the stored ones of the same hours.
+    """
 
     schema = "hour_start timestamp, country string, total_views bigint, total_purchases bigint"
     keys = ("hour_start", "country")
+    day_column = "hour_start"
 
-    def __init__(self, spark: SparkSession, output: str, locator: Ipv4Locator):
+    def __init__(self, spark: SparkSession, output: str, locator: Locator):
         super().__init__(spark, output)
         self._locator = locator
 
     def _stream(self, feed: Feed) -> DataFrame:
         fields = ["timestamp", "ip", "response_code"]
         events = both_kinds(*(decode(feed.messages(kind), kind, fields) for kind in KINDS))
-        return (
-            self._locator.locate(successful(events, "timestamp"))
-            .groupBy(utc_hour("timestamp").alias("hour_start"), "country")
-            .agg(*counts_by_kind())
-        )
+        return successful(events, "timestamp")
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        hour = utc_hour("timestamp").alias("hour_start")
+        counts = self._locator.locate(batch).groupBy(hour, "country").agg(*counts_by_kind())
+        if self._table.exists():
+            counts = materialize(counts, "hourly-counts")
+            stored = self._table.read_days(days_reached(counts, ("hour_start", 0)))
+            counts = traffic_by(self.keys, counts, stored.join(counts, "hour_start", "semi"))
+        self._upsert(counts, batch_id)
 
 
 class ErrorAlerts(KeyedLiveTable):
@@ -86,6 +97,7 @@ class BuyerTotals(KeyedLiveTable):
         "first_purchase timestamp, last_purchase timestamp, last_product_id string"
     )
     keys = ("user_id",)
+    buckets = 32
 
     def __init__(self, spark: SparkSession, output: str, rate: Rate = EURO_RATE):
         super().__init__(spark, output)

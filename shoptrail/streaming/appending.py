@@ -1,57 +1,73 @@
 """Streams whose rows are written once and never change."""
 
-from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.clock import utc_date
+from shoptrail.functions.clock import shifted, utc_date
 from shoptrail.functions.money import EURO_RATE, Rate
 from shoptrail.operators.events import enrich, successful
-from shoptrail.operators.geolocation import Ipv4Locator
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.geolocation import Locator
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.messages import decode
-from shoptrail.schemas import MESSAGE_KEYS, PURCHASE, VIEW
+from shoptrail.schemas import MESSAGE_KEYS, PLACE_FIELDS, PURCHASE, VIEW, EventKind
 from shoptrail.sources.day_folder import DayFolder
-from shoptrail.sources.scratch import scratch_scope
+from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.streaming.live_table import LiveTable
-from shoptrail.streaming.running import Feed, cached
+from shoptrail.streaming.running import Feed
 
 WINDOW_WAIT = "2 hours"
 
-_ENRICHED_PURCHASE = """
-    partition_id bigint, msg_offset bigint, event_date date, timestamp timestamp, user_id string,
-    product_id string, product_name string, product_price double, product_category string,
-    product_section string, quantity int, device_type string, os string, browser string,
-    payment_method string, total_amount double, shipping_method string, shipping_cost double,
-    city string, region string, country string, loc string, total_price double
-"""
+# Spark's watermark starts in 1970. Moved by these whole days, every time on the wire lies after it.
+_BEYOND_1970 = timedelta(days=730_000)
 
 
-def _enriched(
-    messages: DataFrame, keep: Sequence[str], locator: Ipv4Locator, rate: Rate
-) -> DataFrame:
-    purchases = enrich(decode(messages, PURCHASE, keep=keep), PURCHASE, locator, rate)
-    return purchases.withColumn("event_date", utc_date("timestamp"))
+def _enriched_schema(kind: EventKind) -> str:
+    types = {field.name: field.dataType.simpleString() for field in kind.schema}
+    types |= dict.fromkeys(kind.money_fields, "double") | dict.fromkeys(PLACE_FIELDS, "string")
+    if kind == PURCHASE:
+        types["total_price"] = "double"
+    own = (f"{name} {types[name]}" for name in types if name not in kind.request_fields)
+    return ", ".join(["partition_id bigint, msg_offset bigint, event_date date", *own])
 
 
-class EnrichedPurchases(LiveTable):
-    """Every successful purchase with euro amounts and place, in a table by event day."""
+class EnrichedEvents(LiveTable):
+    """Every successful event of one kind with euro amounts and place, in a table by event day.
 
-    schema = _ENRICHED_PURCHASE
+    Each day is divided by batch, and a batch that is replayed replaces its own rows.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, locator: Ipv4Locator, rate: Rate = EURO_RATE
+        self,
+        spark: SparkSession,
+        output: str,
+        kind: EventKind,
+        locator: Locator,
+        rate: Rate = EURO_RATE,
+        locator_columns: tuple[str, ...] = (),
     ):
+        """``locator_columns`` declares what the locator adds beyond a place, as name and type."""
         super().__init__(spark, output)
-        self._locator, self._rate = locator, rate
+        self._kind, self._locator, self._rate = kind, locator, rate
+        schema = ", ".join([_enriched_schema(kind), *locator_columns, "batch_id bigint"])
+        self._table = DayFolder(spark, self.folder.path, schema, then_by=["batch_id"])
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch_id")
 
     def _stream(self, feed: Feed) -> DataFrame:
-        return _enriched(feed.messages(PURCHASE), MESSAGE_KEYS, self._locator, self._rate)
+        return decode(feed.messages(self._kind), self._kind, keep=MESSAGE_KEYS)
 
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return super()._sink(writer).partitionBy("event_date")
+        return writer.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        partition = {"event_date": utc_date("timestamp"), "batch_id": F.lit(batch_id)}
+        with scratch_scope():
+            enriched = enrich(batch, self._kind, self._locator, self._rate)
+            self._table.replace_partitions(enriched.withColumns(partition))
 
 
 class DistinctPurchases(LiveTable):
@@ -62,50 +78,51 @@ class DistinctPurchases(LiveTable):
     stream has no state to outgrow. The same comparison makes a replayed batch harmless.
     """
 
-    schema = f"digest binary, {_ENRICHED_PURCHASE}"
+    schema = f"digest binary, {_enriched_schema(PURCHASE)}"
 
-    def __init__(
-        self, spark: SparkSession, output: str, locator: Ipv4Locator, rate: Rate = EURO_RATE
-    ):
+    def __init__(self, spark: SparkSession, output: str, locator: Locator, rate: Rate = EURO_RATE):
         super().__init__(spark, output)
         self._locator, self._rate = locator, rate
         self._table = DayFolder(spark, self.folder.path, self.schema)
 
     def _stream(self, feed: Feed) -> DataFrame:
         messages = feed.messages(PURCHASE).withColumn("digest", F.unhex(F.sha2("value", 256)))
-        return _enriched(messages, ["digest", *MESSAGE_KEYS], self._locator, self._rate)
+        return successful(decode(messages, PURCHASE, keep=["digest", *MESSAGE_KEYS]))
 
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(lambda batch, _: self._store_unseen(batch))
 
     def _store_unseen(self, batch: DataFrame) -> None:
-        distinct = batch.dropDuplicates(["digest"])
-        if self.folder.is_empty():
-            self._table.append(distinct)
-            return
-        with cached(distinct), scratch_scope():
-            # A day holds far more than a batch, so it is narrowed down before it is shuffled.
-            offered = as_lookup(distinct.select("digest"), "digests")
-            seen = self._table.read_days(distinct).join(offered, "digest", "semi")
-            self._table.append(distinct.join(seen, "digest", "anti"))
+        new = batch.dropDuplicates(["digest"]).withColumn("event_date", utc_date("timestamp"))
+        with scratch_scope():
+            if not self.folder.is_empty():
+                new = materialize(new, "distinct-purchases")
+                # A day holds far more than a batch, so it is narrowed down before it is shuffled.
+                offered = Lookup(new.select("digest"), "digests")
+                seen = offered.onto(self._table.read_days(new), "digest", "semi")
+                new = new.join(seen, "digest", "anti")
+            self._table.append(enrich(new, PURCHASE, self._locator, self._rate))
 
 
 class ClosedWindows(LiveTable):
     """Final view counts per category and hour, published once the hour has had time to fill.
 
     An hour closes when a view is seen that lies ``WINDOW_WAIT`` past its end. Spark then appends
-    its counts, drops its state and ignores stragglers, so memory stays bounded. Hours before 1970
-    count as closed from the start.
+    its counts, drops its state and ignores stragglers, so memory stays bounded. Whatever the
+    feed, a batch takes all waiting messages, or a later one could close an earlier one's hour.
     """
 
     schema = "window_start timestamp, product_category string, total_views bigint"
 
     def _stream(self, feed: Feed) -> DataFrame:
         fields = ["timestamp", "product_category", "response_code"]
+        views = decode(feed.messages(VIEW, whole_backlog=True), VIEW, fields)
+        window_start = shifted("window.start", -_BEYOND_1970).alias("window_start")
         return (
-            successful(decode(feed.messages(VIEW), VIEW, fields), "timestamp")
+            successful(views, "timestamp")
+            .withColumn("timestamp", shifted("timestamp", _BEYOND_1970))
             .withWatermark("timestamp", WINDOW_WAIT)
             .groupBy(F.window("timestamp", "1 hour"), "product_category")
             .agg(F.count("*").alias("total_views"))
-            .select(F.col("window.start").alias("window_start"), "product_category", "total_views")
+            .select(window_start, "product_category", "total_views")
         )

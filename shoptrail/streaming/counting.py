@@ -63,7 +63,7 @@ class CountStream:
 
     def __init__(self, spark: SparkSession, kind: EventKind, output: str):
         home = f"{output}/{kind.name}"
-        totals = f"country string, product_category string, {kind.count_column} bigint"
+        totals = f"country string, product_category string, {kind.measures.toDDL()}"
         self.kind = kind
         self.counts = BatchFolder(spark, f"{home}/counts", kind.count_schema)
         self.quarantine = BatchFolder(spark, f"{home}/quarantine", _QUARANTINE_SCHEMA)
@@ -100,11 +100,16 @@ class CountStream:
     def compact(self) -> DataFrame:
         """Fold the completed batches into one row per key, and return those rows.
 
-        Reports then skip these batches, so their folders may be archived or removed.
+        Reports then skip these batches, even one that is replayed. The superseded files are freed
+        as far as this object wrote them; a report that is still reading them fails, but is never
+        wrong.
         """
-        last = self.progress.last_completed_batch()
+        last = max(self.progress.last_completed_batch(), self.compacted.through_batch())
         completed = self.counts.read().where(F.col("batch_id") <= last)
-        return self.compacted.publish(self.compacted.with_later(completed), through_batch=last)
+        rows = self.compacted.publish(self.compacted.with_later(completed), through_batch=last)
+        self.counts.release_through(last)
+        self.compacted.table.release_superseded()
+        return rows
 
     def partial_counts(self) -> DataFrame:
         """Everything a report should add up: the stream's own counts and the recovered ones."""

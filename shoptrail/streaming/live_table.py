@@ -4,8 +4,10 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.functions.clock import DAY
 from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import scratch_scope
 from shoptrail.sources.tables import read_if_present
@@ -13,6 +15,12 @@ from shoptrail.sources.versioned_table import VersionedTable
 from shoptrail.streaming.running import Feed, Progress, start_stream, supervise
 
 
+def days_reached(rows: DataFrame, *moments: tuple[str, int]) -> set[int]:
+    """The days, counted from 1970, on which each time column falls if moved by so many seconds."""
+    days = (F.floor((F.unix_seconds(column) + seconds) / DAY) for column, seconds in moments)
+    return {day for (day,) in rows.select(F.explode(F.array(*days))).distinct().collect()}
+
+
 class LiveTable(ABC):
     """A table under ``<output>/table``, and the position of its stream in ``<output>/progress``.
 
@@ -57,11 +65,12 @@ class KeyedLiveTable(LiveTable):
 
     keys: ClassVar[tuple[str, ...]]
     day_column: ClassVar[str | None] = None
+    buckets: ClassVar[int | None] = None
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        path = self.folder.path
-        self._table = VersionedTable(spark, path, self.schema, self.keys, self.day_column)
+        layout = self.schema, self.keys, self.day_column, self.buckets
+        self._table = VersionedTable(spark, self.folder.path, *layout)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -81,5 +90,5 @@ class KeyedLiveTable(LiveTable):
         """Bring the table up to date. By default the batch holds the changed rows themselves."""
         self._upsert(batch, batch_id)
 
-    def _upsert(self, rows: DataFrame, batch_id: int, removed: str | None = None) -> None:
-        self._table.upsert(rows, {"batch_id": batch_id}, removed)
+    def _upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.upsert(rows, {"batch_id": batch_id})

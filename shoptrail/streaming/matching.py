@@ -5,16 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, period_number, utc_date
+from shoptrail.functions.clock import shifted, utc_date
 from shoptrail.functions.nulls import all_present
 from shoptrail.operators.events import both_kinds, successful
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.messages import decode
 from shoptrail.operators.time_joins import count_recent
 from shoptrail.schemas import KINDS, MESSAGE_KEYS, VISITOR_PRODUCT
 from shoptrail.sources.day_folder import DayFolder
 from shoptrail.sources.scratch import materialize
-from shoptrail.streaming.live_table import KeyedLiveTable
+from shoptrail.streaming.live_table import KeyedLiveTable, days_reached
 from shoptrail.streaming.running import Feed
 
 MATCH_SPAN = timedelta(minutes=30)
@@ -28,8 +28,7 @@ _VIEW_HISTORY = """
 
 def _days_within(span: timedelta) -> Column:
     """One ``event_date`` for each day that a row's time touches when it is moved by ``span``."""
-    moved = F.timestamp_micros(F.unix_micros("timestamp") + span // timedelta(microseconds=1))
-    days = F.array_distinct(F.array(utc_date("timestamp"), utc_date(moved)))
+    days = F.array_distinct(F.array(utc_date("timestamp"), utc_date(shifted("timestamp", span))))
     return F.explode(days).alias("event_date")
 
 
@@ -75,16 +74,14 @@ class ViewPurchaseMatches(KeyedLiveTable):
 
     def _reopened_purchases(self, views: DataFrame) -> DataFrame:
         """The stored purchases with the visitor and product of a new view, on a day it reaches."""
-        oldest_day = views.agg(F.min(period_number("timestamp", DAY))).first()[0]
-        stored = self.read().limit(0) if oldest_day is None else self._table.read_from(oldest_day)
+        days = days_reached(views, ("timestamp", 0), ("timestamp", MATCH_SPAN.seconds))
+        stored = self._table.read_days(days).withColumn("event_date", utc_date("timestamp"))
         reached = views.select(*VISITOR_PRODUCT, _days_within(MATCH_SPAN)).distinct()
-        reopened = stored.withColumn("event_date", utc_date("timestamp")).join(
-            as_lookup(reached, "viewed-days"), reached.columns, "semi"
-        )
+        reopened = Lookup(reached, "viewed-days").onto(stored, reached.columns, "semi")
         return materialize(reopened.select(*MESSAGE_KEYS, *_MOMENT), "reopened-purchases")
 
     def _candidate_views(self, purchases: DataFrame) -> DataFrame:
         """The stored views with the visitor and product of a purchase, on a day it reaches."""
-        bought = as_lookup(purchases.select(*VISITOR_PRODUCT).distinct(), "bought-products")
+        bought = Lookup(purchases.select(*VISITOR_PRODUCT).distinct(), "bought-products")
         stored = self._history.read_days(purchases.select(_days_within(-MATCH_SPAN)))
-        return stored.join(bought, bought.columns, "semi")
+        return bought.onto(stored, VISITOR_PRODUCT, "semi")

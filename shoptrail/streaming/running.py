@@ -1,7 +1,7 @@
 """Starting streams against their saved progress, and watching over them."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +34,8 @@ class Feed:
     source: MessageSource
     every: str | None = None
 
-    def messages(self, kind: EventKind) -> DataFrame:
-        return self.source.stream(kind)
+    def messages(self, kind: EventKind, whole_backlog: bool = False) -> DataFrame:
+        return self.source.stream(kind, whole_backlog)
 
 
 class FreshStartRefused(RuntimeError):
@@ -90,6 +90,23 @@ def supervise(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+@contextmanager
+def kept_running(queries: Iterable[StreamingQuery]) -> Iterator[Callable[[], None]]:
+    """Keep streams running inside the block. Gives a function that waits until they catch up."""
+    with ExitStack() as stack:
+        started = []
+        for query in queries:
+            stack.callback(query.stop)
+            started.append(query)
+
+        def catch_up() -> None:
+            # The first wait may end on a poll that began before a delivery; the second cannot.
+            for query in started * 2:
+                query.processAllAvailable()
+
+        yield catch_up
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch, or something made from it, while several actions read it."""

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import DAY, period_number
 from shoptrail.operators.events import successful
 from shoptrail.operators.messages import decode
-from shoptrail.operators.sessions import merge_session_pieces, session_pieces
+from shoptrail.operators.sessions import SESSION_GAP_SECONDS, merge_session_pieces, session_pieces
 from shoptrail.schemas import VIEW
-from shoptrail.streaming.live_table import KeyedLiveTable
+from shoptrail.sources.scratch import WorkingTable
+from shoptrail.streaming.live_table import KeyedLiveTable, days_reached
 from shoptrail.streaming.running import Feed, cached
 
 
@@ -17,7 +18,8 @@ class VisitorSessions(KeyedLiveTable):
 
     Spark's session windows need a watermark and show a session only once it is over. Here the
     stored table is the state instead: a batch's views are merged with the sessions of the same
-    visitors, read from the day before the batch's oldest view on.
+    visitors. Those are stored under their last day, and a batch reads the days that it reaches and
+    the next ones. For the few sessions that last longer, the table's notes give first and last day.
     """
 
     schema = "user_id string, session_start timestamp, session_end timestamp, views bigint"
@@ -30,13 +32,30 @@ class VisitorSessions(KeyedLiveTable):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self._table.exists():
-            self._upsert(merge_session_pieces(session_pieces(batch)), batch_id)
+            sessions = merge_session_pieces(session_pieces(batch))
+            self._store(sessions.withColumn("superseded", F.lit(False)), batch_id)
             return
         with cached(session_pieces(batch)) as pieces:
-            oldest_day = pieces.agg(F.min(period_number("session_start", DAY))).first()[0]
-            if oldest_day is not None:
-                stored = self._table.read_from(oldest_day - 1).join(pieces, "user_id", "semi")
-                self._upsert(self._changes(stored, pieces), batch_id, removed="superseded")
+            gap = SESSION_GAP_SECONDS
+            if reached := days_reached(pieces, ("session_start", -gap), ("session_end", gap)):
+                last_days = reached | {day + 1 for day in reached}
+                for first, last in self._long_spans():
+                    if any(first <= day <= last for day in reached):
+                        last_days.add(last)
+                stored = self._table.read_days(last_days).join(pieces, "user_id", "semi")
+                self._store(self._changes(stored, pieces), batch_id)
+
+    def _long_spans(self) -> list[list[int]]:
+        return self._table.notes().get("long_spans", [])
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        first, last = (period_number(end, DAY) for end in ("session_start", "session_end"))
+        long = F.collect_set(F.when(last - first > 1, F.array(first, last)))
+        staged = WorkingTable(changes, "changed-sessions", long_spans=long)
+        spans = sorted([*self._long_spans(), *staged.figures["long_spans"]], reverse=True)
+        widest = {span[1]: span for span in spans}
+        notes = {"batch_id": batch_id, "long_spans": list(widest.values())}
+        self._table.upsert(staged.rows, notes, removed="superseded")
 
     def _changes(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         """The sessions that are new or have grown, and the ``superseded`` ones they absorbed."""

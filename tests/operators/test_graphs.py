@@ -1,6 +1,7 @@
 """Iterative algorithms, against direct solutions on small graphs."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -43,16 +44,53 @@ def test_pagerank_reaches_the_stationary_scores(spark, moves):
     assert_rows(scores, stationary_scores(nodes, moves).items(), tolerance=1e-7)
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 0], ids=["inverted", "squared"])
-def test_absorption_agrees_with_solving_the_chain_for_each_state(spark, max_dense_states):
-    chain = {
-        **{(None, "a"): 0.75, (None, "b"): 0.25, ("a", "a"): 0.5, ("a", "b"): 0.25},
-        **{("a", "dead end"): 0.125, ("b", "a"): 0.25, ("b", None): 0.5},
-    }
-    expected = []
-    for state in ("a", "b", "dead end"):
+def test_pagerank_leaves_the_callers_settings_alone(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    edges = table(spark, "source int, target int, weight bigint", [(None, 1, 1)])
+    scores = pagerank(edges)
+    assert scores.sparkSession is spark
+    assert_rows(scores, [(1, 1.0)])
+
+
+def solved(spark, steps):
+    rows = [(*pair, count) for pair, count in steps.items()]
+    return absorption(table(spark, "source string, target string, steps bigint", rows))
+
+
+def random_journeys(states, journeys):
+    """Steps and chances of journeys in which each state leads on to one of three others."""
+    rng, steps, departures = random.Random(states), Counter(), Counter()
+    onward = [rng.choices(range(states), k=3) for _ in range(states)]
+    for _ in range(journeys):
+        path = [rng.randrange(states)]
+        while rng.random() < 0.9:
+            path.append(rng.choice(onward[path[-1]]))
+        departures.update(names := [None, *map(str, path)])
+        steps.update(pairwise(names + [None] * (path[-1] % 3 == 0)))
+    return steps, {pair: count / departures[pair[0]] for pair, count in steps.items()}
+
+
+def test_absorption_agrees_with_solving_the_chain_for_each_of_120_states(spark):
+    steps, chain = random_journeys(120, 600)
+    expected, to_goal = [], chances_to_goal(chain)
+    for state in map(str, range(120)):
         into_state = {(s, None if t == state else t): p for (s, t), p in chain.items() if t}
-        expected.append((state, chances_to_goal(chain)[state], chances_to_goal(into_state)[None]))
-    rows = [(*pair, chance) for pair, chance in chain.items()]
-    steps = table(spark, "source string, target string, chance double", rows)
-    assert_rows(absorption(steps, max_dense_states), expected)
+        expected.append((state, to_goal[state], chances_to_goal(into_state)[None]))
+    assert_rows(solved(spark, steps), expected)
+
+
+def test_a_sparse_chain_of_3000_states_is_solved(spark):
+    steps, chain = random_journeys(3_000, 30_000)
+    to_goal = {row.state: row.to_goal for row in solved(spark, steps).collect()}
+    one_step_on = Counter()
+    for (source, target), chance in chain.items():
+        one_step_on[source] += chance * to_goal.get(target, 1)
+    assert len(to_goal) == 3_000
+    assert to_goal == pytest.approx({state: one_step_on[state] for state in to_goal})
+
+
+def test_a_crawler_that_circles_a_million_times_and_a_long_path(spark):
+    steps = {(None, "a"): 1, ("a", "b"): 10**6, ("b", "a"): 10**6 - 1, ("b", "b"): 10**9}
+    path = ["b", *map(str, range(300))]
+    steps |= dict.fromkeys(pairwise([*path, None]), 1)
+    assert_rows(solved(spark, steps), [(s, 1.0, 1.0) for s in ["a", *path]], tolerance=1e-7)

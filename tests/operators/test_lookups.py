@@ -1,29 +1,59 @@
+import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.lookups import as_lookup
+from shoptrail.operators.geolocation import Ipv4Locator
+from shoptrail.operators.lookups import Lookup
+from shoptrail.operators.shop_logs import ProductLookup
 from shoptrail.settings import BROADCAST_MAX_BYTES, overridden
-from tests.support import plan_of
+from tests.shop import NORTH_IP, TWO_RANGES, table
+from tests.support import assert_rows, plan_of
 
 
 def test_a_lookup_is_broadcast_by_its_real_size_however_well_it_compresses(spark):
     def join_plan(text_length):
         rows = spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_length))
-        return plan_of(spark.range(10**9).join(as_lookup(rows, "texts"), "id", "left"))
+        return plan_of(Lookup(rows, "texts").onto(spark.range(10**9), "id", "left"))
 
     with overridden(spark, {BROADCAST_MAX_BYTES.key: 50_000}):
         assert "BroadcastHashJoin" in join_plan(10)
         assert "Broadcast" not in join_plan(1_000)
 
 
-def test_beyond_the_limit_a_hot_key_is_split_over_tasks(spark, as_if_huge):
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS load")
-    scaled_down = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with overridden(spark, scaled_down):
-        joined = rows.repartition(8).join(as_lookup(spark.range(999).toDF("key"), "keys"), "key")
-        totals = joined.groupBy("key").sum("load")
-        totals.collect()
-    assert "skew=true" in plan_of(totals)
+@pytest.fixture
+def unaided(spark, as_if_huge):
+    """Neither broadcasts nor adaptive execution help with a hot key."""
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}
+    with overridden(spark, settings):
+        yield
+
+
+def a_third_on(spark, hot, other, name):
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.expr(other))
+    return spark.range(0, 30_000, numPartitions=32).select(key.alias(name))
+
+
+def largest_share_of_a_task(rows):
+    sizes = rows.select(F.spark_partition_id().alias("task"), "*").toPandas()["task"].value_counts()
+    assert sizes.sum() == 30_000
+    return sizes.max() / sizes.sum()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("hot", [4, None])
+def test_salting_changes_no_result(spark, unaided, how, hot):
+    rows = a_third_on(spark, hot, "id % 999", "key")
+    values = spark.range(0, 1_200, 2).selectExpr("id % 600 AS key", "id AS value")
+    assert_rows(Lookup(values, "values").onto(rows, "key", how), rows.join(values, "key", how))
+
+
+@pytest.mark.parametrize("hot", [NORTH_IP, "2001:db8::1", None])
+def test_a_busy_address_is_located_by_many_tasks(spark, unaided, hot):
+    events = a_third_on(spark, hot, "concat_ws('.', id % 200, id % 251, 0, 1)", "ip")
+    locator = Ipv4Locator(table(spark, "ip_ranges", TWO_RANGES))
+    assert largest_share_of_a_task(locator.locate(events)) < 0.1
+
+
+def test_a_best_seller_is_looked_up_by_many_tasks(spark, unaided):
+    catalog = ProductLookup(table(spark, "product_catalog", [{"line_no": 1, "sku": "p1"}]))
+    hits = a_third_on(spark, "p1", "string(id)", "product_id")
+    assert largest_share_of_a_task(catalog.attach(hits)) < 0.1

@@ -1,9 +1,27 @@
+from contextlib import contextmanager
+
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 
-from shoptrail.operators.resolver import QuotaExceeded, ResolverLocator
+from shoptrail.operators.resolver import QuotaExceeded, ResolverLocator, resolver_service
+from shoptrail.plans.ingest.enrichment import geolocate_with_resolver
+from shoptrail.plans.streams.archiving import stream_resolved_events
 from shoptrail.plans.streams.counting import run_both_streams
-from shoptrail.schemas import KINDS
-from tests.shop import UNKNOWN, event, messages, table, write_tables
+from shoptrail.schemas import KINDS, PURCHASE, VIEW
+from tests.shop import (
+    NORTH,
+    NORTH_IP,
+    TWO_RANGES,
+    UNKNOWN,
+    UNMAPPED_IP,
+    at,
+    event,
+    messages,
+    numbered,
+    table,
+    write_tables,
+)
 from tests.support import assert_rows
 
 VALID = ["1.1.1.1", "2.2.2.2", "3.3.3.3", "::1"]
@@ -24,7 +42,15 @@ class Service:
                 raise TimeoutError
             return ["too", "short"] if ip == "3.3.3.3" else [f"city of {ip}", None, "XN", "1,1"]
 
-        self.resolve = resolve
+        @contextmanager
+        def client():
+            session = log.with_name(f"session-{TaskContext.get().taskAttemptId()}")
+            session.touch(exist_ok=False)
+            yield resolve
+            session.write_text("closed")
+
+        self.client = client
+        self.resolve = resolver_service(resolve)
 
     def requests(self):
         return sorted(self._log.read_text().split())
@@ -73,3 +99,37 @@ def test_two_streams_share_one_memory_and_one_quota(spark, service, tmp_path):
     for _ in range(2):
         assert_rows(run_both_streams(spark, data, locator=locator), [("XN", "coats", 2, 2)])
     assert service.requests() == ["1.1.1.1"]
+
+
+def test_a_failed_address_is_asked_about_again_only_on_request(spark, service, tmp_path):
+    events = events_from(spark, VALID[:2])
+    for retry, failures in ((False, 1), (False, 1), (True, 2)):
+        locator = ResolverLocator(service.resolve, None, str(tmp_path / "memory"), retry)
+        for _ in range(2):
+            assert_rows(locator.locate(events), map(located, VALID[:2]))
+        assert service.requests() == ["1.1.1.1", *["2.2.2.2"] * failures]
+
+
+def test_the_offline_resolver_keeps_quota_and_memory(spark, at_any_size, tmp_path):
+    purchases = numbered(event(PURCHASE, ip=ip) for ip in (NORTH_IP, UNMAPPED_IP))
+    data = write_tables(tmp_path / "data", purchase_events=purchases, ip_ranges=TWO_RANGES)
+    with pytest.raises(QuotaExceeded):
+        geolocate_with_resolver(spark, data, str(tmp_path / "memory"), quota=1)
+    for quota in (2, 0):
+        result = geolocate_with_resolver(spark, data, str(tmp_path / "memory"), quota=quota)
+        assert_rows(result, [(1, *NORTH), (2, *UNKNOWN)])
+
+
+def test_resolved_streams_stop_at_the_quota_and_resume_without_loss(spark, service, tmp_path):
+    views = messages(VIEW, [event(VIEW, ip=ip) for ip in ["1.1.1.1", "2.2.2.2", None]])
+    late = messages(PURCHASE, [event(PURCHASE, ip=ip) for ip in ["2.2.2.2", "::1"]])
+    late = [message | {"received_at": at(days=9)} for message in late]
+    data = write_tables(tmp_path / "data", view_messages=views, purchase_messages=late)
+    given = {"output": str(tmp_path / "output"), "client": service.client}
+    with pytest.raises(StreamingQueryException, match="only 0 are left"):
+        stream_resolved_events(spark, data, quota=2, **given)
+    result = stream_resolved_events(spark, data, quota=1, **given)
+    expected = [("XN", 1), ("Unknown", 1), ("Unknown", None), ("Unknown", 1), ("XN", 2)]
+    assert_rows(result.select("country", "lookup_run"), expected)
+    assert service.requests() == ["1.1.1.1", "2.2.2.2", "::1"]
+    assert {session.read_text() for session in tmp_path.glob("session-*")} == {"closed"}

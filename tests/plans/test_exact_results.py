@@ -3,6 +3,7 @@
 import pytest
 
 from shoptrail.plans import all_jobs, expected_sql
+from shoptrail.plans.counts.compaction import superseded_folders
 from shoptrail.plans.streams.counting import recover_quarantined_batches
 from tests.support import assert_matches_sql
 
@@ -17,5 +18,5 @@ def test_job_gives_what_its_sql_states(spark, data, job):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_gives_no_rows_for_empty_tables(spark, empty_data, tmp_path, job):
-    count_folder = [str(tmp_path)] if job is recover_quarantined_batches else []
-    assert job(spark, empty_data, *count_folder).collect() == []
+    output = [str(tmp_path)] if job in (recover_quarantined_batches, superseded_folders) else []
+    assert job(spark, empty_data, *output).collect() == []

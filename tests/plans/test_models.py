@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shoptrail.plans.models.demand import forecast_category_demand
+from shoptrail.plans.models.demand import demand_forecast, forecast_category_demand
 from shoptrail.plans.models.paths import category_removal_effects, product_pagerank
 from shoptrail.plans.models.propensity import purchase_propensity
 from shoptrail.plans.models.recommendations import (
@@ -21,7 +21,7 @@ from shoptrail.plans.models.recommendations import (
 from shoptrail.plans.models.segments import visitor_segments
 from shoptrail.plans.models.similarity import SHRINKAGE, similar_products
 from shoptrail.schemas import PURCHASE, VIEW
-from tests.shop import at, event, events_of, numbered, odd_tables, write_tables
+from tests.shop import archive, at, event, events_of, numbered, odd_tables, write_tables
 from tests.solutions import chances_to_goal, stationary_scores
 from tests.support import ask, assert_rows, rows_of
 
@@ -252,7 +252,20 @@ class TestForecast:
         assert all(0 <= row.forecast < math.inf for row in whole.collect())
 
     def test_a_weekly_rhythm_is_continued_and_a_sale_day_is_not(self, spark, tmp_path):
-        days = [day for day in range(-49, 0) for _ in range(6 - day % 7)] + [-16] * 50
+        days = [day for day in range(-134, 0) for _ in range(6 - day % 7)] + [-16] * 50
         purchases = numbered(event(PURCHASE, timestamp=at(days=day)) for day in days)
         rows = forecast_category_demand(spark, write_tables(tmp_path, purchase_events=purchases))
         assert [row.forecast - row.actual for row in rows.collect()] == pytest.approx([0] * 14)
+
+    def test_days_long_before_the_cutoff_still_count(self, spark):
+        days = [day for day in range(-134, -14) for _ in range(9 if day < -71 else 1)]
+        purchases = archive(spark, PURCHASE, [event(PURCHASE, timestamp=at(days=d)) for d in days])
+        rows = demand_forecast(purchases, CUTOFF.date()).collect()
+        assert all(0 < row.forecast < 1 for row in rows)
+
+    def test_fast_growth_is_continued_but_fades(self, spark):
+        days = [day for day in range(-42, -14) for _ in range(round(200 * 1.08**day))]
+        purchases = archive(spark, PURCHASE, [event(PURCHASE, timestamp=at(days=d)) for d in days])
+        rows = demand_forecast(purchases, CUTOFF.date(), 21).orderBy("forecast_date").collect()
+        first, second, third = (row.forecast for row in rows[::7])
+        assert first > 60 and second / first > 1.3 and 1 < third / second < 1.3

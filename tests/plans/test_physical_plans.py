@@ -4,7 +4,8 @@ import re
 
 from shoptrail.operators.counts import count_messages
 from shoptrail.plans.ingest.enrichment import enrich_purchases
-from shoptrail.plans.inputs import country_locator
+from shoptrail.plans.inputs import archived_events, country_locator
+from shoptrail.plans.models.propensity import labelled_views
 from shoptrail.plans.sales.geography import top_products_by_country
 from shoptrail.plans.visitors.journeys import visitor_sessions
 from shoptrail.schemas import VIEW
@@ -43,6 +44,10 @@ def test_sessions_take_one_shuffle_of_the_columns_they_need(spark, odd_data):
     assert "product_name" not in plan_of(sessions)
 
 
+def test_label_and_history_of_a_view_take_one_shuffle(spark, odd_data):
+    assert operators(labelled_views(archived_events(spark, odd_data))).count("Exchange") == 1
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(spark, odd_data):
     steps = operators(top_products_by_country(spark, odd_data))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"

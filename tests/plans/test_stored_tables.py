@@ -1,12 +1,13 @@
 """Jobs that keep tables can be repeated, resumed and redone in part."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from shoptrail.operators import compaction
 from shoptrail.operators.counts import purchase_shares
-from shoptrail.plans.counts.compaction import compact_count_folders
+from shoptrail.plans.counts.compaction import compact_count_folders, superseded_folders
 from shoptrail.plans.counts.reports import report_traffic_by_country
 from shoptrail.plans.counts.totals import backfill_daily_counts, merge_new_counts
 from shoptrail.plans.ingest.catalog import ProductTable, upsert_catalog
@@ -45,6 +46,36 @@ def test_later_runs_merge_only_newer_messages_wherever_they_are_split(spark, tmp
     assert_rows(totals, [("XN", "coats", 1_200, 0)])
 
 
+def test_a_topic_or_partition_whose_copy_lags_is_merged_by_the_next_run(spark, tmp_path):
+    views, purchases = (messages(kind, [event(kind)] * 6) for kind in KINDS)
+    tables = {"view_messages": views[1::2], "purchase_messages": purchases[:1]}
+    data = write_tables(tmp_path / "data", ip_ranges=TWO_RANGES, **tables)
+    merge_new_counts(spark, data, str(tmp_path / "totals"))
+    add_file(data, "view_messages", views[::2])
+    add_file(data, "purchase_messages", purchases[1:])
+    assert_rows(merge_new_counts(spark, data, str(tmp_path / "totals")), [("XN", "coats", 6, 6)])
+
+
+def test_a_redone_day_without_successes_loses_its_counts(spark, tmp_path):
+    views = numbered(event(VIEW, timestamp=time) for time in [at(), at(days=1), None])
+    output, day = str(tmp_path / "counts"), date(2025, 3, 3)
+    backfill_daily_counts(spark, write_tables(tmp_path / "data", view_events=views), output)
+    corrected = write_tables(tmp_path / "corrected")
+    counts = backfill_daily_counts(spark, corrected, output, day, day)
+    assert_rows(counts.select("event_date"), [(date(2025, 3, 4),), (None,)])
+    assert backfill_daily_counts(spark, corrected, output).isEmpty()
+
+
+def test_the_versions_that_earlier_runs_left_are_listed(spark, odd_data, tmp_path):
+    def folders_of_a_run():
+        files = compact_count_folders(spark, odd_data, str(tmp_path)).inputFiles()
+        return {Path(file).parent.name for file in files}
+
+    first, second = folders_of_a_run(), folders_of_a_run()
+    listed = superseded_folders(spark, odd_data, str(tmp_path)).collect()
+    assert {Path(row.path).name for row in listed} == first != second
+
+
 def test_redoing_a_day_leaves_the_other_days_as_they_were(spark, tmp_path):
     views = numbered(event(VIEW, timestamp=time) for time in [at(), at(days=1), None] * 2)
     data = write_tables(tmp_path / "data", view_events=views[:3], ip_ranges=TWO_RANGES)

@@ -30,6 +30,7 @@ def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spar
     topics = KafkaTopics(spark, "broker.invalid:9092", "store", options=own)
     wanted = {"subscribe": "store-purchase", "startingOffsets": "earliest", **own}
     assert wanted.items() <= topics.source_options(PURCHASE).items()
+    assert "maxOffsetsPerTrigger" not in topics.source_options(PURCHASE, whole_backlog=True)
     assert topics.sink_options()["kafka.acks"] == "all"
 
 

@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY
+from shoptrail.sources import versioned_table
 from shoptrail.sources.versioned_table import MAX_PENDING_CHANGES, VersionedTable
 from tests.shop import START, at, table
 from tests.support import assert_rows, data_files
@@ -12,14 +13,14 @@ from tests.support import assert_rows, data_files
 SCHEMA = "key int, time timestamp, value int"
 
 
-def open_table(spark, path, day_column=None):
-    return VersionedTable(spark, str(path), SCHEMA, ["key"], day_column)
+def open_table(spark, path, day_column=None, buckets=None):
+    return VersionedTable(spark, str(path), SCHEMA, ["key"], day_column, buckets)
 
 
-@pytest.mark.parametrize("day_column", [None, "time"])
-def test_upserts_and_removals_act_like_a_dictionary(spark, tmp_path, day_column):
+@pytest.mark.parametrize("day_column, buckets", [(None, None), ("time", None), (None, 3)])
+def test_upserts_and_removals_act_like_a_dictionary(spark, tmp_path, day_column, buckets):
     rng, expected = random.Random(14), {}
-    stored = open_table(spark, tmp_path, day_column)
+    stored = open_table(spark, tmp_path, day_column, buckets)
     for step in range(MAX_PENDING_CHANGES + 4):
         keys = rng.sample([None, *range(12)], 5) if step else range(20)
         rows = [(key, at(days=(key or 0) // 4), step, rng.random() < 0.3) for key in keys]
@@ -27,12 +28,26 @@ def test_upserts_and_removals_act_like_a_dictionary(spark, tmp_path, day_column)
         expected |= {row[0]: row for row in rows}
 
     kept = [row[:3] for row in expected.values() if not row[3]]
-    reopened = open_table(spark, tmp_path, day_column)
+    reopened = open_table(spark, tmp_path, day_column, buckets)
     assert_rows(reopened.read(), kept)
     assert reopened.notes() == {"step": step}
     if day_column:
         third_day = int(at(days=2).timestamp()) // DAY
-        assert_rows(reopened.read_from(third_day), [row for row in kept if row[1] >= at(days=2)])
+        assert_rows(reopened.read_days({third_day}), [row for row in kept if row[1] == at(days=2)])
+
+
+def test_only_a_bucket_with_enough_changes_is_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "MAX_PENDING_CHANGES", 1)
+    rows = table(spark, SCHEMA, [(key, START, 0) for key in range(400)])
+    stored = open_table(spark, tmp_path, buckets=4)
+    stored.replace(rows)
+    first_files = set(stored.read().inputFiles())
+    is_changed = (F.pmod(F.xxhash64("key"), F.lit(4)) == 0) | (F.col("key") < 8)
+    for value in (1, 2):
+        stored.upsert(rows.where(is_changed).withColumn("value", F.lit(value)))
+    (rewritten,) = first_files - set(stored.read().inputFiles())
+    assert "part=0" in rewritten
+    assert_rows(stored.read(), rows.withColumn("value", 2 * is_changed.cast("int")))
 
 
 def test_a_failed_or_vetoed_write_leaves_the_previous_version(spark, tmp_path):

@@ -12,7 +12,7 @@ from shoptrail.sources.topics import StoredTopics
 from shoptrail.streaming.counting import PREVIEW_ROWS, CountOptions, CountStream, OnError
 from shoptrail.streaming.running import Feed, FreshStartRefused, Progress, supervise
 from tests.shop import SOUTH_IP, TWO_RANGES, add_file, event, messages, table, write_tables
-from tests.support import assert_rows, forget_that_batch_completed
+from tests.support import assert_rows, data_files, forget_that_batch_completed
 
 
 class Site:
@@ -135,6 +135,17 @@ def test_compaction_shortens_what_reports_read_and_spares_an_unfinished_batch(si
         assert_rows(site.stream.partial_counts(), [("XN", "coats", 3, 3, 2)])
 
 
+def test_compaction_frees_its_batches_and_a_replayed_one_does_not_count_again(site):
+    for _ in range(2):
+        site.deliver(event(VIEW))
+        site.drain()
+        site.stream.compact()
+    assert len(data_files(site.output)) == 1
+    forget_that_batch_completed(site.stream.progress.folder.path, 1)
+    site.stream.compact()
+    assert_rows(site.drain(), [("XN", "coats", 2)])
+
+
 def test_a_preview_shows_the_first_counts_of_a_batch(site, capsys):
     site.deliver(*(event(VIEW, product_category=f"shelf {n}") for n in range(PREVIEW_ROWS + 5)))
     assert site.drain(preview=True).count() == PREVIEW_ROWS + 5

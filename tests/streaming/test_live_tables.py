@@ -4,10 +4,16 @@ import random
 
 import pytest
 
+from shoptrail.functions.clock import DAY, EPOCH
+from shoptrail.plans.inputs import dual_stack_locator
 from shoptrail.plans.streams import live_tables as jobs
-from shoptrail.schemas import KINDS, VIEW
-from tests.shop import add_file, at, event, messages, odd_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows, forget_that_batch_completed
+from shoptrail.schemas import KINDS, PURCHASE, VIEW
+from shoptrail.settings import BATCH_MAX_BYTES, overridden
+from shoptrail.sources.topics import StoredTopics
+from shoptrail.streaming.appending import ClosedWindows
+from shoptrail.streaming.running import Feed, kept_running
+from tests.shop import SOUTH, add_file, at, event, messages, odd_tables, write_tables
+from tests.support import assert_matches_sql, assert_rows, data_files, forget_that_batch_completed
 
 ORDER_FREE_JOBS = [
     jobs.stream_buyer_totals,
@@ -20,6 +26,7 @@ ORDER_FREE_JOBS = [
     jobs.stream_visitor_sessions,
 ]
 DELIVERIES = 3
+DAY_MINUTES = 24 * 60
 
 
 @pytest.mark.parametrize("job", ORDER_FREE_JOBS)
@@ -66,3 +73,66 @@ def test_a_window_is_published_once_and_never_changed(deliver_views):
     assert_rows(deliver_views(job, 0, 59, 179), [])
     assert_rows(deliver_views(job, 30, 180), [first])
     assert_rows(deliver_views(job, 31, 300), [first, third])
+
+
+@pytest.mark.parametrize("every", [None, "0 seconds"])
+def test_a_backlog_with_one_file_per_partition_loses_no_view(spark, tmp_path, every):
+    times = [at(minutes=30 * number) for number in range(17)]
+    # The first time lies before 1970. The second is made-up junk that must not close any hour.
+    views = [event(VIEW, timestamp=time) for time in ["1969-12-31 22:10:00", "4711", *times]]
+    inbox, rows = write_tables(tmp_path / "inbox"), messages(VIEW, views)
+    for partition in (0, 1):
+        add_file(inbox, "view_messages", rows[partition::2])
+    windows = ClosedWindows(spark, str(tmp_path / "output"))
+    with overridden(spark, {BATCH_MAX_BYTES.key: 1}):
+        with kept_running([windows.start(Feed(StoredTopics(spark, inbox), every))]) as catch_up:
+            catch_up()
+    expected = [(at(hours=hour), "coats", 2) for hour in range(6)]
+    assert_rows(windows.read(), [(EPOCH.replace(1969, 12, 31, 22), "coats", 1), *expected])
+
+
+@pytest.mark.parametrize("job", [jobs.stream_visitor_sessions, jobs.stream_view_purchase_match])
+def test_a_very_late_view_reads_none_of_the_days_between(spark, tmp_path, job):
+    daily = {
+        f"{k.name}_messages": messages(k, [event(k, timestamp=at(days=day)) for day in range(60)])
+        for k in KINDS
+    }
+    inbox, output = write_tables(tmp_path / "inbox", **daily), tmp_path / "output"
+    job(spark, inbox, str(output))
+    days = [at(days=day) for day in range(3, 57)]
+    names = {f"part={day.timestamp() // DAY:.0f}" for day in days}
+    names |= {f"event_date={day.date()}" for day in days}
+    between = {file: file.read_bytes() for file in data_files(output) if names & {*file.parts}}
+    assert len(between) >= len(days)
+    # These files are deliberately corrupted, so that any attempt to read them fails.
+    for file in between:
+        file.write_bytes(b"unreadable")
+    late = [event(VIEW, timestamp=at(days=day, minutes=-5)) for day in (0, 59)]
+    add_file(inbox, "view_messages", messages(VIEW, late, 60))
+    job(spark, inbox, str(output))
+    for file, content in between.items():
+        file.write_bytes(content)
+    assert_matches_sql(job(spark, inbox, str(output)), job, inbox)
+
+
+def test_a_late_view_finds_a_session_that_went_on_for_days(deliver_views):
+    minutes = range(0, 5 * DAY_MINUTES + 1, 20)
+    deliver_views(jobs.stream_visitor_sessions, *minutes)
+    assert_rows(
+        deliver_views(jobs.stream_visitor_sessions, -10),
+        [("ann", at(minutes=-10), at(days=5), len(minutes) + 1)],
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_enriched_purchases, jobs.stream_dedupe_purchases, jobs.stream_hourly_traffic],
+)
+def test_live_tables_take_another_locator_at_any_size(spark, at_any_size, tmp_path, job):
+    data = write_tables(
+        tmp_path,
+        purchase_messages=messages(PURCHASE, [event(PURCHASE, ip="2001:db8::1")]),
+        ip6_ranges=[(1, "2001:db8::", "2001:db8::ff", *SOUTH)],
+    )
+    located = job(spark, data, locator=dual_stack_locator(spark, data))
+    assert_rows(located.select("country"), [("XS",)])

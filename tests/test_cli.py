@@ -23,7 +23,7 @@ def shoptrail(spark, tmp_path):
         page_hits=[event(VIEW, hit_id=1), event(VIEW, hit_id=2, ip=None)],
         checkouts=[event(PURCHASE, checkout_id=1, hit_id=1)],
         view_events=numbered([event(VIEW)]),
-        purchase_events=numbered([event(PURCHASE)]),
+        purchase_events=numbered([event(PURCHASE, ip="2001:db8::1")]),
         view_messages=messages(VIEW, [event(VIEW, ip="2001:db8::1")]),
         ip_ranges=TWO_RANGES,
         ip6_ranges=[(1, "2001:db8::", "2001:db8::ff", *SOUTH)],
@@ -71,6 +71,24 @@ def test_streams_locate_ipv6_on_request(spark, shoptrail, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/totals"), [("XS", "coats", 1)])
 
 
+def test_enriched_rows_locate_ipv6_on_request(spark, shoptrail, tmp_path):
+    shoptrail(f"enrich_purchases --ipv6 --save {tmp_path}/purchases")
+    assert spark.read.parquet(f"{tmp_path}/purchases").first().city == SOUTH[0]
+
+
+def test_the_whole_system_takes_a_catalog_file_and_an_error_policy(spark, shoptrail, tmp_path):
+    (tmp_path / "catalog.csv").write_text("sku,name,price,terms,currency,section\np1,,5,hats,,\n")
+    options = f"--catalog-file {tmp_path}/catalog.csv --on-error quarantine"
+    shoptrail(f"hits_to_reports {options} --save {tmp_path}/reports")
+    by_category = spark.read.parquet(f"{tmp_path}/reports").where("report = 'category'")
+    assert_rows(by_category, [("category", None, "hats", 2, 1, None)])
+
+
+def test_a_failed_batch_stops_the_catalog_drill_on_request(shoptrail):
+    with pytest.raises(StreamingQueryException, match="failed by a drill"):
+        shoptrail("catalog_files_to_reports --on-error fail")
+
+
 @pytest.mark.parametrize("job", ["stream_view_counts", "geolocate_with_resolver"])
 def test_a_resolver_is_held_to_its_quota(shoptrail, job):
     with pytest.raises((QuotaExceeded, StreamingQueryException), match="only 0 are left"):
