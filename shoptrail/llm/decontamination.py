@@ -30,29 +30,37 @@ _ROUNDING = 1e-9
 class BenchmarkIndex:
     """The tables about a benchmark's items that documents are joined with.
 
-    Items with the same words are one ``wording``, so copies of an item cost nothing further.
+    A ``wording`` is the words of an item or of one of its lines, so copies cost nothing further.
     """
 
-    def __init__(self, benchmark: DataFrame, shingle_words: int, radius: int):
-        items = benchmark.select("item_id", word_hashes(text_or_empty()).alias("words"))
-        items = items.withColumns({"wording": F.xxhash64("words"), "size": F.size("words")})
-        items = materialize(items.where(F.col("size") >= shingle_words), "benchmark-items")
+    def __init__(self, benchmark: DataFrame, shingle_words: int, radius: int, min_line_words: int):
+        parts = F.concat(F.array(text_or_empty()), F.split(text_or_empty(), "\n"))
+        is_whole, size = F.col("is_whole"), F.col("size")
+        items = materialize(
+            benchmark.select("item_id", F.posexplode(parts).alias("part", "text"))
+            .withColumns({"is_whole": F.col("part") == 0, "words": word_hashes(F.col("text"))})
+            .withColumns({"wording": F.xxhash64("words"), "size": F.size("words")})
+            .where((size >= shingle_words) & (is_whole | (size >= min_line_words))),
+            "benchmark-items",
+        )
         self.item_ids = Lookup(items.select("wording", "item_id").distinct(), "item-ids")
 
-        wordings = items.select("wording", "size", "words").distinct()
-        shingle = F.explode(shingles(F.col("words"), shingle_words)).alias("shingle")
-        held = wordings.select("wording", "size", shingle).groupBy("wording", "size", "shingle")
+        wordings = items.groupBy("wording", "size", "words").agg(F.max(is_whole).alias("is_whole"))
+        shingle = F.explode(shingles(F.col("words"), shingle_words))
+        held = wordings.withColumn("shingle", shingle).groupBy("wording", size, "shingle", is_whole)
         self.held = Lookup(held.agg(F.count("*").alias("in_item")), "item-shingles")
+        weight = 1 / (1 + F.log(F.count_if(is_whole)))
         weights = self.held.rows.groupBy("shingle").agg(
-            (1 / (1 + F.log(F.count("*")))).alias("weight"), F.collect_set("size").alias("sizes")
+            weight.alias("weight"), F.collect_set(size).alias("sizes")
         )
         self.shingles = Lookup(weights, "benchmark-shingles")
 
         weighed = self.shingles.onto(self.held.rows, "shingle").groupBy("wording")
         totals = weighed.agg(F.sum(F.col("weight") * F.col("in_item")).alias("item_weight"))
+        is_telling = is_whole | (F.col("item_weight") >= min_line_words - shingle_words + 1)
         flips = F.explode(F.lit(_masks(radius // _BLOCKS))).alias("flip")
         variants = (
-            _with_blocks(wordings.join(totals, "wording"), "item_fingerprint")
+            _with_blocks(wordings.join(totals, "wording").where(is_telling), "item_fingerprint")
             .select("*", flips)
             .withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip")))
         )
@@ -65,12 +73,17 @@ def find_contamination(
     shingle_words: int = 5,
     min_similarity: float = 0.8,
     radius: int = 15,
+    min_line_words: int = 8,
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
+    A question leaks without its answer too, so an item's lines are also searched for on their own,
+    if they weigh as much as ``min_line_words`` words that no other item has.
+
     The columns are ``doc_id``, ``item_id``, and of the best window ``first_word`` (from 0),
-    ``n_words``, ``distance`` (in bits) and ``similarity``; then ``row_key``. Of equally good
-    windows the first is reported. Words are runs of letters and digits, in any letter case.
+    ``n_words``, ``distance`` (in bits) and ``similarity``; then ``row_key``. The best is the
+    longest, then the most similar, then the first. Words are runs of letters and digits, in any
+    case.
 
     A text or item with fewer than ``shingle_words`` words, null included, has no shingle and
     matches nothing. A text that is shorter than an item is compared as a whole, and a long one in
@@ -78,23 +91,20 @@ def find_contamination(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
-    index = BenchmarkIndex(benchmark, shingle_words, radius)
+    index = BenchmarkIndex(benchmark, shingle_words, radius, min_line_words)
     texts = documents.select(row_key(), text_or_empty())
     windows = materialize(_windows(texts, index, shingle_words, min_similarity), "windows")
     # A passage that any number of documents share is fingerprinted and verified once.
     passages = windows.select("passage", "size", "words").dropDuplicates(["passage"])
     similar = _verified(_within_radius(passages, index, radius), index, shingle_words)
     matches = Lookup(similar.where(F.col("similarity") >= min_similarity), "matching-passages")
-    found = matches.onto(windows.drop("words"), "passage").groupBy("row_key", "wording", "size")
-    ranked = F.struct((-F.col("similarity")).alias("negated"), "first_word", "distance")
-    return index.item_ids.onto(found.agg(F.min(ranked).alias("best")), "wording").select(
-        "row_key.doc_id",
-        "item_id",
-        "best.first_word",
-        F.col("size").alias("n_words"),
-        "best.distance",
-        (-F.col("best.negated")).alias("similarity"),
-        "row_key",
+    rank = F.struct(-F.col("size"), -F.col("similarity"), "first_word")
+    window = F.struct("first_word", F.col("size").alias("n_words"), "distance", "similarity")
+    return (
+        index.item_ids.onto(matches.onto(windows.drop("words"), "passage"), "wording")
+        .groupBy("row_key", "item_id")
+        .agg(F.min_by(window, rank).alias("best"))
+        .select("row_key.doc_id", "item_id", "best.*", "row_key")
     )
 
 

@@ -102,3 +102,12 @@ def test_odd_rows_stay_and_every_row_with_an_item_goes(spark, at_any_size):
     kept = drop_contaminated(rows, items)
     assert_rows(kept.select("doc_id", "text"), ODD_ROWS)
     assert_clashing_columns_survive(kept)
+
+
+def test_a_line_of_an_item_leaks_unless_it_is_short_or_a_shared_instruction(spark):
+    instruction, question, answer = prose("instruction", 10), prose("question", 8), prose("a", 7)
+    items = [(0, f"{instruction}\n{question}\n{answer}")]
+    items += [(number, f"{instruction}\n{prose(number, 9)}") for number in (1, 2)]
+    texts = [instruction, answer, f"So {question} Well?", f"So {items[0][1]}"]
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "n_words"), [(2, 0, 8), (3, 0, 25)])
