@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal, InvalidOperation
@@ -140,10 +140,14 @@ def _own_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shoptrail", description="Clickstream jobs for a shop.")
+def build_parser(
+    jobs: Mapping[str, Job] | None = None,
+    program: str = "shoptrail",
+    purpose: str = "Clickstream jobs for a shop.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
