@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from shoptrail.cli import run
 from shoptrail.llm import queries
+from shoptrail.llm.__main__ import parse
 from shoptrail.llm.corpus import TABLE_SCHEMAS, read_documents
 from tests.llm.texts import ODD_ROWS, library_ids, prose
 from tests.support import assert_rows, plan_of
@@ -39,6 +41,11 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_the_command_line_runs_a_query_and_saves_its_result(spark, sample_data, tmp_path):
+    run(spark, parse(["document_licenses", "--data", sample_data, "--save", f"{tmp_path}/found"]))
+    assert spark.read.parquet(f"{tmp_path}/found").where("license = 'MIT'").count() > 0
+
+
 def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path, word_tokenizer):
     footer, item = prose("footer", 12), prose("item", 25)
     clean = {number: prose(number, 300) for number in range(10, 20)}
