@@ -24,9 +24,9 @@ class Shape:
 
     def layers(self) -> list[tuple[int, ...]]:
         """The embeddings, then the weights and the biases of the hidden and the output layer."""
-        joined = 2 * self.window * self.embedding
-        hidden = [(self.hidden, joined), (self.hidden, 1)]
-        return [(self.inputs, self.embedding), *hidden, (self.classes, self.hidden), (self.classes, 1)]
+        hidden = [(self.hidden, 2 * self.window * self.embedding), (self.hidden, 1)]
+        output = [(self.classes, self.hidden), (self.classes, 1)]
+        return [(self.inputs, self.embedding), *hidden, *output]
 
     def contexts(self, inputs: np.ndarray, text: np.ndarray) -> np.ndarray:
         """For each word a row of its neighbours' inputs. ``text`` numbers each word's text."""
@@ -76,14 +76,12 @@ class WindowNetwork:
         error *= 1 / (len(classes) * error.sum(axis=0))
         error[classes, np.arange(len(classes))] -= 1 / len(classes)
         hidden_error = (class_weights.T @ error) * (1 - hidden * hidden)
-        joined_error = (hidden_weights.T @ hidden_error).reshape(-1, self.shape.embedding, len(classes))
-        inputs = contexts.T.ravel().astype(np.intp)
-        by_input = [
-            np.bincount(inputs, joined_error[:, column].ravel(), len(embeddings))
-            for column in range(self.shape.embedding)
-        ]
+        by_input, width = np.zeros(embeddings.size, np.float32), self.shape.embedding
+        inputs = np.ascontiguousarray(contexts.T, np.intp)
+        places = width * inputs[:, None, :] + np.arange(width)[:, None]
+        np.add.at(by_input, places.ravel(), (hidden_weights.T @ hidden_error).ravel())
         parts = [
-            np.column_stack(by_input),
+            by_input,
             *(hidden_error @ joined, hidden_error.sum(axis=1)),
             *(error @ hidden.T, error.sum(axis=1)),
         ]
