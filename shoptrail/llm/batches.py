@@ -16,6 +16,8 @@ from shoptrail.session import let_workers_import_the_library
 # Working arrays take some tens of bytes for each byte of text, so this bounds a task's memory.
 SLICE_BYTES = 4 * 1024**2
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -23,7 +25,13 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
+    """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``.
+
+    Unless the session limits the bytes of an Arrow batch itself, they are limited to one slice.
+    Otherwise both the JVM and the worker would hold ten thousand texts at a time, twice over.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(schema)
@@ -32,6 +40,7 @@ def map_batches(
         for columns in work(batches):
             arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
             yield pa.record_batch(arrays, names=arrow_schema.names).cast(arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     let_workers_import_the_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
