@@ -16,6 +16,8 @@ from shoptrail.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 
+_ORDER = ("turn", "role", "digest")
+
 # A prefix is known by two independent sums of its turns' hashes.
 _SUMS = ("first_sum", "second_sum")
 
@@ -33,49 +35,48 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns of the conversations that are not the beginning of a longer one.
+def count_copies(turns: DataFrame) -> DataFrame:
+    """For each ``conv_id`` the ``n_copies`` that it stands for; 0 if another one stands for it.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
-    result has ``conv_id``, ``position`` (from 0), ``role``, ``text`` and ``n_copies``.
-    Conversations are compared by their roles and texts in order. Of equal ones the smallest
-    ``conv_id`` stays.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
+    Conversations are compared by their roles and texts in order. One that is the beginning of a
+    longer one gets 0, and of equal ones the smallest ``conv_id`` stands for all.
 
     A null role is ``unknown`` and a null text is empty. A repeated row counts once. Turns with the
-    same number are ordered by role and text, and those without a number come first. The rows
-    without a ``conv_id`` are one conversation, which ranks last. No rows give no rows.
+    same number are ordered by role and by their texts' MD5, and those without a number come first.
+    The rows without a ``conv_id`` are one conversation, which ranks last. No rows give no rows.
     """
-    hashed = materialize(_with_prefix_hashes(turns), "hashed-turns")
-    whole = hashed.groupBy("conv_id").agg(*(F.sum(f"own_{name}").alias(name) for name in _SUMS))
-    # Copies, and an opening that many conversations share, are each one row before they are joined.
-    different = whole.groupBy(*_SUMS).agg(
-        F.struct(F.min("conv_id").alias("conv_id")).alias("key"), F.count("*").alias("n_copies")
-    )
-    prefixes = hashed.where(F.col("position") > 0).select(*_SUMS).distinct()
-    maximal = different.join(prefixes, list(_SUMS), "anti").select("key", "n_copies")
-    kept = Lookup(maximal, "maximal").onto(hashed.withColumn("key", F.struct("conv_id")), "key")
-    return kept.select("conv_id", "position", "role", "text", "n_copies")
+    return _copies(_with_prefix_hashes(_filled(turns)))
 
 
 def format_chats(
     turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = 512
 ) -> DataFrame:
-    """Render the ``maximal_conversations``, whose rules for odd rows apply.
+    """Render the conversations that ``count_copies`` retains; its rules for odd rows apply.
 
     Returns ``conv_id``, ``part``, ``n_copies``, ``n_turns``, ``text`` and ``trained_spans``: the
     ``start`` and ``stop``, in code points from 0, of each text of the trained role with its closing
     mark. A conversation of more than ``turns_per_part`` turns continues in further rows, numbered
-    from 0, whose texts join to the whole. Texts are not escaped.
+    from 0, whose texts join to the whole. Texts may have any length, and are not escaped.
     """
+    filled = _filled(turns)
+    hashed = _with_prefix_hashes(filled)
+    # Only hashes have been shuffled so far, and only the exceptions are joined onto the texts.
+    chat, place = F.struct("conv_id").alias("chat"), F.struct("conv_id", *_ORDER).alias("place")
+    copies = Lookup(_copies(hashed).where("n_copies != 1").select(chat, "n_copies"), "copies")
+    part = F.floor(F.col("position") / turns_per_part).alias("part")
+    later_parts = Lookup(hashed.select(place, part).where("part > 0"), "later-parts")
+    counted = copies.onto(filled.select("*", chat, place), "chat", "left").fillna({"n_copies": 1})
+    kept = later_parts.onto(counted.where("n_copies > 0"), "place", "left").fillna({"part": 0})
+
     opening = F.concat(F.lit(template.before_role), "role", F.lit(template.before_text))
     rendered = F.struct(
-        "position",
+        *_ORDER,
         F.concat(opening, "text", F.lit(template.after_text)).alias("text"),
         F.when(F.col("role") == template.trained_role, F.length(opening)).alias("trained_from"),
     )
-    part = F.floor(F.col("position") / turns_per_part).alias("part")
-    parts = maximal_conversations(turns).groupBy("conv_id", part, "n_copies")
-    return parts.agg(F.sort_array(F.collect_list(rendered)).alias("turns")).select(
+    parts = kept.groupBy("conv_id", "part", "n_copies")
+    return parts.agg(F.sort_array(F.collect_set(rendered)).alias("turns")).select(
         "conv_id",
         "part",
         "n_copies",
@@ -85,29 +86,41 @@ def format_chats(
     )
 
 
+def _filled(turns: DataFrame) -> DataFrame:
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
+    return turns.select("conv_id", "turn", role, F.md5(text), text).toDF("conv_id", *_ORDER, "text")
+
+
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
     """Each turn with its ``position``, its own hashes, and their sums over the turns before it.
 
     A turn's hash includes its position, so the sums depend on the order. Being sums, they can be
     taken in slices where one conversation is too long for a task.
     """
-    filled = turns.select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
     own = {
-        f"own_{name}": F.xxhash64(F.lit(name), "position", "role", "text").cast("decimal(28)")
+        f"own_{name}": F.xxhash64(F.lit(name), "position", "role", "digest").cast("decimal(28)")
         for name in _SUMS
     }
-    return (
-        in_order(filled.distinct(), ["conv_id"], ["turn", "role", "text"])
+    hashed = (
+        in_order(materialize(turns.drop("text").distinct(), "turns"), ["conv_id"], _ORDER)
         .look_back(position=sum_of(F.lit(1)))
         .apply(lambda rows: rows.withColumns(own))
         .look_back(**{name: sum_of(f"own_{name}") for name in _SUMS})
-        .rows()
     )
+    return materialize(hashed.rows(), "hashed-turns")
+
+
+def _copies(hashed: DataFrame) -> DataFrame:
+    chat = F.struct("conv_id").alias("chat")
+    whole = hashed.groupBy("conv_id").agg(*(F.sum(f"own_{name}").alias(name) for name in _SUMS))
+    # Copies, and an opening that many conversations share, are each one row before they are joined.
+    different = whole.groupBy(*_SUMS).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+    )
+    prefixes = hashed.where(F.col("position") > 0).select(*_SUMS).distinct()
+    maximal = different.join(prefixes, list(_SUMS), "anti").select(chat, "n_copies")
+    counted = whole.select(chat).join(maximal, "chat", "left")
+    return counted.select("chat.conv_id", F.zeroifnull("n_copies").alias("n_copies"))
 
 
 def _trained_spans(turns: Column) -> Column:

@@ -6,7 +6,7 @@ WITH turns AS (
            opening || text || '<|im_end|>' || chr(10) AS rendered
     FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
           FROM conversations)
-    WINDOW up_to_here AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text)
+    WINDOW up_to_here AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, md5(text))
 ),
 maximal AS (
     SELECT min(conv_id) AS conv_id, count(*) AS n_copies

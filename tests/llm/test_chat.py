@@ -2,10 +2,12 @@
 
 import random
 
-from shoptrail.llm.chat import format_chats, maximal_conversations
+from shoptrail.llm.chat import ChatTemplate, count_copies, format_chats
 from tests.llm.texts import LONG_TEXT, with_clashing_columns
 from tests.support import assert_rows
 
+PLAIN = ChatTemplate(before_role="", before_text=":", after_text=";")
+
 
 def turns(spark, rows):
     return spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
@@ -21,8 +23,12 @@ def test_only_conversations_that_begin_no_longer_one_stay(spark, at_any_size):
     logs += ["a" * 300, "a" * 299, "a" * 300]
     rows = [row for conv_id, texts in enumerate(logs) for row in logged(conv_id, texts)]
     maximal = {a for a in logs if not any(b != a and b.startswith(a) for b in logs)}
-    expected = [(*row, logs.count(log)) for log in maximal for row in logged(logs.index(log), log)]
-    assert_rows(maximal_conversations(turns(spark, rows)), expected)
+    copies = {logs.index(log): logs.count(log) for log in maximal}
+    expected = [(conv_id, copies.get(conv_id, 0)) for conv_id in range(len(logs))]
+    assert_rows(count_copies(turns(spark, rows)), expected)
+    texts = {n: "".join(f"{role}:{text};" for *_, role, text in logged(n, logs[n])) for n in copies}
+    chats = format_chats(turns(spark, rows), PLAIN).select("conv_id", "n_copies", "text")
+    assert_rows(chats, [(conv_id, copies[conv_id], text) for conv_id, text in texts.items()])
 
 
 def test_the_spans_cover_what_the_assistant_says(spark):
@@ -49,6 +55,6 @@ def test_nulls_ties_and_repeated_rows(spark, at_any_size):
         *[(2, 0, None, ""), (2, 1, "user", "a")],
         *[(3, 0, "system", "x"), (None, 0, "user", "x")],
     ]
-    expected = [(1, 0, "unknown", "", 1), (1, 1, "user", "a", 1), (1, 2, "user", "b", 1)]
-    expected += [(3, 0, "system", "x", 1), (None, 0, "user", "x", 1)]
-    assert_rows(maximal_conversations(with_clashing_columns(turns(spark, rows))), expected)
+    chats = format_chats(with_clashing_columns(turns(spark, rows)), PLAIN)
+    expected = [(1, 1, "unknown:;user:a;user:b;"), (3, 1, "system:x;"), (None, 1, "user:x;")]
+    assert_rows(chats.select("conv_id", "n_copies", "text"), expected)
