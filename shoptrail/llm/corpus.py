@@ -45,10 +45,10 @@ def row_key() -> Column:
 
 
 def join_findings(documents: DataFrame, findings: Lookup, how: str) -> DataFrame:
-    """Join a table of findings by its ``row_key``. While it is small, no text is shuffled."""
-    key = unused_name(documents, "own_row_key")
-    keyed = documents.withColumnRenamed("row_key", key).withColumn("row_key", row_key())
-    return findings.onto(keyed, "row_key", how).drop("row_key").withColumnRenamed(key, "row_key")
+    """Join findings that begin with a ``row_key``. While they are few, no text is shuffled."""
+    key = unused_name(documents, "key")
+    keyed = findings.named(key, *findings.rows.columns[1:])
+    return keyed.onto(documents.withColumn(key, row_key()), key, how).drop(key)
 
 
 def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

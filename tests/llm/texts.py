@@ -25,7 +25,7 @@ ODD_ROWS = [
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = [
-    *("row_key", "_own_row_key", "_key", "_key0", "_salt", "_lost_lines", "fingerprint", "count"),
+    *("row_key", "_KEY_", "_key", "_key0", "_salt", "_lost_lines", "fingerprint", "count"),
     *("kept", "words", "size", "ids", "lines", "position", "license", "with.dot"),
 ]
 
