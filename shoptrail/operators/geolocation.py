@@ -88,6 +88,16 @@ class Ipv6Locator(RangeLocator):
         self._tiles = Lookup(_ipv6_tiles(ranges, fields), "ipv6-lookup", lengths=lengths)
 
     def match(self, events: DataFrame) -> DataFrame:
+        return (
+            self.places(events)
+            .onto(events, "ip", "left")
+            .withColumns({name: F.col("_place")[name] for name in self.fields})
+            .withColumn("found", F.col("_place").isNotNull())
+            .drop("_place")
+        )
+
+    def places(self, events: DataFrame) -> Lookup:
+        """The ``_place`` of each distinct ``ip`` that lies in a range. No other column is read."""
         in_use = self._tiles.figures["lengths"] or 0
         lengths = [length for length in range(IPV6_DIGITS + 1) if in_use >> length & 1]
         prefixes = F.array(*(F.substring("digits", 1, length) for length in lengths))
@@ -98,13 +108,7 @@ class Ipv6Locator(RangeLocator):
             .select("ip", F.explode(prefixes).alias("prefix"))
         )
         places = self._tiles.onto(tries, "prefix").groupBy("ip").agg(F.min("place").alias("_place"))
-        return (
-            Lookup(places, "ipv6-places")
-            .onto(events, "ip", "left")
-            .withColumns({name: F.col("_place")[name] for name in self.fields})
-            .withColumn("found", F.col("_place").isNotNull())
-            .drop("_place")
-        )
+        return Lookup(places, "ipv6-places")
 
 
 def _ipv6_tiles(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -145,13 +149,27 @@ def _ipv6_tiles(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 class DualStackLocator(RangeLocator):
-    """Sends each row to the locator for its address's version."""
+    """Places for both address versions, joined in one pass over the events.
 
-    def __init__(self, ipv4: RangeLocator, ipv6: RangeLocator):
+    If the IPv6 addresses in use are too many to broadcast, their rows are read apart, so that
+    their shuffle does not take the IPv4 rows along.
+    """
+
+    def __init__(self, ipv4: RangeLocator, ipv6: Ipv6Locator):
         super().__init__(ipv4.fields)
         self._ipv4, self._ipv6 = ipv4, ipv6
 
     def match(self, events: DataFrame) -> DataFrame:
-        has_colon = F.col("ip").contains(":").eqNullSafe(True)
-        by_ipv4 = self._ipv4.match(events.where(~has_colon))
-        return by_ipv4.unionByName(self._ipv6.match(events.where(has_colon)))
+        has_colon, place = F.col("ip").contains(":").eqNullSafe(True), F.col("_place")
+        places = self._ipv6.places(events.where(has_colon))
+        if places.is_small:
+            matched = places.onto(self._ipv4.match(events), "ip", "left")
+        else:
+            by_ipv4 = self._ipv4.match(events.where(~has_colon))
+            by_ipv6 = places.onto(events.where(has_colon), "ip", "left")
+            matched = by_ipv4.unionByName(by_ipv6, allowMissingColumns=True)
+        return (
+            matched.withColumns({name: F.coalesce(name, place[name]) for name in self.fields})
+            .withColumn("found", F.col("found").eqNullSafe(True) | place.isNotNull())
+            .drop("_place")
+        )

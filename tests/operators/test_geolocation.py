@@ -56,7 +56,7 @@ def test_every_ipv6_address_gets_its_lowest_numbered_range(spark, at_any_size):
 
 
 @pytest.mark.parametrize("has_ipv6_ranges", [True, False])
-def test_both_versions_are_located_without_losing_a_row(spark, has_ipv6_ranges):
+def test_both_versions_are_located_without_losing_a_row(spark, at_any_size, has_ipv6_ranges):
     everything = [(1, "::", str(IPv6Address(2**128 - 1)), *SOUTH)] * has_ipv6_ranges
     locator = DualStackLocator(
         Ipv4Locator(table(spark, "ip_ranges", TWO_RANGES)),

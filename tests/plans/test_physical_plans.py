@@ -3,7 +3,7 @@
 import re
 
 from shoptrail.operators.counts import count_messages
-from shoptrail.plans.ingest.enrichment import enrich_purchases
+from shoptrail.plans.ingest.enrichment import enrich_purchases, geolocate_dual_stack
 from shoptrail.plans.inputs import archived_events, country_locator
 from shoptrail.plans.models.propensity import labelled_views
 from shoptrail.plans.sales.geography import top_products_by_country
@@ -38,6 +38,12 @@ def test_ranges_beyond_the_broadcast_limit_are_still_joined_by_key(spark, as_if_
     assert joins == ["SortMergeJoin"]
 
 
+def test_both_address_versions_are_joined_in_one_scan_without_a_shuffle(spark, odd_data):
+    located = geolocate_dual_stack(spark, odd_data)
+    assert plan_of(located).count("ReadSchema: struct<event_id:bigint,ip:string>") == 1
+    assert not {"Union", "Exchange"} & set(operators(located))
+
+
 def test_sessions_take_one_shuffle_of_the_columns_they_need(spark, odd_data):
     sessions = visitor_sessions(spark, odd_data)
     assert operators(sessions).count("Exchange") == 1
