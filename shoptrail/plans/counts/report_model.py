@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shoptrail.operators.lookups import Lookup
 from shoptrail.operators.numbering import next_free_number, numbered_from
 from shoptrail.operators.shop_logs import ProductLookup
 from shoptrail.plans.inputs import archived_events, place_locator, product_catalog
+from shoptrail.session import side_by_side
 from shoptrail.sources.day_folder import DayFolder
 from shoptrail.sources.scratch import WorkingTable, job_folder, scratch_scope
 from shoptrail.sources.tables import appending, read_if_present
@@ -96,8 +98,10 @@ class ReportModel:
         )
         with scratch_scope():
             daily = WorkingTable(days.agg(*counts_by_kind(), revenue), "days", count=F.count("*"))
-            self.places.extend(daily.rows.select(*_PLACE).distinct())
-            self.products.extend(catalog.attach(daily.rows.select("product_id").distinct()))
+            places = daily.rows.select(*_PLACE).distinct()
+            products = catalog.attach(daily.rows.select("product_id").distinct())
+            growing = partial(self.places.extend, places), partial(self.products.extend, products)
+            side_by_side(events.sparkSession, growing)
             facts = WorkingTable(
                 self.products.keyed(self.places.keyed(daily.rows)),
                 "facts",

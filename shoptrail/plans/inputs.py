@@ -1,6 +1,7 @@
 """Inputs that many jobs prepare in the same way from a data folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from shoptrail.schemas import (
     VIEW,
     EventKind,
 )
+from shoptrail.session import side_by_side
 from shoptrail.sources.catalog_file import read_catalog_file
 from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import (
@@ -81,10 +83,13 @@ class Inbox:
 
     def deliver(self, chosen: Column, kinds: Sequence[EventKind] = KINDS) -> None:
         """Deliver the messages that meet a condition, unless an earlier run has done so."""
-        for kind in kinds:
+
+        def to_topic(kind: EventKind) -> None:
             messages = read_messages(self._spark, self._data_dir, kind).where(chosen)
             append_unseen(messages, self._topic(kind), MESSAGE_KEYS)
 
+        side_by_side(self._spark, (partial(to_topic, kind) for kind in kinds))
+
     def holds(self, chosen: Column) -> bool:
         """Whether any message that meets a condition has been delivered."""
         topics = (read_if_present(self._spark, self._topic(kind), MESSAGE_SCHEMA) for kind in KINDS)
@@ -114,8 +119,9 @@ def position_locator(spark: SparkSession, data_dir: str) -> Ipv4Locator:
 
 def dual_stack_locator(spark: SparkSession, data_dir: str, *fields: str) -> DualStackLocator:
     """Like ``place_locator``, but for IPv6 addresses as well."""
-    ipv6 = Ipv6Locator(read_table(spark, data_dir, "ip6_ranges"), fields or PLACE_FIELDS)
-    return DualStackLocator(place_locator(spark, data_dir, *fields), ipv6)
+    ipv4 = partial(place_locator, spark, data_dir, *fields)
+    ipv6 = partial(Ipv6Locator, read_table(spark, data_dir, "ip6_ranges"), fields or PLACE_FIELDS)
+    return DualStackLocator(*side_by_side(spark, [ipv4, ipv6]))
 
 
 def callers_service(resolver: Resolver | None, client: Client | None) -> Service | None:

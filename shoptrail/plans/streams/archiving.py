@@ -5,6 +5,7 @@ run also shows that a restart loses and repeats nothing. With a ``feed`` they ju
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shoptrail.operators.events import for_each_kind
 from shoptrail.operators.resolver import Client, Resolver, ResolverLocator, offline_service
 from shoptrail.plans.inputs import Inbox, callers_service, dual_stack_locator, stored_feed
 from shoptrail.schemas import KINDS, MESSAGE_KEYS, PLACE_FIELDS, PURCHASE
+from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import job_folder
 from shoptrail.sources.tables import read_events
 from shoptrail.streaming.appending import EnrichedEvents
@@ -38,8 +40,8 @@ def archive_topics(
     """
     folder = job_folder(spark, output, "archive")
     archives = {kind: EventArchive(spark, kind, folder) for kind in KINDS}
-    for kind, archive in archives.items():
-        archive.start_from(read_events(spark, data_dir, kind))
+    earlier = {kind: read_events(spark, data_dir, kind) for kind in KINDS}
+    side_by_side(spark, (partial(archives[kind].start_from, earlier[kind]) for kind in KINDS))
     feeds = {"live": feed}
     if not feed:
         inbox = Inbox(spark, data_dir, f"{folder}/inbox")

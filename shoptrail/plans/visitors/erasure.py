@@ -3,6 +3,7 @@
 import logging
 import string
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import utc_date
 from shoptrail.operators.counts import add_up
 from shoptrail.operators.lookups import Lookup
-from shoptrail.schemas import KINDS, MESSAGE_KEYS, TABLE_SCHEMAS
+from shoptrail.schemas import MESSAGE_KEYS, TABLE_SCHEMAS
+from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import job_folder, scratch_scope
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.versioned_table import VersionedTable
@@ -20,6 +22,16 @@ SOURCES = (
     *("page_hits", "checkouts"),
 )
 
+# The table and column to search, the keys of what is found there, and the tables to remove them
+# from. Checkouts go before their hits, since only those show whose they are.
+_SEARCHES = (
+    ("view_events", "user_id", ["user_id"], ["view_events"]),
+    ("view_messages", "value", MESSAGE_KEYS, ["view_messages"]),
+    ("page_hits", "user_id", ["hit_id"], ["checkouts", "page_hits"]),
+    ("purchase_events", "user_id", ["user_id"], ["purchase_events"]),
+    ("purchase_messages", "value", MESSAGE_KEYS, ["purchase_messages"]),
+)
+
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _FORBIDDEN = 403
 
@@ -76,9 +88,9 @@ class VisitorStores:
 
     def start_from(self, spark: SparkSession, data_dir: str) -> None:
         """Copy the tables of a data folder that have not been copied yet."""
-        for name, table in self.tables.items():
-            if not table.exists():
-                table.replace(read_table(spark, data_dir, name))
+        missing = ((name, table) for name, table in self.tables.items() if not table.exists())
+        copies = (partial(t.replace, read_table(spark, data_dir, name)) for name, t in missing)
+        side_by_side(spark, copies)
 
     def erase(self, requests: DataFrame) -> list[str]:
         """Erase the rows that hold a requested ``user_id``, and the checkouts of erased hits.
@@ -87,16 +99,15 @@ class VisitorStores:
         earlier runs wrote and that may hold erased rows; the erasure is complete once they are
         gone.
         """
+
+        def search(source: str, column: str, keys: Sequence[str], holders: Sequence[str]) -> None:
+            found = wanted.found_in(self._rows(source), column, keys)
+            for name in holders:
+                self._remove(name, found)
+
         with scratch_scope():
             wanted = Requests(requests)
-            hits = wanted.found_in(self._rows("page_hits"), "user_id", ["hit_id"])
-            # Checkouts go first, since only their hits show whose they are.
-            self._remove("checkouts", hits)
-            self._remove("page_hits", hits)
-            for kind in KINDS:
-                events, topic = f"{kind.name}_events", f"{kind.name}_messages"
-                self._remove(events, wanted.found_in(self._rows(events), "user_id", ["user_id"]))
-                self._remove(topic, wanted.found_in(self._rows(topic), "value", MESSAGE_KEYS))
+            side_by_side(requests.sparkSession, (partial(search, *where) for where in _SEARCHES))
         return [path for table in self.tables.values() for path in table.release_superseded()]
 
     def _rows(self, name: str) -> DataFrame:

@@ -1,11 +1,18 @@
 """The Spark session that the command line runs on. The jobs work on any other session too."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Each step that is under way may be building a broadcast in the same heap.
+_MOST_STEPS_AT_ONCE = 4
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -39,6 +46,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool])
     return own
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
+    """The results of independent steps, run at once so that one's last tasks leave no cores idle.
+
+    They share the caller's job group and scratch scope. All end before a failure is raised.
+    """
+    with ThreadPoolExecutor(_MOST_STEPS_AT_ONCE) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]
+
+
 def let_workers_import_the_library(spark: SparkSession) -> None:
     """Python workers on this machine then find a checkout. A cluster needs ``--py-files``."""
     environment = spark.sparkContext.environment

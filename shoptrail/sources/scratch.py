@@ -75,7 +75,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove on exit the working tables that this thread made inside the block."""
+    """Remove on exit the working tables that this thread and its side steps made in the block."""
     made: list[WorkingTable] = []
     token = _scope.set(made)
     try:
