@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.structs import computed_once
 from shoptrail.llm.corpus import row_key, text_or_empty, without_rows
-from shoptrail.llm.words import shingle_at, shingles, word_hashes
+from shoptrail.llm.words import dense_starts, shingle_at, shingles, word_hashes
 from shoptrail.operators.lookups import Lookup
 from shoptrail.sources.scratch import materialize
 
@@ -136,7 +136,8 @@ def _windows(
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
     )
     last_start = F.greatest(F.col("n_words") - size, F.lit(0))
-    starts = _dense_starts(F.col("hits"), size - (shingle_words - 1), last_start, min_similarity)
+    span = size - (shingle_words - 1)
+    starts = dense_starts(F.col("hits"), span, last_start, min_similarity * span - _ROUNDING)
     dense = hits.select("row_key", "size", starts.alias("starts")).where(F.size("starts") > 0)
     return (
         Lookup(dense, "window-starts")
@@ -148,22 +149,6 @@ def _windows(
     )
 
 
-def _dense_starts(hits: Column, span: Column, last_start: Column, share: float) -> Column:
-    """The starts from which ``span`` positions include that ``share`` of sorted ``hits``.
-
-    Each start is listed once, under the first hit at or after it.
-    """
-    needed = F.ceil(share * span - _ROUNDING).cast("int")
-
-    def before(hit: Column, number: Column) -> Column:
-        completing = F.get(hits, number + needed - 1)
-        first = F.greatest(completing - span + 1, F.get(hits, number - 1) + 1, F.lit(0))
-        last = F.least(hit, last_start)
-        return F.when(completing.isNotNull() & (first <= last), F.sequence(first, last))
-
-    return F.flatten(F.array_compact(F.transform(hits, before)))
-
-
 def simhash(hashes: Column) -> Column:
     """The bits that are set in more than half of the ``hashes``."""
 

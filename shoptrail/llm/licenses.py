@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.structs import computed_once
 from shoptrail.llm.corpus import text_or_empty
 from shoptrail.llm.license_templates import TEMPLATES, Template
-from shoptrail.llm.words import let, shingles, word_hashes
+from shoptrail.llm.words import dense_starts, let, shingles, word_hashes
 
 # The templates are part of the plan, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 4_000_000
@@ -22,6 +22,7 @@ MAX_TEMPLATE_CHARACTERS = 4_000_000
 # A notice is compared as a whole text, a paragraph, a line and a sentence. These separate them.
 _PASSAGE_BORDERS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s")
 
+_FREE, _TAKEN = "-", "x"
 _ROUNDING = 1e-9
 
 
@@ -31,6 +32,10 @@ def scan_licenses(
     """For every row ``doc_id``, its best ``license``, that one's ``dice``, and all ``licenses``.
 
     Each passage of a text names the licence of its closest template, if that reaches ``min_dice``.
+    A template is also compared with every window of as many words as it has, so it is found in any
+    layout and amid any other text. Similar licences match the same words, so matches are taken best
+    first, then longest first, and one counts only if most of its words are not taken yet.
+
     Ties go to the first name in alphabetical order. A text without a match, null and empty ones
     included, has a null licence and an empty list. Texts may have any length. Repeated rows and
     null ids each get a row, and no rows give no rows.
@@ -41,14 +46,19 @@ def scan_licenses(
     smallest_ratio = min_dice / (2 - min_dice) - _ROUNDING
     text, candidates = F.col("text"), F.col("candidates")
 
-    def closest(passage: Column) -> Column:
-        return let(_bigrams(passage), lambda own: _closest(own, candidates, smallest_ratio))
-
     def reaches_threshold(match: Column) -> Column:
         return -match["negated_dice"] >= min_dice - _ROUNDING
 
-    passages = F.concat(F.array(text), *(F.split(text, border) for border in _PASSAGE_BORDERS))
-    matches = F.filter(F.transform(F.array_distinct(passages), closest), reaches_threshold)
+    def matches_of(bigrams: Column) -> Column:
+        parts = (F.split(text, border) for border in _PASSAGE_BORDERS)
+        splits = F.array_distinct(F.array(F.array(text), *parts))
+        compared = F.concat(
+            F.transform(splits, lambda passages: _passages(passages, candidates, smallest_ratio)),
+            F.transform(candidates, lambda template: _windows(bigrams, template, smallest_ratio)),
+        )
+        return _taken_in_turn(F.filter(F.flatten(compared), reaches_threshold), F.size(bigrams) + 1)
+
+    matches = let(shingles(word_hashes(text), 2), matches_of)
     possible = _possible_templates(text, known, smallest_ratio).alias("candidates")
     found = F.when(F.size(candidates) > 0, matches).otherwise(F.array()).alias("matches")
     return (
@@ -77,14 +87,19 @@ def _with_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[di
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates may have {MAX_TEMPLATE_CHARACTERS} characters in all.")
     texts = _constant([template.text for template in templates], "array<string>")
-    (sets,) = spark.range(1, numPartitions=1).select(F.transform(texts, _bigrams)).first()
-    pairs = zip(templates, sets, strict=True)
-    return [{"license": t.license, "bigrams": bigrams} for t, bigrams in pairs if bigrams]
+    sizes = F.transform(texts, lambda text: F.size(word_hashes(text)))
+    measured = spark.range(1, numPartitions=1).select(F.transform(texts, _bigrams), sizes).first()
+    return [
+        {"license": template.license, "bigrams": bigrams, "n_words": n_words}
+        for template, bigrams, n_words in zip(templates, *measured, strict=True)
+        if bigrams
+    ]
 
 
 def _possible_templates(text: Column, known: list[dict], smallest_ratio: float) -> Column:
-    """The templates of which the whole text holds enough bigrams for any passage to match."""
-    templates = _constant(known, "array<struct<license: string, bigrams: array<bigint>>>")
+    """The templates of which the whole text holds enough bigrams for any part of it to match."""
+    fields = "license: string, bigrams: array<bigint>, n_words: int"
+    templates = _constant(known, f"array<struct<{fields}>>")
     vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
     familiar = F.filter(shingles(word_hashes(text), 2), lambda bigram: bigram.isin(vocabulary))
 
@@ -98,6 +113,10 @@ def _possible_templates(text: Column, known: list[dict], smallest_ratio: float)
     )
 
 
+def _dice(one: Column, other: Column) -> Column:
+    return 2 * F.size(F.array_intersect(one, other)) / (F.size(one) + F.size(other))
+
+
 def _closest(bigrams: Column, templates: Column, smallest_ratio: float) -> Column:
     """The best of the templates of a fitting size. The coefficient is negated to sort first."""
 
@@ -106,8 +125,80 @@ def _closest(bigrams: Column, templates: Column, smallest_ratio: float) -> Colum
         return F.least(*sizes) >= smallest_ratio * F.greatest(*sizes)
 
     def compared(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+        dice = _dice(bigrams, template["bigrams"])
         return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"))
 
     return F.array_min(F.transform(F.filter(templates, fits), compared))
+
+
+def _placed(negated_dice: Column, size: Column, name: Column, start: Column) -> Column:
+    """A match of ``size`` words from ``start``. The best sorts first, then the longest."""
+    return F.struct(
+        negated_dice.alias("negated_dice"),
+        (-size).alias("negated_size"),
+        name.alias("license"),
+        start.alias("start"),
+    )
+
+
+def _passages(passages: Column, templates: Column, smallest_ratio: float) -> Column:
+    """The closest template for each of the ``passages`` into which a text was split."""
+
+    def at_first_word(words: Column) -> Column:
+        bigrams = F.array_distinct(shingles(words, 2))
+        closest = let(bigrams, lambda own: _closest(own, templates, smallest_ratio))
+        passage = F.struct(closest.alias("closest"), F.size(words).alias("size"))
+        return F.transform(words, lambda _, at: F.when(at == 0, passage))
+
+    def placed(passage: Column, start: Column) -> Column:
+        closest = passage["closest"]
+        match = _placed(closest["negated_dice"], passage["size"], closest["license"], start)
+        return F.when(closest.isNotNull(), match)
+
+    # With one entry for each word, a passage's index is its place in the text.
+    by_word = F.transform(passages, lambda passage: let(word_hashes(passage), at_first_word))
+    return F.array_compact(F.transform(F.flatten(by_word), placed))
+
+
+def _windows(bigrams: Column, template: Column, smallest_ratio: float) -> Column:
+    """The template against each window of its size that has enough of its bigrams to match.
+
+    ``bigrams`` are all those of a text, in order. A text shorter than the template is one window.
+    """
+    wanted, span = template["bigrams"], F.least(template["n_words"] - 1, F.size(bigrams))
+    places = F.transform(bigrams, lambda bigram, at: F.when(F.array_contains(wanted, bigram), at))
+    fewest = F.greatest(smallest_ratio * F.size(wanted), F.lit(1))
+
+    def compared(start: Column) -> Column:
+        own = F.transform(F.sequence(start, start + span - 1), lambda at: F.get(bigrams, at))
+        dice = let(F.array_distinct(own), lambda distinct: _dice(distinct, wanted))
+        return _placed(-dice, span + 1, template["license"], start)
+
+    def starts(hits: Column) -> Column:
+        return dense_starts(hits, span, F.size(bigrams) - span, fewest)
+
+    return F.transform(let(F.array_compact(places), starts), compared)
+
+
+def _taken_in_turn(placed: Column, n_words: Column) -> Column:
+    """Those of the ``placed`` matches that find most of their words left free by better ones."""
+
+    def marks(mark: str, count: Column) -> Column:
+        """One for each word. As bytes they are reached by position, without a scan."""
+        return F.repeat(F.lit(mark), count).cast("binary")
+
+    def state(words: Column, matches: Column) -> Column:
+        return F.struct(words.alias("words"), matches.alias("matches"))
+
+    def with_next(so_far: Column, match: Column) -> Column:
+        first, size = match["start"] + 1, -match["negated_size"]
+        own = F.substring(so_far["words"], first, size).cast("string")
+        is_free = 2 * F.length(F.replace(own, F.lit(_TAKEN))) > size
+        named = F.struct(*(match[name].alias(name) for name in ("negated_dice", "license")))
+        words = F.overlay(so_far["words"], marks(_TAKEN, size), first)
+        taken = state(words, F.array_union(so_far["matches"], F.array(named)))
+        return F.when(is_free, taken).otherwise(so_far)
+
+    none = F.array().cast("array<struct<negated_dice: double, license: string>>")
+    untouched = state(marks(_FREE, n_words), none)
+    return F.aggregate(F.sort_array(placed), untouched, with_next)["matches"]

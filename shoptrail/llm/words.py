@@ -30,3 +30,19 @@ def shingles(words: Column, length: int) -> Column:
         return F.transform(firsts, lambda _, position: shingle_at(bound, position, length))
 
     return let(words, of)
+
+
+def dense_starts(hits: Column, span: Column, last_start: Column, fewest: Column) -> Column:
+    """The starts from which ``span`` positions include ``fewest`` or more of the sorted ``hits``.
+
+    Each start is listed once, under the first hit at or after it.
+    """
+    needed = F.ceil(fewest).cast("int")
+
+    def before(hit: Column, number: Column) -> Column:
+        completing = F.get(hits, number + needed - 1)
+        first = F.greatest(completing - span + 1, F.get(hits, number - 1) + 1, F.lit(0))
+        last = F.least(hit, last_start)
+        return F.when(completing.isNotNull() & (first <= last), F.sequence(first, last))
+
+    return F.flatten(F.array_compact(F.transform(hits, before)))

@@ -11,21 +11,54 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing
 from tests.support import assert_rows, plan_of
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    return set(pairwise(words_of(text)))
 
 
 KNOWN = [(template.license, bigrams(template.text)) for template in TEMPLATES]
+SIZES = [len(words_of(template.text)) for template in TEMPLATES]
 
 
-def brute_force(doc_id, text, min_dice=0.8):
-    """Every passage against every template."""
-    text, matches = text or "", []
+def dice(one, other):
+    return 2 * len(one & other) / (len(one) + len(other))
+
+
+def wording(name):
+    return next(template.text for template in TEMPLATES if template.license == name)
+
+
+def every_passage(text):
     borders = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?])\s")
-    for passage in {text, *(part for border in borders for part in re.split(border, text))}:
-        own = bigrams(passage)
-        best = min((-2 * len(own & known) / (len(own) + len(known)), name) for name, known in KNOWN)
-        matches += [best] * (-best[0] >= min_dice)
+    for passages in [[text], *(re.split(border, text) for border in borders)]:
+        start = 0
+        for passage in passages:
+            own, size = bigrams(passage), len(words_of(passage))
+            negated_dice, name = min((-dice(own, known), name) for name, known in KNOWN)
+            yield negated_dice, -size, name, start
+            start += size
+
+
+def every_window(text):
+    pairs = list(pairwise(words_of(text)))
+    for (name, known), n_words in zip(KNOWN, SIZES):
+        size = min(n_words, len(pairs) + 1)
+        for start in [] if known.isdisjoint(pairs) else range(len(pairs) + 2 - size):
+            yield -dice(set(pairs[start : start + size - 1]), known), -size, name, start
+
+
+def brute_force(doc_id, text, min_dice=0.8):
+    """Every passage and every window against every template."""
+    text, matches, taken = text or "", [], set()
+    reaching = (m for m in [*every_passage(text), *every_window(text)] if -m[0] >= min_dice)
+    for negated_dice, negated_size, name, start in sorted(reaching):
+        place = set(range(start, start - negated_size))
+        if 2 * len(place - taken) > len(place):
+            taken |= place
+            matches.append((negated_dice, name))
     if not matches:
         return doc_id, None, None, []
     return doc_id, min(matches)[1], -min(matches)[0], sorted({name for _, name in matches})
@@ -38,6 +71,23 @@ def test_each_template_is_recognised_as_its_own_licence(spark):
     assert_rows(found, [(n, template.license, 1.0) for n, template in enumerate(TEMPLATES)])
 
 
+@pytest.mark.parametrize("border", ["\n\n", "\n", " "])
+def test_each_template_is_found_inside_long_prose_and_names_no_other_licence(spark, border):
+    texts = [border.join([prose(n, 301), t.text, prose(n, 203)]) for n, t in enumerate(TEMPLATES)]
+    found = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert_rows(found, [(n, t.license, 1.0, [t.license]) for n, t in enumerate(TEMPLATES)])
+
+
+def test_neighbouring_licences_inside_long_prose_are_told_apart(spark):
+    two, three = "BSD-2-Clause", "BSD-3-Clause"
+    # A licence's wording, deliberately edited for the test.
+    edited = wording(two).replace("HOLDERS AND", "OWNERS, all rights reserved, OR")
+    parts = [[wording(three)] * 40, [wording(three), edited, wording("MPL-2.0")]]
+    rows = [(n, " ".join([prose(n, 301), *part, prose(n, 203)])) for n, part in enumerate(parts)]
+    expected = [(0, [three]), (1, [two, three, "LicenseRef-All-Rights-Reserved", "MPL-2.0"])]
+    assert_rows(scan_licenses(documents(spark, rows)).select("doc_id", "licenses"), expected)
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_pruning_by_size_loses_no_match(spark, min_dice):
     draw, rows = random.Random(0), []
