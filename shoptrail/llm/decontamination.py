@@ -136,7 +136,8 @@ def _windows(
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
     )
     last_start = F.greatest(F.col("n_words") - size, F.lit(0))
-    span = size - (shingle_words - 1)
+    # A text that is shorter than the item is one window, with only its own shingles to offer.
+    span = F.least(size, F.col("n_words")) - (shingle_words - 1)
     starts = dense_starts(F.col("hits"), span, last_start, min_similarity * span - _ROUNDING)
     dense = hits.select("row_key", "size", starts.alias("starts")).where(F.size("starts") > 0)
     return (

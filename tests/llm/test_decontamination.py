@@ -81,6 +81,16 @@ def test_every_window_within_the_radius_is_found(spark, min_similarity, radius):
     assert_rows(found.drop("row_key"), expected)
 
 
+def test_a_text_that_is_an_item_without_its_shared_instruction_is_found(spark):
+    instruction, questions = prose("instruction", 12), [prose(n, 40) for n in range(1_000)]
+    items = [(n, f"{instruction} {question}") for n, question in enumerate(questions)]
+    rows = list(enumerate(questions[:5]))
+    expected = list(brute_force(rows, items, 0.8, 15))
+    assert expected
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found.drop("row_key"), expected)
+
+
 def test_the_sample_leaks_where_a_plain_search_finds_an_item(spark, sample_data, sample_rows):
     items = pq.read_table(f"{sample_data}/benchmark.parquet").to_pylist()
     spelt = [(item["item_id"], f" {' '.join(words_of(item['text']))} ") for item in items]
