@@ -4,96 +4,196 @@ A chain is given by the ``steps`` that whole journeys took from each ``source``
 A null source is the start and a null target the goal; a journey that takes no further step is lost.
 
 The chance of reaching a state is its visits per journey, divided by the visits of a walk that is
-there already. The latter takes one sparse linear system per state, and the states are dealt to the
-tasks. No matrix of states by states is ever formed: a task holds one number for each kind of step.
-"""
+there already. The latter is on the diagonal of the inverse of a sparse matrix, which has each
+state's visits on its own diagonal and the negated steps elsewhere.
+
+Each pass removes some states and leads their steps on to those that remain, which is Gaussian
+elimination. The passes are then undone in reverse, computing the inverse only for states that a
+step links (Erisman and Tinney, 1975). Nothing has to converge, so a crawler that circles among a
+few states costs no more than any other journey.
 
-from itertools import count
+Every matrix is a table of ``source``, ``target`` and ``value``, and is multiplied by joins. Only
+the steps within one block of a fixed number of states ever come together in a task.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import sum_or_zero
+from shoptrail.operators.lookups import Lookup
 from shoptrail.session import let_workers_import_the_library
 from shoptrail.settings import SHUFFLE_PARTITIONS
+from shoptrail.sources.scratch import WorkingTable
+
+# So many states go in each pass even if steps link them to each other.
+_BLOCK_STATES = 256
 
-_TOLERANCE = 1e-14
-_DIRECTIONS = 12
+# States carry a prefix, so that none can be mistaken for one of the two ends of a journey.
+_PREFIX, _GOAL, _LOST = ":", "goal", "lost"
 
 
 def absorption(steps: DataFrame) -> DataFrame:
     """Per ``state``: the chance ``to_goal`` from it, and the chance that a walk ``reached`` it."""
-    tasks = SHUFFLE_PARTITIONS.of(steps.sparkSession)
-
-    def solve_own_states(rows: pa.Table) -> pa.Table:
-        chain = _Chain(rows)
-        own = np.arange(rows["task"][0].as_py(), len(chain.states), tasks)
-        reached = np.array([chain.chance_to_reach(state) for state in own], float)
-        columns = [chain.states.take(own), chain.chances_to_goal()[own], reached]
-        return pa.table(columns, ["state", "to_goal", "reached"])
-
-    let_workers_import_the_library(steps.sparkSession)
-    dealt = steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    schema = "state string, to_goal double, reached double"
-    return dealt.repartition(tasks, "task").groupBy("task").applyInArrow(solve_own_states, schema)
-
-
-class _Chain:
-    """A chain as arrays. Steps within one state change no chance, and are left out."""
-
-    def __init__(self, rows: pa.Table):
-        self.states = pc.unique(rows["target"]).drop_null().sort()
-        size, steps = len(self.states), rows["steps"].to_numpy()
-        ends = (pc.index_in(rows[end], self.states) for end in ("source", "target"))
-        source, target = (end.fill_null(size).to_numpy().astype(np.intp) for end in ends)
-        self._journeys = steps[source == size].sum()
-        self._visits = np.bincount(target, steps * (source != target), size + 1)[:size]
-        self._exits = np.bincount(source, steps * (target == size), size + 1)[:size] / self._visits
-        is_inner = (source != target) & (source < size) & (target < size)
-        self._source, self._target = source[is_inner], target[is_inner]
-        self._chance = steps[is_inner] / self._visits[self._source]
-
-    def chances_to_goal(self) -> np.ndarray:
-        return self._collected(self._exits)
-
-    def chance_to_reach(self, state: int) -> float:
-        visits_from_there = self._collected(1.0 * (np.arange(len(self.states)) == state))[state]
-        return self._visits[state] / self._journeys / visits_from_there
-
-    def _collected(self, rewards: np.ndarray) -> np.ndarray:
-        """What a walk from each state collects on average, if each visit earns its state's reward.
-
-        This is the conjugate residual method (Eisenstat, Elman and Schultz, 1983). It also ends
-        quickly where a crawler circles among a few states, which plain iteration does not. Each
-        restart looks twice as many steps ahead, for the sake of long paths.
+    spark, source, target = steps.sparkSession, F.col("source"), F.col("target")
+    let_workers_import_the_library(spark)
+    flows, removals = WorkingTable(_flows(steps), "flows", count=F.count("*")), []
+    while flows.figures["count"]:
+        removals.append(_Removal(flows.rows))
+        flows.release()
+        flows = removals[-1].remaining
+    flows.release()
+
+    at_goal = spark.range(1, numPartitions=1).select(F.lit(_GOAL), F.lit(_GOAL), F.lit(1.0))
+    inverse = Lookup(at_goal.toDF("source", "target", "value"), "inverse")
+    for removal in reversed(removals):
+        inverse = removal.undo(inverse)
+
+    (journeys,) = steps.where(source.isNull()).agg(sum_or_zero(F.col("steps"))).first()
+    by_state = inverse.rows.where(_is_state("source")).groupBy(
+        F.substr(source, F.lit(len(_PREFIX) + 1)).alias("state")
+    )
+    return by_state.agg(
+        sum_or_zero(F.when(target == _GOAL, F.col("value"))).alias("to_goal"),
+        (1 / (journeys * F.sum(F.when(target == source, F.col("value"))))).alias("reached"),
+    )
+
+
+def _flows(steps: DataFrame) -> DataFrame:
+    """The steps that leave each state, lost ones included. Those within one change no chance."""
+    source, target = (F.concat(F.lit(_PREFIX), end) for end in ("source", "target"))
+    taken = steps.select(source, F.coalesce(target, F.lit(_GOAL)), "steps")
+    arrived = steps.select(target, F.lit(_LOST), "steps")
+    went_on = steps.select(source, F.lit(_LOST), -F.col("steps"))
+    counts = _summed(taken.union(arrived).union(went_on).toDF("source", "target", "value"))
+    leaving = counts.where("source != target AND value > 0")
+    return leaving.withColumn("value", F.col("value").cast("double"))
+
+
+class _Removal:
+    """One pass: the ``remaining`` flows, and what it takes to bring the removed states back."""
+
+    def __init__(self, flows: DataFrame):
+        block, self._removed = _cheapest(flows)
+        from_block, to_block = F.col("source").isin(block), F.col("target").isin(block)
+        leaving = self._removed.onto(flows, "source", "semi")
+        staying = self._removed.onto(flows, "source", "anti")
+        entering = self._removed.named("target").onto(staying, "target", "semi")
+        untouched = self._removed.named("target").onto(staying, "target", "anti")
+
+        alone = _summed(leaving.where(~from_block).withColumn("target", F.col("source")))
+        inner = flows.where(from_block).withColumn("target", F.when(to_block, F.col("target")))
+        together = _summed(inner).groupBy(F.lit(True)).applyInArrow(_inverted, flows.schema)
+        within = together.union(alone.withColumn("value", 1 / F.col("value")))
+        self._within = Lookup(within, "inverse-of-removed")
+
+        outward = _transposed(leaving.where(~to_block))
+        exits = _product(outward, self._within.named("target", "source", "value"))
+        self._exits = Lookup(_summed(_transposed(exits)), "exits")
+        self._entries = Lookup(_summed(_product(entering, self._within)), "entries")
+        bypasses = _product(entering, self._exits).where("source != target")
+        onward = _summed(untouched.union(bypasses))
+        self.remaining = WorkingTable(onward, "flows", count=F.count("*"))
+
+    def undo(self, inverse: Lookup) -> Lookup:
+        """Replace the remaining states' ``inverse`` by one that has the removed states too.
+
+        Its column for the goal holds the chances of getting there.
         """
-        total, residual = np.zeros_like(rewards), rewards.copy()
-        good_enough = _TOLERANCE**2 * self._inner(rewards, rewards)
-        for restart in count(2):
-            directions: list[tuple[np.ndarray, np.ndarray]] = []
-            while len(directions) < _DIRECTIONS:
-                if self._inner(residual, residual) <= good_enough:
-                    return total
-                move, effect = self._ahead(residual, 2**restart)
-                for earlier_move, earlier_effect in directions:
-                    overlap = self._inner(effect, earlier_effect)
-                    move, effect = move - overlap * earlier_move, effect - overlap * earlier_effect
-                if not (length := self._inner(effect, effect) ** 0.5):
-                    break
-                directions.append((move / length, effect / length))
-                share = self._inner(residual, effect) / length**2
-                total, residual = total + share * move, residual - share * effect
-
-    def _ahead(self, rewards: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        """What walks of so many steps collect, and the part of the rewards that it settles."""
-        collected, left = np.zeros_like(rewards), rewards
-        for _ in range(steps):
-            collected += left
-            left = np.bincount(self._source, self._chance * left[self._target], len(left))
-        return collected, rewards - left
-
-    def _inner(self, one: np.ndarray, other: np.ndarray) -> float:
-        """Weighted by visits, no step lengthens a vector, and so the method always converges."""
-        return float((self._visits * one * other).sum())
+        to_goal = self._removed.rows.withColumn("target", F.lit(_GOAL))
+        outward = _transposed(self._entries.rows).drop("value").union(to_goal)
+        from_removed = _summed(_product_at(outward, self._exits, inverse))
+        extended = Lookup(inverse.rows.union(from_removed), "inverse")
+
+        linked = self._exits.rows.where(_is_state("target")).union(self._within.rows).drop("value")
+        backwards = (side.named("target", "source", "value") for side in (self._entries, extended))
+        returning = _transposed(_product_at(linked, *backwards))
+        direct = self._within.named("target", "source", "factor").onto(
+            self._within.rows, ["source", "target"], "semi"
+        )
+        whole = Lookup(extended.rows.union(_summed(returning.union(direct))), "inverse")
+        for table in (inverse, extended, self._removed, self._within, self._exits, self._entries):
+            table.release()
+        return whole
+
+
+def _cheapest(flows: DataFrame) -> tuple[list[str], Lookup]:
+    """The block of states whose removal adds the fewest steps, and all the states to remove.
+
+    The others are cheaper than all their neighbours, so no step links them to another that goes.
+    """
+    links = flows.where(_is_state("target"))
+    ends = flows.select("source", F.lit(True)).union(links.select("target", F.lit(False)))
+    cost = F.count_if("is_out") * F.count_if(~F.col("is_out"))
+    rank = F.struct(cost.alias("cost"), F.xxhash64("state").alias("lot"), "state")
+    ranks = Lookup(ends.toDF("state", "is_out").groupBy("state").agg(rank.alias("rank")), "ranks")
+    block = [row.state for row in ranks.rows.orderBy("rank").limit(_BLOCK_STATES).collect()]
+    for end in ("source", "target"):
+        links = ranks.named(end, f"{end}_rank").onto(links, end)
+    dearer = links.select(F.greatest("source_rank", "target_rank")["state"].alias("state"))
+    waiting = dearer.where(~F.col("state").isin(block)).distinct()
+    going = ranks.rows.join(waiting, "state", "anti").select(F.col("state").alias("source"))
+    removed = Lookup(going, "removed-states")
+    ranks.release()
+    return block, removed
+
+
+def _inverted(flows: pa.Table) -> pa.Table:
+    """The inverse for one block, from its flows. A null target stands for all outside the block.
+
+    Each pivot is summed from the steps that leave its state, so no digits are lost in a subtraction
+    (Grassmann, Taksar and Heyman, 1985).
+    """
+    states = pc.unique(flows["source"]).sort()
+    size = len(states)
+    ends = (pc.index_in(flows[end], states).fill_null(size) for end in ("source", "target"))
+    matrix = np.hstack([np.zeros((size, size + 1)), np.eye(size)])
+    matrix[tuple(end.to_numpy() for end in ends)] = flows["value"].to_numpy()
+    for state in range(size):
+        matrix[state, state] = 0
+        matrix[state] /= matrix[state, : size + 1].sum()
+        matrix += np.outer(matrix[:, state], matrix[state])
+        matrix[:, state] = 0
+    inverse = matrix[:, size + 1 :]
+    source, target = inverse.nonzero()
+    columns = [states.take(source), states.take(target), inverse[source, target]]
+    return pa.table(columns, ["source", "target", "value"])
+
+
+def _is_state(end: str) -> Column:
+    return F.col(end).startswith(_PREFIX)
+
+
+def _transposed(matrix: DataFrame) -> DataFrame:
+    return matrix.select(F.col("target").alias("source"), F.col("source").alias("target"), "value")
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("source", "target").agg(F.sum("value").alias("value"))
+
+
+def _product(left: DataFrame, right: Lookup) -> DataFrame:
+    """The terms of a matrix product, not yet summed."""
+    rows = _spread(left).withColumnRenamed("target", "via")
+    return _terms(_renamed(right, source="via", value="factor").onto(rows, "via"))
+
+
+def _product_at(pairs: DataFrame, left: Lookup, right: Lookup) -> DataFrame:
+    """The terms of a matrix product, for these ``pairs`` of source and target only."""
+    rows = _renamed(left, target="via").onto(_spread(pairs), "source")
+    return _terms(_renamed(right, source="via", value="factor").onto(rows, ["via", "target"]))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """A product has far more terms than rows, so their size is no guide to the number of tasks."""
+    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "source", "target")
+
+
+def _renamed(matrix: Lookup, **names: str) -> Lookup:
+    return matrix.named(*(names.get(column, column) for column in matrix.rows.columns))
+
+
+def _terms(joined: DataFrame) -> DataFrame:
+    return joined.select("source", "target", (F.col("value") * F.col("factor")).alias("value"))

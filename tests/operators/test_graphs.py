@@ -5,7 +5,9 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import GroupedData
 
+from shoptrail.operators import markov
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.markov import absorption
 from shoptrail.operators.pagerank import pagerank
@@ -70,7 +72,12 @@ def random_journeys(states, journeys):
     return steps, {pair: count / departures[pair[0]] for pair, count in steps.items()}
 
 
-def test_absorption_agrees_with_solving_the_chain_for_each_of_120_states(spark):
+@pytest.mark.parametrize("passes", ["one", "several"])
+def test_absorption_agrees_with_solving_the_chain_for_each_of_120_states(
+    spark, monkeypatch, passes
+):
+    if passes == "several":
+        monkeypatch.setattr(markov, "_BLOCK_STATES", 24)
     steps, chain = random_journeys(120, 600)
     expected, to_goal = [], chances_to_goal(chain)
     for state in map(str, range(120)):
@@ -89,6 +96,21 @@ def test_a_sparse_chain_of_3000_states_is_solved(spark):
     assert to_goal == pytest.approx({state: one_step_on[state] for state in to_goal})
 
 
+def test_no_task_is_handed_the_whole_of_a_large_chain(spark, monkeypatch, at_any_size):
+    group_sizes, apply_in_arrow = [0], GroupedData.applyInArrow
+
+    def measured(groups, *arguments):
+        group_sizes.extend(row["count"] for row in groups.count().collect())
+        return apply_in_arrow(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    rare = [f"rare {number}" for number in range(2_000)]
+    steps = {(None, "hub"): 4, ("hub", None): 1}
+    steps |= {pair: 1 for state in rare for pair in [("hub", state), (state, "hub")]}
+    assert_rows(solved(spark, steps), [("hub", 0.25, 1.0), *((state, 0.25, 0.2) for state in rare)])
+    assert max(group_sizes) < len(steps) / 10
+
+
 def test_a_crawler_that_circles_a_million_times_and_a_long_path(spark):
     steps = {(None, "a"): 1, ("a", "b"): 10**6, ("b", "a"): 10**6 - 1, ("b", "b"): 10**9}
     path = ["b", *map(str, range(300))]
