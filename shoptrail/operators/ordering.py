@@ -6,23 +6,29 @@ A plain window sends all rows of a key to one task, which a crawler or a best se
         .look_back(previous_time=last_of("timestamp"))
         .rows()
 
-gives the same result as that window, but spreads such keys over the whole cluster.
+gives the same result as that window, but spreads such keys over the whole cluster. The number of
+tasks follows the number of rows, so the memory that one task needs does not grow with the table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import hot_keys
+from shoptrail.operators.skew import key_loads
+from shoptrail.settings import ROWS_PER_TASK
 from shoptrail.sources.scratch import WorkingTable, materialize
 
 _SLICE = "_slice"
 
+# Slices reach their tasks by hash. Several small ones to a task even out what chance deals to it.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -77,15 +83,17 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     keys, order = tuple(keys), tuple(order)
     if not keys:
         return OrderedRows(keys, order, None, _in_slices(rows, keys, order))
-    hot = hot_keys(rows, keys, order)
+    ordinary_rows, hot = key_loads(rows, keys, order)
+    tasks = _tasks_for(rows.sparkSession, ordinary_rows)
     if not hot:
-        return OrderedRows(keys, order, rows, None)
+        return OrderedRows(keys, order, _dealt(rows, keys, tasks), None)
     is_hot = F.xxhash64(*keys).isin(list(hot))
     # Slicing reads its input twice, which should not mean two more scans of the whole table.
     hot_rows = WorkingTable(rows.where(is_hot), "hot-rows")
-    sliced = _in_slices(hot_rows.rows, keys, order)
+    hot_tasks = _tasks_for(rows.sparkSession, sum(hot.values()))
+    sliced = _in_slices(hot_rows.rows, keys, order, hot_tasks)
     hot_rows.release()
-    return OrderedRows(keys, order, rows.where(~is_hot), sliced)
+    return OrderedRows(keys, order, _dealt(rows.where(~is_hot), keys, tasks), sliced, hot_tasks)
 
 
 @dataclass(frozen=True)
@@ -101,6 +109,7 @@ class OrderedRows:
     order: tuple[str, ...]
     ordinary: DataFrame | None
     sliced: DataFrame | None
+    hot_tasks: int | None = None
 
     def look_back(self, **folds: Fold) -> OrderedRows:
         """Add, for each name, its fold over all earlier rows of the key (not the row itself)."""
@@ -118,8 +127,10 @@ class OrderedRows:
     def within(self, further_keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Order the rows anew, within finer keys. Ordinary keys need no further shuffle for it."""
         keys = (*self.keys, *further_keys)
-        sliced = None if self.sliced is None else _in_slices(self.sliced, keys, order)
-        return OrderedRows(keys, tuple(order), self.ordinary, sliced)
+        return replace(self, keys=keys, order=tuple(order))._changed(
+            lambda ordinary: ordinary,
+            lambda sliced: _in_slices(sliced, keys, order, self.hot_tasks),
+        )
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
         """Run a step that keeps keys apart. For ordinary keys it reuses the window's shuffle."""
@@ -141,10 +152,31 @@ class OrderedRows:
         )
 
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _tasks_for(spark: SparkSession, row_count: float) -> int | None:
+    """Enough tasks for so many rows, and for all cores. None if one task could hold the rows."""
+    tasks = math.ceil(row_count / ROWS_PER_TASK.of(spark))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle by ``keys`` to a fixed number of tasks, in place of the window's own shuffle.
+
+    Spark would size that one by compressed bytes, a small part of what the sort and the
+    aggregations after it hold in memory, and would never exceed the session's shuffle partitions.
+    """
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Range bounds come from sampling, so the slices are stored: every reader sees the same."""
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    if tasks:
+        ranges = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *keys, *order)
+    else:
+        ranges = rows.repartitionByRange(*keys, *order)
+    stored = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    return _dealt(stored, (*keys, _SLICE), tasks)
 
 
 def _look_back(
@@ -163,7 +195,7 @@ def _look_back_across_slices(
     )
     over_summaries = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
     # Only a key's later slices need a summary. Each of those begins a range of the sorted keys, so
-    # whatever the data, fewer of them are broadcast than there are shuffle partitions.
+    # whatever the data, fewer of them are broadcast than there are ranges.
     carried = (
         _look_back(summaries, keys, [_SLICE], {**over_summaries, "_follows": last_of(_SLICE)})
         .where(F.col("_follows").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.sampling import lot
-from shoptrail.settings import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS
+from shoptrail.settings import HOT_KEY_MIN_ROWS, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 
 # Sample rows expected of the smallest key that may be called hot.
 _EVIDENCE_ROWS = 200
@@ -16,15 +16,14 @@ _EVIDENCE_ROWS = 200
 log = logging.getLogger(__name__)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], apart_by: Sequence[str] = ()) -> dict[int, int]:
-    """The hash of each key that would overload one task, and the tasks that it needs.
+def _largest_keys(
+    rows: DataFrame, keys: Sequence[str], most: int, apart_by: Sequence[str] = ()
+) -> tuple[float, dict[int, float]]:
+    """Estimated rows: of the table, and by hash of up to ``most`` keys large enough to be hot.
 
-    A key is hot if it has more rows than half an average shuffle partition, so there are at most
-    twice as many as partitions. The estimate comes from a sample, and chooses only how a key is
-    computed, never its result. ``apart_by`` names columns that tell a key's rows apart, if any do.
+    ``apart_by`` names columns that tell a key's rows apart, if any do.
     """
-    spark = rows.sparkSession
-    min_rows, most = HOT_KEY_MIN_ROWS.of(spark), 2 * SHUFFLE_PARTITIONS.of(spark)
+    min_rows = HOT_KEY_MIN_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _EVIDENCE_ROWS / min_rows)
     if apart_by:
         # Unlike sample(), a hash filter is pushed below joins and projections.
@@ -32,15 +31,52 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], apart_by: Sequence[str] = ())
     else:
         sampled = rows.select(*keys).sample(fraction, seed=0)
     sizes = sampled.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    counts = dict(largest.limit(most + 1).collect())
-    total = counts.pop(None, 0)
-    hot = {key: math.ceil(2 * most * n / total) for key, n in counts.items() if n * most >= total}
+    large = sizes.where(F.col("key").isNull() | (F.col("count") >= min_rows * fraction))
+    largest = large.orderBy(F.desc("count")).limit(most + 1)
+    counts = {key: n / fraction for key, n in largest.collect()}
+    return counts.pop(None, 0), counts
+
+
+def _hot_among(
+    counts: dict[int, float], total: float, most: int, keys: Sequence[str]
+) -> dict[int, float]:
+    hot = {key: n for key, n in counts.items() if n * most >= total}
     if hot:
         log.info("Spreading %d hot keys of %s over tasks", len(hot), ", ".join(keys))
     return hot
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would overload one task, and the tasks that it needs.
+
+    A key is hot if it has more rows than half an average shuffle partition, so there are at most
+    twice as many as partitions. The estimate comes from a sample, and chooses only how a key is
+    computed, never its result.
+    """
+    most = 2 * SHUFFLE_PARTITIONS.of(rows.sparkSession)
+    total, counts = _largest_keys(rows, keys, most)
+    hot = _hot_among(counts, total, most, keys)
+    return {key: math.ceil(2 * most * n / total) for key, n in hot.items()}
+
+
+def key_loads(
+    rows: DataFrame, keys: Sequence[str], apart_by: Sequence[str]
+) -> tuple[float, dict[int, float]]:
+    """Estimated rows: of all ordinary keys together, and of each hot key by its hash.
+
+    Keys are hot as in ``hot_keys``, but among as many partitions as keep to ``ROWS_PER_TASK``. A
+    key that would overfill a task is thus hot however small its share of the table.
+    """
+    spark = rows.sparkSession
+    listed = 2 * SHUFFLE_PARTITIONS.of(spark)
+    total, counts = _largest_keys(rows, keys, listed, apart_by)
+    most = max(listed, 2 * math.ceil(total / ROWS_PER_TASK.of(spark)))
+    if len(counts) == listed < most:
+        total, counts = _largest_keys(rows, keys, most, apart_by)
+    hot = _hot_among(counts, total, most, keys)
+    return total - sum(hot.values()), hot
+
+
 def salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -24,6 +24,9 @@ BROADCAST_MAX_BYTES = Setting("spark.shoptrail.broadcastMaxBytes", 256 * 1024**2
 # A key with fewer rows than this is never split over tasks, whatever its share of the table.
 HOT_KEY_MIN_ROWS = Setting("spark.shoptrail.hotKeyMinRows", 50_000)
 
+# Rows that one task puts in order, on average. A larger table gets more tasks, not larger ones.
+ROWS_PER_TASK = Setting("spark.shoptrail.rowsPerTask", 250_000)
+
 # Most bytes of message files that one micro-batch takes from a backlog.
 BATCH_MAX_BYTES = Setting("spark.shoptrail.batchMaxBytes", 64 * 1024**3)
 
