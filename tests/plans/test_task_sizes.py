@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.sessions import product_paths
+from shoptrail.operators.events import both_kinds
+from shoptrail.operators.sessions import number_sessions, product_paths
 from shoptrail.plans.models.similarity import nearest_products
+from shoptrail.plans.visitors.journeys import visits
 from shoptrail.settings import HOT_KEY_MIN_ROWS, ROWS_PER_TASK, SHUFFLE_PARTITIONS, overridden
 from tests.support import assert_rows, rows_of
 
@@ -38,3 +40,14 @@ def test_products_are_compared_in_tasks_of_a_bounded_size(spark, crawlers):
     with overridden(spark, SMALL_TASKS):
         assert largest_task(product_paths(views)) <= MOST_ROWS
         assert_rows(nearest_products(views), in_one_task)
+
+
+@pytest.mark.parametrize("crawlers", [0, 3])
+def test_sessions_are_cut_in_tasks_of_a_bounded_size(spark, crawlers):
+    views = made_up_views(spark, crawlers)
+    amounts = {"total_amount": F.col("event_id") / 100, "shipping_cost": F.lit(5)}
+    events = both_kinds(views, views.where("event_id % 7 = 0").withColumns(amounts))
+    in_one_task = rows_of(visits(events))
+    with overridden(spark, SMALL_TASKS):
+        assert largest_task(number_sessions(events, ["is_purchase", "event_id"])) <= MOST_ROWS
+        assert_rows(visits(events), in_one_task)
