@@ -20,15 +20,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.skew import key_loads
 from shoptrail.settings import ROWS_PER_TASK
 from shoptrail.sources.scratch import WorkingTable, materialize
 
 _SLICE = "_slice"
 
-# Slices reach their tasks by hash. Several small ones to a task even out what chance deals to it.
-_SLICES_PER_TASK = 4
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -50,6 +48,16 @@ def last_of(value: Column | str) -> Fold:
     )
 
 
+def min_of(value: Column | str) -> Fold:
+    """The smallest value; null if there is none."""
+    return Fold(
+        _column(value),
+        over_window=lambda v, window: F.min(v).over(window),
+        over_slice=lambda v, _: F.min(v),
+        combine=F.least,
+    )
+
+
 def max_of(value: Column | str) -> Fold:
     """The largest value; null if there is none."""
     return Fold(
@@ -65,7 +73,7 @@ def sum_of(value: Column | str) -> Fold:
     return Fold(
         _column(value),
         over_window=lambda v, window: F.coalesce(F.sum(v).over(window), F.lit(0)),
-        over_slice=lambda v, _: F.sum(v),
+        over_slice=lambda v, _: sum_or_zero(v),
         combine=lambda earlier, later: F.coalesce(earlier + later, later),
     )
 
@@ -132,6 +140,20 @@ class OrderedRows:
             lambda sliced: _in_slices(sliced, keys, order, self.hot_tasks),
         )
 
+    def group(self, further_keys: Sequence[str], **folds: Fold) -> OrderedRows:
+        """One row for each finer key, with its folds. Only ``apply`` and ``rows`` can follow.
+
+        Use it where a key can have nearly as many groups as rows. A hot key is folded within each
+        slice first, and its groups are then dealt to as many tasks as its slices were.
+        """
+        keys = (*self.keys, *further_keys)
+
+        def across_slices(sliced: DataFrame) -> DataFrame:
+            summaries = _folded(sliced, (*keys, _SLICE), self.order, folds)
+            return _folded(_dealt(summaries, keys, self.hot_tasks), keys, [_SLICE], _again(folds))
+
+        return self._changed(lambda rows: _folded(rows, keys, self.order, folds), across_slices)
+
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
         """Run a step that keeps keys apart. For ordinary keys it reuses the window's shuffle."""
         return self._changed(step, step)
@@ -172,11 +194,24 @@ def _in_slices(
 ) -> DataFrame:
     """Range bounds come from sampling, so the slices are stored: every reader sees the same."""
     if tasks:
-        ranges = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *keys, *order)
+        ranges = rows.repartitionByRange(tasks, *keys, *order)
     else:
         ranges = rows.repartitionByRange(*keys, *order)
     stored = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-    return _dealt(stored, (*keys, _SLICE), tasks)
+    # A hash would give some tasks several slices and others none.
+    return stored.repartitionById(tasks, _SLICE) if tasks else stored
+
+
+def _folded(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
+) -> DataFrame:
+    totals = [fold.over_slice(fold.value, F.struct(*order)).alias(n) for n, fold in folds.items()]
+    return rows.groupBy(*keys).agg(*totals) if totals else rows.select(*keys).distinct()
+
+
+def _again(folds: dict[str, Fold]) -> dict[str, Fold]:
+    """The same folds, taken over their own results for the slices."""
+    return {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
 
 
 def _look_back(
@@ -190,14 +225,11 @@ def _look_back_across_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
 ) -> DataFrame:
     slice_keys = (*keys, _SLICE)
-    summaries = sliced.groupBy(*slice_keys).agg(
-        *(fold.over_slice(fold.value, F.struct(*order)).alias(name) for name, fold in folds.items())
-    )
-    over_summaries = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    summaries = _folded(sliced, slice_keys, order, folds)
     # Only a key's later slices need a summary. Each of those begins a range of the sorted keys, so
     # whatever the data, fewer of them are broadcast than there are ranges.
     carried = (
-        _look_back(summaries, keys, [_SLICE], {**over_summaries, "_follows": last_of(_SLICE)})
+        _look_back(summaries, keys, [_SLICE], {**_again(folds), "_follows": last_of(_SLICE)})
         .where(F.col("_follows").isNotNull())
         .select(F.struct(*slice_keys).alias("_of"), F.struct(*folds).alias("_earlier"))
     )

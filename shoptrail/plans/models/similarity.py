@@ -17,7 +17,7 @@ SHRINKAGE = 10
 
 
 def _comparisons(paths: DataFrame) -> DataFrame:
-    """Each visitor's distinct pairs ``a`` <= ``b`` of products up to two steps apart.
+    """Each visitor's pairs ``a`` <= ``b`` of products up to two steps apart.
 
     A product is also paired with itself, so that its audience is counted in the same pass.
     """
@@ -27,11 +27,17 @@ def _comparisons(paths: DataFrame) -> DataFrame:
     return (
         paths.withColumn("other", F.explode(F.array("product_id", one_back, two_back)))
         .where(F.col("other").isNotNull())
-        .select("user_id", *pair)
-        .distinct()
+        .select("*", *pair)
     )
 
 
+def compared_products(views: DataFrame) -> DataFrame:
+    """The number of different ``visitors`` who compared each pair of products ``a`` <= ``b``."""
+    paths = product_paths(views).look_back(earlier=last_of(F.struct("previous_product")))
+    once_per_visitor = paths.apply(_comparisons).group(["a", "b"]).rows()
+    return once_per_visitor.groupBy("a", "b").agg(F.count("*").alias("visitors"))
+
+
 def nearest_products(views: DataFrame, length: int = NEIGHBOURS) -> DataFrame:
     """Each product's most similar ones, with a ``similarity`` from 0 to 1.
 
@@ -40,9 +46,7 @@ def nearest_products(views: DataFrame, length: int = NEIGHBOURS) -> DataFrame:
     are not everyone's neighbour. A visitor counts once per pair, which blunts crawlers, and the
     pairs grow with the views, however long a session is.
     """
-    paths = product_paths(views).look_back(earlier=last_of(F.struct("previous_product")))
-    counts = paths.apply(_comparisons).rows().groupBy("a", "b").agg(F.count("*").alias("visitors"))
-    counts, is_pair = materialize(counts, "comparisons"), F.col("a") != F.col("b")
+    counts, is_pair = materialize(compared_products(views), "comparisons"), F.col("a") != F.col("b")
 
     audiences = Lookup(counts.where(~is_pair).select("a", "visitors"), "audiences")
     pairs = counts.where(is_pair)

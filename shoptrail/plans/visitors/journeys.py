@@ -9,7 +9,7 @@ from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.money import EURO_RATE, Rate, order_total
 from shoptrail.functions.nulls import sum_or_zero
 from shoptrail.operators.events import SUCCESS_CODE, successful
-from shoptrail.operators.ordering import in_order, last_of, max_of
+from shoptrail.operators.ordering import in_order, last_of, max_of, min_of, sum_of
 from shoptrail.operators.ranking import top_rows
 from shoptrail.operators.sessions import number_sessions, product_arrivals
 from shoptrail.operators.time_joins import attach_nearest
@@ -21,15 +21,14 @@ MIN_OPEN_VIEWS = 2
 NEXT_PRODUCTS = 5
 
 
-def _summarize_sessions(events: DataFrame) -> DataFrame:
-    is_purchase = F.col("is_purchase")
-    sessions = events.groupBy("user_id", "session").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count_if(~is_purchase).alias("views"),
-        F.count_if(is_purchase).alias("purchases"),
-        F.count_distinct("product_id").alias("products"),
-        sum_or_zero("total_price").cast("double").alias("revenue"),
+def _summarize_sessions(products: DataFrame) -> DataFrame:
+    sessions = products.groupBy("user_id", "session").agg(
+        F.min("first_seen").alias("session_start"),
+        F.max("last_seen").alias("session_end"),
+        sum_or_zero("views").alias("views"),
+        sum_or_zero("purchases").alias("purchases"),
+        F.count("product_id").alias("products"),
+        sum_or_zero("revenue").cast("double").alias("revenue"),
     )
     return sessions.drop("session")
 
@@ -40,7 +39,16 @@ def visits(events: DataFrame, rate: Rate = EURO_RATE) -> DataFrame:
     used = successful(events, "user_id", "timestamp").select(
         *VISITOR_PRODUCT, "timestamp", *tiebreak, order_total(rate).alias("total_price")
     )
-    return number_sessions(used, tiebreak).apply(_summarize_sessions).rows()
+    is_purchase = F.col("is_purchase")
+    products = number_sessions(used, tiebreak).group(
+        ["session", "product_id"],
+        first_seen=min_of("timestamp"),
+        last_seen=max_of("timestamp"),
+        views=sum_of((~is_purchase).cast("int")),
+        purchases=sum_of(is_purchase.cast("int")),
+        revenue=sum_of("total_price"),
+    )
+    return products.apply(_summarize_sessions).rows()
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str, rate: Rate = EURO_RATE) -> DataFrame:

@@ -1,14 +1,17 @@
 """A larger archive gets more tasks, not larger ones, and the results stay the same."""
 
+import re
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators.events import both_kinds
 from shoptrail.operators.sessions import number_sessions, product_paths
-from shoptrail.plans.models.similarity import nearest_products
+from shoptrail.plans.models.similarity import compared_products, nearest_products
 from shoptrail.plans.visitors.journeys import visits
 from shoptrail.settings import HOT_KEY_MIN_ROWS, ROWS_PER_TASK, SHUFFLE_PARTITIONS, overridden
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 TASK_ROWS = 200
 SMALL_TASKS = {ROWS_PER_TASK.key: TASK_ROWS, HOT_KEY_MIN_ROWS.key: 50, SHUFFLE_PARTITIONS.key: 1}
@@ -28,6 +31,23 @@ def made_up_views(spark, crawlers):
     )
 
 
+def made_up_crawl(spark, length):
+    """One unbroken session, an event a second. Its second half repeats the products of the first.
+
+    Every tenth event is a purchase for 10 dollars that names no product.
+    """
+    return spark.range(length).selectExpr(
+        "id AS event_id",
+        "'crawler' AS user_id",
+        "id % 10 = 0 AS is_purchase",
+        f"IF(id % 10 = 0, NULL, string(id % {length // 2})) AS product_id",
+        "timestamp_seconds(id) AS timestamp",
+        "200 AS response_code",
+        "IF(id % 10 = 0, 10D, NULL) AS total_amount",
+        "0 AS shipping_cost",
+    )
+
+
 def largest_task(ordered):
     tasks = ordered.rows().select(F.spark_partition_id().alias("task"), "*").toPandas()
     return tasks["task"].value_counts().max()
@@ -51,3 +71,27 @@ def test_sessions_are_cut_in_tasks_of_a_bounded_size(spark, crawlers):
     with overridden(spark, SMALL_TASKS):
         assert largest_task(number_sessions(events, ["is_purchase", "event_id"])) <= MOST_ROWS
         assert_rows(visits(events), in_one_task)
+
+
+def test_a_crawlers_slices_do_not_pile_up_in_one_task(spark):
+    exact_bounds = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 6_000}
+    with overridden(spark, SMALL_TASKS | exact_bounds):
+        sessions = number_sessions(made_up_crawl(spark, 6_000), ["event_id"])
+        assert largest_task(sessions) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("length", [2_000, 6_000])
+@pytest.mark.parametrize(("job", "last_key"), [(visits, "product_id"), (compared_products, "b")])
+def test_a_longer_crawl_gets_more_tasks_for_its_distinct_products(spark, job, last_key, length):
+    with overridden(spark, SMALL_TASKS):
+        plan = plan_of(job(made_up_crawl(spark, length)))
+    [tasks] = re.findall(rf"hashpartitioning\(user_id#[^)]*, {last_key}#\d+, (\d+)\)", plan)
+    assert int(tasks) * TASK_ROWS >= length * 9 // 10
+
+
+def test_a_session_over_many_slices_counts_each_product_once(spark):
+    start, end = (datetime.fromtimestamp(second, UTC) for second in (0, 1_999))
+    with overridden(spark, SMALL_TASKS):
+        assert_rows(
+            visits(made_up_crawl(spark, 2_000)), [("crawler", start, end, 1_800, 200, 900, 1_840.0)]
+        )
