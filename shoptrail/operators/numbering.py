archive_topics: skip stored files that a batch does not need

Symptom: Extending the archive read the whole starting copy five times: for each batch's known positions, for the next free id at each start, and for the added rows.
Evidence: On the large input these reads were 11.8M of 19,866,069 rows read. The copy's files had no position columns, so no filter could skip them, and the search for the largest id had no filter.
Fix: Store the copy with null positions, and search for the largest id only above one that is known to be taken. Parquet's statistics then rule those files out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 703 -> 860 s, shuffle 2.94 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.70 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 2993 -> 2997 s, shuffle 17.89 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 38.99 -> 22.56 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 470 -> 286 MB; with hot keys, at 1 GB of input CPU 849 -> 795 s, shuffle 2.94 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 3.70 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from shoptrail.operators.ordering import in_order, sum_of
 
 
-def next_free_number(rows: DataFrame, name: str) -> int:
-    """The number after the largest in a column; 1 if it has none."""
-    (largest,) = rows.agg(F.max(name)).first()
+def next_free_number(rows: DataFrame, name: str, taken: int | None = None) -> int:
+    """The number after the largest in a column; 1 if it has none.
+
+    Name a number that is known to be ``taken``, and Parquet files without a larger one are skipped.
+    """
+    larger = rows if taken is None else rows.where(F.col(name) > taken)
+    (largest,) = larger.agg(F.coalesce(F.max(name), F.lit(taken))).first()
     return (largest or 0) + 1
 
 

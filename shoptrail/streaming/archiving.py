@@ -1,6 +1,6 @@
 """The event archive, extended from the live topics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,7 +10,7 @@ from shoptrail.operators.numbering import next_free_number, numbered_from
 from shoptrail.schemas import MESSAGE_KEYS, MESSAGE_SCHEMA, TABLE_SCHEMAS, EventKind
 from shoptrail.sources.files import Folder
 from shoptrail.sources.scratch import WorkingTable, scratch_scope
-from shoptrail.sources.tables import append_unseen, appending, read_if_present
+from shoptrail.sources.tables import append_unseen, appending, empty_table, read_if_present
 from shoptrail.streaming.running import Feed, Progress, start_stream
 
 
@@ -29,12 +29,21 @@ class EventArchive:
         position = [MESSAGE_SCHEMA[key] for key in MESSAGE_KEYS]
         self._schema = StructType([*position, *TABLE_SCHEMAS[f"{kind.name}_events"]])
         self._next_id: int | None = None
+        # Unlike the next id, this stays true if another writer has a turn between two starts.
+        self._taken_id: int | None = None
 
     def start_from(self, events: DataFrame) -> None:
         """Store a copy of an earlier archive, unless that has been done."""
         if not self._home.has(marker := f"_{self._kind.name}_events_copied"):
-            append_unseen(events, self._events, ["event_id"])
+            is_new, copied = Folder(self._spark, self._events).is_empty(), Observation()
+            # A filter on positions skips a file where they are null, but not one that lacks them.
+            layout = empty_table(self._spark, self._schema)
+            rows = layout.unionByName(events, allowMissingColumns=True)
+            rows = rows.observe(copied, F.max("event_id").alias("largest_id"))
+            append_unseen(rows, self._events, ["event_id"])
             self._home.create_text(marker, "")
+            # A resumed copy is a join, which Spark drops with its observation if no rows come.
+            self._taken_id = copied.get["largest_id"] if is_new else None
 
     def start(self, feed: Feed, consumer: str) -> StreamingQuery:
         """Start archiving. A ``consumer`` name that has run before resumes where it stopped."""
@@ -66,9 +75,10 @@ class EventArchive:
             if new.figures["all"] > new.figures["events"]:
                 appending(new.rows.where("NOT is_event").drop("is_event")).parquet(self._set_aside)
             if new.figures["events"]:
-                first = self._next_id or next_free_number(self.read(), "event_id")
+                first = self._next_id or next_free_number(self.read(), "event_id", self._taken_id)
                 accepted = new.rows.where("is_event")
                 numbered = numbered_from(accepted, "event_id", first, MESSAGE_KEYS)
                 events = decode(numbered, self._kind, keep=[*MESSAGE_KEYS, "event_id"])
                 appending(events).parquet(self._events)
                 self._next_id = first + new.figures["events"]
+                self._taken_id = self._next_id - 1
