archive_topics: number new events without storing them again

Symptom: To get their ids, a batch's messages were sampled, shuffled by range, stored a second time, read twice and shuffled again, payloads included.
Evidence: On the large input, numbering and appending took 32 of 69 stages, 16 of 44 scans and 158 of 282 MB of shuffle, and held the largest task.
Fix: Number messages within blocks of 1,024 offsets and put only the blocks' sizes in sequence, in slices only if one task cannot hold them. Every event gets the same id as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 703 -> 860 s, shuffle 2.94 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.70 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 2993 -> 2997 s, shuffle 17.89 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 38.99 -> 22.56 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 470 -> 286 MB; with hot keys, at 1 GB of input CPU 849 -> 795 s, shuffle 2.94 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 3.70 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ordering import in_order, sum_of
@@ -18,7 +18,29 @@ def next_free_number(rows: DataFrame, name: str, taken: int | None = None) -> in
     return (largest or 0) + 1
 
 
-def numbered_from(rows: DataFrame, name: str, first: int, order: Sequence[str]) -> DataFrame:
-    """Add the column ``name``, which counts up from ``first``. ``order`` tells the rows apart."""
-    counted = in_order(rows, [], order).look_back(**{name: sum_of(F.lit(1))}).rows()
-    return counted.withColumn(name, F.col(name) + first)
+def numbered_from(
+    rows: DataFrame,
+    name: str,
+    first: int,
+    order: Sequence[str],
+    block: Column | None = None,
+    block_count: int | None = None,
+) -> DataFrame:
+    """Add the column ``name``, which counts up from ``first``. ``order`` tells the rows apart.
+
+    For wide rows give a ``block``: a value, never null, that ascends with ``order`` and is shared
+    by a bounded number of rows. Only the sizes of the blocks, about ``block_count`` of them, are
+    then put in one sequence, and the rows themselves are shuffled once and not stored.
+    """
+    if block is None:
+        counted = in_order(rows, [], order).look_back(**{name: sum_of(F.lit(1))}).rows()
+        return counted.withColumn(name, F.col(name) + first)
+    rows = rows.withColumn("_block", block)
+    sizes = in_order(rows.groupBy("_block").count(), [], ["_block"], block_count)
+    earlier = sizes.look_back(_before=sum_of("count")).rows().drop("count")
+    return (
+        rows.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(*order)) - 1)
+        .join(earlier, "_block")
+        .withColumn(name, F.col(name) + F.col("_before") + first)
+        .drop("_block", "_before")
+    )

@@ -82,14 +82,19 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> OrderedRows:
     """Order ``rows`` within ``keys``, or as one sequence if there are none.
 
     The ``order`` columns ascend and must tell all rows of a key apart. The input is scanned more
-    than once, so materialize one that is expensive to compute.
+    than once, so materialize one that is expensive to compute. One sequence is not cut into slices
+    if its ``row_count``, which may be an estimate, says that one task can hold it.
     """
     keys, order = tuple(keys), tuple(order)
     if not keys:
+        if row_count is not None and not _tasks_for(rows.sparkSession, row_count):
+            return OrderedRows(keys, order, rows, None)
         return OrderedRows(keys, order, None, _in_slices(rows, keys, order))
     ordinary_rows, hot = key_loads(rows, keys, order)
     tasks = _tasks_for(rows.sparkSession, ordinary_rows)

@@ -13,6 +13,9 @@ from shoptrail.sources.scratch import WorkingTable, scratch_scope
 from shoptrail.sources.tables import append_unseen, appending, empty_table, read_if_present
 from shoptrail.streaming.running import Feed, Progress, start_stream
 
+# Ids are given out within blocks of 1,024 offsets, so a busy partition is spread over many tasks.
+_BLOCK_BITS = 10
+
 
 class EventArchive:
     """One kind's archive. ``output`` becomes a data folder that all jobs on the archive can read.
@@ -69,15 +72,17 @@ class EventArchive:
         unseen = batch.join(DataFrame.union(*stored), list(MESSAGE_KEYS), "anti")
         is_event = json_object(F.col("value").cast("string")).isNotNull()
         marked = unseen.dropDuplicates(MESSAGE_KEYS).withColumn("is_event", is_event)
+        block = F.struct("partition_id", F.shiftright("msg_offset", _BLOCK_BITS).alias("number"))
         with scratch_scope():
             counts = {"all": F.count("*"), "events": F.count_if("is_event")}
+            counts["blocks"] = F.approx_count_distinct(block)
             new = WorkingTable(marked, "new-messages", **counts)
             if new.figures["all"] > new.figures["events"]:
                 appending(new.rows.where("NOT is_event").drop("is_event")).parquet(self._set_aside)
             if new.figures["events"]:
                 first = self._next_id or next_free_number(self.read(), "event_id", self._taken_id)
-                accepted = new.rows.where("is_event")
-                numbered = numbered_from(accepted, "event_id", first, MESSAGE_KEYS)
+                accepted, blocks = new.rows.where("is_event"), new.figures["blocks"]
+                numbered = numbered_from(accepted, "event_id", first, MESSAGE_KEYS, block, blocks)
                 events = decode(numbered, self._kind, keep=[*MESSAGE_KEYS, "event_id"])
                 appending(events).parquet(self._events)
                 self._next_id = first + new.figures["events"]

@@ -2,8 +2,10 @@
 
 import pytest
 
+from shoptrail.operators import ordering
 from shoptrail.plans.inputs import stored_feed
-from shoptrail.schemas import TABLE_SCHEMAS, VIEW
+from shoptrail.schemas import MESSAGE_KEYS, TABLE_SCHEMAS, VIEW
+from shoptrail.settings import ROWS_PER_TASK, overridden
 from shoptrail.sources.tables import empty_table, read_events
 from shoptrail.streaming.archiving import EventArchive
 from shoptrail.streaming.running import supervise
@@ -49,6 +51,28 @@ def test_the_starting_copy_is_not_read_again(spark, tmp_path):
     assert_rows(added_ids(archive), [("a", 4), ("b", 5), ("c", 6)])
 
 
+def test_messages_are_not_stored_again_to_number_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(ordering, "materialize")
+    data = write_tables(tmp_path / "data", view_messages=views_by("a", "b"))
+    archive = copied_archive(spark, data, tmp_path / "archive")
+    extend(spark, archive, data)
+    assert_rows(added_ids(archive), [("a", 1), ("b", 2)])
+
+
+@pytest.mark.parametrize("task_rows", [2, 1_000])
+def test_ids_count_up_by_position_without_gaps(spark, at_any_size, tmp_path, task_rows):
+    offsets = [None, -(2**63), -1, *range(1_020, 1_030), 2**40, 2**63 - 1]
+    positions = [(partition, offset) for partition in (None, -7, 0, 3) for offset in offsets]
+    sent = [(o, p, "shop-view", None, b"" if o == 1_023 else b"{}") for p, o in positions]
+    data = write_tables(tmp_path / "data", view_messages=sent[::-1] * 2)
+    archive = copied_archive(spark, data, tmp_path / "archive")
+    with overridden(spark, {ROWS_PER_TASK.key: task_rows}):
+        extend(spark, archive, data)
+    accepted = enumerate((position for position in positions if position[1] != 1_023), 1)
+    expected = [(event_id, *position) for event_id, position in accepted]
+    assert_rows(archive.read().select("event_id", *MESSAGE_KEYS), expected)
+
+
 def test_ids_follow_those_that_another_writer_gave_in_between(spark, tmp_path):
     data = write_tables(tmp_path / "data", view_events=numbered([event(VIEW)]))
     one, other = (copied_archive(spark, data, tmp_path / "archive") for _ in range(2))
