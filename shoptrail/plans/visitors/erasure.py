erase_visitors: count a table's rows while it is searched

Symptom: After the erasure, all six input tables were scanned again only to count their rows by day.
Evidence: On the large input the final count took 12 of 42 scans and 6,184,424 of 16,019,822 rows read, though the search had just passed over every row of five of these tables.
Fix: The search groups by found key and by day at once. The input is scanned only for checkouts and for copies from an earlier run. Kept rows are still counted from the stored tables.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 920 -> 762 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.02 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4064 -> 2952 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.12 -> 24.19 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1066 -> 710 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.99 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -5,7 +5,8 @@ import string
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
@@ -35,6 +36,9 @@ _SEARCHES = (
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _FORBIDDEN = 403
 
+# A table's rows by UTC day, counted from 1970. Those without a time stand under None.
+RowsByDay = dict[int | None, int]
+
 log = logging.getLogger(__name__)
 
 
@@ -47,6 +51,10 @@ def _ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _day_of(rows: DataFrame) -> Column:
+    return utc_date("received_at" if "received_at" in rows.columns else "timestamp")
+
+
 class Requests:
     """Requested ids, prepared to be found anywhere inside a value, in any ASCII case.
 
@@ -57,27 +65,44 @@ class Requests:
     def __init__(self, requests: DataFrame):
         """``requests`` has a column ``user_id``. Null and empty ids request nothing."""
         ids = requests.select(_ascii_lower(_one_character_per_byte("user_id")).alias("id"))
-        self._ids = Lookup(ids.where(F.col("id") != "").distinct(), "requested-ids")
+        ids = ids.where(F.col("id") != "").distinct()
+        self._ids = Lookup(ids.withColumn("requested", F.lit(True)), "requested-ids")
         used = self._ids.rows.select(F.length("id").alias("length"), F.explode(F.split("id", "")))
         self._shapes = [
             "(?i)(?=([%s]{%d}))" % ("".join(rf"\x{code:02x}" for code in codes), length)
             for length, codes in used.groupBy("length").agg(F.collect_set(F.ascii("col"))).collect()
         ]
 
-    def found_in(self, rows: DataFrame, column: str, keys: Sequence[str]) -> Lookup:
-        """The distinct ``keys`` of the rows whose ``column`` contains a requested id."""
+    def found_in(
+        self, rows: DataFrame, column: str, keys: Sequence[str]
+    ) -> tuple[Lookup, RowsByDay]:
+        """The distinct ``keys`` of the rows whose ``column`` contains a requested id.
+
+        The same pass counts all ``rows`` by day, whether they contain one or not.
+        """
         text = _one_character_per_byte(column)
         stretches = [F.regexp_extract_all(text, F.lit(shape)) for shape in self._shapes]
         together = F.concat(F.array().cast("array<string>"), *stretches)
-        candidates = rows.select(*keys, F.explode(together).alias("id"))
-        found = self._ids.onto(candidates.withColumn("id", _ascii_lower("id")), "id", "semi")
-        return Lookup(found.select(*keys).distinct(), "requested-rows", count=F.count("*"))
+        day = F.unix_date(_day_of(rows)).alias("day")
+        candidates = rows.select(*keys, day, F.posexplode_outer(together).alias("stretch", "id"))
+        once_per_row = F.isnull("stretch") | (F.col("stretch") == 0)
+        keys_and_days = (
+            self._ids.onto(candidates.withColumn("id", _ascii_lower("id")), "id", "left")
+            .withColumns({key: F.when(F.col("requested"), F.col(key)) for key in keys})
+            .groupingSets([keys, ["day"]], *keys, "day")
+            .agg(F.count_if(once_per_row).alias("rows"), (F.grouping("day") == 0).alias("is_day"))
+        )
+        counted = Observation()
+        days = F.collect_list(F.when(F.col("is_day"), F.struct("day", "rows")))
+        found = keys_and_days.observe(counted, days.alias("days")).select(*keys).dropna()
+        return Lookup(found, "requested-rows", count=F.count("*")), dict(counted.get["days"])
 
 
 class VisitorStores:
     """Copies of the six ``SOURCES`` under ``output``, from which visitors can be erased.
 
     A table is replaced in one step, so it stays readable whenever a run is stopped.
+    ``rows_before`` says what each searched table held when the last erasure began.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -85,6 +110,7 @@ class VisitorStores:
             name: VersionedTable(spark, f"{output}/{name}", TABLE_SCHEMAS[name].toDDL(), keys=[])
             for name in SOURCES
         }
+        self.rows_before: dict[str, RowsByDay] = {}
 
     def start_from(self, spark: SparkSession, data_dir: str) -> None:
         """Copy the tables of a data folder that have not been copied yet."""
@@ -101,7 +127,7 @@ class VisitorStores:
         """
 
         def search(source: str, column: str, keys: Sequence[str], holders: Sequence[str]) -> None:
-            found = wanted.found_in(self._rows(source), column, keys)
+            found, self.rows_before[source] = wanted.found_in(self._rows(source), column, keys)
             for name in holders:
                 self._remove(name, found)
 
@@ -118,6 +144,17 @@ class VisitorStores:
             self.tables[name].replace(keys.onto(self._rows(name), keys.rows.columns, "anti"))
 
 
+def _booked_as_erased(spark: SparkSession, counted: dict[str, RowsByDay]) -> DataFrame:
+    bookings = [
+        {"source": name, "day": day, "erased_rows": rows}
+        for name, days in counted.items()
+        for day, rows in days.items()
+    ]
+    # Unlike a list, an Arrow table needs no Python on the executors.
+    schema = pa.schema({"source": pa.string(), "day": pa.date32(), "erased_rows": pa.int64()})
+    return spark.createDataFrame(pa.Table.from_pylist(bookings, schema))
+
+
 def erase_visitors(
     spark: SparkSession, data_dir: str, output: str | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
@@ -131,16 +168,20 @@ def erase_visitors(
         refused = read_table(spark, data_dir, "page_hits").where(f"response_code = {_FORBIDDEN}")
         requests = refused.where(F.col("user_id").rlike(_UUID))
     stores = VisitorStores(spark, job_folder(spark, output, "visitor-stores"))
+    inherited = {name for name, table in stores.tables.items() if table.exists()}
     stores.start_from(spark, data_dir)
     for path in stores.erase(requests):
         log.warning("The erasure is incomplete until this folder is removed: %s", path)
 
     def booked(name: str, rows: DataFrame, erased: int, kept: int) -> DataFrame:
-        day = utc_date("received_at" if "received_at" in rows.columns else "timestamp")
-        booking = rows.select(F.lit(name), day, F.lit(erased), F.lit(kept))
+        booking = rows.select(F.lit(name), _day_of(rows), F.lit(erased), F.lit(kept))
         return booking.toDF("source", "day", "erased_rows", "kept_rows")
 
+    # Searching a new copy has counted the given rows. An inherited copy may lack some of them.
+    counted = {name: days for name, days in stores.rows_before.items() if name not in inherited}
+    uncounted = (name for name in SOURCES if name not in counted)
     # Every given row is booked as erased, and every stored one takes that back.
-    given = (booked(name, read_table(spark, data_dir, name), 1, 0) for name in SOURCES)
+    given = [booked(name, read_table(spark, data_dir, name), 1, 0) for name in uncounted]
+    given.append(_booked_as_erased(spark, counted))
     stored = (booked(name, stores.tables[name].read(), -1, 1) for name in SOURCES)
     return add_up(["source", "day"], ["erased_rows", "kept_rows"], *given, *stored)

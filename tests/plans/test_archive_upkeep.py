@@ -1,6 +1,7 @@
 """Extending the archive, exporting it, and erasing visitors. All ids are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from tests.shop import (
     TWO_RANGES,
     add_file,
     as_json,
+    at,
     event,
     messages,
     numbered,
@@ -113,6 +115,38 @@ def test_an_erased_visitor_is_in_no_file_of_the_copies(spark, shop, tmp_path):
         assert VISITOR not in str(pq.read_table(file).to_pylist()).lower()
 
 
+def test_searched_tables_are_not_scanned_again_for_their_given_rows(spark, shop):
+    files = erase_visitors(spark, shop).inputFiles()
+    assert {Path(file).parent.name for file in files if shop in file} == {"checkouts.parquet"}
+
+
+def test_odd_rows_are_counted_once_on_their_own_day(spark, at_any_size, tmp_path):
+    ids = [f"{VISITOR} {VISITOR}", f"{OTHER}-{VISITOR}", OTHER * 2, "", None]
+    times = [at(), at(days=1), None]
+    views = [event(VIEW, user_id=user_id, timestamp=time) for user_id in ids for time in times]
+    # Rows go by their key: a hit takes others of its id along, and a null id matches none.
+    hits = [event(VIEW, hit_id=1, user_id=VISITOR), event(VIEW, hit_id=1, timestamp=None)]
+    data = write_tables(
+        tmp_path,
+        view_events=numbered(views) * 2,
+        view_messages=messages(VIEW, [VISITOR.encode() * 3, b"", None]) * 2,
+        page_hits=[*hits, event(VIEW, hit_id=None, user_id=VISITOR)],
+    )
+    requests = table(spark, "user_id string", zip([VISITOR, VISITOR[-6:], VISITOR, None]))
+    day = date(2025, 3, 3)
+    expected = [("view_events", own_day, 4, 6) for own_day in (day, date(2025, 3, 4), None)]
+    expected += [("view_messages", day, 2, 4), ("page_hits", day, 1, 1), ("page_hits", None, 1, 0)]
+    assert_rows(erase_visitors(spark, data, requests=requests), expected)
+
+
+def test_a_day_after_the_year_9999_is_counted(spark, tmp_path):
+    views = [event(VIEW, user_id=VISITOR, timestamp=4_000_000 * 86_400 * 10**6)]
+    data = write_tables(tmp_path, view_events=numbered(views))
+    counts = erase_visitors(spark, data, requests=table(spark, "user_id string", [(VISITOR,)]))
+    numbers = counts.selectExpr("unix_date(day)", "erased_rows", "kept_rows")
+    assert_rows(numbers, [(4_000_000, 1, 0)])
+
+
 def test_any_ids_are_erased_and_inherited_files_are_reported(spark, as_if_huge, shop, tmp_path):
     VisitorStores(spark, str(tmp_path / "copies")).start_from(spark, shop)
     stores = VisitorStores(spark, str(tmp_path / "copies"))
