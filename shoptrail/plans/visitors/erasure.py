erase_visitors: do not search again inside an id just read

Symptom: Searching the tables cost more CPU than copying and rewriting them together.
Evidence: On the large input the five searches took 50 of 98 task CPU seconds. After reading a stretch of an id's length, the pattern tried again from each of its characters.
Fix: Step over a stretch when no id character follows it, as no other stretch can begin inside. Ids that overlap or touch other text are found as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 920 -> 762 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.02 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4064 -> 2952 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.12 -> 24.19 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1066 -> 710 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.99 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -51,6 +51,15 @@ def _ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _shape(length: int, codes: Sequence[int]) -> str:
+    """A pattern that captures every stretch of so many of these bytes, overlapping ones too.
+
+    A stretch that no such byte follows is stepped over, since no other can begin inside it.
+    """
+    byte = "[%s]" % "".join(rf"\x{code:02x}" for code in codes)
+    return rf"(?i)(?=({byte}{{{length}}}))(?:\1(?!{byte}))?"
+
+
 def _day_of(rows: DataFrame) -> Column:
     return utc_date("received_at" if "received_at" in rows.columns else "timestamp")
 
@@ -69,7 +78,7 @@ class Requests:
         self._ids = Lookup(ids.withColumn("requested", F.lit(True)), "requested-ids")
         used = self._ids.rows.select(F.length("id").alias("length"), F.explode(F.split("id", "")))
         self._shapes = [
-            "(?i)(?=([%s]{%d}))" % ("".join(rf"\x{code:02x}" for code in codes), length)
+            _shape(length, codes)
             for length, codes in used.groupBy("length").agg(F.collect_set(F.ascii("col"))).collect()
         ]
 

@@ -1,14 +1,16 @@
 """Extending the archive, exporting it, and erasing visitors. All ids are made up for the tests."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.plans.counts.report_model import Dimension, UnmatchedFacts, export_report_model
 from shoptrail.plans.streams.archiving import archive_topics
-from shoptrail.plans.visitors.erasure import SOURCES, VisitorStores, erase_visitors
+from shoptrail.plans.visitors.erasure import SOURCES, Requests, VisitorStores, erase_visitors
 from shoptrail.schemas import KINDS, ORDER_FIELDS, PURCHASE, VIEW
 from shoptrail.sources.tables import read_events
 from tests.shop import (
@@ -147,6 +149,23 @@ def test_a_day_after_the_year_9999_is_counted(spark, tmp_path):
     assert_rows(numbers, [(4_000_000, 1, 0)])
 
 
+def test_the_search_steps_over_an_id_that_stands_alone(spark):
+    requests = table(spark, "user_id string", zip([VISITOR, OTHER]))
+    (shape,) = Requests(requests)._shapes
+    matches = F.regexp_extract_all(F.lit(f'"{OTHER}" {VISITOR}'), F.lit(shape), 0)
+    assert_rows(spark.range(1).select(F.explode(matches)), zip([OTHER, VISITOR]))
+
+
+def test_ids_are_found_wherever_they_touch_or_overlap_other_text(spark):
+    ids = ["aab", "Bb", "éa"]
+    pieces = [b"a", b"B", b"\n", "é".encode(), b"\xe3"]
+    values = [b"".join(chosen) for n in range(6) for chosen in product(pieces, repeat=n)]
+    rows = table(spark, "view_messages", messages(VIEW, [*values, None]))
+    found, _ = Requests(table(spark, "user_id string", zip(ids))).found_in(rows, "value", ["value"])
+    holders = (v for v in values if any(wanted.encode().lower() in v.lower() for wanted in ids))
+    assert_rows(found.rows, zip(holders))
+
+
 def test_any_ids_are_erased_and_inherited_files_are_reported(spark, as_if_huge, shop, tmp_path):
     VisitorStores(spark, str(tmp_path / "copies")).start_from(spark, shop)
     stores = VisitorStores(spark, str(tmp_path / "copies"))
