@@ -82,6 +82,10 @@ def replay_archive_to_topics(
         encode(read_events(spark, data_dir, kind), kind, topics.prefix) for kind in KINDS
     )
     messages, has_topic = views.unionByName(purchases), F.col("topic").isNotNull()
-    unroutable = save_table(messages.where(~has_topic), f"{folder}/unroutable")
-    topics.publish(messages.where(has_topic))
+    if isinstance(topics, FolderTopics):
+        unroutable = topics.publish_or_set_aside(messages, f"{folder}/unroutable")
+    else:
+        # One write cannot reach both a broker and a folder.
+        unroutable = save_table(messages.where(~has_topic), f"{folder}/unroutable")
+        topics.publish(messages.where(has_topic))
     return _read_back(topics.read().unionByName(unroutable))

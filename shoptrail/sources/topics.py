@@ -15,10 +15,13 @@ from pyspark.sql.streaming import DataStreamReader
 from shoptrail.schemas import KINDS, MESSAGE_SCHEMA, EventKind
 from shoptrail.settings import BATCH_MAX_BYTES
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import appending, read_if_present
+from shoptrail.sources.tables import appending, empty_table, read_if_present, save_table
 
 TOPIC_PREFIX = "shop"
 
+# Begins the name of a folder in which messages without a topic wait to be set aside.
+_HELD_BACK = "_held-back"
+
 
 def topic_name(prefix: str, kind: EventKind) -> str:
     return f"{prefix}-{kind.name}"
@@ -110,8 +113,23 @@ class FolderTopics:
     def publish(self, messages: DataFrame) -> None:
         appending(_addressed(messages)).partitionBy("topic").parquet(self.path)
 
+    def publish_or_set_aside(self, messages: DataFrame, path: str) -> DataFrame:
+        """Publish the messages with a topic, and return the others from the new folder ``path``.
+
+        One pass writes both, the others to a holding folder beside the topics, from which they are
+        copied. An existing ``path`` is an error, raised before anything is published.
+        """
+        save_table(empty_table(self.spark, messages.schema), path)
+        home = Folder(self.spark, self.path)
+        held = home.new_child(f"topic={_HELD_BACK}")
+        self.publish(messages.fillna({"topic": held.removeprefix("topic=")}))
+        appending(read_if_present(self.spark, home / held, messages.schema)).parquet(path)
+        home.release_child(held)
+        return read_if_present(self.spark, path, messages.schema)
+
     def read(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, "topic string, value binary")
+        stored = read_if_present(self.spark, self.path, "topic string, value binary")
+        return stored.where(~F.col("topic").startswith(_HELD_BACK))
 
     def stream(self, kind: EventKind, whole_backlog: bool = False) -> DataFrame:
         topic = topic_name(self.prefix, kind)
