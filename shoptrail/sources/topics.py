@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.schemas import KINDS, MESSAGE_SCHEMA, EventKind
-from shoptrail.settings import BATCH_MAX_BYTES
+from shoptrail.settings import BATCH_MAX_BYTES, overridden
 from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import appending, empty_table, read_if_present, save_table
 
@@ -22,6 +22,9 @@ TOPIC_PREFIX = "shop"
 # Begins the name of a folder in which messages without a topic wait to be set aside.
 _HELD_BACK = "_held-back"
 
+# Spark sorts a task's rows by folder, unless it may open more files than there are folders.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": len([*KINDS, _HELD_BACK]) + 1}
+
 
 def topic_name(prefix: str, kind: EventKind) -> str:
     return f"{prefix}-{kind.name}"
@@ -122,7 +125,8 @@ class FolderTopics:
         save_table(empty_table(self.spark, messages.schema), path)
         home = Folder(self.spark, self.path)
         held = home.new_child(f"topic={_HELD_BACK}")
-        self.publish(messages.fillna({"topic": held.removeprefix("topic=")}))
+        with overridden(messages.sparkSession, _UNSORTED_WRITE):
+            self.publish(messages.fillna({"topic": held.removeprefix("topic=")}))
         appending(read_if_present(self.spark, home / held, messages.schema)).parquet(path)
         home.release_child(held)
         return read_if_present(self.spark, path, messages.schema)

@@ -36,6 +36,14 @@ def test_each_archived_event_is_read_once(spark, shop, monkeypatch):
     assert reads.value == 12
 
 
+def test_a_task_may_write_to_all_three_folders_without_sorting(spark, shop, monkeypatch):
+    setting, limits = "spark.sql.maxConcurrentOutputFileWriters", []
+    monkeypatch.setattr(FolderTopics, "publish", lambda *_: limits.append(spark.conf.get(setting)))
+    replay_archive_to_topics(spark, shop)
+    assert int(*limits) > 3
+    assert spark.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize("like_a_broker", [False, True])
 def test_unroutable_messages_end_up_in_their_own_folder(spark, shop, tmp_path, like_a_broker):
     topics = FolderTopics(spark, str(tmp_path / "topics"))
