erase_visitors: group the search's rows without null keys

Symptom: Counting rows by day during the search made some of its tasks take more memory.
Evidence: On the large input the largest task took 34.21 MB instead of 33.95. Grouping sets fill unused columns with nulls, and null keys bypass the hash map that Spark sets up first.
Fix: Group each row under its day, and a found one also under its keys, with constants in the unused columns.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 920 -> 762 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.02 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4064 -> 2952 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.12 -> 24.19 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1066 -> 710 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.99 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -36,8 +36,9 @@ _SEARCHES = (
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _FORBIDDEN = 403
 
-# A table's rows by UTC day, counted from 1970. Those without a time stand under None.
-RowsByDay = dict[int | None, int]
+# A table's rows by UTC day, counted from 1970. Those without a time get a day that no time has.
+RowsByDay = dict[int, int]
+_NO_DAY = 2**31 - 1
 
 log = logging.getLogger(__name__)
 
@@ -92,18 +93,23 @@ class Requests:
         text = _one_character_per_byte(column)
         stretches = [F.regexp_extract_all(text, F.lit(shape)) for shape in self._shapes]
         together = F.concat(F.array().cast("array<string>"), *stretches)
-        day = F.unix_date(_day_of(rows)).alias("day")
+        day = F.coalesce(F.unix_date(_day_of(rows)), F.lit(_NO_DAY)).alias("day")
         candidates = rows.select(*keys, day, F.posexplode_outer(together).alias("stretch", "id"))
         once_per_row = F.isnull("stretch") | (F.col("stretch") == 0)
+        # A row is grouped under its day, and a found one also under its keys. Grouping sets would
+        # fill the unused columns with nulls, for which Spark's aggregation takes more memory.
+        roles = F.when(F.col("requested"), F.lit([False, True])).otherwise(F.lit([False]))
+        by_key, zero = F.col("by_key"), {k: F.lit("0").cast(rows.schema[k].dataType) for k in keys}
         keys_and_days = (
             self._ids.onto(candidates.withColumn("id", _ascii_lower("id")), "id", "left")
-            .withColumns({key: F.when(F.col("requested"), F.col(key)) for key in keys})
-            .groupingSets([keys, ["day"]], *keys, "day")
-            .agg(F.count_if(once_per_row).alias("rows"), (F.grouping("day") == 0).alias("is_day"))
+            .withColumn("by_key", F.explode(roles))
+            .withColumns({key: F.when(by_key, F.col(key)).otherwise(zero[key]) for key in keys})
+            .groupBy("by_key", F.when(by_key, 0).otherwise(F.col("day")).alias("day"), *keys)
+            .agg(F.count_if(once_per_row).alias("rows"))
         )
         counted = Observation()
-        days = F.collect_list(F.when(F.col("is_day"), F.struct("day", "rows")))
-        found = keys_and_days.observe(counted, days.alias("days")).select(*keys).dropna()
+        days = F.collect_list(F.when(~by_key, F.struct("day", "rows")))
+        found = keys_and_days.observe(counted, days.alias("days")).where(by_key).select(*keys)
         return Lookup(found, "requested-rows", count=F.count("*")), dict(counted.get["days"])
 
 
@@ -155,7 +161,7 @@ class VisitorStores:
 
 def _booked_as_erased(spark: SparkSession, counted: dict[str, RowsByDay]) -> DataFrame:
     bookings = [
-        {"source": name, "day": day, "erased_rows": rows}
+        {"source": name, "day": None if day == _NO_DAY else day, "erased_rows": rows}
         for name, days in counted.items()
         for day, rows in days.items()
     ]
